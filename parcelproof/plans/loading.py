@@ -14,7 +14,7 @@ from parcelproof.plans.results import Results
 from parcelproof.quality.catalog import CONTRACT_CHECKS
 from parcelproof.quality.report import QualityReport
 from parcelproof.sources import files
-from parcelproof.sources.schemas import COLUMNS, CONTRACT_TABLES, RAW_TABLES, SchemaError, ddl
+from parcelproof.sources.schemas import COLUMNS, CONTRACT_TABLES, RAW_TABLES, ddl
 from parcelproof.sources.tables import Step
 
 log = logging.getLogger(__name__)
@@ -31,11 +31,7 @@ def load_contract(
     spark = target.spark
 
     def read(table: str) -> DataFrame:
-        rows = files.read_csv(spark, f"{source}/{(names or {}).get(table, table)}.csv", table)
-        problems = rows.where("problem IS NOT NULL").take(5)
-        if problems:
-            raise SchemaError(f"{table}: {'; '.join(sorted({row.problem for row in problems}))}")
-        return rows.drop("problem")
+        return files.read_csv(spark, f"{source}/{(names or {}).get(table, table)}.csv", table)
 
     tables = dict(zip(CONTRACT_TABLES, in_parallel(spark, read, CONTRACT_TABLES)))
     in_parallel(spark, lambda table: target[table].replace(tables[table]), tables)

@@ -18,7 +18,7 @@ from parcelproof.audit.contract import (
     whole_pounds,
 )
 from parcelproof.audit.relations import Audit
-from parcelproof.functions import derive, literal, money, project, summarize
+from parcelproof.functions import derive, literal, money, project, summarize, zero_sum
 from parcelproof.operators.ranges import range_lookup
 from parcelproof.sources.folders import materialize
 
@@ -73,6 +73,40 @@ def early_rate_increase(audit: Audit) -> DataFrame:
     ).where("future_effective_date IS NOT NULL")
 
 
+def overcharge_breakdown(audit: Audit) -> DataFrame:
+    """Each base-rate overcharge, split into what the bill's weight, zone and service explain.
+
+    The parcel is repriced on the contract's own card as the bill's claims replace its facts, one
+    after another. What is left is ``price_effect_usd``: a price that the card does not have. A
+    claim that the card cannot price explains nothing.
+    """
+    claims = {
+        "weight": ("rating_weight_lbs", whole_pounds("billed_weight_lbs")),
+        "zone": ("zone", "zone_billed"),
+        "service": ("service_level", "service_level_billed"),
+    }
+    billed = audit.with_primary_charge(
+        audit.contract.price_base(audit.parcels),
+        *("billed_weight_lbs", "zone_billed", "service_level_billed", "billed_base_rate_usd"),
+    )
+    parcels = gates.base_rate(billed, audit.settings).where("is_base_rate_overcharge")
+    effects, price = {}, "contract_base_rate_usd"
+    for name, (fact, claim) in claims.items():
+        as_claimed = parcels.withColumn(fact, F.expr(f"coalesce({claim}, {fact})"))
+        found = {f"{name}_rate": "best.contract_base_rate_usd"}
+        parcels = audit.contract.match_rates(as_claimed, "scan_date", **found)
+        effects[f"{name}_effect_usd"] = zero_sum(f"{name}_rate - {price}")
+        price = f"coalesce({name}_rate, {price})"
+    return project(
+        parcels,
+        "tracking_id",
+        "primary_invoice_number",
+        "base_rate_variance_usd",
+        **effects,
+        price_effect_usd=money(f"billed_base_rate_usd - {price}"),
+    )
+
+
 def fuel_week_drift(audit: Audit) -> DataFrame:
     """Parcels whose fuel was charged at the invoice week's index, above the shipping week's."""
     claimed = ("billed_base_rate_usd", "billed_fuel_surcharge_usd")

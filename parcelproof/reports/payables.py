@@ -56,6 +56,30 @@ def invoice_payment_review(audit: Audit) -> DataFrame:
     )
 
 
+def claim_settlements(audit: Audit) -> DataFrame:
+    """For each overcharged parcel, how much the carrier has credited and how much is still open.
+
+    The audit nets a credit against later charges, and so cannot tell a settled claim from none.
+    Here every negative line after the first bill is taken out again and counted as a payment.
+    """
+    credits = summarize(
+        audit.invoice_lines.where("billed_total_usd < 0"),
+        ["tracking_id"],
+        credited=sum_money("-billed_total_usd"),
+    )
+    flagged = audit.shipment_audit.where("anomaly_count > 0 AND billed_total_usd IS NOT NULL")
+    settlement = (("open_usd <= 0", "'SETTLED'"), ("credited_usd > 0", "'PARTLY_CREDITED'"))
+    return project(
+        flagged.join(credits, "tracking_id", "left"),
+        "tracking_id",
+        "primary_invoice_number",
+        credited_usd=zero_sum("credited", "least(billed_total_usd, 0)"),
+        overcharged_usd=money("total_recoverable_usd + credited_usd"),
+        open_usd="total_recoverable_usd",
+        settlement=case(settlement, otherwise="'OPEN'"),
+    ).where("overcharged_usd > 0")
+
+
 def top_claims(audit: Audit, count: int = 20) -> DataFrame:
     """The largest claims of each reason code at each warehouse, beside that group's total."""
     keys = ["origin_warehouse", "anomaly_code"]

@@ -60,6 +60,13 @@ def early_rate_increase(
     return causes.early_rate_increase(Audit.from_folder(spark, folder, settings))
 
 
+def overcharge_breakdown(
+    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each base-rate overcharge, split into its weight, zone, service and price effects."""
+    return causes.overcharge_breakdown(Audit.from_folder(spark, folder, settings))
+
+
 def fuel_week_drift(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The parcels whose fuel was charged at the invoice week's higher index."""
     return causes.fuel_week_drift(Audit.from_folder(spark, folder, settings))
@@ -91,6 +98,11 @@ def tariff_coverage_gaps(
     return tariff.tariff_coverage_gaps(Audit.from_folder(spark, folder, settings))
 
 
+def missing_lanes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The lanes that the zone matrix lacks, with the zone that the carrier bills on them."""
+    return tariff.missing_lanes(Audit.from_folder(spark, folder, settings))
+
+
 def renewal_repricing(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What the shipped parcels would cost under the renewed contract."""
     return tariff.renewal_repricing(Audit.from_folder(spark, folder, settings))
@@ -110,6 +122,11 @@ def invoice_payment_review(
     return payables.invoice_payment_review(Audit.from_folder(spark, folder, settings))
 
 
+def claim_settlements(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How much of each overcharge the carrier has credited, and how much is still open."""
+    return payables.claim_settlements(Audit.from_folder(spark, folder, settings))
+
+
 def top_claims(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The 20 largest claims of each reason code at each warehouse."""
     return payables.top_claims(Audit.from_folder(spark, folder, settings))

@@ -59,6 +59,31 @@ def tariff_coverage_gaps(audit: Audit) -> DataFrame:
     )
 
 
+def missing_lanes(audit: Audit) -> DataFrame:
+    """The lanes used under a contract that its zone matrix lacks, with the zone most often billed.
+
+    That zone is the carrier's word, so it is a row to propose, not one to audit by.
+    """
+    lane = ["carrier_code", "origin_zip3", "dest_zip3"]
+    rated = audit.contract.add_zone(audit.contract.add_billable_weight(audit.parcels))
+    unzoned = rated.where("dim_divisor IS NOT NULL AND zone IS NULL").dropna(subset=lane)
+    by_zone = summarize(
+        audit.with_primary_charge(unzoned, "zone_billed"),
+        [*lane, "zone_billed"],
+        parcels="count(*)",
+        votes="count(zone_billed)",
+        billed=sum_money("billed_total_all_lines_usd"),
+    )
+    return summarize(
+        by_zone,
+        lane,
+        parcel_count="sum(parcels)",
+        billed_usd=sum_money("billed"),
+        proposed_zone="min_by(zone_billed, struct(-votes, zone_billed))",
+        agreeing_count="max(votes)",
+    )
+
+
 def renewal_repricing(audit: Audit, renewal_date: date = RENEWAL_DATE) -> DataFrame:
     """What the shipped parcels would cost under the divisor and rates in force on another date."""
     contract, day = audit.contract, literal(renewal_date)

@@ -1,8 +1,8 @@
-"""Strict reading of CSV and JSON-lines files under the declared schemas.
+"""CSV and JSON-lines files, read strictly under the declared schemas and written without loss.
 
 Spark's readers round a decimal that has too many places, drop a timestamp's zone and skip a
 misspelt field, all without a word. So values are read as text and converted here, where whatever
-would change on the way is named in a ``problem`` column.
+would change on the way is reported.
 """
 
 from __future__ import annotations
@@ -13,18 +13,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from parcelproof.functions import case, derive, literal, project
-from parcelproof.sources.schemas import COLUMNS, decimal_places
+from parcelproof.sources.schemas import COLUMNS, SchemaError, decimal_places
 
 _CSV_OPTIONS = {
     "header": "true",
     "enforceSchema": "false",
-    "mode": "FAILFAST",
+    "columnNameOfCorruptRecord": "malformed",
     "multiLine": "true",
     "escape": '"',
     # With any other null marker than the empty text, a bare empty field is null and "" is empty.
     "nullValue": "\x00null",
 }
 
+_LOSSLESS_WRITING = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 _SHAPES = {
     "date": r"^\d{4}-\d\d-\d\d$",
     "timestamp_ntz": r"^\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6}0*)?)?)?$",
@@ -37,11 +45,23 @@ def new_files(spark: SparkSession, per_batch: int | None = None) -> DataStreamRe
     return reader.option("maxFilesPerTrigger", per_batch) if per_batch else reader
 
 
+def write_files(rows: DataFrame, folder: str, file_format: str) -> None:
+    """Write rows to a new folder, keeping the microseconds and outer spaces that Spark would drop."""
+    rows.write.options(**_LOSSLESS_WRITING).save(folder, file_format)
+
+
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """A table's columns and ``problem``, from CSV whose header names those columns in order."""
-    as_text = ", ".join(f"{column} string" for column in COLUMNS[table])
-    rows = spark.read.schema(as_text).options(**_CSV_OPTIONS).csv(path)
-    return project(rows, **_converted(table, str), problem=_misfits(table, str))
+    """A table from CSV whose header names its columns in order. A misfit raises ``SchemaError``."""
+    as_text = ", ".join(f"{column} string" for column in [*COLUMNS[table], "malformed"])
+    rows = project(
+        spark.read.schema(as_text).options(**_CSV_OPTIONS).csv(path),
+        **_converted(table, str),
+        problem=f"coalesce(concat('wrong number of values: ', malformed), {_misfits(table, str)})",
+    )
+    problems = rows.where("problem IS NOT NULL").take(5)
+    if problems:
+        raise SchemaError(f"{path}: {'; '.join(sorted({row.problem for row in problems}))}")
+    return rows.drop("problem")
 
 
 def parse_json_lines(lines: DataFrame, table: str) -> DataFrame:
@@ -87,5 +107,6 @@ def _misfits(table: str, text_of: Callable[[str], str]) -> str:
             fits += f" AND {text} RLIKE {literal(_SHAPES[kind])}"
         if decimal_places(kind):
             fits += f" AND try_cast({text} AS {kind}) = try_cast({text} AS DECIMAL(38, 20))"
-        complaints.append(f"IF({text} IS NULL OR {fits}, NULL, {literal(f'{column} is no {kind}')})")
+        complaint = f"concat({literal(f'{column} is no {kind}: ')}, {text})"
+        complaints.append(f"IF({fits}, NULL, {complaint})")
     return f"nullif(concat_ws('; ', {', '.join(complaints)}), '')"
