@@ -63,7 +63,8 @@ def primary_charges(lines: DataFrame, claimed: Sequence[str] = CLAIMED) -> DataF
 
     Name in ``claimed`` only what is needed of the primary line, and the rest is not read.
     """
-    return _unpack(summarize(_line_summaries(lines, claimed), ["tracking_id"], **_COMBINED), claimed)
+    summaries = summarize(_line_summaries(lines, claimed), ["tracking_id"], **_COMBINED)
+    return _unpack(summaries, claimed)
 
 
 def charges_across_invoices(

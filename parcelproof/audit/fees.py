@@ -7,6 +7,8 @@ their parcel. The audit never joins single fee lines to scans.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from parcelproof.functions import (
@@ -57,14 +59,14 @@ def total_fees(fee_lines: DataFrame, tariff: DataFrame) -> DataFrame:
     That is the amount ``billed``, the amount under each rule and each itemized code, and the
     different ``kinds`` of fee.
     """
-    amount = "accessorial_amount_usd"
+
+    def amounts_by(column: str, values: Iterable[str]) -> dict[str, str]:
+        return {v: sum_money("accessorial_amount_usd", f"{column} = {literal(v)}") for v in values}
+
     parts = {
-        "billed": money(f"sum({amount})"),
-        **{
-            rule: sum_money(amount, f"authorization_rule = {literal(rule)}")
-            for rule in AUTHORIZATION_RULES
-        },
-        **{code: sum_money(amount, f"accessorial_code = {literal(code)}") for code in ITEMIZED_FEES},
+        "billed": money("sum(accessorial_amount_usd)"),
+        **amounts_by("authorization_rule", AUTHORIZATION_RULES),
+        **amounts_by("accessorial_code", ITEMIZED_FEES),
         "kinds": "collect_set(struct(accessorial_code AS code, authorization_rule AS rule))",
     }
     return summarize(

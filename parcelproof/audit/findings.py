@@ -14,9 +14,10 @@ from parcelproof.functions import case, derive, fill_template, literal, money, s
 CLAIM_INPUTS = ("anomaly_codes", *(column for kind in ANOMALIES for column in kind.claims))
 
 
-def claimed_amount(kind: Anomaly) -> str:
-    """The dollars that a finding of this kind claims."""
-    return money(" + ".join(kind.claims) or "0")
+def claimed_by_parcel(gate: int | None = None) -> str:
+    """What an audit row's findings claim together, at one gate or at all."""
+    kinds = [kind for kind in ANOMALIES if gate in (None, kind.gate)]
+    return money(" + ".join(f"IF({kind.flag}, {_claimed(kind)}, 0)" for kind in kinds))
 
 
 def claims(audit: DataFrame) -> DataFrame:
@@ -24,7 +25,7 @@ def claims(audit: DataFrame) -> DataFrame:
     return derive(
         derive(audit, anomaly_code=f"explode({split_list('anomaly_codes')})"),
         gate_number=_by_code(lambda kind: str(kind.gate)),
-        recoverable_usd=_by_code(claimed_amount),
+        recoverable_usd=_by_code(_claimed),
     )
 
 
@@ -41,5 +42,9 @@ def dispute_findings(audit: DataFrame) -> DataFrame:
     ).selectExpr(*layouts.DISPUTE_FINDINGS)
 
 
+def _claimed(kind: Anomaly) -> str:
+    return money(" + ".join(kind.claims) or "0")
+
+
 def _by_code(value_of: Callable[[Anomaly], str]) -> str:
     return case((f"anomaly_code = {literal(kind.code)}", value_of(kind)) for kind in ANOMALIES)

@@ -1,5 +1,6 @@
 -- The findings without their wording: in its place, the values that the evidence must state.
 SELECT concat(tracking_id, '::', anomaly_code) AS anomaly_id, *,
+       COLUMNS('^(total_recoverable_usd|anomaly_codes|anomaly_count)$') AS "shipment_\1",
        CASE place
            WHEN 0 THEN [billed_weight_lbs::TEXT, actual_scale_weight_lbs::TEXT,
                         dim_weight_lbs::TEXT, billable_weight_expected_lbs::TEXT,
@@ -13,7 +14,8 @@ SELECT concat(tracking_id, '::', anomaly_code) AS anomaly_id, *,
                         fuel_surcharge_pct::TEXT]
            WHEN 2 THEN [recoverable_usd::TEXT, dest_zip, dest_address_type]
            WHEN 3 THEN [recoverable_usd::TEXT, dest_zip]
-           WHEN 4 THEN [recoverable_usd::TEXT, ifnull(unauthorized_accessorial_codes, 'unspecified')]
+           WHEN 4 THEN [recoverable_usd::TEXT,
+                        ifnull(unauthorized_accessorial_codes, 'unspecified')]
            WHEN 5 THEN [billed_line_count::TEXT, distinct_source_channel_count::TEXT,
                         distinct_invoice_number_count::TEXT, all_invoice_numbers,
                         all_source_channels, billed_total_all_lines_usd::TEXT,

@@ -16,7 +16,8 @@ SELECT tracking_id, r.package_id, r.carrier_code, contract_id, r.service_level,
        has_carrier_invoice,
        COLUMNS('^(weight|base_rate|fuel_surcharge)_variance|_inflation$|_overcharge$'),
        f.* EXCLUDE (tracking_id, is_unauthorized_other_accessorial),
-       is_unauthorized_other_accessorial, COLUMNS('_collision$|_variance_hours$|_failure$|_mismatch$'),
+       is_unauthorized_other_accessorial,
+       COLUMNS('_collision$|_variance_hours$|_failure$|_mismatch$'),
        COLUMNS('_(refund|recovery)_usd$'), total_variance_usd, anomaly_codes, anomaly_count,
        total_recoverable_usd, audit_status, dispute_priority
 FROM rated_parcels r

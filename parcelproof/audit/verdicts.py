@@ -79,9 +79,10 @@ def attribute_recovery(gated: DataFrame) -> DataFrame:
 
 def triage(recovered: DataFrame) -> DataFrame:
     """List each parcel's reason codes and decide whether, and how soon, to dispute it."""
+    raised = (f"IF({kind.flag}, {literal(kind.code)}, NULL)" for kind in ANOMALIES)
     return derive(
         recovered,
-        anomaly_codes=join_list(f"IF({kind.flag}, {literal(kind.code)}, NULL)" for kind in ANOMALIES),
+        anomaly_codes=join_list(raised),
         anomaly_count=" + ".join(f"CAST({kind.flag} AS INT)" for kind in ANOMALIES),
         audit_status=_first_that_holds(STATUSES),
         dispute_priority=_first_that_holds(PRIORITIES),

@@ -135,7 +135,7 @@ def _merge(spark: SparkSession, args: Namespace) -> int:
         raise FileNotFoundError(f"there is no raw table in {args.delivery}")
     results = Results(spark, args.output)
     if not results["shipment_audit"].exists():
-        raise FileNotFoundError(f"there is no audit in {args.output} to merge into: build one first")
+        raise FileNotFoundError(f"there is no audit to merge into in {args.output}")
     incremental.reaudit_delivery(results["shipment_audit"], _audit(spark, args), delivery)
     results.store_findings()
     return OK
@@ -169,7 +169,8 @@ def _export(spark: SparkSession, args: Namespace) -> int:
 
 def _database(spark: SparkSession, args: Namespace) -> int:
     """Audit the tables at PARCELPROOF_JDBC_URL and replace the two result tables there."""
-    database, results, names = Database.from_environment(), Results(spark, args.output), _pairs(args.name)
+    database, names = Database.from_environment(), _pairs(args.name)
+    results = Results(spark, args.output)
     report = build.build(Audit(database.read_inputs(spark, names), args.settings), results)
     build.publish_to_database(results, database, names)
     return _status(report)

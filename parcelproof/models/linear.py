@@ -63,7 +63,11 @@ def predict_value(
     """Add to ``scored`` a ridge regression's estimate of ``label``, learnt from weighted cells."""
     hasher = _hasher(categories, numbers, _REGRESSION_FEATURES)
     model = LinearRegression(
-        labelCol=label, weightCol=weight, regParam=_RIDGE_PENALTY, solver="normal", predictionCol=name
+        labelCol=label,
+        weightCol=weight,
+        predictionCol=name,
+        regParam=_RIDGE_PENALTY,
+        solver="normal",
     ).fit(hasher.transform(cells))
     return model.transform(hasher.transform(scored)).drop("features")
 

@@ -35,7 +35,6 @@ def range_lookup(
     keys: Sequence[str],
     ranges: Sequence[Range],
     columns: Mapping[str, str],
-    how: str = "left",
 ) -> DataFrame:
     """Add ``columns`` from the table rows that have a row's keys and cover its values.
 
@@ -59,12 +58,12 @@ def range_lookup(
     start, end = spans[-1]
     offsets = f"explode(sequence(0L, least({end} - {start}, {_SLOTS}) - 1))"
     slotted = derive(derive(resolved, _offset=offsets), _slot=f"pmod({start} + _offset, {_SLOTS})")
+    covered = (f"{a} <= {value} AND {value} < {b}" for (a, b), value in zip(spans, values))
     joined = dimension_join(
         derive(rows, _slot=f"pmod({values[-1]}, {_SLOTS})"),
         slotted,
         [*keys, "_slot"],
-        how,
-        where=" AND ".join(f"{a} <= {value} AND {value} < {b}" for (a, b), value in zip(spans, values)),
+        where=" AND ".join(covered),
         size=estimated_bytes(table) * _SLOTS,
     )
     return joined.drop(*starts, *ends, "_offset", "_slot")
@@ -83,8 +82,8 @@ def _disjoint_pieces(
     kept = list(keys)
     for start, end in spans:
         cuts = f"sort_array(array_union(matches.{start}, matches.{end}))"
-        neighbours = "arrays_zip(cuts, slice(cuts, 2, size(cuts)))"
-        pieces = derive(pieces, cuts=cuts).selectExpr("*", f"inline({neighbours}) AS ({start}, {end})")
+        neighbours = f"inline(arrays_zip(cuts, slice(cuts, 2, size(cuts)))) AS ({start}, {end})"
+        pieces = derive(pieces, cuts=cuts).selectExpr("*", neighbours)
         kept += [start, end]
         covering = f"filter(matches, m -> m.{start} <= {start} AND {start} < m.{end})"
         pieces = project(pieces, *kept, matches=covering).where("size(matches) > 0")

@@ -1,8 +1,8 @@
 """The queries restated as plain single-machine SQL, to cross-check the Spark jobs with DuckDB.
 
 Each statement is a file in the ``sql`` folder of its query's package. It reads the input tables,
-and other statements, by name. Where it writes ``{name}``, that statement is inserted in place and so
-reads whatever tables the surrounding ``WITH`` clause redefines.
+and other statements, by name. Where it writes ``{name}``, that statement is inserted in place and
+so reads whatever tables the surrounding ``WITH`` clause redefines.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ _PACKAGE = Path(__file__).parent
 
 def statements(*more_folders: Path) -> dict[str, str]:
     """The text of every statement by name, as it is written."""
-    files = [*_PACKAGE.glob("*/sql/*.sql"), *(f for more in more_folders for f in more.glob("*.sql"))]
+    folders = [*_PACKAGE.glob("*/sql"), *more_folders]
+    files = (file for folder in folders for file in folder.glob("*.sql"))
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
 
 

@@ -44,6 +44,6 @@ def rate_change_effects(audit: Audit, old_card: DataFrame, new_card: DataFrame)
     both = judged(project(judged(billed, old_card), *billed.columns, **old), new_card)
     return both.where("NOT contract_base_rate_usd <=> old_contract_base_rate_usd").selectExpr(
         "tracking_id",
-        *(shown for column in _COMPARED for shown in (f"old_{column}", f"{column} AS new_{column}")),
+        *(shown for name in _COMPARED for shown in (f"old_{name}", f"{name} AS new_{name}")),
         f"{money('total_recoverable_usd - old_total_recoverable_usd')} AS recovery_change_usd",
     )

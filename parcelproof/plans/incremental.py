@@ -22,6 +22,11 @@ from parcelproof.operators.joins import key_join, lookup_join
 from parcelproof.sources.folders import materialize
 from parcelproof.sources.tables import Step, StoredTable
 
+_CHANGE_TYPES = (
+    ("old IS NULL", "'INSERTED'"),
+    ("new IS NULL", "'DELETED'"),
+    ("old != new", "'UPDATED'"),
+)
 _CLAIM_STATES = (
     ("new_recoverable_usd IS NULL", "'WITHDRAWN'"),
     ("old_recoverable_usd IS NULL", "'NEW'"),
@@ -57,11 +62,10 @@ def audit_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     both = project(before, "tracking_id", old=whole_row).join(
         project(after, "tracking_id", new=whole_row), "tracking_id", "full"
     )
-    changes = (("old IS NULL", "'INSERTED'"), ("new IS NULL", "'DELETED'"), ("old != new", "'UPDATED'"))
     return project(
         both,
         "tracking_id",
-        change_type=case(changes, otherwise="'UNCHANGED'"),
+        change_type=case(_CHANGE_TYPES, otherwise="'UNCHANGED'"),
         **{
             f"{side}_{column}": f"{side}.{column}"
             for column in ("audit_status", "total_recoverable_usd")
@@ -95,7 +99,9 @@ def merge_into_ledger(ledger: StoredTable, findings: DataFrame, run_number: int)
     found = project(findings, *claim, new_recoverable_usd="recoverable_usd")
     if ledger.exists():
         open_claims = ledger.read().where("claim_state != 'WITHDRAWN'")
-        known = project(open_claims, *claim, was="claim_state", old_recoverable_usd="new_recoverable_usd")
+        known = project(
+            open_claims, *claim, was="claim_state", old_recoverable_usd="new_recoverable_usd"
+        )
         compared = known.join(found, claim, "full")
     else:
         compared = derive(found, was="STRING(NULL)", old_recoverable_usd=money("NULL"))

@@ -46,7 +46,8 @@ def dispute_packet_export(
 ) -> DataFrame:
     """Export the claims worth filing as JSON documents, and return what each one holds."""
     table = _results(spark, output)["dispute_packets"]
-    table.replace(export.dispute_packets(Audit.from_folder(spark, folder, settings).dispute_findings))
+    findings = Audit.from_folder(spark, folder, settings).dispute_findings
+    table.replace(export.dispute_packets(findings))
     return export.packet_manifest(table.read())
 
 

@@ -37,7 +37,8 @@ def require_unique(rows: DataFrame, *key: str) -> None:
     """Raise ``RepeatedKeyError``, naming a few of them, if any keys occur twice."""
     repeated = summarize(rows, key, copies="count(*)").where("copies > 1").take(5)
     if repeated:
-        raise RepeatedKeyError(f"{', '.join(key)} is not unique: {[tuple(r[:-1]) for r in repeated]}")
+        examples = [row[:-1] for row in repeated]
+        raise RepeatedKeyError(f"{', '.join(key)} is not unique: {examples}")
 
 
 class Results:

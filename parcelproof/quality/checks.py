@@ -89,7 +89,8 @@ class AcceptedValues(Check):
     tally = "value_total"
 
     def probes(self) -> list[Probe]:
-        return [Probe(self.relation, f"IF({one_of(self.column, self.values)}, NULL, {self.column})")]
+        accepted = one_of(self.column, self.values)
+        return [Probe(self.relation, f"IF({accepted}, NULL, {self.column})")]
 
     def offending_records(self, relations: Relations) -> DataFrame:
         return relations(self.relation).where(f"NOT {one_of(self.column, self.values)}")

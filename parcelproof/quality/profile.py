@@ -10,7 +10,7 @@ from parcelproof.functions import literal, project, stack, summarize
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """For each column of each table: its rows, nulls, different values and, for text, characters."""
+    """Per table and column: the rows, nulls, different values and, for text, characters."""
     keys = ["table_name", "position"]
     cells = stack(
         rows.selectExpr(
@@ -54,7 +54,8 @@ def row_texts(tables: Mapping[str, DataFrame]) -> DataFrame:
         return f"concat_ws('|', {values})"
 
     return stack(
-        project(rows, table_name=literal(name), row_text=line(rows)) for name, rows in tables.items()
+        project(rows, table_name=literal(name), row_text=line(rows))
+        for name, rows in tables.items()
     )
 
 

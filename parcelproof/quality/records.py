@@ -42,7 +42,9 @@ def unaccepted_values(checks: Sequence[Check], relations: Relations) -> DataFram
 def orphans(checks: Mapping[str, Check], relations: Relations, *columns: str) -> DataFrame:
     """The rows of one relation that lack a parent, once per label of a relationship they break."""
     return stack(
-        check.offending_records(relations).selectExpr(f"{literal(label)} AS missing_parent", *columns)
+        check.offending_records(relations).selectExpr(
+            f"{literal(label)} AS missing_parent", *columns
+        )
         for label, check in checks.items()
     )
 

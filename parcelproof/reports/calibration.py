@@ -51,7 +51,7 @@ def tolerance_sweep(
             count_if({flagged}) - count_if({flagged_now}) AS change_from_default
         )"""
 
-    trials = (trial(name, Decimal(value)) for name, values in candidates.items() for value in values)
+    trials = (trial(name, Decimal(value)) for name in candidates for value in candidates[name])
     tried = summarize(variances, [], trials=f"array({', '.join(trials)})")
     return tried.selectExpr("inline(trials)")
 

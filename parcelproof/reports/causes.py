@@ -18,7 +18,7 @@ from parcelproof.audit.contract import (
     whole_pounds,
 )
 from parcelproof.audit.relations import Audit
-from parcelproof.functions import derive, literal, money, project, summarize, zero_sum
+from parcelproof.functions import literal, money, project, summarize, zero_sum
 from parcelproof.operators.ranges import range_lookup
 from parcelproof.sources.folders import materialize
 

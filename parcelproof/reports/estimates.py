@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from parcelproof.audit.relations import Audit
-from parcelproof.functions import derive, literal, month_start, project, summarize
+from parcelproof.functions import derive, month_start, project, summarize
 
 # The rank of a percentile is off by at most one part in this many.
 _QUANTILE_ACCURACY = 2_000
@@ -28,9 +28,8 @@ _BILLING_KEYS = ("tracking_id", "invoice_number", "dest_zip")
 
 def approx_recovery_quantiles(audit: Audit, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Percentiles of claim size for each reason code, and for ``ALL`` together."""
-    claims = project(
-        audit.dispute_findings, "recoverable_usd", anomaly_code="explode(array(anomaly_code, 'ALL'))"
-    )
+    groups = "explode(array(anomaly_code, 'ALL'))"
+    claims = project(audit.dispute_findings, "recoverable_usd", anomaly_code=groups)
     shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
     sketched = summarize(
         claims,

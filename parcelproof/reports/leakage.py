@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from parcelproof.audit.anomalies import ANOMALIES
 from parcelproof.audit.fees import CHARGE_KEY
-from parcelproof.audit.findings import claimed_amount
+from parcelproof.audit.findings import claimed_by_parcel
 from parcelproof.audit.relations import Audit
 from parcelproof.functions import derive, money, project, sum_money, summarize
 from parcelproof.operators.joins import lookup_join
@@ -22,8 +21,7 @@ def unclaimed_recovery(audit: Audit) -> DataFrame:
     """
 
     def unclaimed(recovered: str, gate: int) -> str:
-        claims = (f"IF({k.flag}, {claimed_amount(k)}, 0)" for k in ANOMALIES if k.gate == gate)
-        return money(f"{recovered} - ({' + '.join(claims)})")
+        return money(f"{recovered} - {claimed_by_parcel(gate)}")
 
     parts = {
         "unclaimed_rate_and_fuel_usd": unclaimed("base_rate_recovery_usd + fuel_recovery_usd", 2),
@@ -88,13 +86,17 @@ def misread_tracking_matches(audit: Audit) -> DataFrame:
     """For each portal line with an unknown tracking id, every parcel one character away."""
     lines = audit.clean_portal_invoices.where("tracking_id != ''")
     billed_ids = lines.selectExpr("tracking_id").distinct()
-    unknown = billed_ids.join(audit.scanned_ids, "tracking_id", "left_anti").toDF("billed_tracking_id")
+    unknown = billed_ids.join(audit.scanned_ids, "tracking_id", "left_anti")
     known = audit.parcels.where("tracking_id != ''").selectExpr("tracking_id")
     candidates = derive(
-        one_edit_pairs(unknown, known),
+        one_edit_pairs(unknown.toDF("billed_tracking_id"), known),
         candidate_count="count(*) OVER (PARTITION BY billed_tracking_id)",
     )
     lines = project(lines, "invoice_line_id", "billed_total_usd", billed_tracking_id="tracking_id")
     return lookup_join(lines, candidates, ["billed_tracking_id"], "inner").selectExpr(
-        "invoice_line_id", "tracking_id", "billed_tracking_id", "candidate_count", "billed_total_usd"
+        "invoice_line_id",
+        "tracking_id",
+        "billed_tracking_id",
+        "candidate_count",
+        "billed_total_usd",
     )

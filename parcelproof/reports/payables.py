@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from parcelproof.audit.anomalies import ANOMALIES
 from parcelproof.audit.fees import CHARGE_KEY
-from parcelproof.audit.findings import claimed_amount
+from parcelproof.audit.findings import claimed_by_parcel
 from parcelproof.audit.relations import Audit
 from parcelproof.functions import (
     case,
     derive,
     literal,
+    money,
     project,
     sum_money,
     summarize,
@@ -38,7 +38,7 @@ def invoice_payment_review(audit: Audit) -> DataFrame:
             "tracking_id",
             invoice_number="primary_invoice_number",
             findings="anomaly_count",
-            disputed=" + ".join(f"IF({kind.flag}, {claimed_amount(kind)}, 0)" for kind in ANOMALIES),
+            disputed=claimed_by_parcel(),
         )
     )
     lines = audit.invoice_lines.selectExpr(*CHARGE_KEY, "billed_total_usd", "true AS is_line")
@@ -134,7 +134,8 @@ def linked_invoice_groups(audit: Audit) -> DataFrame:
     # Tying an id's invoices to one of them connects as much as tying each to each.
     charges = tracked.distinct()
     anchors = summarize(charges, ["tracking_id"], anchor="min(invoice_number)", invoices="count(*)")
-    ties = lookup_join(charges, anchors.where("invoices > 1"), ["tracking_id"], "inner", probe=tracked)
+    shared = anchors.where("invoices > 1")
+    ties = lookup_join(charges, shared, ["tracking_id"], "inner", probe=tracked)
     components = connected_components(project(ties, a="anchor", b="invoice_number"))
 
     invoices = summarize(lines, ["invoice_number"], billed_usd=sum_money("billed_total_usd"))

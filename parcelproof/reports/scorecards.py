@@ -52,9 +52,9 @@ def on_time_performance(audit: Audit) -> DataFrame:
     """How punctually each carrier delivered, by service, zone and month of departure."""
     keys = ["carrier_code", "service_level", "zone", "departure_month"]
     delivered = derive(
-        audit.contract.add_zone(audit.delivery_checked.where("delivery_variance_hours IS NOT NULL")),
+        audit.contract.add_zone(audit.delivery_checked),
         departure_month=month_start("dock_departure_timestamp"),
-    )
+    ).where("delivery_variance_hours IS NOT NULL")
     counts = {
         "delivered_count": "count(*)",
         "late_count": f"count_if({gates.is_late(audit.settings.sla_grace_minutes)})",
@@ -68,7 +68,7 @@ def on_time_performance(audit: Audit) -> DataFrame:
 
 def scale_calibration(audit: Audit, trailing_weeks: int = 4) -> DataFrame:
     """Weight inflation per warehouse and week, whether or not it cost money."""
-    weighed = audit.weight_checked.where("weight_variance_lbs IS NOT NULL AND scan_date IS NOT NULL")
+    weighed = audit.weight_checked.dropna(subset=["weight_variance_lbs", "scan_date"])
     weeks = summarize(
         derive(weighed, week_start_date=week_start("scan_date")),
         ["origin_warehouse", "week_start_date"],

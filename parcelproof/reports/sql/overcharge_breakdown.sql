@@ -22,5 +22,6 @@ WITH steps AS (
 )
 SELECT tracking_id, primary_invoice_number, base_rate_variance_usd,
        (p1 - p0)::DECIMAL(18, 2) AS weight_effect_usd, (p2 - p1)::DECIMAL(18, 2) AS zone_effect_usd,
-       (p3 - p2)::DECIMAL(18, 2) AS service_effect_usd, (p4 - p3)::DECIMAL(18, 2) AS price_effect_usd
+       (p3 - p2)::DECIMAL(18, 2) AS service_effect_usd,
+       (p4 - p3)::DECIMAL(18, 2) AS price_effect_usd
 FROM ladder JOIN shipment_billing USING (tracking_id)

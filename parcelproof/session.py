@@ -7,6 +7,12 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_AT_START = {
+    "spark.ui.enabled": "false",
+    # One audit generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied only where neither spark-defaults.conf nor spark-submit has chosen a value.
 _PREFERENCES = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,7 +22,7 @@ _PREFERENCES = {
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The library gives the same results on any other session."""
-    builder = SparkSession.builder.appName("parcelproof").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("parcelproof").config(map=_AT_START)
     if master:
         builder = builder.master(master)
     spark = builder.config(map=dict(conf or {})).getOrCreate()

@@ -46,7 +46,7 @@ def new_files(spark: SparkSession, per_batch: int | None = None) -> DataStreamRe
 
 
 def write_files(rows: DataFrame, folder: str, file_format: str) -> None:
-    """Write rows to a new folder, keeping the microseconds and outer spaces that Spark would drop."""
+    """Write rows to a new folder, with the microseconds and outer spaces that Spark would drop."""
     rows.write.options(**_LOSSLESS_WRITING).save(folder, file_format)
 
 

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from parcelproof.functions import derive
+from parcelproof.functions import derive, project
 from parcelproof.sources.folders import Folder
 
 # A merge writes only the rows that change. After this many, the next one rewrites the table.
@@ -149,10 +149,11 @@ class StoredTable:
             self.replace(rows, step)
         elif not state.includes(step):
             self._require_same_columns(state, rows)
-            changes = derive(rows, _removed="false", _merge=f"{state.number}L")
+            changes = derive(rows, _removed="false")
             if covering is not None:
-                removals = derive(covering.selectExpr(*key), _removed="true", _merge=f"{state.number}L")
+                removals = project(covering, *key, _removed="true")
                 changes = changes.unionByName(removals, allowMissingColumns=True)
+            changes = derive(changes, _merge=f"{state.number}L")
             folder = self._write(state, changes, replace(self.layout, partition_by=()))
             merged = replace(state, key=key, merges=[*state.merges, folder])
             if len(merged.merges) <= MAX_PENDING_MERGES:
@@ -186,7 +187,8 @@ class StoredTable:
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         paths = [f"{self.location}/{folder}" for folder in folders]
-        return self.spark.read.load(paths, self.layout.file_format, schema).selectExpr(*schema.names)
+        rows = self.spark.read.load(paths, self.layout.file_format, schema)
+        return rows.selectExpr(*schema.names)
 
     def _write(self, state: Version, rows: DataFrame, layout: Layout) -> str:
         folder = f"{state.number + 1:08}-{uuid.uuid4().hex[:12]}"

@@ -61,7 +61,7 @@ def start_scan_invoice_match(
 def scan_invoice_pairs(
     raw_scans: DataFrame, raw_lines: DataFrame, window_days: int = BILLING_WINDOW_DAYS
 ) -> DataFrame:
-    """Each scan with each electronic line of its tracking id received within the window after it."""
+    """Each scan with each electronic line of its tracking id received in the window after it."""
     scans = clean_scans(raw_scans).where("tracking_id != ''")
     latest = f"scan_timestamp + make_dt_interval({window_days})"
     in_window = f"invoice_received_at >= scan_timestamp AND invoice_received_at <= {latest}"
