@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from parcelproof.functions import summarize
-from parcelproof.operators.joins import lookup_join
+from parcelproof.operators.joins import rows_with_keys
+from parcelproof.sources.folders import materialize
 
 
 def distinct_parcels(scans: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def distinct_parcels(scans: DataFrame) -> DataFrame:
 def conflicting_scan_rows(scans: DataFrame) -> DataFrame:
     """Every scan, repeats included, of the tracking ids whose scans differ."""
     disputed = _extreme_scans(scans).where("lowest != highest").selectExpr("tracking_id")
-    return lookup_join(scans, disputed, ["tracking_id"], "left_semi").selectExpr(*scans.columns)
+    return rows_with_keys(scans, materialize(disputed))
 
 
 def summarize_conflicts(conflicting: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Many-to-one joins that do not send a hot key's rows to a single task."""
+"""Joins that do not send a hot key's rows to a single task.
+
+Adaptive execution cannot split a skewed join whose other side comes straight from an aggregation,
+as most do here. So the rows of hot keys are dealt out over salts, and only those keys' partners are
+copied to every salt. Keys have the same names and types on both sides.
+"""
 
 from __future__ import annotations
 
@@ -7,15 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelproof.functions import derive
-from parcelproof.operators.skew import estimated_bytes, find_hot_keys
+from parcelproof.functions import derive, project, summarize
+from parcelproof.operators.skew import HotKeys, estimated_bytes, find_hot_keys, with_serial
 
 # Session option: the largest dimension table to broadcast, in stored bytes.
 DIMENSION_BROADCAST_BYTES = "spark.parcelproof.dimensionBroadcastBytes"
 _DEFAULT_DIMENSION_BROADCAST_BYTES = 16 * 2**20
 
 # More salts than partitions, so that a hot key's pieces fill the partitions evenly.
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_PARTITION = 8
+
+# A Bloom filter has at most this many 64-bit words. With 20 million keys it passes 4% of others.
+_BLOOM_WORDS = 2_500_000
 
 
 def key_join(
@@ -26,7 +34,7 @@ def key_join(
     where: str | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join on same-named keys and a further condition, keeping the left side's key columns."""
+    """A plain join on the keys and a further condition, keeping the left side's key columns."""
     if not where and not nulls_match:
         return left.join(right, list(keys), how)
     renamed = {key: f"_right_{key}" for key in keys}
@@ -41,55 +49,78 @@ def lookup_join(
     lookup: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    where: str | None = None,
     probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table of any size that has few rows per key.
 
-    Adaptive execution cannot split a skewed join whose other side comes straight from an
-    aggregation, as most lookups here do. So the rows of hot keys are salted, and only those keys'
-    lookup rows are copied to every salt. ``how`` is left, inner, left_semi or left_anti, and the
-    keys have the same types on both sides. ``probe`` is a cheaper table to find the hot keys in.
+    ``how`` is left, inner, left_semi or left_anti. ``probe`` is a table that is cheaper to read
+    than ``rows`` and has the same hot keys.
     """
-    broadcast_limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if estimated_bytes(lookup) <= broadcast_limit:
-        return key_join(rows, lookup, keys, how, where)
-    return _salted_join(rows, lookup, keys, how, where, rows if probe is None else probe)
+    if _spark_will_broadcast(lookup):
+        return key_join(rows, lookup, keys, how)
+    hot = find_hot_keys(rows if probe is None else probe, keys)
+    rows, lookup, salts = _salted(rows, lookup, hot, "_salt")
+    return key_join(rows, lookup, [*keys, *salts], how).drop(*salts)
 
 
 def dimension_join(
     rows: DataFrame,
     dimension: DataFrame,
     keys: Sequence[str],
-    how: str = "left",
     where: str | None = None,
     size: int | None = None,
 ) -> DataFrame:
-    """Join to a table that is expected to be small: broadcast if it is, salted if it is not.
+    """Left join to a table that is expected to be small: broadcast if it is, salted if it is not.
 
     Give the ``size`` in stored bytes where Spark's estimate misses that rows were multiplied.
     """
     conf = rows.sparkSession.conf
     limit = int(conf.get(DIMENSION_BROADCAST_BYTES, str(_DEFAULT_DIMENSION_BROADCAST_BYTES)))
     if (estimated_bytes(dimension) if size is None else size) <= limit:
-        return key_join(rows, F.broadcast(dimension), keys, how, where)
-    return _salted_join(rows, dimension.hint("merge"), keys, how, where, rows)
+        return key_join(rows, F.broadcast(dimension), keys, "left", where)
+    rows, dimension, salts = _salted(rows, dimension, find_hot_keys(rows, keys), "_salt")
+    return key_join(rows, dimension.hint("merge"), [*keys, *salts], "left", where).drop(*salts)
 
 
-def _salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    where: str | None,
-    probe: DataFrame,
-) -> DataFrame:
-    hot = None if probe.isStreaming else find_hot_keys(probe, keys)
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], where: str) -> DataFrame:
+    """An inner join in which either side may have hot keys."""
+    if _spark_will_broadcast(left) or _spark_will_broadcast(right):
+        return key_join(left, right, keys, "inner", where)
+    hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
+    left, right, first = _salted(left, right, hot_left, "_first_salt")
+    right, left, second = _salted(right, left, hot_right, "_second_salt")
+    return key_join(left, right, [*keys, *first, *second], "inner", where).drop(*first, *second)
+
+
+def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is in ``wanted``, a stored table of distinct keys that selects few.
+
+    If the keys are too many to broadcast, a Bloom filter of them is not, and it spares most other
+    rows the shuffle. The exact join that follows removes what the filter let through.
+    """
+    keys = wanted.columns
+    if _spark_will_broadcast(wanted):
+        return key_join(rows, wanted, keys, "left_semi").selectExpr(*rows.columns)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    word = f"pmod(shiftright({key_hash}, 18), {_BLOOM_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {n}) & 63))" for n in (0, 6, 12))
+    bloom = summarize(project(wanted, _word=word, _bits=bits), ["_word"], _bits="bit_or(_bits)")
+    maybe = F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0")
+    likely = rows.join(F.broadcast(bloom), maybe, "left_semi")
+    return lookup_join(likely, wanted, keys, "left_semi", probe=rows).selectExpr(*rows.columns)
+
+
+def _spark_will_broadcast(rows: DataFrame) -> bool:
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _salted(
+    rows: DataFrame, partners: DataFrame, hot: HotKeys, salt: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join with a salt column, and its name; unchanged if no key is hot."""
     if not hot:
-        return key_join(rows, lookup, keys, how, where)
+        return rows, partners, []
     salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The partition id separates exact copies and, unlike a random number, survives a task's retry.
-    salt = f"pmod(hash(spark_partition_id(), *), {salts})"
-    salted = derive(rows, _salt=f"IF({hot.condition}, {salt}, 0)")
-    copied = derive(lookup, _salt=f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0)))")
-    return key_join(salted, copied, [*keys, "_salt"], how, where).drop("_salt")
+    one = {salt: f"IF({hot.condition}, pmod(hash(_serial), {salts}), 0)"}
+    every = {salt: f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0)))"}
+    return derive(with_serial(rows), **one).drop("_serial"), derive(partners, **every), [salt]

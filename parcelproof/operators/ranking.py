@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelproof.functions import derive, project, summarize
 from parcelproof.operators.joins import key_join
-from parcelproof.operators.skew import find_hot_keys
+from parcelproof.operators.skew import find_hot_keys, with_serial
 from parcelproof.sources.folders import materialize
 
 
@@ -53,21 +53,20 @@ def _row_number(keys: Sequence[str], order: str) -> str:
 
 
 def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
-    """Cut the ordered rows into ranges, number within each, and add the rows of earlier ranges."""
-    # The input partition separates exact copies, which would otherwise all share one range.
-    ranged = derive(rows, _origin="spark_partition_id()").repartitionByRange(
-        *keys, F.expr(order), "_origin"
-    )
+    """Sort the rows across tasks, and add the sizes of earlier slices to a row's place."""
+    by = [*keys, F.expr(order), "_serial"]
+    ordered = with_serial(rows).repartitionByRange(*by).sortWithinPartitions(*by)
     # Range bounds differ between executions, so the slices are fixed before they are read twice.
-    sliced = materialize(project(ranged, *rows.columns, _slice="spark_partition_id()"))
+    places = {"_slice": "spark_partition_id()", "_place": "monotonically_increasing_id()"}
+    sliced = materialize(project(ordered, *rows.columns, **places))
 
     slice_keys = [*keys, "_slice"]
     group = f"PARTITION BY {', '.join(keys)}" if keys else ""
-    offsets = project(
-        summarize(sliced, slice_keys, _size="count(*)"),
+    shifts = project(
+        summarize(sliced, slice_keys, _size="count(*)", _last="max(_place)"),
         *slice_keys,
-        _offset=f"sum(_size) OVER ({group} ORDER BY _slice) - _size",
+        _shift=f"sum(_size) OVER ({group} ORDER BY _slice) - _last",
     )
-    numbered = derive(sliced, _position=_row_number(slice_keys, order))
-    joined = key_join(numbered, offsets, slice_keys, "inner", nulls_match=True)
-    return project(joined, *rows.columns, **{name: "_offset + _position"})
+    # There are no more shifts than slices and hot keys together, however many rows there are.
+    joined = key_join(sliced, F.broadcast(shifts), slice_keys, nulls_match=True)
+    return project(joined, *rows.columns, **{name: "_place + _shift"})

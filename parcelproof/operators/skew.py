@@ -9,8 +9,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from parcelproof.functions import one_of, summarize
+from parcelproof.functions import derive, one_of, summarize
 
 # Session option: the number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.parcelproof.hotKeyRows"
@@ -45,7 +46,9 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Probe the key columns for heavy values, in one narrow scan."""
+    """Probe the key columns for heavy values, in one narrow scan. A stream shows none."""
+    if rows.isStreaming:
+        return HotKeys(columns, frozenset())
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     sightings = min(_SIGHTINGS, hot_rows)
     probe = rows.selectExpr(f"{_key_hash(columns)} AS key_hash").sample(sightings / hot_rows, 0)
@@ -54,6 +57,16 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     return HotKeys(columns, frozenset(row.key_hash for row in heaviest))
 
 
+def with_serial(rows: DataFrame) -> DataFrame:
+    """Add a ``_serial`` number that tells even exact copies apart, to spread them by.
+
+    Each task first sorts its rows. A task that is run again, and gets its rows in another
+    order, thus numbers them as before, and a shuffle by the number loses or doubles none.
+    """
+    ordered = rows.sortWithinPartitions(F.expr(_key_hash(rows.columns)), *rows.columns)
+    return derive(ordered, _serial="monotonically_increasing_id()")
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a table's size, from its files. It is vast if the size is unknown."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

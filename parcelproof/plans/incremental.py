@@ -18,7 +18,7 @@ from parcelproof.functions import (
     summarize,
     zero_sum,
 )
-from parcelproof.operators.joins import key_join, lookup_join
+from parcelproof.operators.joins import key_join, rows_with_keys
 from parcelproof.sources.folders import materialize
 from parcelproof.sources.tables import Step, StoredTable
 
@@ -48,10 +48,9 @@ def reaudit_delivery(
     )
     touched = materialize(named.distinct())
     narrowed = audit.using(
-        **{
-            name: lookup_join(audit.relation(name), touched, ["tracking_id"], "left_semi")
-            for name in ("clean_scans", "invoice_lines", "clean_fee_lines")
-        }
+        clean_scans=rows_with_keys(audit.clean_scans, touched),
+        invoice_lines=rows_with_keys(audit.invoice_lines, touched),
+        clean_fee_lines=rows_with_keys(audit.clean_fee_lines, touched),
     )
     stored_audit.merge(narrowed.shipment_audit, covering=touched, step=step)
 

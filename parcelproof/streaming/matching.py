@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from parcelproof.audit.cleaning import clean_edi_invoices, clean_scans
 from parcelproof.audit.relations import Audit
 from parcelproof.functions import literal, project, summarize
-from parcelproof.operators.joins import key_join
+from parcelproof.operators.joins import pair_join
 from parcelproof.plans.incremental import reaudit_delivery
 from parcelproof.plans.results import Results
 from parcelproof.settings import DEFAULTS, Settings
@@ -62,11 +62,17 @@ def scan_invoice_pairs(
     raw_scans: DataFrame, raw_lines: DataFrame, window_days: int = BILLING_WINDOW_DAYS
 ) -> DataFrame:
     """Each scan with each electronic line of its tracking id received in the window after it."""
-    scans = clean_scans(raw_scans).where("tracking_id != ''")
+    scans = clean_scans(raw_scans).selectExpr(
+        "tracking_id", "package_id", "scan_timestamp", "scan_date", "actual_scale_weight_lbs"
+    )
+    lines = clean_edi_invoices(raw_lines).selectExpr(
+        "tracking_id", "invoice_line_id", "invoice_received_at", "invoice_date", "billed_weight_lbs"
+    )
+    named = "tracking_id != ''"
     latest = f"scan_timestamp + make_dt_interval({window_days})"
     in_window = f"invoice_received_at >= scan_timestamp AND invoice_received_at <= {latest}"
     return project(
-        key_join(scans, clean_edi_invoices(raw_lines), ["tracking_id"], "inner", in_window),
+        pair_join(scans.where(named), lines.where(named), ["tracking_id"], in_window),
         "tracking_id",
         "package_id",
         "invoice_line_id",

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelproof.audit.cleaning import CHANNELS, clean_edi_invoices
@@ -23,8 +27,8 @@ def start_duplicate_alerts(
     An id's invoices are counted by letting each pass once, so no key holds a growing set.
     """
     lines = Audit(Inputs(feeds.read), settings).invoice_lines.where("tracking_id != ''")
-    first_sightings = lines.selectExpr(*CHARGE_KEY).dropDuplicates()
-    events = lines.drop("invoice_number").unionByName(first_sightings, allowMissingColumns=True)
+    new_charges = _first_sightings(lines.selectExpr(*CHARGE_KEY), CHARGE_KEY)
+    events = lines.drop("invoice_number").unionByName(new_charges, allowMissingColumns=True)
     channels = (f"BIGINT(bool_or(source_channel <=> {literal(channel)}))" for channel in CHANNELS)
     alerts = summarize(
         events,
@@ -53,7 +57,7 @@ def start_weekly_spend(
     A record that the carrier sends again counts once, however much later that is.
     """
     records = feeds.read(EDI_INVOICES).where("invoice_date IS NOT NULL")
-    lines = clean_edi_invoices(records.dropDuplicates(["edi_record_id"]), settings)
+    lines = clean_edi_invoices(_first_sightings(records, ["edi_record_id"]), settings)
     weeks = summarize(
         derive(lines, week_start_date=week_start("invoice_date")),
         ["week_start_date", "service_level_billed"],
@@ -69,3 +73,14 @@ def start_weekly_spend(
         lambda totals, _: table.replace(totals)
     )
     return feeds.start(writer, table.location)
+
+
+def _first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first row ever. Spark would shuffle all its copies, so tasks thin them first."""
+
+    def thin(batches):
+        for batch in batches:
+            distinct = pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([])
+            yield from distinct.to_batches()
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(keys))

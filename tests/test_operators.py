@@ -9,11 +9,13 @@ import pyarrow as pa
 import pytest
 
 from parcelproof.functions import fill_template, literal
+from parcelproof.operators import joins
 from parcelproof.operators.components import connected_components
-from parcelproof.operators.joins import lookup_join
+from parcelproof.operators.joins import key_join, lookup_join, pair_join, rows_with_keys
 from parcelproof.operators.ranges import Range, range_lookup
 from parcelproof.operators.ranking import number_rows, top_per_group
 from parcelproof.operators.similarity import one_edit_pairs
+from parcelproof.operators.skew import with_serial
 from parcelproof.operators.statistics import exact_percentiles, trim_outliers
 from parcelproof.session import session_conf
 from tests.support import brute_force
@@ -45,12 +47,33 @@ def test_lookup_join_equals_a_plain_join(spark, uncoalesced, how):
 
 @pytest.mark.parametrize("payload", ["id", "0"], ids=["different rows", "exact copies"])
 def test_lookup_join_spreads_a_hot_key(spark, uncoalesced, payload):
-    rows = spark.range(0, 8000, 1, 40).selectExpr("IF(id % 2 = 0, 0, id) AS key", f"{payload} AS x")
+    rows = spark.range(0, 8000, 1, 1).selectExpr("IF(id % 2 = 0, 0, id) AS key", f"{payload} AS x")
     lookup = spark.range(8000).selectExpr("id AS key").groupBy("key").count()
     assert largest_share(rows.join(lookup, "key", "left")) > 0.5
     assert largest_share(lookup_join(rows, lookup, ["key"])) < 0.25
 
 
+def test_serial_numbers_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
+    rows = [("a", None), (None, "a"), ("b", "c"), ("b", "c"), (None, None), ("", "")]
+    first, retried = (frame(spark, "x y", order).coalesce(1) for order in (rows, rows[::-1]))
+    assert_same_rows(with_serial(first), with_serial(retried))
+
+
+def test_pair_join_with_hot_keys_on_either_side_and_on_both(spark, uncoalesced):
+    left = spark.range(240).selectExpr("IF(id < 120, id % 2, id) AS key", "id AS a")
+    right = spark.range(240).selectExpr("IF(id % 3 = 0, id, IF(id < 99, 1, 200)) AS key", "id AS b")
+    expected = key_join(left, right, ["key"], "inner", "a != b")
+    assert_same_rows(pair_join(left, right, ["key"], "a != b"), expected)
+
+
+@pytest.mark.parametrize("words", [1, 1000], ids=["saturated filter", "roomy filter"])
+def test_rows_with_keys_is_exact(spark, as_if_large, monkeypatch, words):
+    monkeypatch.setattr(joins, "_BLOOM_WORDS", words)
+    rows = spark.range(3000).selectExpr("id", "nullif(IF(id < 1000, 7, id % 900), 14) AS key")
+    wanted = spark.range(0, 900, 7).toDF("key")
+    assert_same_rows(rows_with_keys(rows, wanted), rows.where("key % 7 = 0"))
+
+
 def test_range_lookup_picks_the_latest_of_overlapping_rows(spark):
     chance = random.Random(1)
     starts = chance.sample(list(product("ab", range(0, 30, 3), range(-20, 300, 20))), 60)
