@@ -19,7 +19,7 @@ from parcelproof.functions import (
     zero_sum,
 )
 from parcelproof.operators.joins import key_join, rows_with_keys
-from parcelproof.sources.folders import materialize
+from parcelproof.sources.folders import materialized
 from parcelproof.sources.tables import Step, StoredTable
 
 _CHANGE_TYPES = (
@@ -46,13 +46,13 @@ def reaudit_delivery(
         project(drop_untracked(raw), tracking_id=normalize_tracking_id("tracking_id"))
         for raw in delivery
     )
-    touched = materialize(named.distinct())
-    narrowed = audit.using(
-        clean_scans=rows_with_keys(audit.clean_scans, touched),
-        invoice_lines=rows_with_keys(audit.invoice_lines, touched),
-        clean_fee_lines=rows_with_keys(audit.clean_fee_lines, touched),
-    )
-    stored_audit.merge(narrowed.shipment_audit, covering=touched, step=step)
+    with materialized(named.distinct()) as touched:
+        narrowed = audit.using(
+            clean_scans=rows_with_keys(audit.clean_scans, touched),
+            invoice_lines=rows_with_keys(audit.invoice_lines, touched),
+            clean_fee_lines=rows_with_keys(audit.clean_fee_lines, touched),
+        )
+        stored_audit.merge(narrowed.shipment_audit, covering=touched, step=step)
 
 
 def audit_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -30,6 +30,8 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     preferences = dict(_PREFERENCES)
     if runs_on_one_machine(spark):
         preferences["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # Local files are cheap to open, so even a small one is worth splitting among the cores.
+        preferences["spark.sql.files.openCostInBytes"] = "512k"
     for key, value in preferences.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,12 +56,39 @@ class Folder:
         self._files.deleteOnExit(path)
         return path.toString()
 
+    @contextmanager
+    def passing_scratch(self, purpose: str) -> Iterator[str]:
+        """Make a subfolder with a new, random name, which goes when the ``with`` block ends."""
+        made = self.new_scratch(purpose)
+        try:
+            yield made
+        finally:
+            self._files.delete(self._path(made), True)
+            self._files.cancelDeleteOnExit(self._path(made))
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder for this application's interim data, which every executor can reach.
+    """A new folder for this application's interim data, which every executor can reach."""
+    return _shared_folder(spark).new_scratch(purpose)
 
-    It lies under ``spark.checkpoint.dir``. Only on a single machine may that be unset.
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into shared scratch space, for a job that reads them several times.
+
+    The copy outlives any executor, cuts the lineage, and gives Spark a true size to plan with.
     """
+    return _copy(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for one ``with`` block, so that a job that never ends leaves no trail."""
+    with _shared_folder(rows.sparkSession).passing_scratch("rows") as folder:
+        yield _copy(rows, folder)
+
+
+def _shared_folder(spark: SparkSession) -> Folder:
+    """The folder named by ``spark.checkpoint.dir``. Only on a single machine may that be unset."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
@@ -67,15 +96,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelproof-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, shared).new_scratch(purpose)
-
+    return Folder(spark, shared)
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, into shared scratch space, for a job that reads them several times.
 
-    The copy outlives any executor, cuts the lineage, and gives Spark a true size to plan with.
-    """
-    spark = rows.sparkSession
-    location = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(location)
-    return spark.read.schema(rows.schema).parquet(location)
+def _copy(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/data")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")

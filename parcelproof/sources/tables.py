@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -66,15 +67,13 @@ class StoredTable:
 
     def version(self, number: int | None = None) -> Version:
         """A version by number, by default the latest. A table never written is at version 0."""
-        if number is None:
-            names = self._versions.names()
-            number = max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        number = self._latest_number() if number is None else number
         if number == 0:
             return Version()
-        return Version(**json.loads(self._versions.read_text(f"{number:08}.json")))
+        return Version(**json.loads(self._versions.read_text(_file_name(number))))
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return self._versions.has(_file_name(1))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the latest."""
@@ -161,6 +160,17 @@ class StoredTable:
             else:
                 self.replace(self._rows_of(merged), step)
 
+    def _latest_number(self) -> int:
+        """Versions count up without gaps, so a few probes find the last of a stream's thousands."""
+
+        def is_missing(number: int) -> bool:
+            return not self._versions.has(_file_name(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _finished(self, number: int | None = None) -> Version:
         state = self.version(number)
         if state.number == 0:
@@ -204,4 +214,8 @@ class StoredTable:
     def _commit(self, state: Version, step: Step | None) -> None:
         steps = {**state.steps, step.series: step.number} if step else state.steps
         version = replace(state, number=state.number + 1, steps=steps)
-        self._versions.add_text(f"{version.number:08}.json", json.dumps(asdict(version)))
+        self._versions.add_text(_file_name(version.number), json.dumps(asdict(version)))
+
+
+def _file_name(version_number: int) -> str:
+    return f"{version_number:08}.json"

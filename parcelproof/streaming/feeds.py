@@ -78,7 +78,8 @@ def on_arrivals(
 
         so_far = log.read()
         earlier = so_far.where(f"batch_id < {batch_id}")
-        handle(Arrivals(step, by_table(log.last_appended()), by_table(earlier), by_table(so_far)))
+        new = log.last_appended().where(f"batch_id = {batch_id}")
+        handle(Arrivals(step, by_table(new), by_table(earlier), by_table(so_far)))
 
     tagged = (project(feeds.read(t), feed=literal(t), **{t: "struct(*)"}) for t in tables)
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)

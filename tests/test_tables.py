@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from parcelproof.session import session_conf
 from parcelproof.sources import tables
-from parcelproof.sources.folders import materialize, scratch_folder
+from parcelproof.sources.folders import materialize, materialized, scratch_folder
 from parcelproof.sources.tables import Layout, Step, StoredTable
 
 KEYED = Layout(key=["id"], partition_by=["state"], bloom_filters=["id"])
@@ -92,7 +92,10 @@ def test_interim_rows_go_to_the_shared_checkpoint_folder(spark, tmp_path, rows):
     shared = {"spark.checkpoint.dir": str(tmp_path)}
     with session_conf(spark, settable), session_conf(spark, shared):
         files = materialize(rows(0, 3)).inputFiles()
-    assert files and all(str(tmp_path) in file for file in files)
+        with materialized(rows(0, 3)) as passing:
+            assert passing.count() == 3 and len(list(tmp_path.iterdir())) == 2
+    (lasting,) = tmp_path.iterdir()
+    assert files and all(str(lasting) in file for file in files)
 
 
 def test_a_cluster_without_a_shared_folder_is_an_error():
