@@ -1,4 +1,4 @@
-"""Each stage of the audit as a query over a folder of input tables."""
+"""Each stage of the audit as a query over the input tables."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelproof.audit import billing, gates
 from parcelproof.audit.relations import Audit
 from parcelproof.settings import DEFAULTS, Settings
+from parcelproof.sources.inputs import Source
 
 # A second opinion: easier on weight, rate and lateness, harder on fuel, and reading rows that name
 # no carrier as the regional carrier's.
@@ -28,48 +29,50 @@ _ITEMIZED_FEE_COLUMNS = (
 )
 
 
-def clean_scans(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_scans(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Warehouse scans in standard form, with volume, ZIP prefixes and scan date."""
-    return Audit.from_folder(spark, folder, settings).clean_scans
+    return Audit.of(spark, source, settings).clean_scans
 
 
 def clean_edi_invoices(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The electronic invoice feed as charge lines."""
-    return Audit.from_folder(spark, folder, settings).clean_edi_invoices
+    return Audit.of(spark, source, settings).clean_edi_invoices
 
 
 def clean_portal_invoices(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Machine-read invoice documents as charge lines."""
-    return Audit.from_folder(spark, folder, settings).clean_portal_invoices
+    return Audit.of(spark, source, settings).clean_portal_invoices
 
 
-def invoice_lines(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def invoice_lines(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The charge lines of both billing channels, repeats included."""
-    return Audit.from_folder(spark, folder, settings).invoice_lines
+    return Audit.of(spark, source, settings).invoice_lines
 
 
-def clean_fee_lines(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_fee_lines(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Add-on fee lines in standard form."""
-    return Audit.from_folder(spark, folder, settings).clean_fee_lines
+    return Audit.of(spark, source, settings).clean_fee_lines
 
 
-def rated_parcels(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rated_parcels(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each parcel's contract, zone, billable weight and delivery commitment."""
-    return Audit.from_folder(spark, folder, settings).rated_parcels
+    return Audit.of(spark, source, settings).rated_parcels
 
 
-def priced_parcels(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def priced_parcels(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each parcel's contract base rate and expected fuel surcharge."""
-    return Audit.from_folder(spark, folder, settings).priced_parcels
+    return Audit.of(spark, source, settings).priced_parcels
 
 
-def fee_rulings(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fee_rulings(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every fee line, ruled authorized or not by its tariff rule and the parcel's address."""
-    return Audit.from_folder(spark, folder, settings).fee_rulings.select(
+    return Audit.of(spark, source, settings).fee_rulings.select(
         "accessorial_charge_id",
         "tracking_id",
         "invoice_number",
@@ -82,14 +85,16 @@ def fee_rulings(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
     )
 
 
-def invoice_fees(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def invoice_fees(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Authorized and unauthorized fees per tracking id and invoice."""
-    return Audit.from_folder(spark, folder, settings).invoice_fees
+    return Audit.of(spark, source, settings).invoice_fees
 
 
-def billing_sequence(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def billing_sequence(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each tracking id's charge lines, numbered in billing order, with their invoice's fees."""
-    audit = Audit.from_folder(spark, folder, settings)
+    audit = Audit.of(spark, source, settings)
     lines = audit.invoice_lines.drop(*billing.CLAIMED, "dest_zip", "delivery_timestamp")
     return billing.billing_sequence(lines, audit.addressed_fee_totals).select(
         "tracking_id",
@@ -108,14 +113,16 @@ def billing_sequence(spark: SparkSession, folder: str, settings: Settings = DEFA
     )
 
 
-def shipment_billing(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def shipment_billing(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each billed tracking id's first line and its totals across invoices and channels."""
-    return Audit.from_folder(spark, folder, settings).shipment_billing
+    return Audit.of(spark, source, settings).shipment_billing
 
 
-def gate_weight(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def gate_weight(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Gate 1: whether each parcel was billed at more than its billable weight."""
-    audit = Audit.from_folder(spark, folder, settings)
+    audit = Audit.of(spark, source, settings)
     return audit.weight_checked.select(
         "tracking_id",
         "billable_weight_expected_lbs",
@@ -126,10 +133,10 @@ def gate_weight(spark: SparkSession, folder: str, settings: Settings = DEFAULTS)
 
 
 def gate_rate_and_fuel(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Gate 2: whether each parcel's base rate and fuel were billed above the contract."""
-    audit = Audit.from_folder(spark, folder, settings)
+    audit = Audit.of(spark, source, settings)
     priced = audit.contract.price(audit.parcels)
     billed = audit.with_primary_charge(priced, "billed_base_rate_usd", "billed_fuel_surcharge_usd")
     return gates.fuel(gates.base_rate(billed, settings), settings).select(
@@ -145,9 +152,9 @@ def gate_rate_and_fuel(
     )
 
 
-def gate_fees(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def gate_fees(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Gate 3: the unauthorized fees on each parcel's first invoice."""
-    audit = Audit.from_folder(spark, folder, settings)
+    audit = Audit.of(spark, source, settings)
     return gates.unauthorized_fees(audit.with_all_charges(audit.parcels, claimed=())).select(
         "tracking_id",
         *_ITEMIZED_FEE_COLUMNS,
@@ -156,9 +163,9 @@ def gate_fees(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -
     )
 
 
-def gate_duplicate(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def gate_duplicate(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Gate 4: whether each parcel was billed on several invoices or through both channels."""
-    audit = Audit.from_folder(spark, folder, settings)
+    audit = Audit.of(spark, source, settings)
     charges = billing.charges_across_invoices(audit.invoice_lines, claimed=())
     return gates.duplicate(gates.attach_billing(audit.parcels, charges)).select(
         "tracking_id",
@@ -171,10 +178,10 @@ def gate_duplicate(spark: SparkSession, folder: str, settings: Settings = DEFAUL
 
 
 def gate_late_delivery(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Gate 5: whether each parcel missed a delivery commitment that carries a refund."""
-    return Audit.from_folder(spark, folder, settings).delivery_checked.select(
+    return Audit.of(spark, source, settings).delivery_checked.select(
         "tracking_id",
         "is_gsr_eligible",
         "guaranteed_delivery_timestamp",
@@ -185,10 +192,10 @@ def gate_late_delivery(
 
 
 def billing_mismatches(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Whether each parcel was billed for another service or zone than its own."""
-    audit = Audit.from_folder(spark, folder, settings)
+    audit = Audit.of(spark, source, settings)
     zoned = audit.contract.add_zone(audit.parcels)
     billed = audit.with_primary_charge(zoned, "service_level_billed", "zone_billed")
     return gates.mismatches(billed).select(
@@ -203,10 +210,10 @@ def billing_mismatches(
 
 
 def recovery_attribution(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each parcel's recoverable dollars in five parts, with its expected cost and variance."""
-    return shipment_audit(spark, folder, settings).select(
+    return shipment_audit(spark, source, settings).select(
         "tracking_id",
         "gsr_refund_usd",
         "base_rate_recovery_usd",
@@ -219,9 +226,9 @@ def recovery_attribution(
     )
 
 
-def audit_triage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_triage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each parcel's reason codes, audit status and dispute priority."""
-    return shipment_audit(spark, folder, settings).select(
+    return shipment_audit(spark, source, settings).select(
         "tracking_id",
         "has_carrier_invoice",
         "anomaly_codes",
@@ -231,16 +238,16 @@ def audit_triage(spark: SparkSession, folder: str, settings: Settings = DEFAULTS
     )
 
 
-def shipment_audit(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def shipment_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The full audit: per parcel, what was measured, agreed and billed, and the verdict."""
-    return Audit.from_folder(spark, folder, settings).shipment_audit
+    return Audit.of(spark, source, settings).shipment_audit
 
 
 def audit_with_overrides(
-    spark: SparkSession, folder: str, settings: Settings = WHAT_IF_SETTINGS
+    spark: SparkSession, source: Source, settings: Settings = WHAT_IF_SETTINGS
 ) -> DataFrame:
     """Each parcel's flags and verdict under other tolerances and another default carrier."""
-    return shipment_audit(spark, folder, settings).select(
+    return shipment_audit(spark, source, settings).select(
         "tracking_id",
         "carrier_code",
         "contract_base_rate_usd",
@@ -255,9 +262,11 @@ def audit_with_overrides(
     )
 
 
-def dispute_evidence(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def dispute_evidence(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each finding's facts in a sentence for the carrier; null if one of them is unknown."""
-    return Audit.from_folder(spark, folder, settings).dispute_findings.selectExpr(
+    return Audit.of(spark, source, settings).dispute_findings.selectExpr(
         "tracking_id",
         "anomaly_code",
         "dispute_evidence IS NOT NULL AS has_evidence",

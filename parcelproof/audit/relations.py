@@ -14,7 +14,7 @@ from parcelproof.audit.parcels import distinct_parcels
 from parcelproof.operators.joins import lookup_join
 from parcelproof.settings import DEFAULTS, Settings
 from parcelproof.sources import schemas
-from parcelproof.sources.inputs import Inputs
+from parcelproof.sources.inputs import Inputs, Source
 
 # Every relation that is published or checked, by layer.
 LAYERS = {
@@ -48,10 +48,10 @@ class Audit:
         self.contract = Contract(inputs)
 
     @classmethod
-    def from_folder(
-        cls, spark: SparkSession, location: str, settings: Settings = DEFAULTS
-    ) -> Audit:
-        return cls(Inputs.from_folder(spark, location), settings)
+    def of(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Audit:
+        """The audit of the tables in a folder, or of inputs opened in any other way."""
+        inputs = source if isinstance(source, Inputs) else Inputs.from_folder(spark, source)
+        return cls(inputs, settings)
 
     def relation(self, name: str) -> DataFrame:
         """A relation of ``LAYERS`` by its name."""
@@ -131,9 +131,9 @@ class Audit:
     def shipment_audit(self) -> DataFrame:
         """One row per parcel: what was measured, agreed and billed, and what follows from it."""
         expected = self.contract.add_commitment(self.contract.price(self.parcels))
-        judged = verdicts.judge(self.with_all_charges(expected), self.settings)
+        assessed = verdicts.assess(self.with_all_charges(expected), self.settings)
         once_billed = {fee: F.expr(f"IF(has_carrier_invoice, {fee}, NULL)") for fee in _FEE_AMOUNTS}
-        return judged.withColumns(once_billed).selectExpr(*layouts.SHIPMENT_AUDIT)
+        return assessed.withColumns(once_billed).selectExpr(*layouts.SHIPMENT_AUDIT)
 
     @cached_property
     def dispute_findings(self) -> DataFrame:

@@ -36,7 +36,7 @@ PRIORITIES = {
 }
 
 
-def judge(billed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def assess(billed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Take priced parcels with their charges through all gates, recovery and triage."""
     return (
         billed.transform(gates.weight, settings)

@@ -16,12 +16,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelproof.audit.relations import LAYERS, Audit
+from parcelproof.operators.skew import estimated_bytes
 from parcelproof.plans import amendments, build, export, incremental, loading, views
 from parcelproof.plans.results import Results
 from parcelproof.quality.catalog import SUITES
 from parcelproof.quality.report import QualityReport
 from parcelproof.queries import QUERIES
-from parcelproof.session import get_session
+from parcelproof.session import get_session, size_shuffles
 from parcelproof.settings import Settings
 from parcelproof.sources import files
 from parcelproof.sources.database import Database
@@ -45,6 +46,7 @@ _OPTIONS = {
     "--set": {"action": "append", "metavar": "SETTING=VALUE", "help": "override a setting"},
     "--name": {"action": "append", "metavar": "TABLE=NAME", "help": "a table's own name there"},
     "--suite": {"action": "append", "choices": list(SUITES), "help": "by default all of them"},
+    "--register": {"metavar": "SCHEMA", "help": "catalog schema to show the results in"},
     "--resume": {"action": "store_true", "help": "keep the audit that a stopped run finished"},
     "--store-failures": {"action": "store_true", "help": "also store the offending records"},
     "--to": {"help": "new folder to write the rows to; without it, the first are printed"},
@@ -66,9 +68,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         args.settings = Settings.from_overrides(_pairs(getattr(args, "set", None)))
         return args.run(get_session(args.master), args)
-    except (ValueError, OSError, AnalysisException) as error:
-        print(f"error: {getattr(error, 'getMessage', error.__str__)()}", file=sys.stderr)
-        return ERROR
+    except AnalysisException as error:
+        print(f"error: {error.getMessage()}", file=sys.stderr)
+    except (ValueError, OSError) as error:
+        print(f"error: {error}", file=sys.stderr)
+    return ERROR
 
 
 def _build(spark: SparkSession, args: Namespace) -> int:
@@ -77,6 +81,8 @@ def _build(spark: SparkSession, args: Namespace) -> int:
     report = build.build(_audit(spark, args), results)
     if args.store_failures:
         build.store_offending_records(report, results)
+    if args.register:
+        results.register(args.register)
     _show(build.build_summary(report).orderBy("layer", "relation"))
     return _status(report)
 
@@ -85,6 +91,8 @@ def _rebuild(spark: SparkSession, args: Namespace) -> int:
     """Replace only the shipment audit and the findings."""
     results = Results(spark, args.output)
     report = build.rebuild(_audit(spark, args), results, args.resume)
+    if args.register:
+        results.register(args.register)
     _show(build.result_totals(results).orderBy("result_table", "group_value"))
     return _status(report)
 
@@ -104,7 +112,7 @@ def _check(spark: SparkSession, args: Namespace) -> int:
 
 def _query(spark: SparkSession, args: Namespace) -> int:
     """Run one query by name."""
-    return _deliver(QUERIES[args.query](spark, _verified(spark, args.input), args.settings), args)
+    return _deliver(QUERIES[args.query](spark, _audit(spark, args).inputs, args.settings), args)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> int:
@@ -199,8 +207,8 @@ def _stream(spark: SparkSession, args: Namespace) -> int:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int], str]] = {
-    "build": (_build, "--input --output --set --store-failures"),
-    "rebuild": (_rebuild, "--input --output --set --resume"),
+    "build": (_build, "--input --output --set --register --store-failures"),
+    "rebuild": (_rebuild, "--input --output --set --register --resume"),
     "check": (_check, "--input --output --set --suite --store-failures"),
     "query": (_query, "query --input --set --to --format"),
     "sql": (_sql, "statement --input --set --to --format"),
@@ -235,13 +243,10 @@ def _pairs(assignments: Sequence[str] | None) -> dict[str, str]:
     return dict(assignment.split("=", 1) for assignment in assignments or ())
 
 
-def _verified(spark: SparkSession, folder: str) -> str:
-    Inputs.from_folder(spark, folder, verify=True)
-    return folder
-
-
 def _audit(spark: SparkSession, args: Namespace) -> Audit:
-    return Audit(Inputs.from_folder(spark, args.input, verify=True), args.settings)
+    inputs = Inputs.from_folder(spark, args.input, verify=True)
+    size_shuffles(spark, sum(estimated_bytes(inputs[table]) for table in RAW_TABLES))
+    return Audit(inputs, args.settings)
 
 
 def _status(report: QualityReport) -> int:

@@ -1,4 +1,4 @@
-"""The models, trained and applied, as queries over a folder of input tables."""
+"""The models, trained and applied, as queries over the input tables."""
 
 from __future__ import annotations
 
@@ -7,31 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelproof.audit.relations import Audit
 from parcelproof.models import fair_rates, lateness, outliers, overcharges
 from parcelproof.settings import DEFAULTS, Settings
+from parcelproof.sources.inputs import Source
 
 
 def late_delivery_model(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each recent parcel's chance of missing its delivery commitment."""
-    return lateness.late_delivery_model(Audit.from_folder(spark, folder, settings))
+    return lateness.late_delivery_model(Audit.of(spark, source, settings))
 
 
 def overcharge_risk_model(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The chance that a bill is overcharged, for recent parcels and for unscanned ids."""
-    return overcharges.overcharge_risk_model(Audit.from_folder(spark, folder, settings))
+    return overcharges.overcharge_risk_model(Audit.of(spark, source, settings))
 
 
 def unrateable_rate_model(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """A fair base rate for the parcels that the tariff does not cover."""
-    return fair_rates.unrateable_rate_model(Audit.from_folder(spark, folder, settings))
+    return fair_rates.unrateable_rate_model(Audit.of(spark, source, settings))
 
 
 def invoice_outlier_scores(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Invoices ranked by how unusual their weights, rates, fees and rebills are."""
-    return outliers.invoice_outlier_scores(Audit.from_folder(spark, folder, settings))
+    return outliers.invoice_outlier_scores(Audit.of(spark, source, settings))

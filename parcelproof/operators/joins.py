@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from parcelproof.functions import derive, project, summarize
 from parcelproof.operators.skew import HotKeys, estimated_bytes, find_hot_keys, with_serial
 
-# Session option: the largest dimension table to broadcast, in stored bytes.
-DIMENSION_BROADCAST_BYTES = "spark.parcelproof.dimensionBroadcastBytes"
-_DEFAULT_DIMENSION_BROADCAST_BYTES = 16 * 2**20
+# Session option: the most rows that a dimension table may have to be broadcast.
+DIMENSION_BROADCAST_ROWS = "spark.parcelproof.dimensionBroadcastRows"
+_DEFAULT_DIMENSION_BROADCAST_ROWS = 3_000_000
 
 # More salts than partitions, so that a hot key's pieces fill the partitions evenly.
 _SALTS_PER_PARTITION = 8
+_MAX_SALTS = 2**15
 
 # A Bloom filter has at most this many 64-bit words. With 20 million keys it passes 4% of others.
 _BLOOM_WORDS = 2_500_000
@@ -68,15 +69,16 @@ def dimension_join(
     dimension: DataFrame,
     keys: Sequence[str],
     where: str | None = None,
-    size: int | None = None,
+    stored_bytes: int | None = None,
 ) -> DataFrame:
     """Left join to a table that is expected to be small: broadcast if it is, salted if it is not.
 
-    Give the ``size`` in stored bytes where Spark's estimate misses that rows were multiplied.
+    Its rows are counted, unless it has fewer bytes than it may have rows. Give ``stored_bytes``
+    where Spark's estimate of them misses that rows were multiplied.
     """
     conf = rows.sparkSession.conf
-    limit = int(conf.get(DIMENSION_BROADCAST_BYTES, str(_DEFAULT_DIMENSION_BROADCAST_BYTES)))
-    if (estimated_bytes(dimension) if size is None else size) <= limit:
+    limit = int(conf.get(DIMENSION_BROADCAST_ROWS, str(_DEFAULT_DIMENSION_BROADCAST_ROWS)))
+    if (stored_bytes or estimated_bytes(dimension)) <= limit or dimension.count() <= limit:
         return key_join(rows, F.broadcast(dimension), keys, "left", where)
     rows, dimension, salts = _salted(rows, dimension, find_hot_keys(rows, keys), "_salt")
     return key_join(rows, dimension.hint("merge"), [*keys, *salts], "left", where).drop(*salts)
@@ -120,7 +122,7 @@ def _salted(
     """Both sides of a join with a salt column, and its name; unchanged if no key is hot."""
     if not hot:
         return rows, partners, []
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = min(_SALTS_PER_PARTITION * rows.sparkSession._jconf.numShufflePartitions(), _MAX_SALTS)
     one = {salt: f"IF({hot.condition}, pmod(hash(_serial), {salts}), 0)"}
     every = {salt: f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0)))"}
     return derive(with_serial(rows), **one).drop("_serial"), derive(partners, **every), [salt]

@@ -64,7 +64,7 @@ def range_lookup(
         slotted,
         [*keys, "_slot"],
         where=" AND ".join(covered),
-        size=estimated_bytes(table) * _SLOTS,
+        stored_bytes=estimated_bytes(table) * _SLOTS,
     )
     return joined.drop(*starts, *ends, "_offset", "_slot")
 

@@ -34,14 +34,14 @@ def rate_change_effects(audit: Audit, old_card: DataFrame, new_card: DataFrame)
     Parcels meet their bills once. Both cards are then lookups on those rows, without a shuffle.
     """
 
-    def judged(billed: DataFrame, card: DataFrame) -> DataFrame:
+    def assessed(billed: DataFrame, card: DataFrame) -> DataFrame:
         contract = Contract(audit.inputs.replacing({"rate_card": card}))
         priced = contract.add_expected_fuel(contract.add_base_rate(billed))
-        return verdicts.judge(priced, audit.settings)
+        return verdicts.assess(priced, audit.settings)
 
     billed = audit.with_all_charges(audit.contract.rate(audit.parcels))
     old = {f"old_{column}": column for column in (*_COMPARED, "total_recoverable_usd")}
-    both = judged(project(judged(billed, old_card), *billed.columns, **old), new_card)
+    both = assessed(project(assessed(billed, old_card), *billed.columns, **old), new_card)
     return both.where("NOT contract_base_rate_usd <=> old_contract_base_rate_usd").selectExpr(
         "tracking_id",
         *(shown for name in _COMPARED for shown in (f"old_{name}", f"{name} AS new_{name}")),

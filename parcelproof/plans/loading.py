@@ -35,7 +35,7 @@ def load_contract(
 
     tables = dict(zip(CONTRACT_TABLES, in_parallel(spark, read, CONTRACT_TABLES)))
     in_parallel(spark, lambda table: target[table].replace(tables[table]), tables)
-    report = QualityReport(Audit.from_folder(spark, target.location), CONTRACT_CHECKS)
+    report = QualityReport(Audit.of(spark, target.location), CONTRACT_CHECKS)
     report.log_failures()
     return report
 

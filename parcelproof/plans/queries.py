@@ -1,4 +1,4 @@
-"""The storing jobs as queries over a folder of input tables.
+"""The storing jobs as queries over the input tables.
 
 Without an ``output`` folder they store into scratch space that lasts as long as the application.
 """
@@ -13,7 +13,7 @@ from parcelproof.plans import build, export, history, views
 from parcelproof.plans.results import Results
 from parcelproof.settings import DEFAULTS, Settings
 from parcelproof.sources.folders import scratch_folder
-from parcelproof.sources.inputs import Inputs
+from parcelproof.sources.inputs import Inputs, Source
 
 
 def build_audit(
@@ -25,43 +25,43 @@ def build_audit(
 
 
 def dispute_findings(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Store and return one claim per violation, with its dollars, evidence and shipment."""
     table = _results(spark, output)["dispute_findings"]
-    table.replace(Audit.from_folder(spark, folder, settings).dispute_findings)
+    table.replace(Audit.of(spark, source, settings).dispute_findings)
     return table.read()
 
 
 def conflicting_scans(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Quarantine the scans that disagree, and return a summary per tracking id."""
-    audit = Audit.from_folder(spark, folder, settings)
+    audit = Audit.of(spark, source, settings)
     return summarize_conflicts(build.quarantine_scans(audit, _results(spark, output)))
 
 
 def dispute_packet_export(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Export the claims worth filing as JSON documents, and return what each one holds."""
     table = _results(spark, output)["dispute_packets"]
-    findings = Audit.from_folder(spark, folder, settings).dispute_findings
+    findings = Audit.of(spark, source, settings).dispute_findings
     table.replace(export.dispute_packets(findings))
     return export.packet_manifest(table.read())
 
 
-def publish_views(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def publish_views(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Publish the cleaned and intermediate relations as SQL views, and return their sizes."""
-    views.publish_views(Audit.from_folder(spark, folder, settings))
+    views.publish_views(Audit.of(spark, source, settings))
     return views.describe_views(spark)
 
 
 def audit_status_history(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How each parcel's status and recoverable dollars changed from quarter to quarter."""
-    return history.status_history(Audit.from_folder(spark, folder, settings))
+    return history.status_history(Audit.of(spark, source, settings))
 
 
 def _results(spark: SparkSession, output: str | None) -> Results:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelproof.audit import findings
-from parcelproof.audit.relations import Audit
+from parcelproof.audit.relations import LAYERS, Audit
 from parcelproof.functions import summarize
 from parcelproof.sources.tables import Layout, Step, StoredTable
 
@@ -80,8 +80,19 @@ class Results:
 
     def as_stored(self, audit: Audit) -> Audit:
         """The audit with its two result tables read from here, for checks and reports."""
-        names = ("shipment_audit", "dispute_findings")
-        return audit.using(**{name: self[name].read() for name in names})
+        return audit.using(**{name: self[name].read() for name in LAYERS["marts"]})
+
+    def register(self, schema: str) -> None:
+        """Point lasting catalog views at both result tables, for SQL users in other sessions."""
+        for name in LAYERS["marts"]:
+            (folder,), rows = self[name].folders(), self[name].read()
+            if rows.isEmpty():
+                # There is no file to take the columns from.
+                nulls = ", ".join(f"CAST(NULL AS {kind}) {column}" for column, kind in rows.dtypes)
+                query = f"SELECT {nulls} WHERE false"
+            else:
+                query = f"SELECT {', '.join(rows.columns)} FROM parquet.`{folder}`"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
 
     def _audit_step(self) -> Step:
         return Step("shipment_audit", self["shipment_audit"].version().number)

@@ -1,4 +1,4 @@
-"""The checks, and the records behind them, as queries over a folder of input tables."""
+"""The checks, and the records behind them, as queries over the input tables."""
 
 from __future__ import annotations
 
@@ -12,68 +12,75 @@ from parcelproof.quality.checks import Check, run_checks
 from parcelproof.quality.report import QualityReport
 from parcelproof.settings import DEFAULTS, Settings
 from parcelproof.sources.folders import materialize
+from parcelproof.sources.inputs import Source
 from parcelproof.sources.schemas import RAW_TABLES
 
 
-def source_checks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def source_checks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The key and null checks on the four raw tables."""
-    return run_checks(catalog.SOURCE_CHECKS, Audit.from_folder(spark, folder, settings).relation)
+    return run_checks(catalog.SOURCE_CHECKS, Audit.of(spark, source, settings).relation)
 
 
-def contract_checks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def contract_checks(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The checks on the six contract tables."""
-    return run_checks(catalog.CONTRACT_CHECKS, Audit.from_folder(spark, folder, settings).relation)
+    return run_checks(catalog.CONTRACT_CHECKS, Audit.of(spark, source, settings).relation)
 
 
-def staging_checks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def staging_checks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The checks on the five cleaned relations."""
-    return run_checks(catalog.STAGING_CHECKS, Audit.from_folder(spark, folder, settings).relation)
+    return run_checks(catalog.STAGING_CHECKS, Audit.of(spark, source, settings).relation)
 
 
 def intermediate_checks(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The checks on rated parcels, priced parcels, invoice fees and shipment billing."""
-    audit = Audit.from_folder(spark, folder, settings)
+    audit = Audit.of(spark, source, settings)
     return run_checks(catalog.INTERMEDIATE_CHECKS, audit.relation)
 
 
-def result_checks(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def result_checks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The checks on the shipment audit and the findings."""
-    return run_checks(catalog.RESULT_CHECKS, _audited_once(spark, folder, settings).relation)
+    return run_checks(catalog.RESULT_CHECKS, _audited_once(spark, source, settings).relation)
 
 
-def quality_report(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def quality_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every data and accounting check with its number of failures.
 
     Failed checks are logged. ``QualityReport`` also gives their records, or raises on them.
     """
-    report = QualityReport(_audited_once(spark, folder, settings))
+    report = QualityReport(_audited_once(spark, source, settings))
     report.log_failures()
     return report.rows
 
 
 def missing_value_records(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The raw records that lack a required value, for their senders to repair."""
-    audit = Audit.from_folder(spark, folder, settings)
+    audit = Audit.of(spark, source, settings)
     return records.missing_values(catalog.SOURCE_CHECKS, audit.relation)
 
 
-def repeated_keys(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def repeated_keys(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The key values that occur more than once, before and after cleaning."""
     checks = _checks_on(*RAW_TABLES, "clean_scans", "invoice_lines", "clean_fee_lines")
-    return records.repeated_keys(checks, Audit.from_folder(spark, folder, settings).relation)
+    return records.repeated_keys(checks, Audit.of(spark, source, settings).relation)
 
 
-def unaccepted_values(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unaccepted_values(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The services, address types and fee rules outside their lists, with their frequency."""
     checks = _checks_on("clean_scans", "accessorial_tariff")
-    return records.unaccepted_values(checks, Audit.from_folder(spark, folder, settings).relation)
+    return records.unaccepted_values(checks, Audit.of(spark, source, settings).relation)
 
 
-def orphan_fee_lines(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def orphan_fee_lines(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The fee lines that refer to no scan or to no tariff entry."""
     parents = {
         "SCAN": catalog.find_check("clean_fee_lines", "tracking_id", "relationships"),
@@ -81,7 +88,7 @@ def orphan_fee_lines(spark: SparkSession, folder: str, settings: Settings = DEFA
     }
     return records.orphans(
         parents,
-        Audit.from_folder(spark, folder, settings).relation,
+        Audit.of(spark, source, settings).relation,
         "accessorial_charge_id",
         "tracking_id",
         "invoice_number",
@@ -91,10 +98,10 @@ def orphan_fee_lines(spark: SparkSession, folder: str, settings: Settings = DEFA
 
 
 def check_invoice_footing(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The charge lines whose total is not base plus fuel plus fees: a sign of misreading."""
-    audit = Audit.from_folder(spark, folder, settings)
+    audit = Audit.of(spark, source, settings)
     footed = accounting.footed_lines(audit.invoice_lines, audit.clean_fee_lines)
     return footed.where(accounting.INVOICE_FOOTING.violated).select(
         "invoice_line_id",
@@ -110,10 +117,10 @@ def check_invoice_footing(
 
 
 def check_clean_variance(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The parcels that passed every gate yet were not billed what the contract expects."""
-    audit = Audit.from_folder(spark, folder, settings).shipment_audit
+    audit = Audit.of(spark, source, settings).shipment_audit
     return audit.where(accounting.CLEAN_VARIANCE.violated).select(
         "tracking_id",
         "audit_status",
@@ -124,25 +131,25 @@ def check_clean_variance(
 
 
 def check_recovery_conserved(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Whether the dollars recoverable per parcel equal the dollars that the findings claim."""
-    audit = Audit.from_folder(spark, folder, settings).shipment_audit
+    audit = Audit.of(spark, source, settings).shipment_audit
     amounts = materialize(audit.select("total_recoverable_usd", *findings.CLAIM_INPUTS))
     return accounting.recovery_totals(amounts, findings.claims(amounts))
 
 
 def check_nonnegative_recovery(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The parcels where a negative part of the recovery offsets proven overcharges."""
-    audit = Audit.from_folder(spark, folder, settings).shipment_audit
+    audit = Audit.of(spark, source, settings).shipment_audit
     negative = audit.where(accounting.NONNEGATIVE_RECOVERY.violated)
     return negative.select("tracking_id", *RECOVERY_COMPONENTS, "total_recoverable_usd")
 
 
-def _audited_once(spark: SparkSession, folder: str, settings: Settings) -> Audit:
-    audit = Audit.from_folder(spark, folder, settings)
+def _audited_once(spark: SparkSession, source: Source, settings: Settings) -> Audit:
+    audit = Audit.of(spark, source, settings)
     return audit.using(shipment_audit=materialize(audit.shipment_audit))
 
 

@@ -1,4 +1,4 @@
-"""All queries over a folder of input tables, by name."""
+"""All queries over the input tables, by name."""
 
 from __future__ import annotations
 
@@ -25,5 +25,5 @@ def queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-# Each takes a session, the folder and, optionally, the settings.
+# Each takes a session, a folder or opened inputs and, optionally, the settings.
 QUERIES = queries_in(audit, plans, quality, reports, models)

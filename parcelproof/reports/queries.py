@@ -1,4 +1,4 @@
-"""The reports, with their usual parameters, as queries over a folder of input tables."""
+"""The reports, with their usual parameters, as queries over the input tables."""
 
 from __future__ import annotations
 
@@ -15,194 +15,215 @@ from parcelproof.reports import (
     tariff,
 )
 from parcelproof.settings import DEFAULTS, Settings
+from parcelproof.sources.inputs import Source
 
 
 def unclaimed_recovery(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The parcels with recoverable dollars that no finding claims."""
-    return leakage.unclaimed_recovery(Audit.from_folder(spark, folder, settings))
+    return leakage.unclaimed_recovery(Audit.of(spark, source, settings))
 
 
-def unscanned_billing(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unscanned_billing(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Money billed under tracking ids that no warehouse scanned."""
-    return leakage.unscanned_billing(Audit.from_folder(spark, folder, settings))
+    return leakage.unscanned_billing(Audit.of(spark, source, settings))
 
 
-def unattached_fees(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unattached_fees(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Fees billed without a matching charge line."""
-    return leakage.unattached_fees(Audit.from_folder(spark, folder, settings))
+    return leakage.unattached_fees(Audit.of(spark, source, settings))
 
 
-def overpriced_fees(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def overpriced_fees(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Authorized fees billed above their tariff amount."""
-    return leakage.overpriced_fees(Audit.from_folder(spark, folder, settings))
+    return leakage.overpriced_fees(Audit.of(spark, source, settings))
 
 
 def misread_tracking_matches(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The parcels that portal lines with a misread tracking id may mean."""
-    return leakage.misread_tracking_matches(Audit.from_folder(spark, folder, settings))
+    return leakage.misread_tracking_matches(Audit.of(spark, source, settings))
 
 
 def retail_divisor_abuse(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The parcels weighed by the retail divisor in place of the contract's."""
-    return causes.retail_divisor_abuse(Audit.from_folder(spark, folder, settings))
+    return causes.retail_divisor_abuse(Audit.of(spark, source, settings))
 
 
 def early_rate_increase(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The overcharges that a rate card applied too early explains."""
-    return causes.early_rate_increase(Audit.from_folder(spark, folder, settings))
+    return causes.early_rate_increase(Audit.of(spark, source, settings))
 
 
 def overcharge_breakdown(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each base-rate overcharge, split into its weight, zone, service and price effects."""
-    return causes.overcharge_breakdown(Audit.from_folder(spark, folder, settings))
+    return causes.overcharge_breakdown(Audit.of(spark, source, settings))
 
 
-def fuel_week_drift(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fuel_week_drift(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The parcels whose fuel was charged at the invoice week's higher index."""
-    return causes.fuel_week_drift(Audit.from_folder(spark, folder, settings))
+    return causes.fuel_week_drift(Audit.of(spark, source, settings))
 
 
 def restated_deliveries(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The parcels whose bills disagree on the delivery time."""
-    return causes.restated_deliveries(Audit.from_folder(spark, folder, settings))
+    return causes.restated_deliveries(Audit.of(spark, source, settings))
 
 
-def anomaly_drivers(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def anomaly_drivers(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The segments of the business in which each anomaly concentrates."""
-    return causes.anomaly_drivers(Audit.from_folder(spark, folder, settings))
+    return causes.anomaly_drivers(Audit.of(spark, source, settings))
 
 
 def ambiguous_contract_matches(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The parcels that overlapping contract rows could price in more than one way."""
-    return tariff.ambiguous_contract_matches(Audit.from_folder(spark, folder, settings))
+    return tariff.ambiguous_contract_matches(Audit.of(spark, source, settings))
 
 
 def tariff_coverage_gaps(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The parcels and dollars that the contract cannot fully price, by cause."""
-    return tariff.tariff_coverage_gaps(Audit.from_folder(spark, folder, settings))
+    return tariff.tariff_coverage_gaps(Audit.of(spark, source, settings))
 
 
-def missing_lanes(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def missing_lanes(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The lanes that the zone matrix lacks, with the zone that the carrier bills on them."""
-    return tariff.missing_lanes(Audit.from_folder(spark, folder, settings))
+    return tariff.missing_lanes(Audit.of(spark, source, settings))
 
 
-def renewal_repricing(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def renewal_repricing(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """What the shipped parcels would cost under the renewed contract."""
-    return tariff.renewal_repricing(Audit.from_folder(spark, folder, settings))
+    return tariff.renewal_repricing(Audit.of(spark, source, settings))
 
 
 def legacy_cost_comparison(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How far the warehouse system's cost estimate is from the contract price."""
-    return tariff.legacy_cost_comparison(Audit.from_folder(spark, folder, settings))
+    return tariff.legacy_cost_comparison(Audit.of(spark, source, settings))
 
 
 def invoice_payment_review(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Per invoice, what was billed, what cannot be verified and what is disputed."""
-    return payables.invoice_payment_review(Audit.from_folder(spark, folder, settings))
+    return payables.invoice_payment_review(Audit.of(spark, source, settings))
 
 
-def claim_settlements(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def claim_settlements(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How much of each overcharge the carrier has credited, and how much is still open."""
-    return payables.claim_settlements(Audit.from_folder(spark, folder, settings))
+    return payables.claim_settlements(Audit.of(spark, source, settings))
 
 
-def top_claims(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def top_claims(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The 20 largest claims of each reason code at each warehouse."""
-    return payables.top_claims(Audit.from_folder(spark, folder, settings))
+    return payables.top_claims(Audit.of(spark, source, settings))
 
 
 def month_end_accruals(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The freight liability at each month end: parcels shipped but not yet invoiced."""
-    return payables.month_end_accruals(Audit.from_folder(spark, folder, settings))
+    return payables.month_end_accruals(Audit.of(spark, source, settings))
 
 
 def linked_invoice_groups(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The invoices that rebilled or credited parcels tie into one dispute."""
-    return payables.linked_invoice_groups(Audit.from_folder(spark, folder, settings))
+    return payables.linked_invoice_groups(Audit.of(spark, source, settings))
 
 
-def quarterly_review(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def quarterly_review(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Spend, anomalies and recovery by quarter, carrier and warehouse, with subtotals."""
-    return scorecards.quarterly_review(Audit.from_folder(spark, folder, settings))
+    return scorecards.quarterly_review(Audit.of(spark, source, settings))
 
 
 def on_time_performance(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Each carrier's punctuality by service, zone and month."""
-    return scorecards.on_time_performance(Audit.from_folder(spark, folder, settings))
+    return scorecards.on_time_performance(Audit.of(spark, source, settings))
 
 
-def scale_calibration(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def scale_calibration(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Weight inflation per warehouse and week."""
-    return scorecards.scale_calibration(Audit.from_folder(spark, folder, settings))
+    return scorecards.scale_calibration(Audit.of(spark, source, settings))
 
 
 def extraction_quality(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """How reliably each kind of invoice document is machine-read, month by month."""
-    return scorecards.extraction_quality(Audit.from_folder(spark, folder, settings))
+    return scorecards.extraction_quality(Audit.of(spark, source, settings))
 
 
-def tolerance_sweep(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tolerance_sweep(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
+) -> DataFrame:
     """How many parcels each gate would flag at other tolerances."""
-    return calibration.tolerance_sweep(Audit.from_folder(spark, folder, settings))
+    return calibration.tolerance_sweep(Audit.of(spark, source, settings))
 
 
-def review_sample(spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> DataFrame:
+def review_sample(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """A repeatable, stratified sample of audited parcels to check by hand."""
-    return calibration.review_sample(Audit.from_folder(spark, folder, settings))
+    return calibration.review_sample(Audit.of(spark, source, settings))
 
 
 def trimmed_charge_baselines(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The going base rates, inferred from the bills with outliers dropped."""
-    return calibration.trimmed_charge_baselines(Audit.from_folder(spark, folder, settings))
+    return calibration.trimmed_charge_baselines(Audit.of(spark, source, settings))
 
 
 def approx_recovery_quantiles(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The estimated distribution of claim sizes per reason code."""
-    return estimates.approx_recovery_quantiles(Audit.from_folder(spark, folder, settings))
+    return estimates.approx_recovery_quantiles(Audit.of(spark, source, settings))
 
 
 def approx_billed_parcels(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The estimated number of parcels billed per month and channel, and to date."""
-    return estimates.approx_billed_parcels(Audit.from_folder(spark, folder, settings))
+    return estimates.approx_billed_parcels(Audit.of(spark, source, settings))
 
 
 def approx_heavy_billing_keys(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The tracking ids, invoices and destinations with an outsized share of charge lines."""
-    return estimates.approx_heavy_billing_keys(Audit.from_folder(spark, folder, settings))
+    return estimates.approx_heavy_billing_keys(Audit.of(spark, source, settings))

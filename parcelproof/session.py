@@ -19,6 +19,11 @@ _PREFERENCES = {
     "spark.sql.parquet.compression.codec": "zstd",
 }
 
+# This much Parquet input makes about 75 MB of shuffle data in the audit's widest stage.
+_INPUT_BYTES_PER_PARTITION = 32 * 2**20
+_MAX_PARTITIONS = 200_000
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 
 def get_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. The library gives the same results on any other session."""
@@ -38,6 +43,17 @@ def get_session(master: str | None = None, conf: Mapping[str, str] | None = None
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for this much input, unless a number was chosen.
+
+    Adaptive execution merges them again wherever a stage turns out to be small.
+    """
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed > usual and spark.conf.get(_INITIAL_PARTITIONS, None) is None:
+        spark.conf.set(_INITIAL_PARTITIONS, str(needed))
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether every executor shares this process's file system."""
     return spark.sparkContext.master.startswith("local")

@@ -60,3 +60,7 @@ class Inputs:
     def replacing(self, tables: Mapping[str, DataFrame]) -> Inputs:
         """The same inputs with some tables swapped for others of the same schema."""
         return Inputs(lambda table: tables[table] if table in tables else self[table])
+
+
+# Where a query finds its inputs: in a folder, or already opened.
+Source = str | Inputs

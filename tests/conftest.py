@@ -43,7 +43,7 @@ def messy(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def messy_audit(spark, messy) -> Audit:
     """The audit of the messy tables, computed once."""
-    audit = Audit.from_folder(spark, messy)
+    audit = Audit.of(spark, messy)
     return audit.using(shipment_audit=materialize(audit.shipment_audit))
 
 

@@ -61,8 +61,16 @@ def test_a_stopped_build_resumes_without_auditing_again(spark, messy_audit, resu
     results.store_audit(messy_audit.shipment_audit)
     assert results.is_interrupted()
 
-    results.store(Audit.from_folder(spark, "/no/such/inputs"), resume=True)
+    results.store(Audit.of(spark, "/no/such/inputs"), resume=True)
     assert not results.is_interrupted()
     assert_same_rows(results["dispute_findings"].read(), messy_audit.dispute_findings)
     for row in records(build.reconcile_results(results)):
         assert row["finding_count"] == row["code_count"]
+
+
+def test_catalog_views_follow_the_latest_registration(spark, messy_audit, results):
+    for condition in ("false", "zone = 5"):
+        audit = messy_audit.using(shipment_audit=messy_audit.shipment_audit.where(condition))
+        results.store(audit)
+        results.register("default")
+        assert_same_rows(spark.table("default.dispute_findings"), audit.dispute_findings)

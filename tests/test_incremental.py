@@ -106,7 +106,7 @@ def test_an_amended_rate_moves_only_its_parcels(spark, tmp_path, results):
         shipper.scan(tracking_id, actual_scale_weight=weight)
         if tracking_id != "UNBILLED":
             shipper.edi(tracking_id)
-    audit, card = Audit.from_folder(spark, shipper.write(tmp_path)), results["rate_card"]
+    audit, card = Audit.of(spark, shipper.write(tmp_path)), results["rate_card"]
     card.replace(audit.inputs["rate_card"])
 
     def rates(*tiers):

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from parcelproof import Audit, Inputs, Settings
+from parcelproof.session import size_shuffles
 from parcelproof.sources.schemas import SCANS, SchemaError
 from tests.support.shipper import Shipper
 from tests.support.tables import arrow_table
@@ -74,3 +75,11 @@ def test_settings_not_given_keep_their_defaults():
 def test_senseless_settings_are_rejected(overrides):
     with pytest.raises(ValueError):
         Settings.from_overrides(overrides)
+
+
+def test_shuffles_are_sized_to_the_input_unless_a_number_was_chosen(spark):
+    session = spark.newSession()
+    option = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    for input_bytes, expected in ((2**20, None), (2**40, "32768"), (2**50, "32768")):
+        size_shuffles(session, input_bytes)
+        assert session.conf.get(option, None) == expected

@@ -46,7 +46,7 @@ def test_held_out_accuracy(sample):
 
 
 def test_held_out_truth_does_not_move_the_scores(spark, data_dir, sample):
-    inputs = Audit.from_folder(spark, str(data_dir / "sf0.01")).inputs
+    inputs = Audit.of(spark, str(data_dir / "sf0.01")).inputs
 
     def altered(table, column, where, value):
         changed = inputs[table].withColumn(column, F.expr(f"IF({where}, {value}, {column})"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from parcelproof.operators.joins import DIMENSION_BROADCAST_BYTES
+from parcelproof.operators.joins import DIMENSION_BROADCAST_ROWS
 from parcelproof.operators.skew import HOT_KEY_ROWS
 from parcelproof.plain_sql import statements
 from parcelproof.queries import QUERIES
@@ -46,7 +46,7 @@ def test_messy_tables_with_hot_keys_spread(name, on_messy, messy):
 
 
 def test_contract_too_large_to_broadcast(spark, messy, as_if_large):
-    with session_conf(spark, {DIMENSION_BROADCAST_BYTES: "0"}):
+    with session_conf(spark, {DIMENSION_BROADCAST_ROWS: "0"}):
         priced = QUERIES["priced_parcels"](spark, messy)
         assert_same_rows(priced, by_sql(messy, "priced_parcels"))
     assert "Broadcast" not in priced._jdf.queryExecution().executedPlan().toString()

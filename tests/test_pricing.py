@@ -72,7 +72,7 @@ def parcels(spark, tmp_path_factory):
     shipper.scan("reweighed")
     shipper.scan("reweighed", expected_cost="1")
     shipper.scan(None)
-    audit = Audit.from_folder(spark, shipper.write(tmp_path_factory.mktemp("pricing")))
+    audit = Audit.of(spark, shipper.write(tmp_path_factory.mktemp("pricing")))
     return by_key(audit.contract.price(audit.parcels))
 
 

@@ -113,7 +113,7 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def audit(spark, folder):
-    audit = Audit.from_folder(spark, folder)
+    audit = Audit.of(spark, folder)
     return audit.using(shipment_audit=materialize(audit.shipment_audit))
 
 
@@ -165,7 +165,7 @@ def test_hours_late_round_half_up_and_ignore_daylight_saving(parcels):
 
 def test_tolerances_move_flags_and_the_grace_moves_dollars(spark, folder):
     settings = Settings(base_rate_variance_tolerance_usd=0.06, sla_grace_minutes=14.5)
-    parcels = by_key(Audit.from_folder(spark, folder, settings).shipment_audit)
+    parcels = by_key(Audit.of(spark, folder, settings).shipment_audit)
     outcome = "audit_status total_recoverable_usd"
     assert shown(parcels["BASE_OVER_TOLERANCE"], outcome) == "CLEAN 0.06"
     assert shown(parcels["LATE_BY_THE_GRACE"], outcome) == "ANOMALY_DETECTED 40.02"
