@@ -26,7 +26,7 @@ from parcelproof.functions import (
 )
 from parcelproof.operators.joins import lookup_join
 from parcelproof.operators.ranking import number_rows
-from parcelproof.operators.skew import estimated_bytes, find_hot_keys
+from parcelproof.operators.skew import find_hot_keys, source_bytes
 
 BILLING_ORDER = nulls_last(
     "invoice_received_at", "invoice_date", "source_channel", "invoice_number", "invoice_line_id"
@@ -114,7 +114,7 @@ def without_placeholder_ids(lines: DataFrame, parcels: DataFrame) -> DataFrame:
     That join would discard them in any case, but only after one task had listed all the invoices
     of such an id, and a carrier's house number gains invoices for ever.
     """
-    if estimated_bytes(lines) <= _SMALL_TABLE_BYTES:
+    if source_bytes(lines) <= _SMALL_TABLE_BYTES:
         return lines
     placeholders = find_hot_keys(lines, ["tracking_id"]).absent_from(parcels)
     return lines.where(f"NOT {placeholders.condition}")

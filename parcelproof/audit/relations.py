@@ -14,6 +14,7 @@ from parcelproof.audit.parcels import distinct_parcels
 from parcelproof.operators.joins import lookup_join
 from parcelproof.settings import DEFAULTS, Settings
 from parcelproof.sources import schemas
+from parcelproof.sources.folders import materialize
 from parcelproof.sources.inputs import Inputs, Source
 
 # Every relation that is published or checked, by layer.
@@ -46,6 +47,7 @@ class Audit:
         self.inputs = inputs
         self.settings = settings
         self.contract = Contract(inputs)
+        self._given: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Audit:
@@ -60,9 +62,16 @@ class Audit:
     def using(self, **relations: DataFrame) -> Audit:
         """The same audit with some relations given, as when they have been stored."""
         audit = Audit(self.inputs, self.settings)
-        vars(audit).update(relations)
+        audit._given = self._given | relations
+        vars(audit).update(audit._given)
         return audit
 
+    def computed_once(self) -> Audit:
+        """The same audit with its results in scratch space, unless they are stored already."""
+        if "shipment_audit" in self._given:
+            return self
+        return self.using(shipment_audit=materialize(self.shipment_audit))
+
     @cached_property
     def clean_scans(self) -> DataFrame:
         return cleaning.clean_scans(self.inputs[schemas.SCANS], self.settings)

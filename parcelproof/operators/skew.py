@@ -72,5 +72,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The estimated size of the tables that rows are computed from, whatever is done to them."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
+
+
 def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"

@@ -43,7 +43,8 @@ def intermediate_checks(
 
 def result_checks(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The checks on the shipment audit and the findings."""
-    return run_checks(catalog.RESULT_CHECKS, _audited_once(spark, source, settings).relation)
+    audit = Audit.of(spark, source, settings).computed_once()
+    return run_checks(catalog.RESULT_CHECKS, audit.relation)
 
 
 def quality_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,7 +52,7 @@ def quality_report(spark: SparkSession, source: Source, settings: Settings = DEF
 
     Failed checks are logged. ``QualityReport`` also gives their records, or raises on them.
     """
-    report = QualityReport(_audited_once(spark, source, settings))
+    report = QualityReport(Audit.of(spark, source, settings))
     report.log_failures()
     return report.rows
 
@@ -148,10 +149,5 @@ def check_nonnegative_recovery(
     return negative.select("tracking_id", *RECOVERY_COMPONENTS, "total_recoverable_usd")
 
 
-def _audited_once(spark: SparkSession, source: Source, settings: Settings) -> Audit:
-    audit = Audit.of(spark, source, settings)
-    return audit.using(shipment_audit=materialize(audit.shipment_audit))
-
-
 def _checks_on(*relations: str) -> list[Check]:
     return [check for check in catalog.ALL_CHECKS if check.relation in relations]

@@ -30,8 +30,7 @@ class QualityReport:
     """The outcome of some checks on an audit. They run once, when it is first asked for.
 
     A failing check stops nothing: each sees its whole relation, and the caller decides what
-    follows. Checks on the results read them several times, so give an audit whose results are
-    stored.
+    follows.
     """
 
     def __init__(self, audit: Audit, checks: Sequence[Check] = ALL_CHECKS):
@@ -95,8 +94,13 @@ class QualityReport:
         spark = self._relation(self._checks[0].relation).sparkSession
         return stack(in_parallel(spark, run_layer, layers.values()))
 
+    @cached_property
+    def _audited(self) -> Audit:
+        return self._audit.computed_once()
+
     def _relation(self, name: str) -> DataFrame:
-        audit = self._audit
+        is_result = name in (*LAYERS["marts"], accounting.RECOVERY_CONSERVED.source)
+        audit = self._audited if is_result else self._audit
         if name == accounting.INVOICE_FOOTING.source:
             return accounting.footed_lines(audit.invoice_lines, audit.clean_fee_lines)
         if name == accounting.RECOVERY_CONSERVED.source:

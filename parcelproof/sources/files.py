@@ -7,12 +7,10 @@ would change on the way is reported.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from parcelproof.functions import case, derive, literal, project
+from parcelproof.functions import case, derive, literal, one_of, project
 from parcelproof.sources.schemas import COLUMNS, SchemaError, decimal_places
 
 _CSV_OPTIONS = {
@@ -53,11 +51,8 @@ def write_files(rows: DataFrame, folder: str, file_format: str) -> None:
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A table from CSV whose header names its columns in order. A misfit raises ``SchemaError``."""
     as_text = ", ".join(f"{column} string" for column in [*COLUMNS[table], "malformed"])
-    rows = project(
-        spark.read.schema(as_text).options(**_CSV_OPTIONS).csv(path),
-        **_converted(table, str),
-        problem=f"coalesce(concat('wrong number of values: ', malformed), {_misfits(table, str)})",
-    )
+    texts = spark.read.schema(as_text).options(**_CSV_OPTIONS).csv(path)
+    rows = _convert(texts, table, unreadable="concat('wrong number of values: ', malformed)")
     problems = rows.where("problem IS NOT NULL").take(5)
     if problems:
         raise SchemaError(f"{path}: {'; '.join(sorted({row.problem for row in problems}))}")
@@ -69,44 +64,40 @@ def parse_json_lines(lines: DataFrame, table: str) -> DataFrame:
 
     A field that is absent is null. Blank lines hold no record and are passed over.
     """
-
-    def text_of(column: str) -> str:
-        return f"fields[{literal(column)}]"
-
     # In brackets, anything that follows the object is an error and not merely ignored.
     parsed = "try_parse_json(concat('[', line, ']'))"
-    records = derive(
+    known = one_of("name", COLUMNS[table])
+    texts = derive(
         lines.where("trim(line) != ''"),
         objects=f"try_cast({parsed} AS ARRAY<MAP<STRING, STRING>>)",
         fields="IF(size(objects) = 1, objects[0], NULL)",
+        strays=f"filter(map_keys(fields), name -> NOT {known})",
+        **{column: f"element_at(fields, {literal(column)})" for column in COLUMNS[table]},
     )
-    strays = f"array_except(map_keys(fields), array({', '.join(map(literal, COLUMNS[table]))}))"
-    problem = case(
-        [
-            ("fields IS NULL", "'not one JSON object'"),
-            (f"size({strays}) > 0", f"concat('unknown field ', array_join({strays}, ', '))"),
-        ],
-        otherwise=_misfits(table, text_of),
+    unreadable = (
+        ("strays IS NULL", "'not one JSON object'"),
+        ("size(strays) > 0", "concat('unknown field ', array_join(strays, ', '))"),
     )
-    return project(records, *lines.columns, **_converted(table, text_of), problem=problem)
+    return _convert(texts, table, case(unreadable), *lines.columns)
 
 
-def _converted(table: str, text_of: Callable[[str], str]) -> dict[str, str]:
-    return {name: f"try_cast({text_of(name)} AS {kind})" for name, kind in COLUMNS[table].items()}
-
-
-def _misfits(table: str, text_of: Callable[[str], str]) -> str:
-    """The columns whose text is no exact value of their type; null if there are none."""
-    complaints = []
+def _convert(texts: DataFrame, table: str, unreadable: str, *kept: str) -> DataFrame:
+    """A table's columns from their text, and a ``problem`` that is null if all are exact."""
+    values, complaints = {}, []
     for column, kind in COLUMNS[table].items():
-        if kind == "string":
-            continue
-        text = text_of(column)
-        fits = f"try_cast({text} AS {kind}) IS NOT NULL"
+        value = f"typed_{column}"
+        values[value] = f"try_cast({column} AS {kind})"
+        fits = f"{value} IS NOT NULL"
         if kind in _SHAPES:
-            fits += f" AND {text} RLIKE {literal(_SHAPES[kind])}"
+            fits += f" AND {column} RLIKE {literal(_SHAPES[kind])}"
         if decimal_places(kind):
-            fits += f" AND try_cast({text} AS {kind}) = try_cast({text} AS DECIMAL(38, 20))"
-        complaint = f"concat({literal(f'{column} is no {kind}: ')}, {text})"
-        complaints.append(f"IF({fits}, NULL, {complaint})")
-    return f"nullif(concat_ws('; ', {', '.join(complaints)}), '')"
+            fits = f"{value} = try_cast({column} AS DECIMAL(38, 20))"
+        if kind != "string":
+            complaint = f"concat({literal(f'{column} is no {kind}: ')}, {column})"
+            complaints.append(f"IF({fits}, NULL, {complaint})")
+    return project(
+        derive(texts, **values),
+        *kept,
+        **dict(zip(COLUMNS[table], values)),
+        problem=f"coalesce({unreadable}, {', '.join(complaints)})",
+    )
