@@ -61,6 +61,9 @@ class Audit:
 
     def using(self, **relations: DataFrame) -> Audit:
         """The same audit with some relations given, as when they have been stored."""
+        for name in relations:
+            if not isinstance(vars(Audit).get(name), cached_property):
+                raise ValueError(f"an audit has no relation {name}")
         audit = Audit(self.inputs, self.settings)
         audit._given = self._given | relations
         vars(audit).update(audit._given)
@@ -103,16 +106,24 @@ class Audit:
         """Each tracking id that was scanned, whether or not its scans agree."""
         return self.clean_scans.selectExpr("tracking_id").distinct()
 
+    @cached_property
+    def parcel_lines(self) -> DataFrame:
+        """All charge lines of the parcels, among others that are not worth sorting out."""
+        return billing.without_placeholder_ids(self.invoice_lines, self.parcels)
+
     @cached_property
     def rated_parcels(self) -> DataFrame:
+        """Parcels with their contract, zone, billable weight and delivery commitment."""
         return self.contract.rate(self.parcels).selectExpr(*layouts.RATED_PARCELS)
 
     @cached_property
     def priced_parcels(self) -> DataFrame:
+        """Parcels with their base rate and expected fuel surcharge."""
         return self.contract.price(self.parcels).selectExpr(*layouts.PRICED_PARCELS)
 
     @cached_property
     def fee_rulings(self) -> DataFrame:
+        """Fee lines with their tariff entry and whether they are authorized."""
         tariff = self.inputs["accessorial_tariff"]
         return fees.rule_on_lines(self.clean_fee_lines, self.parcels, tariff)
 
@@ -123,15 +134,18 @@ class Audit:
 
     @cached_property
     def addressed_fee_totals(self) -> DataFrame:
+        """``fee_totals`` beside their parcel's address, where there is a parcel."""
         addresses = fees.addresses(self.parcels)
         return lookup_join(self.fee_totals, addresses, ["tracking_id"], probe=self.clean_fee_lines)
 
     @cached_property
     def invoice_fees(self) -> DataFrame:
+        """Authorized and unauthorized fees per tracking id and invoice."""
         return fees.invoice_fees(self.addressed_fee_totals)
 
     @cached_property
     def shipment_billing(self) -> DataFrame:
+        """One row per billed tracking id: its primary line, and the totals of all its lines."""
         billed = billing.shipment_billing(self.invoice_lines, self.fee_totals, self.parcels)
         named = billed.withColumnRenamed("beyond_primary_usd", "duplicate_billed_amount_usd")
         return named.selectExpr(*layouts.SHIPMENT_BILLING)
@@ -146,6 +160,7 @@ class Audit:
 
     @cached_property
     def dispute_findings(self) -> DataFrame:
+        """One claim per parcel and reason code."""
         return findings.dispute_findings(self.shipment_audit)
 
     @cached_property
@@ -175,6 +190,5 @@ class Audit:
         self, parcels: DataFrame, claimed: Sequence[str] = billing.CLAIMED
     ) -> DataFrame:
         """Parcels beside everything that the gates read of their lines, invoices and fees."""
-        lines = billing.without_placeholder_ids(self.invoice_lines, self.parcels)
-        charges = billing.charges_across_invoices(lines, self.fee_totals, claimed)
+        charges = billing.charges_across_invoices(self.parcel_lines, self.fee_totals, claimed)
         return gates.attach_billing(parcels, charges)

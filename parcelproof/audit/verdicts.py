@@ -38,6 +38,7 @@ PRIORITIES = {
 
 def assess(billed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Take priced parcels with their charges through all gates, recovery and triage."""
+    # Spark's generated code breaks at the fee gate. Here both halves are small enough to compile.
     return (
         billed.transform(gates.weight, settings)
         .transform(gates.base_rate, settings)

@@ -80,7 +80,7 @@ def _build(spark: SparkSession, args: Namespace) -> int:
     results = Results(spark, args.output)
     report = build.build(_audit(spark, args), results)
     if args.store_failures:
-        build.store_offending_records(report, results)
+        report.store_offending_records(f"{results.location}/failures")
     if args.register:
         results.register(args.register)
     _show(build.build_summary(report).orderBy("layer", "relation"))
@@ -106,7 +106,7 @@ def _check(spark: SparkSession, args: Namespace) -> int:
     report = QualityReport(audit, checks)
     print(report)
     if args.store_failures:
-        build.store_offending_records(report, results)
+        report.store_offending_records(f"{results.location}/failures")
     return _status(report)
 
 

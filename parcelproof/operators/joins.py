@@ -57,7 +57,7 @@ def lookup_join(
     ``how`` is left, inner, left_semi or left_anti. ``probe`` is a table that is cheaper to read
     than ``rows`` and has the same hot keys.
     """
-    if _spark_will_broadcast(lookup):
+    if fits_broadcast(lookup):
         return key_join(rows, lookup, keys, how)
     hot = find_hot_keys(rows if probe is None else probe, keys)
     rows, lookup, salts = _salted(rows, lookup, hot, "_salt")
@@ -86,7 +86,7 @@ def dimension_join(
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], where: str) -> DataFrame:
     """An inner join in which either side may have hot keys."""
-    if _spark_will_broadcast(left) or _spark_will_broadcast(right):
+    if fits_broadcast(left) or fits_broadcast(right):
         return key_join(left, right, keys, "inner", where)
     hot_left, hot_right = find_hot_keys(left, keys), find_hot_keys(right, keys)
     left, right, first = _salted(left, right, hot_left, "_first_salt")
@@ -95,24 +95,28 @@ def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], where: str
 
 
 def rows_with_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows whose key is in ``wanted``, a stored table of distinct keys that selects few.
+    """The rows whose key is in ``wanted``, a stored table of distinct keys that selects few."""
+    likely = rows if fits_broadcast(wanted) else bloom_filtered(rows, wanted)
+    selected = lookup_join(likely, wanted, wanted.columns, "left_semi", probe=rows)
+    return selected.selectExpr(*rows.columns)
 
-    If the keys are too many to broadcast, a Bloom filter of them is not, and it spares most other
-    rows the shuffle. The exact join that follows removes what the filter let through.
+
+def bloom_filtered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows whose key is in ``wanted``, and a few others, without shuffling any of them.
+
+    This goes before an exact join to keys that are too many to broadcast. Their Bloom filter never
+    is, since it has a fixed number of words; with very many keys it merely lets more through.
     """
-    keys = wanted.columns
-    if _spark_will_broadcast(wanted):
-        return key_join(rows, wanted, keys, "left_semi").selectExpr(*rows.columns)
-    key_hash = f"xxhash64({', '.join(keys)})"
+    key_hash = f"xxhash64({', '.join(wanted.columns)})"
     word = f"pmod(shiftright({key_hash}, 18), {_BLOOM_WORDS})"
     bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {n}) & 63))" for n in (0, 6, 12))
     bloom = summarize(project(wanted, _word=word, _bits=bits), ["_word"], _bits="bit_or(_bits)")
     maybe = F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0")
-    likely = rows.join(F.broadcast(bloom), maybe, "left_semi")
-    return lookup_join(likely, wanted, keys, "left_semi", probe=rows).selectExpr(*rows.columns)
+    return rows.join(F.broadcast(bloom), maybe, "left_semi")
 
 
-def _spark_will_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a table is within the session's own limit for automatic broadcasts."""
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelproof.functions import derive, project
+from parcelproof.operators.joins import bloom_filtered, fits_broadcast
+from parcelproof.sources.folders import materialize
 
 
 def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
@@ -24,9 +27,14 @@ def one_edit_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
         return derive(rows, cut=f"explode(sequence(0, length({column})))")
 
     shortened = f"xxhash64(concat(left({text}, cut), substring({text}, cut + 2)))"
-    guesses = f"explode(array({around(text, 1)}, {around(text, 0)}, {shortened}))"
+    guess = f"explode(array({around(text, 1)}, {around(text, 0)}, {shortened}))"
     pattern = f"IF(cut < length({other}), {around(other, 1)}, xxhash64({other}))"
-    met = project(cuts(left, text), text, pattern=guesses).join(
-        project(cuts(right, other), other, pattern=pattern), "pattern"
-    )
+    guesses = materialize(project(cuts(left, text), text, pattern=guess))
+    patterns = project(cuts(right, other), other, pattern=pattern)
+    # Spark's estimates miss how many keys a text has, so the join is chosen by the stored size.
+    if fits_broadcast(guesses):
+        met = patterns.join(F.broadcast(guesses), "pattern")
+    else:
+        likely = bloom_filtered(patterns, guesses.selectExpr("pattern"))
+        met = likely.join(guesses.hint("merge"), "pattern")
     return met.where(f"levenshtein({text}, {other}, 1) = 1").selectExpr(text, other).distinct()

@@ -21,7 +21,7 @@ from parcelproof.functions import (
 from parcelproof.operators.joins import lookup_join
 from parcelproof.sources.folders import materialize
 from parcelproof.sources.inputs import Inputs
-from parcelproof.sources.schemas import KNOWN_AT, RAW_TABLES
+from parcelproof.sources.schemas import KNOWN_AT, RAW_TABLES, SCANS
 
 QUARTER_STARTS = (
     date(2026, 1, 1),
@@ -57,8 +57,12 @@ def status_history(audit: Audit, days: Sequence[date] = QUARTER_STARTS) -> DataF
     changes, not the number of days.
     """
     dated = {table: _dated(audit.inputs[table], table, sorted(days)) for table in RAW_TABLES}
-    arrivals = stack(rows.selectExpr("parcel", "known_on") for rows in dated.values())
-    turning_days = materialize(summarize(arrivals, ["parcel"], days="collect_set(known_on)"))
+    arrivals = stack(
+        project(rows, "parcel", "known_on", is_scan=str(table == SCANS))
+        for table, rows in dated.items()
+    )
+    by_id = summarize(arrivals, ["parcel"], days="collect_set(known_on)", scanned="max(is_scan)")
+    turning_days = materialize(by_id.where("scanned").drop("scanned"))
 
     def restated(rows: DataFrame) -> DataFrame:
         each_day = derive(lookup_join(rows, turning_days, ["parcel"]), day="explode(days)")

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from parcelproof.audit.cleaning import drop_untracked
+from parcelproof.audit.parcels import distinct_parcels
 from parcelproof.audit.relations import Audit
 from parcelproof.functions import (
     case,
@@ -40,17 +41,22 @@ def reaudit_delivery(
     """Bring a stored audit up to date for the tracking ids that newly arrived raw rows name.
 
     ``audit`` reads all rows, the delivery's included. Only the named ids' rows are shuffled and
-    audited, and only their results are written. Doing it twice does no harm.
+    audited, and only their results are written. Scans go first, so that the bills of a house
+    number, which every delivery names, are not fetched at all. Doing it twice does no harm.
     """
     named = stack(
         project(drop_untracked(raw), tracking_id=normalize_tracking_id("tracking_id"))
         for raw in delivery
     )
-    with materialized(named.distinct()) as touched:
-        narrowed = audit.using(
-            clean_scans=rows_with_keys(audit.clean_scans, touched),
-            invoice_lines=rows_with_keys(audit.invoice_lines, touched),
-            clean_fee_lines=rows_with_keys(audit.clean_fee_lines, touched),
+    with (
+        materialized(named.distinct()) as touched,
+        materialized(distinct_parcels(rows_with_keys(audit.clean_scans, touched))) as parcels,
+    ):
+        parcel_ids = parcels.selectExpr("tracking_id")
+        narrowed = Audit(audit.inputs, audit.settings).using(
+            parcels=parcels,
+            parcel_lines=rows_with_keys(audit.invoice_lines, parcel_ids),
+            clean_fee_lines=rows_with_keys(audit.clean_fee_lines, parcel_ids),
         )
         stored_audit.merge(narrowed.shipment_audit, covering=touched, step=step)
 

@@ -47,13 +47,24 @@ def result_checks(spark: SparkSession, source: Source, settings: Settings = DEFA
     return run_checks(catalog.RESULT_CHECKS, audit.relation)
 
 
-def quality_report(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def quality_report(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    records_folder: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
     """Every data and accounting check with its number of failures.
 
-    Failed checks are logged. ``QualityReport`` also gives their records, or raises on them.
+    Failed checks are logged, and with ``strict`` raise ``ChecksFailed`` once all have run. Given
+    a ``records_folder``, the offending records of each are stored there.
     """
     report = QualityReport(Audit.of(spark, source, settings))
     report.log_failures()
+    if records_folder:
+        report.store_offending_records(records_folder)
+    if strict:
+        report.raise_if_failed()
     return report.rows
 
 

@@ -16,6 +16,7 @@ from parcelproof.quality import accounting
 from parcelproof.quality.catalog import ALL_CHECKS
 from parcelproof.quality.checks import Assertion, Check, run_checks
 from parcelproof.sources.folders import materialize
+from parcelproof.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -63,6 +64,16 @@ class QualityReport:
         """The rows that break a check, with all their columns."""
         return check.offending_records(self._relation)
 
+    def store_offending_records(self, folder: str) -> None:
+        """Store each failed check's records as the table ``<relation>.<column>.<check>``."""
+        spark = self.rows.sparkSession
+
+        def store(check: Check) -> None:
+            name = f"{check.relation}.{check.column.replace('*', 'all')}.{check.name}"
+            StoredTable(spark, f"{folder}/{name}").replace(self.offending_records(check))
+
+        in_parallel(spark, store, self.failures)
+
     def log_failures(self) -> None:
         if self.failures:
             log.warning("%s", self)
