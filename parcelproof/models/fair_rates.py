@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from parcelproof.audit.relations import Audit
 from parcelproof.functions import case, derive, project, summarize
-from parcelproof.models.linear import predict_value
+from parcelproof.models.linear import fit_regression
 from parcelproof.operators.joins import lookup_join
 from parcelproof.sources.folders import materialize
 
@@ -18,25 +18,20 @@ _ROW_SETS = (
 
 _FACTS = {
     "service": "service_level",
-    "product": "concat_ws('/', carrier_code, service_level)",
-    "card": "concat_ws('/', product, year(scan_date))",
+    "card": "concat_ws('/', carrier_code, service_level, year(scan_date))",
     "log_weight": "ln(greatest(rating_weight_lbs, 1))",
-    "product_weight": "concat_ws('/', product, INT(2 * log_weight))",
     "region": "concat_ws('/', origin_zip3, left(dest_zip3, 1))",
     "district": "concat_ws('/', origin_zip3, left(dest_zip3, 2))",
 }
-_CATEGORIES = ("service", "product", "card", "product_weight")
-_NUMBERS = ("log_weight", "log_weight_squared", "distance", "distance_by_weight")
-
-# No estimate strays further than a factor of e to this power from the rates that were seen.
-_EXTRAPOLATION = 1.0
+_NUMBERS = ("weight", "weight_squared", "distance", "distance_by_weight")
 
 
 def unrateable_rate_model(audit: Audit) -> DataFrame:
     """Estimate the base rate of ``UNRATED`` parcels, and of ``HOLDOUT`` ones whose rate is known.
 
     The model predicts the rate's logarithm. It never sees a zone or a tier, as those are what an
-    unrated parcel lacks, and infers distance from what nearby destinations cost.
+    unrated parcel lacks, and infers distance from what nearby destinations cost. A parcel heavier
+    than any that was rated is priced as the heaviest: the contract gives no ground for more.
     """
     weighed = audit.contract.price_base(audit.parcels).where("rating_weight_lbs IS NOT NULL")
     parcels = materialize(
@@ -51,29 +46,26 @@ def unrateable_rate_model(audit: Audit) -> DataFrame:
     scored = parcels.where("row_set != 'TRAINING'")
     cells = materialize(
         summarize(
-            parcels.where("row_set = 'TRAINING'"),
+            parcels.where("row_set = 'TRAINING' AND contract_base_rate_usd > 0"),
             list(_FACTS),
             parcels="DOUBLE(count(*))",
-            log_rate="avg(ln(greatest(contract_base_rate_usd, 0.01)))",
+            log_rate="avg(ln(contract_base_rate_usd))",
         )
     )
-    lowest, highest = summarize(cells, [], lowest="min(log_rate)", highest="max(log_rate)").first()
+    (heaviest,) = summarize(cells, [], heaviest="max(log_weight)").first()
     shown = ("tracking_id", "row_set", "contract_base_rate_usd")
-    if lowest is None:
+    if heaviest is None:
         return project(scored, *shown, estimated_base_rate="DOUBLE(NULL)")
 
     districts = _district_premiums(cells)
-    predicted = predict_value(
-        materialize(_with_distance(cells, districts)),
-        _with_distance(scored, districts),
-        _CATEGORIES,
-        _NUMBERS,
-        label="log_rate",
-        weight="parcels",
-        name="guess",
-    )
-    bounded = f"least(greatest(guess, {lowest - _EXTRAPOLATION}D), {highest + _EXTRAPOLATION}D)"
-    return project(predicted, *shown, estimated_base_rate=f"exp({bounded})")
+    cells = materialize(_with_features(cells, districts, heaviest))
+    # The broad model is fitted alone, so that it still holds for a carrier, year or weight that
+    # the fine one has never seen.
+    broad = fit_regression(cells, ["service"], _NUMBERS, "log_rate", "parcels", "broad")
+    missed = derive(broad(cells), residual="log_rate - broad")
+    fine = fit_regression(missed, ["card", "service_weight"], [], "residual", "parcels", "fine")
+    predicted = fine(broad(_with_features(scored, districts, heaviest)))
+    return project(predicted, *shown, estimated_base_rate="exp(broad + fine)")
 
 
 def _district_premiums(cells: DataFrame) -> DataFrame:
@@ -90,13 +82,15 @@ def _district_premiums(cells: DataFrame) -> DataFrame:
     )
 
 
-def _with_distance(rows: DataFrame, districts: DataFrame) -> DataFrame:
+def _with_features(rows: DataFrame, districts: DataFrame, heaviest: float) -> DataFrame:
     """A route's mean premium stands for distance. A thin district leans on its wider region."""
     regions = summarize(districts, ["region"], regional="sum(premium) / sum(seen)")
     placed = lookup_join(rows, districts, ["region", "district"])
     return derive(
         lookup_join(placed, regions, ["region"], probe=rows),
         distance="(coalesce(premium, 0) + coalesce(regional, 0)) / (coalesce(seen, 0) + 1)",
-        distance_by_weight="distance * log_weight",
-        log_weight_squared="log_weight * log_weight",
+        weight=f"least(log_weight, {heaviest}D)",
+        weight_squared="weight * weight",
+        distance_by_weight="distance * weight",
+        service_weight="concat_ws('/', service, INT(2 * weight))",
     )

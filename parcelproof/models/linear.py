@@ -7,7 +7,7 @@ unseen value simply adds nothing to a prediction.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -51,16 +51,15 @@ def predict_probability(
     return predicted.select(*scored.columns, vector_to_array(F.col("probability"))[1].alias(name))
 
 
-def predict_value(
+def fit_regression(
     cells: DataFrame,
-    scored: DataFrame,
     categories: Sequence[str],
     numbers: Sequence[str],
     label: str,
     weight: str,
     name: str,
-) -> DataFrame:
-    """Add to ``scored`` a ridge regression's estimate of ``label``, learnt from weighted cells."""
+) -> Callable[[DataFrame], DataFrame]:
+    """Fit a ridge regression to weighted cells. The step returned adds its estimate as ``name``."""
     hasher = _hasher(categories, numbers, _REGRESSION_FEATURES)
     model = LinearRegression(
         labelCol=label,
@@ -69,7 +68,7 @@ def predict_value(
         regParam=_RIDGE_PENALTY,
         solver="normal",
     ).fit(hasher.transform(cells))
-    return model.transform(hasher.transform(scored)).drop("features")
+    return lambda rows: model.transform(hasher.transform(rows)).drop("features")
 
 
 def _hasher(categories: Sequence[str], numbers: Sequence[str], size: int) -> FeatureHasher:

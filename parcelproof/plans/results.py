@@ -70,8 +70,8 @@ class Results:
     def store_findings(self) -> None:
         """Derive the findings from the stored audit, and note which version of it that was."""
         step = self._audit_step()
-        stored_audit = self["shipment_audit"].read(step.number)
-        self["dispute_findings"].replace(findings.dispute_findings(stored_audit), step)
+        not_clean = self["shipment_audit"].read(step.number).where("audit_status != 'CLEAN'")
+        self["dispute_findings"].replace(findings.dispute_findings(not_clean), step)
 
     def is_interrupted(self) -> bool:
         """Whether there is a finished audit whose findings are not."""
