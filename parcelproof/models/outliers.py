@@ -17,7 +17,7 @@ TRAITS = {
     "weight": "ln(billed_weight_lbs)",
     "rate": "ln(billed_base_rate_usd)",
     "fuel": "ln(try_divide(billed_fuel_surcharge_usd, billed_base_rate_usd))",
-    "fees": "asinh(accessorial_usd)",
+    "fees": "signum(accessorial_usd) * log1p(abs(accessorial_usd))",
     "rebills": flag("tracking_id != '' AND invoice_number != primary_invoice_number"),
     "credits": "billed_total_usd < 0",
     "bad_totals": INVOICE_FOOTING.violated,

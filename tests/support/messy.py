@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from math import ceil
 
-from parcelproof.sources.schemas import EDI_INVOICES, FEES, PORTAL_INVOICES, SCANS
+from parcelproof.sources.schemas import COLUMNS, PORTAL_INVOICES, RAW_TABLES
 from tests.support.shipper import SERVICES, TIERS, Shipper, price
 
 HOT_PARCEL = "T0000"
@@ -20,6 +20,17 @@ _FIRST_MONDAY = date(2025, 11, 3)
 _FEE_CODES = ["RESIDENTIAL"] * 3 + ["ADDRESS_CORRECTION", "REMOTE_AREA", "WAITING", "PÉAGE", ""]
 _MANGLED = ("tracking_id", "service_level", "carrier_invoice_id", "invoice_number", "carrier_code")
 
+_EXTREMES = {
+    "decimal(12,2)": ["999999999.99", "-999999999.99", "0", "-0.01"],
+    "decimal(10,2)": ["99999999.99", "-3.50", "0"],
+    "decimal(10,3)": ["-2.005", "0", "999.995"],
+    "int": [-1, 0, 2**31 - 1],
+    "boolean": [],
+    "date": ["1900-01-01", "2099-12-31"],
+    "timestamp_ntz": ["1900-01-01", "2099-12-31 23:59:59.999999", "2026-03-08 02:30"],
+    "string": ["", " ", "\t", "a | b", "o'r\\", "x\x00y", "\xa0", "\uffff", "Z" * 700, "a\r\nb"],
+}
+
 
 def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     chance, shipper = random.Random(seed), Shipper()
@@ -37,7 +48,7 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
                 invoice_date=_FIRST_MONDAY + timedelta(weeks=week),
             )
 
-    for table in (SCANS, EDI_INVOICES, PORTAL_INVOICES, FEES):
+    for table in RAW_TABLES:
         rows = [_spoil(row, chance) for row in shipper.tables[table]]
         if table != PORTAL_INVOICES:
             rows += chance.sample(rows, len(rows) // 20)
@@ -49,6 +60,17 @@ def messy_tables(seed: int = 7) -> dict[str, list[dict]]:
     return shipper.tables
 
 
+def extreme_tables(seed: int) -> dict[str, list[dict]]:
+    """Messy tables in which half the rows also have values at the edges of their types."""
+    chance, tables = random.Random(seed), messy_tables(seed)
+    for table in RAW_TABLES:
+        for row in tables[table][::2]:
+            for column, kind in list(COLUMNS[table].items())[1:]:
+                if chance.random() < 0.25:
+                    row[column] = chance.choice([None, None, *_EXTREMES[kind]])
+    return tables
+
+
 def _fuel(day: date) -> Decimal:
     return Decimal(14000 + 125 * ((day - _FIRST_MONDAY).days // 7)) / 100_000
 

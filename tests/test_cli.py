@@ -13,7 +13,7 @@ from parcelproof.sources.files import write_files
 from parcelproof.sources.schemas import COLUMNS, CONTRACT_TABLES, EDI_INVOICES, RAW_TABLES
 from tests.support.compare import by_key
 from tests.support.shipper import Shipper
-from tests.support.tables import arrow_table
+from tests.support.tables import arrow_table, write_tables
 
 
 def run(command: str, *more: str) -> int:
@@ -73,7 +73,7 @@ def test_from_files_to_ledger(spark, shipper, tmp_path, capsys):
     assert set(by_key(results["dispute_findings"].read())) == {"RIGHT"}
 
 
-def test_queries_sql_and_streams(spark, shipper, tmp_path, capsys):
+def test_queries_and_sql(spark, shipper, tmp_path, capsys):
     source = f"--input {shipper.write(tmp_path / 'in')}"
     assert run("list") == OK and "gate_weight" in capsys.readouterr().out
 
@@ -84,11 +84,24 @@ def test_queries_sql_and_streams(spark, shipper, tmp_path, capsys):
     assert run(f"sql {source}", "SELECT sum(billed_total_usd) FROM invoice_lines") == OK
     assert "56.68" in capsys.readouterr().out
 
-    (tmp_path / EDI_INVOICES).mkdir()
-    lines = arrow_table(EDI_INVOICES, shipper.tables[EDI_INVOICES])
-    pq.write_table(lines, tmp_path / EDI_INVOICES / "0.parquet")
-    assert run(f"stream weekly-spend --landing {tmp_path} {source} --output {tmp_path}/out") == OK
-    assert Results(spark, tmp_path / "out")["weekly_spend"].read().first().line_count == 2
+
+@pytest.mark.parametrize(
+    ("job", "table", "rows"),
+    [
+        ("invoice-lines", "invoice_lines", 2),
+        ("pricing", "priced_scans", 2),
+        ("duplicates", "duplicate_alerts/0*", 0),
+        ("weekly-spend", "weekly_spend/0*", 1),
+        ("pairs", "scan_invoice_pairs/0*", 2),
+        ("audit", "shipment_audit/0*", 2),
+    ],
+)
+def test_streams(spark, shipper, tmp_path, job, table, rows):
+    for raw in RAW_TABLES:
+        write_tables(tmp_path / raw, {raw: shipper.tables[raw]})
+    source = f"--input {shipper.write(tmp_path / 'in')}"
+    assert run(f"stream {job} --landing {tmp_path} {source} --output {tmp_path}/out") == OK
+    assert spark.read.parquet(f"{tmp_path}/out/{table}").count() == rows
 
 
 @pytest.mark.parametrize(

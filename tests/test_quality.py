@@ -3,12 +3,14 @@
 import pytest
 
 from parcelproof.plain_sql import plain_sql
+from parcelproof.plans.results import Results
 from parcelproof.plans.views import VIEWS
 from parcelproof.quality import accounting, catalog
 from parcelproof.quality.checks import AcceptedValues, NotNull, Relationship, Unique, run_checks
 from parcelproof.quality.report import ChecksFailed, QualityReport
 from parcelproof.queries import QUERIES
-from tests.support.compare import duck, records, side_by_side
+from tests.support.compare import by_key, duck, records, side_by_side
+from tests.support.shipper import Shipper
 
 SUITE_QUERIES = {
     "source_checks": (catalog.SOURCE_CHECKS, 20),
@@ -95,6 +97,19 @@ def test_report_signals_failures_and_gives_their_records(messy_audit, expected_f
     assert QualityReport(messy_audit, [accounting.CODE_COUNT]).passed
 
 
+def test_a_strict_report_stores_the_records_before_it_raises(spark, tmp_path):
+    shipper = Shipper()
+    shipper.scan("A")
+    shipper.edi("A", fees=[("PEAK", "3.00")])
+    folder, failures = shipper.write(tmp_path), Results(spark, tmp_path / "failures")
+    with pytest.raises(ChecksFailed, match="2 of 164"):
+        QUERIES["quality_report"](spark, folder, records_folder=failures.location, strict=True)
+    unknown_rule = failures["accessorial_tariff.authorization_rule.accepted_values"]
+    unknown_fee = failures["clean_fee_lines.accessorial_code.relationships"]
+    assert set(by_key(unknown_rule.read(), "accessorial_code")) == {"WAITING"}
+    assert set(by_key(unknown_fee.read(), "accessorial_code")) == {"PEAK"}
+
+
 def test_code_count_finds_a_counter_that_disagrees(spark):
     audit = spark.sql("""
         VALUES ('right', 'A | B', 2), ('none', '', 0), ('null', NULL, 0), ('bar', 'A|B', 1),
