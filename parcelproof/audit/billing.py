@@ -28,9 +28,8 @@ from parcelproof.operators.joins import lookup_join
 from parcelproof.operators.ranking import number_rows
 from parcelproof.operators.skew import find_hot_keys, source_bytes
 
-BILLING_ORDER = nulls_last(
-    "invoice_received_at", "invoice_date", "source_channel", "invoice_number", "invoice_line_id"
-)
+_INVOICE_ORDER = ("invoice_received_at", "invoice_date", "source_channel", "invoice_number")
+BILLING_ORDER = nulls_last(*_INVOICE_ORDER, "invoice_line_id")
 
 # What a line claims about its parcel.
 CLAIMED = (
@@ -73,7 +72,7 @@ def charges_across_invoices(
     """``primary_charges`` with the number and list of each tracking id's invoices.
 
     Lines are combined per invoice first, which makes the count exact without holding a set. Given
-    ``fee_totals``, a row also has the primary invoice's ``fees`` and the ``fees_all_lines``.
+    ``fee_totals``, a row also has those of its primary invoice, and the ``fees_all_lines``.
     """
     charges = summarize(_line_summaries(lines, claimed), CHARGE_KEY, **_COMBINED)
     measures = {
@@ -86,8 +85,11 @@ def charges_across_invoices(
     }
     taken = claimed
     if fee_totals is not None:
-        charges = charges.join(fee_totals.selectExpr(*CHARGE_KEY, "fees"), list(CHARGE_KEY), "left")
+        charges = charges.join(fee_totals, list(CHARGE_KEY), "left")
         measures["first_line"] = "min(struct(first_line.*, fees))"
+        in_order = ", ".join(f"first_line.no_{name}, first_line.{name}" for name in _INVOICE_ORDER)
+        # The first invoice with fees is the primary one whenever that has any.
+        measures["fee_kinds"] = f"min_by(fee_kinds, IF(fees IS NULL, NULL, struct({in_order})))"
         measures["fees_all_lines"] = fees.sum_of_fees(times="billed_line_count")
         taken = (*claimed, "fees")
     return _unpack(summarize(charges, ["tracking_id"], **measures), taken)

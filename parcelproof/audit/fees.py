@@ -7,21 +7,17 @@ their parcel. The audit never joins single fee lines to scans.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 
 from parcelproof.functions import (
     case,
     derive,
-    flag,
+    from_cents,
     join_list,
     literal,
-    money,
     project,
-    sum_money,
     summarize,
-    zero_sum,
+    to_cents,
 )
 from parcelproof.operators.joins import dimension_join, lookup_join
 
@@ -50,57 +46,57 @@ def addresses(parcels: DataFrame) -> DataFrame:
 def rule_on_lines(fee_lines: DataFrame, parcels: DataFrame, tariff: DataFrame) -> DataFrame:
     """Every fee line with its tariff entry and whether it ``is_authorized``."""
     addressed = lookup_join(fee_lines, addresses(parcels), ["tracking_id"])
-    return derive(_with_tariff(addressed, tariff), is_authorized=_is_met("authorization_rule"))
+    return derive(_with_tariff(addressed, tariff), is_authorized=_is_met("rule"))
 
 
 def total_fees(fee_lines: DataFrame, tariff: DataFrame) -> DataFrame:
-    """One row per charge, whose ``fees`` struct holds all that a later ruling needs.
+    """One row per charge, with all that a later ruling needs.
 
-    That is the amount ``billed``, the amount under each rule and each itemized code, and the
-    different ``kinds`` of fee.
+    ``fees`` holds the cents ``billed``, those under each rule and each itemized code, and the rule
+    of each itemized code that occurs. ``fee_kinds`` holds the different codes with their rules. It
+    is a column of its own so that Spark collects it only for a query that lists the codes.
     """
-
-    def amounts_by(column: str, values: Iterable[str]) -> dict[str, str]:
-        return {v: sum_money("accessorial_amount_usd", f"{column} = {literal(v)}") for v in values}
-
-    parts = {
-        "billed": money("sum(accessorial_amount_usd)"),
-        **amounts_by("authorization_rule", AUTHORIZATION_RULES),
-        **amounts_by("accessorial_code", ITEMIZED_FEES),
-        "kinds": "collect_set(struct(accessorial_code AS code, authorization_rule AS rule))",
-    }
+    parts = {"billed": "sum(cents)"}
+    for number, rule in enumerate(AUTHORIZATION_RULES, 1):
+        parts[rule] = f"sum(IF(rule = {number}, cents, 0))"
+    for code in ITEMIZED_FEES:
+        parts[code] = f"sum(IF(accessorial_code = {literal(code)}, cents, 0))"
+        parts[f"{code}_rule"] = f"max(IF(accessorial_code = {literal(code)}, rule, NULL))"
     return summarize(
-        _with_tariff(fee_lines, tariff),
+        derive(_with_tariff(fee_lines, tariff), cents=to_cents("accessorial_amount_usd")),
         CHARGE_KEY,
         accessorial_line_count="count(*)",
         fees=_struct(parts),
+        fee_kinds="collect_set(struct(accessorial_code AS code, rule))",
     )
 
 
 def sum_of_fees(times: str) -> str:
     """An aggregate that adds up several charges' ``fees``, each taken ``times`` times."""
     fields = ("billed", *AUTHORIZATION_RULES)
-    return _struct({name: sum_money(money(f"fees.{name} * {times}")) for name in fields})
+    return _struct({name: f"sum(fees.{name} * {times})" for name in fields})
 
 
 def unauthorized_amount(fees: str) -> str:
-    """The part of a ``fees`` struct whose rules the row's address does not meet."""
-    return money(f"coalesce({fees}.billed, 0) - {_authorized_amount(fees)}")
+    """The dollars of a ``fees`` struct whose rules the row's address does not meet."""
+    return from_cents(f"coalesce({fees}.billed, 0) - ({_authorized_cents(fees)})")
 
 
 def rule_on_totals(rows: DataFrame) -> DataFrame:
     """Split each row's ``fees`` by its address. Without fees, amounts are 0 and flags false."""
     itemized = {}
     for code, stem in ITEMIZED_FEES.items():
-        itemized[f"is_{stem}"] = flag(f"array_contains(refused_codes, {literal(code)})")
-        itemized[f"{stem}_usd"] = money(f"IF(is_{stem}, fees.{code}, 0)")
+        refused = f"fees.{code}_rule IS NOT NULL AND NOT {_is_met(f'fees.{code}_rule')}"
+        itemized[f"is_{stem}"] = refused
+        itemized[f"{stem}_usd"] = from_cents(f"IF({refused}, coalesce(fees.{code}, 0), 0)")
+    codes = f"sort_array(filter(fee_kinds, kind -> NOT {_is_met('kind.rule')}).code)"
     return derive(
         rows,
-        refused_codes=f"sort_array(filter(fees.kinds, kind -> NOT {_is_met('kind.rule')}).code)",
-        billed_accessorial_usd=zero_sum("fees.billed"),
-        authorized_accessorial_usd=_authorized_amount("fees"),
-        unauthorized_accessorial_usd=money("billed_accessorial_usd - authorized_accessorial_usd"),
+        billed_accessorial_usd=from_cents("coalesce(fees.billed, 0)"),
+        authorized_accessorial_usd=from_cents(_authorized_cents("fees")),
+        unauthorized_accessorial_usd=unauthorized_amount("fees"),
         **itemized,
+        refused_codes=f"IF(fees IS NULL, NULL, {codes})",
         unauthorized_accessorial_codes=(
             f"IF(array_max(refused_codes) IS NULL, NULL, {join_list(['refused_codes'])})"
         ),
@@ -118,32 +114,40 @@ def invoice_fees(addressed_totals: DataFrame) -> DataFrame:
 
     itemized = {}
     for stem in ITEMIZED_FEES.values():
-        itemized[f"is_{stem}"] = f"IF(array_max(fees.kinds.code) IS NULL, NULL, is_{stem})"
-        itemized |= unless_unknown(f"{stem}_usd", f"is_{stem} AND size(fees.kinds) = 1")
+        itemized[f"is_{stem}"] = f"IF(array_max(fee_kinds.code) IS NULL, NULL, is_{stem})"
+        itemized |= unless_unknown(f"{stem}_usd", f"is_{stem} AND size(fee_kinds) = 1")
     return project(
         rule_on_totals(addressed_totals),
         *CHARGE_KEY,
         "accessorial_line_count",
-        billed_accessorial_usd="fees.billed",
+        billed_accessorial_usd=from_cents("fees.billed"),
         **unless_unknown("authorized_accessorial_usd", "size(refused_codes) = 0"),
-        **unless_unknown("unauthorized_accessorial_usd", "size(refused_codes) = size(fees.kinds)"),
+        **unless_unknown("unauthorized_accessorial_usd", "size(refused_codes) = size(fee_kinds)"),
         **itemized,
         unauthorized_accessorial_codes="unauthorized_accessorial_codes",
     )
 
 
 def _with_tariff(fee_lines: DataFrame, tariff: DataFrame) -> DataFrame:
+    """Add each line's tariff entry, and as ``rule`` its place among the known rules, or 0."""
     entries = tariff.selectExpr("accessorial_code", "contract_amount_usd", "authorization_rule")
-    return dimension_join(fee_lines, entries, ["accessorial_code"])
+    numbers = (
+        (f"authorization_rule = {literal(rule)}", str(number))
+        for number, rule in enumerate(AUTHORIZATION_RULES, 1)
+    )
+    return derive(dimension_join(fee_lines, entries, ["accessorial_code"]), rule=case(numbers, "0"))
 
 
 def _is_met(rule: str) -> str:
-    branches = ((f"{rule} = {literal(name)}", met) for name, met in AUTHORIZATION_RULES.items())
-    return flag(case(branches))
+    """Whether a rule's number is among those that the row's address meets."""
+    conditions = enumerate(AUTHORIZATION_RULES.values(), 1)
+    met = ", ".join(f"IF({condition}, {number}, NULL)" for number, condition in conditions)
+    return f"array_contains(array_compact(array({met})), {rule})"
 
 
-def _authorized_amount(fees: str) -> str:
-    return zero_sum(*(f"IF({met}, {fees}.{rule}, 0)" for rule, met in AUTHORIZATION_RULES.items()))
+def _authorized_cents(fees: str) -> str:
+    rules = AUTHORIZATION_RULES.items()
+    return " + ".join(f"IF({met}, coalesce({fees}.{rule}, 0), 0)" for rule, met in rules)
 
 
 def _struct(fields: dict[str, str]) -> str:

@@ -4,12 +4,13 @@ Expressions are Spark SQL text. A whole expression then reaches the JVM in one c
 ``Column`` tree takes several calls per node, which adds up to seconds over the audit's columns.
 """
 
-from parcelproof.functions.amounts import money, sum_money, zero_sum
+from parcelproof.functions.amounts import from_cents, money, sum_money, to_cents, zero_sum
 from parcelproof.functions.clock import month_start, seconds_between, week_start
 from parcelproof.functions.columns import (
     case,
     derive,
     flag,
+    keep,
     literal,
     nulls_last,
     one_of,
@@ -32,7 +33,9 @@ __all__ = [
     "derive",
     "fill_template",
     "flag",
+    "from_cents",
     "join_list",
+    "keep",
     "literal",
     "money",
     "month_start",
@@ -46,6 +49,7 @@ __all__ = [
     "stack",
     "sum_money",
     "summarize",
+    "to_cents",
     "week_start",
     "zero_sum",
 ]

@@ -25,6 +25,15 @@ def derive(rows: DataFrame, /, **computed: str) -> DataFrame:
     return project(rows, "*", **computed)
 
 
+def keep(rows: DataFrame, condition: str) -> DataFrame:
+    """``where`` for a condition on columns that took many steps to compute, such as a verdict.
+
+    Spark would push a plain filter below those steps by copying all of them into it, once for each
+    mention. It cannot push one past the generator that yields its value.
+    """
+    return derive(rows, _kept=f"explode(array({condition}))").where("_kept").drop("_kept")
+
+
 def summarize(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """One row per distinct value of the ``keys`` expressions, or one in all without keys."""
     return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, _named(measures)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from parcelproof.audit import verdicts
 from parcelproof.audit.contract import Contract
 from parcelproof.audit.relations import Audit
-from parcelproof.functions import money, project
+from parcelproof.functions import derive, money, project
 from parcelproof.plans.results import require_unique
 from parcelproof.sources.folders import materialize
 from parcelproof.sources.schemas import SchemaError, conform
@@ -31,18 +31,25 @@ def amend_rate_card(card: StoredTable, amendment: DataFrame) -> tuple[DataFrame,
 def rate_change_effects(audit: Audit, old_card: DataFrame, new_card: DataFrame) -> DataFrame:
     """The parcels that two rate cards price differently, with their verdict under each.
 
-    Parcels meet their bills once. Both cards are then lookups on those rows, without a shuffle.
+    Both cards are looked up first, so only those parcels meet their bills and are assessed.
     """
 
-    def assessed(billed: DataFrame, card: DataFrame) -> DataFrame:
+    def look_up(parcels: DataFrame, card: DataFrame, name: str) -> DataFrame:
         contract = Contract(audit.inputs.replacing({"rate_card": card}))
-        priced = contract.add_expected_fuel(contract.add_base_rate(billed))
-        return verdicts.assess(priced, audit.settings)
+        return contract.match_rates(parcels, "scan_date", **{name: "best.contract_base_rate_usd"})
 
-    billed = audit.with_all_charges(audit.contract.rate(audit.parcels))
+    def assess_at(billed: DataFrame, rate: str) -> DataFrame:
+        rated = derive(
+            billed, contract_base_rate_usd=rate, has_rate_card_match=f"{rate} IS NOT NULL"
+        )
+        return verdicts.assess(audit.contract.add_expected_fuel(rated), audit.settings)
+
+    parcels = look_up(audit.contract.rate(audit.parcels), old_card, "old_rate")
+    repriced = look_up(parcels, new_card, "new_rate").where("NOT old_rate <=> new_rate")
+    billed = audit.with_all_charges(repriced)
     old = {f"old_{column}": column for column in (*_COMPARED, "total_recoverable_usd")}
-    both = assessed(project(assessed(billed, old_card), *billed.columns, **old), new_card)
-    return both.where("NOT contract_base_rate_usd <=> old_contract_base_rate_usd").selectExpr(
+    both = assess_at(project(assess_at(billed, "old_rate"), *billed.columns, **old), "new_rate")
+    return both.selectExpr(
         "tracking_id",
         *(shown for name in _COMPARED for shown in (f"old_{name}", f"{name} AS new_{name}")),
         f"{money('total_recoverable_usd - old_total_recoverable_usd')} AS recovery_change_usd",

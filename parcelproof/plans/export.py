@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from parcelproof.functions import derive, one_of, sum_money, summarize
+from parcelproof.functions import derive, keep, one_of, sum_money, summarize
 from parcelproof.operators.ranking import number_rows
 from parcelproof.sources.folders import materialize
 
@@ -23,7 +23,7 @@ def dispute_packets(findings: DataFrame, findings_per_part: int = FINDINGS_PER_P
     No finding is left out. A packet too long for one document has a ``part`` 2 and so on, which
     different tasks assemble.
     """
-    filed = findings.where(one_of("dispute_priority", FILED_PRIORITIES))
+    filed = keep(findings, one_of("dispute_priority", FILED_PRIORITIES))
     claims = materialize(filed.selectExpr(*PACKET_KEY, *_LISTED))
     numbered = number_rows(claims, PACKET_KEY, "struct(-recoverable_usd, anomaly_id)", "item")
     return summarize(

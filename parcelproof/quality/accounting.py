@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from parcelproof.audit.fees import CHARGE_KEY
 from parcelproof.audit.verdicts import RECOVERY_COMPONENTS
-from parcelproof.functions import derive, money, split_list, sum_money, summarize, zero_sum
+from parcelproof.functions import derive, keep, money, split_list, sum_money, summarize, zero_sum
 from parcelproof.operators.joins import lookup_join
 from parcelproof.quality.checks import Assertion
 
@@ -67,7 +67,7 @@ def footed_lines(lines: DataFrame, fee_lines: DataFrame) -> DataFrame:
 
 def miscounted_codes(audit: DataFrame) -> DataFrame:
     """The audit rows whose list of reason codes and whose counter disagree."""
-    return audit.where(CODE_COUNT.violated).selectExpr(
+    return keep(audit, CODE_COUNT.violated).selectExpr(
         "tracking_id", "anomaly_codes", "anomaly_count", f"{CODES_IN_STRING} AS codes_in_string"
     )
 

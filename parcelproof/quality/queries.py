@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelproof.audit import findings
 from parcelproof.audit.relations import Audit
 from parcelproof.audit.verdicts import RECOVERY_COMPONENTS
+from parcelproof.functions import keep
 from parcelproof.quality import accounting, catalog, records
 from parcelproof.quality.checks import Check, run_checks
 from parcelproof.quality.report import QualityReport
@@ -133,7 +134,7 @@ def check_clean_variance(
 ) -> DataFrame:
     """The parcels that passed every gate yet were not billed what the contract expects."""
     audit = Audit.of(spark, source, settings).shipment_audit
-    return audit.where(accounting.CLEAN_VARIANCE.violated).select(
+    return keep(audit, accounting.CLEAN_VARIANCE.violated).select(
         "tracking_id",
         "audit_status",
         "expected_total_cost_usd",
@@ -156,7 +157,7 @@ def check_nonnegative_recovery(
 ) -> DataFrame:
     """The parcels where a negative part of the recovery offsets proven overcharges."""
     audit = Audit.of(spark, source, settings).shipment_audit
-    negative = audit.where(accounting.NONNEGATIVE_RECOVERY.violated)
+    negative = keep(audit, accounting.NONNEGATIVE_RECOVERY.violated)
     return negative.select("tracking_id", *RECOVERY_COMPONENTS, "total_recoverable_usd")
 
 

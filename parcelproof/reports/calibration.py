@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from parcelproof.audit import gates
 from parcelproof.audit.contract import whole_pounds
 from parcelproof.audit.relations import Audit
-from parcelproof.functions import derive, literal, money, project, sum_money, summarize
+from parcelproof.functions import (
+    derive,
+    from_cents,
+    literal,
+    project,
+    sum_money,
+    summarize,
+    to_cents,
+)
 from parcelproof.operators.ranking import top_per_group
 from parcelproof.operators.statistics import trim_outliers
 
@@ -89,12 +97,12 @@ def trimmed_charge_baselines(audit: Audit, deviations: int = 3) -> DataFrame:
         audit.invoice_lines.where("billed_base_rate_usd > 0"),
         billed_pounds=whole_pounds("billed_weight_lbs"),
         invoice_year="year(invoice_date)",
-        cents="BIGINT(billed_base_rate_usd * 100)",
+        cents=to_cents("billed_base_rate_usd"),
     ).dropna(subset=keys)
     prices = derive(
         trim_outliers(charges, keys, "cents", deviations),
         kept_lines="IF(dropped_in IS NULL, frequency, 0)",
-        kept_usd=money("IF(dropped_in IS NULL, cents * 0.01, NULL)"),
+        kept_usd=from_cents("IF(dropped_in IS NULL, cents, NULL)"),
     )
     # The mean in whole cents, halves rounded up, without a division that would round first.
     kept_cents = "sum(CAST(cents AS DECIMAL(14, 0)) * kept_lines)"
@@ -105,7 +113,7 @@ def trimmed_charge_baselines(audit: Audit, deviations: int = 3) -> DataFrame:
         line_count="sum(frequency)",
         kept_count="sum(kept_lines)",
         round_count="coalesce(max(dropped_in), 0)",
-        baseline_usd=money(f"({mean_cents}) * 0.01"),
+        baseline_usd=from_cents(mean_cents),
         min_kept_usd="min(kept_usd)",
         max_kept_usd="max(kept_usd)",
     )

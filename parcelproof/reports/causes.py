@@ -18,7 +18,7 @@ from parcelproof.audit.contract import (
     whole_pounds,
 )
 from parcelproof.audit.relations import Audit
-from parcelproof.functions import literal, money, project, summarize, zero_sum
+from parcelproof.functions import keep, literal, money, project, summarize, zero_sum
 from parcelproof.operators.ranges import range_lookup
 from parcelproof.sources.folders import materialize
 
@@ -164,7 +164,7 @@ def anomaly_drivers(
     A segment fixes the values of one, two or three of ``SEGMENT_COLUMNS``. Parcels are counted
     once at the finest grain, and the segments are summed from those few cells.
     """
-    judged = audit.shipment_audit.where("audit_status IN ('CLEAN', 'ANOMALY_DETECTED')")
+    judged = keep(audit.shipment_audit, "audit_status IN ('CLEAN', 'ANOMALY_DETECTED')")
     counts = {"parcel_count": "count(*)", **{k.code: f"count_if({k.flag})" for k in ANOMALIES}}
     cells = materialize(summarize(judged, SEGMENT_COLUMNS, **counts))
     sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts]

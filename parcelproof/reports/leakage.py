@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from parcelproof.audit.fees import CHARGE_KEY
 from parcelproof.audit.findings import claimed_by_parcel
 from parcelproof.audit.relations import Audit
-from parcelproof.functions import derive, money, project, sum_money, summarize
+from parcelproof.functions import derive, keep, money, project, sum_money, summarize
 from parcelproof.operators.joins import lookup_join
 from parcelproof.operators.similarity import one_edit_pairs
 from parcelproof.sources.folders import materialize
@@ -28,13 +28,14 @@ def unclaimed_recovery(audit: Audit) -> DataFrame:
         "unclaimed_fee_usd": unclaimed("accessorial_recovery_usd", 3),
         "unclaimed_duplicate_usd": unclaimed("duplicate_recovery_usd", 4),
     }
-    return project(
+    differences = project(
         audit.shipment_audit,
         "tracking_id",
         "audit_status",
         **parts,
         unclaimed_usd=money(" + ".join(parts)),
-    ).where(" OR ".join(f"{part} != 0" for part in parts))
+    )
+    return keep(differences, " OR ".join(f"{part} != 0" for part in parts))
 
 
 def unscanned_billing(audit: Audit) -> DataFrame:

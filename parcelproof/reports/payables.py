@@ -10,6 +10,7 @@ from parcelproof.audit.relations import Audit
 from parcelproof.functions import (
     case,
     derive,
+    keep,
     literal,
     money,
     project,
@@ -67,7 +68,7 @@ def claim_settlements(audit: Audit) -> DataFrame:
         ["tracking_id"],
         credited=sum_money("-billed_total_usd"),
     )
-    flagged = audit.shipment_audit.where("anomaly_count > 0 AND billed_total_usd IS NOT NULL")
+    flagged = keep(audit.shipment_audit, "anomaly_count > 0 AND billed_total_usd IS NOT NULL")
     settlement = (("open_usd <= 0", "'SETTLED'"), ("credited_usd > 0", "'PARTLY_CREDITED'"))
     return project(
         flagged.join(credits, "tracking_id", "left"),

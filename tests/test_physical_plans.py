@@ -54,8 +54,15 @@ def test_a_single_gate_reads_only_its_columns(plan):
     assert not re.search("fuel_surcharge|zone_billed|extraction_source|rate_card", text)
 
 
-def test_generated_methods_stay_small_enough_to_be_compiled(plan):
-    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan("shipment_audit", "codegen"))
+def test_lists_are_collected_only_for_queries_that_show_them(plan):
+    showing, not_showing = plan("shipment_audit"), plan("audit_triage")
+    for collected in ("collect_list(invoice_number", "collect_set("):
+        assert collected in showing and collected not in not_showing
+
+
+@pytest.mark.parametrize("name", ["shipment_audit", "dispute_evidence", "check_clean_variance"])
+def test_generated_methods_stay_small_enough_to_be_compiled(plan, name):
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(name, "codegen"))
     assert max(map(int, sizes)) <= JIT_METHOD_LIMIT
 
 
