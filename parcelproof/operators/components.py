@@ -1,38 +1,30 @@
-"""Connected components by repeated contraction.
+"""Connected components by repeated contraction, in joins and aggregations.
 
-Edges are dealt out to tasks in shares of bounded size. Each task finds the components of its share
-and proposes one leader for each, by a pseudo-random rank. Every node takes the best proposal, and
-the edges between different leaders form the next, smaller graph. Long chains and hubs both shrink
-geometrically (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+Every node follows the node with the lowest pseudo-random rank within two steps of it, and the edges
+between different leaders form the next, smaller graph. Stars and cliques go in one round, and long
+chains shrink geometrically (Bögeholz, Brand and Todor, "In-database connected component analysis",
+2020). Each round is stored, so the plan does not grow and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
 
-from math import ceil
-
 from pyspark.sql import DataFrame
 
-from parcelproof.functions import derive, project, summarize
+from parcelproof.functions import project, summarize
 from parcelproof.operators.joins import lookup_join
 from parcelproof.sources.folders import materialize
 
-EDGES_PER_TASK = 500_000
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that an edge (``a``, ``b``) links to another node.
 
     A component is named after one of its nodes.
     """
     levels = []
     edges = _distinct_links(edges)
-    while edge_count := edges.count():
-        shares = ceil(edge_count / edges_per_task)
-        leaders = materialize(_elect_leaders(edges.repartition(shares, "a", "b"), seed=len(levels)))
-        levels.append(leaders)
-        if shares == 1:
-            break
-        edges = _distinct_links(_between_leaders(edges, leaders))
+    while not edges.isEmpty():
+        levels.append(materialize(_elect_leaders(edges, seed=len(levels))))
+        edges = _distinct_links(_between_leaders(edges, levels[-1]))
 
     if not levels:
         return project(edges, node="a", component="b")
@@ -55,34 +47,7 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    # Nested, so that Spark ships it whole and executors need not have this package.
-    def propose(batches):
-        import numpy as np
-        import pyarrow as pa
-
-        batches = list(batches)
-        if not batches:
-            return
-        share = pa.concat_batches(batches)
-        ends = pa.concat_arrays([share["a"], share["b"]]).dictionary_encode()
-        nodes, codes = ends.dictionary, ends.indices.to_numpy()
-        ranks = np.empty(len(nodes), np.int64)
-        ranks[codes] = np.concatenate([share["rank_a"].to_numpy(), share["rank_b"].to_numpy()])
-        by_rank = np.argsort(ranks)
-
-        # Union-find over the nodes in rank order: hook roots under lower ones, then flatten.
-        a, b = np.split(np.argsort(by_rank)[codes], 2)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        leaders = by_rank[root]
-        yield pa.record_batch(
-            {"node": nodes.take(by_rank), "rank": ranks[leaders], "leader": nodes.take(leaders)}
-        )
-
-    kind = dict(edges.dtypes)["a"]
-    ranked = derive(edges, rank_a=f"xxhash64({seed}, a)", rank_b=f"xxhash64({seed}, b)")
-    proposals = ranked.mapInArrow(propose, f"node {kind}, rank bigint, leader {kind}")
-    return summarize(proposals, ["node"], leader="min(struct(rank, leader)).leader")
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    ranked = [f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in arcs.columns]
+    next_door = summarize(arcs, ["neighbour"], best=f"min(least({', '.join(ranked)}))")
+    return summarize(lookup_join(arcs, next_door, ["neighbour"]), ["node"], leader="min(best).id")

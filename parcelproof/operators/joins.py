@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from parcelproof.functions import derive, project, summarize
 from parcelproof.operators.skew import HotKeys, estimated_bytes, find_hot_keys, with_serial
+from parcelproof.session import shuffle_partitions
 
-# Session option: the most rows that a dimension table may have to be broadcast.
-DIMENSION_BROADCAST_ROWS = "spark.parcelproof.dimensionBroadcastRows"
-_DEFAULT_DIMENSION_BROADCAST_ROWS = 3_000_000
+# Session option: the most bytes that a dimension table may take in memory to be broadcast.
+DIMENSION_BROADCAST_BYTES = "spark.parcelproof.dimensionBroadcastBytes"
+_DEFAULT_DIMENSION_BROADCAST_BYTES = 256 * 2**20
+
+# A table whose files are this many times smaller than that limit is not measured.
+_FILE_TO_MEMORY = 64
 
 # More salts than partitions, so that a hot key's pieces fill the partitions evenly.
 _SALTS_PER_PARTITION = 8
@@ -73,12 +77,13 @@ def dimension_join(
 ) -> DataFrame:
     """Left join to a table that is expected to be small: broadcast if it is, salted if it is not.
 
-    Its rows are counted, unless it has fewer bytes than it may have rows. Give ``stored_bytes``
-    where Spark's estimate of them misses that rows were multiplied.
+    Its bytes are measured, unless its files are far below the limit. Give ``stored_bytes`` where
+    Spark's estimate of the files misses that rows were multiplied.
     """
     conf = rows.sparkSession.conf
-    limit = int(conf.get(DIMENSION_BROADCAST_ROWS, str(_DEFAULT_DIMENSION_BROADCAST_ROWS)))
-    if (stored_bytes or estimated_bytes(dimension)) <= limit or dimension.count() <= limit:
+    limit = int(conf.get(DIMENSION_BROADCAST_BYTES, str(_DEFAULT_DIMENSION_BROADCAST_BYTES)))
+    at_worst = (stored_bytes or estimated_bytes(dimension)) * _FILE_TO_MEMORY
+    if at_worst <= limit or _measured_bytes(dimension) <= limit:
         return key_join(rows, F.broadcast(dimension), keys, "left", where)
     rows, dimension, salts = _salted(rows, dimension, find_hot_keys(rows, keys), "_salt")
     return key_join(rows, dimension.hint("merge"), [*keys, *salts], "left", where).drop(*salts)
@@ -120,13 +125,21 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def _measured_bytes(rows: DataFrame) -> int:
+    """The size of a table's rows in memory: eight bytes for each field, and each value as text."""
+    values = ", ".join(f"STRING({column})" for column in rows.columns)
+    size = f"{8 * len(rows.columns)} + octet_length(concat_ws('', {values}))"
+    return rows.selectExpr(f"coalesce(sum({size}), 0)").first()[0]
+
+
 def _salted(
     rows: DataFrame, partners: DataFrame, hot: HotKeys, salt: str
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides of a join with a salt column, and its name; unchanged if no key is hot."""
     if not hot:
         return rows, partners, []
-    salts = min(_SALTS_PER_PARTITION * rows.sparkSession._jconf.numShufflePartitions(), _MAX_SALTS)
-    one = {salt: f"IF({hot.condition}, pmod(hash(_serial), {salts}), 0)"}
+    salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
+    ordinary = derive(rows.where(f"NOT {hot.condition}"), **{salt: "0"})
+    dealt = derive(with_serial(rows.where(hot.condition)), **{salt: f"pmod(hash(_serial), {salts})"})
     every = {salt: f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0)))"}
-    return derive(with_serial(rows), **one).drop("_serial"), derive(partners, **every), [salt]
+    return ordinary.unionByName(dealt.drop("_serial")), derive(partners, **every), [salt]

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelproof.functions import derive, one_of, summarize
+from parcelproof.functions import derive, one_of
+from parcelproof.session import shuffle_partitions
 
 # Session option: the number of rows from which a key counts as hot.
 HOT_KEY_ROWS = "spark.parcelproof.hotKeyRows"
@@ -20,8 +21,8 @@ _DEFAULT_HOT_KEY_ROWS = 2_000
 # The probe expects to see a key that is just hot this many times.
 _SIGHTINGS = 20
 
-# Whatever is not among this many heaviest keys holds less than 0.1% of the rows.
-_MAX_HOT_KEYS = 1_000
+# A hot key also holds at least one of this many parts of a task's fair share of the rows.
+_PARTS_OF_A_SHARE = 4
 
 
 @dataclass(frozen=True)
@@ -46,15 +47,21 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Probe the key columns for heavy values, in one narrow scan. A stream shows none."""
+    """Probe the key columns for heavy values, in one narrow scan. A stream shows none.
+
+    Any key that is left out fills less than a quarter of an average shuffle partition, and so there
+    are at most four hot keys for each partition.
+    """
     if rows.isStreaming:
         return HotKeys(columns, frozenset())
     hot_rows = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
     sightings = min(_SIGHTINGS, hot_rows)
     probe = rows.selectExpr(f"{_key_hash(columns)} AS key_hash").sample(sightings / hot_rows, 0)
-    heavy = summarize(probe, ["key_hash"], seen="count(*)").where(f"seen >= {sightings}")
-    heaviest = heavy.orderBy("seen", ascending=False).take(_MAX_HOT_KEYS)
-    return HotKeys(columns, frozenset(row.key_hash for row in heaviest))
+    parts = _PARTS_OF_A_SHARE * shuffle_partitions(rows.sparkSession)
+    heavy = probe.rollup("key_hash").count().where(f"count >= {sightings}")
+    seen = dict(heavy.orderBy("count", ascending=False).take(parts + 1))
+    total = seen.pop(None, 0)
+    return HotKeys(columns, frozenset(key for key, count in seen.items() if count * parts >= total))
 
 
 def with_serial(rows: DataFrame) -> DataFrame:

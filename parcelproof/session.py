@@ -54,9 +54,14 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
         spark.conf.set(_INITIAL_PARTITIONS, str(needed))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    return spark._jconf.numShufflePartitions()
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     """Whether every executor shares this process's file system."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 @contextmanager

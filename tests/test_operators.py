@@ -15,7 +15,7 @@ from parcelproof.operators.joins import key_join, lookup_join, pair_join, rows_w
 from parcelproof.operators.ranges import Range, range_lookup
 from parcelproof.operators.ranking import number_rows, top_per_group
 from parcelproof.operators.similarity import one_edit_pairs
-from parcelproof.operators.skew import with_serial
+from parcelproof.operators.skew import HOT_KEY_ROWS, find_hot_keys, with_serial
 from parcelproof.operators.statistics import exact_percentiles, trim_outliers
 from parcelproof.session import session_conf
 from tests.support import brute_force
@@ -53,6 +53,26 @@ def test_lookup_join_spreads_a_hot_key(spark, uncoalesced, payload):
     assert largest_share(lookup_join(rows, lookup, ["key"])) < 0.25
 
 
+def test_every_key_above_a_share_of_a_task_is_hot_however_many_there_are(spark):
+    rows = spark.range(0, 31_000, 1, 2).selectExpr("IF(id < 30000, id % 1500, id) AS key")
+    with session_conf(spark, {HOT_KEY_ROWS: "10", "spark.sql.shuffle.partitions": "400"}):
+        assert len(find_hot_keys(rows, ["key"]).hashes) == 1500
+    with session_conf(spark, {HOT_KEY_ROWS: "10"}):
+        assert not find_hot_keys(rows, ["key"])
+
+
+def test_few_wide_rows_are_too_many_bytes_to_broadcast(spark, as_if_large):
+    rows = spark.range(50).toDF("key")
+
+    def is_broadcast(width):
+        dimension = spark.range(10).selectExpr("id AS key", f"repeat('x', {width}) AS note")
+        joined = joins.dimension_join(rows, dimension, ["key"])
+        return "Broadcast" in joined._jdf.queryExecution().executedPlan().toString()
+
+    with session_conf(spark, {joins.DIMENSION_BROADCAST_BYTES: "2000"}):
+        assert is_broadcast(width=10) and not is_broadcast(width=1000)
+
+
 def test_serial_numbers_do_not_depend_on_the_order_in_which_a_task_gets_its_rows(spark):
     rows = [("a", None), (None, "a"), ("b", "c"), ("b", "c"), (None, None), ("", "")]
     first, retried = (frame(spark, "x y", order).coalesce(1) for order in (rows, rows[::-1]))
@@ -126,8 +146,7 @@ def test_top_per_group(spark, count):
     assert Counter(map(tuple, top)) == Counter(expected)
 
 
-@pytest.mark.parametrize("edges_per_task", [80, 100_000])
-def test_connected_components(spark, as_if_large, edges_per_task):
+def test_connected_components(spark, as_if_large):
     chance = random.Random(2)
     chain = [(f"c{n:03}", f"c{n + 1:03}") for n in range(300)]
     hub = [("hub", f"spoke{n}") for n in range(150)]
@@ -136,7 +155,7 @@ def test_connected_components(spark, as_if_large, edges_per_task):
 
     groups = defaultdict(set)
     graph = frame(spark, "a b", [*edges, (None, "loose")])
-    for node, component in connected_components(graph, edges_per_task).collect():
+    for node, component in connected_components(graph).collect():
         groups[component].add(node)
     expected = brute_force.components({node for edge in edges for node in edge}, edges)
     assert set(map(frozenset, groups.values())) == {group for group in expected if len(group) > 1}
