@@ -82,24 +82,31 @@ def fit_toxicity(
     sample: Sample,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 0.3,
-    steps: int = 80,
+    sparsity: float = 0.03,
+    steps: int = 60,
 ) -> ToxicityModel:
     """Learn from texts labelled 1 if toxic. Without any such text, no word gets a weight.
 
     The loss is the texts' cross-entropy, plus ``pairing`` times the squared change in the logit of
     each swapped sentence, plus ``sparsity`` times the sum of the weights.
     """
-    originals, swapped = counterfactual_pairs(sample.texts, identity_terms)
-    texts = pa.concat_arrays([sample.texts, pa.array(originals + swapped, sample.texts.type)])
     if not sample.labels.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0))
+    originals, swapped = counterfactual_pairs(sample.texts, identity_terms)
+    texts = pa.concat_arrays([sample.texts, pa.array(originals + swapped, sample.texts.type)])
     text_of, word_of, word_features = _vocabulary(texts)
     features, slots = np.unique(word_features, return_inverse=True)
     slots = slots.reshape(word_features.shape)
 
-    weights = np.zeros(len(features))
-    optimiser = Adam([weights], rate=0.25)
+    def by_feature(by_text: np.ndarray, word_factors: np.ndarray | float = 1.0) -> np.ndarray:
+        by_word = np.bincount(word_of, by_text[text_of], slots.shape[1]) * word_factors
+        return np.bincount(slots.ravel(), np.tile(by_word, len(slots)), len(features))
+
+    # The loss has many minima. Start from the features that are seen mostly in toxic texts.
+    unlabelled = (0, 2 * len(originals))
+    toxic, clean = (by_feature(np.pad(y, unlabelled)) for y in (sample.labels, 1 - sample.labels))
+    weights = np.log(np.maximum(toxic / (clean + 1), 1))
+    optimiser = Adam([weights], rate=0.2)
     for _ in range(steps):
         boost = np.expm1(weights[slots].sum(axis=0))
         evidence = np.bincount(text_of, boost[word_of], len(texts))
@@ -108,10 +115,8 @@ def fit_toxicity(
         pull = 2 * pairing * np.subtract(*np.split(paired, 2))
 
         by_text = np.concatenate([sigmoid(labelled) - sample.labels, pull, -pull]) / (1 + evidence)
-        by_word = np.bincount(word_of, by_text[text_of], len(boost)) * (1 + boost)
-        by_feature = np.bincount(slots.ravel(), np.tile(by_word, len(slots)), len(weights))
         # A little squared penalty spreads a word's weight over all the stems that fit as well.
-        optimiser.step(by_feature + sparsity * (1 + weights / 10))
+        optimiser.step(by_feature(by_text, 1 + boost) + sparsity * (1 + weights / 10))
         np.maximum(weights, 0, out=weights)
     return ToxicityModel(features[weights > 0], weights[weights > 0])
 
@@ -119,20 +124,23 @@ def fit_toxicity(
 def counterfactual_pairs(
     texts: pa.Array, identity_terms: Sequence[str] = IDENTITY_TERMS
 ) -> tuple[list[str], list[str]]:
-    """The sentences that name a group, in lower case, and each with other groups named instead."""
+    """The sentences that name a group, in lower case, and each with other groups named instead.
+
+    The bare names follow, paired in the same way. Beside a strong insult a name's own weight hardly
+    changes a sentence's logit, and would go unpunished until it met a neutral sentence.
+    """
     kinds = [line.lower().split() for line in identity_terms]
     others = {term: [t for t in kind if t != term] for kind in kinds for term in kind if kind[1:]}
-    chance = random.Random(0)
-
-    def swap(word: re.Match) -> str:
-        return chance.choice(others[word[0]])
+    if not others:
+        return [], []
+    any_term, chance = "|".join(map(re.escape, others)), random.Random(0)
+    mention = re.compile(rf"\b(?:{any_term})\b")
 
-    mention = rf"\b(?:{'|'.join(map(re.escape, others))})\b"
     lowered = pc.utf8_lower(texts)
-    mentioning = lowered.filter(pc.match_substring_regex(lowered, mention.replace(r"\b", "")))
-    sentences = (found for text in mentioning for found in _SENTENCE.findall(text.as_py()))
-    originals = list(filter(re.compile(mention).search, sentences)) if others else []
-    return originals, [re.sub(mention, swap, sentence) for sentence in originals]
+    likely = lowered.filter(pc.match_substring_regex(lowered, any_term)).to_pylist()
+    sentences = [found for text in likely for found in _SENTENCE.findall(text) if mention.search(found)]
+    originals = sentences + [name for sentence in sentences for name in mention.findall(sentence)]
+    return originals, [mention.sub(lambda m: chance.choice(others[m[0]]), s) for s in originals]
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
