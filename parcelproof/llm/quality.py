@@ -101,12 +101,13 @@ def fit_quality(sample: Sample, vectors: WordVectors) -> QualityModel:
 def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     """The divisor of the logits with the least cross-entropy.
 
-    Labels are softened as if each class had one contrary example (Platt, 1999). A sample without
-    errors would otherwise call for infinite confidence.
+    A weak prior draws it towards 1. A sample without errors would otherwise call for infinite
+    confidence.
     """
-    good, bad = labels.sum(), (1 - labels).sum()
-    targets = labels * (good + 1) / (good + 2) + (1 - labels) / (bad + 2)
-    losses = [(np.logaddexp(0, logits / t) - targets * logits / t).sum() for t in _TEMPERATURES]
+    losses = [
+        (np.logaddexp(0, logits / t) - labels * logits / t).sum() + np.log(t) ** 2
+        for t in _TEMPERATURES
+    ]
     return float(_TEMPERATURES[np.argmin(losses)])
 
 

@@ -39,23 +39,21 @@ class WordVectors:
     row_bits: int
 
     def pool(self, texts: pa.Array) -> np.ndarray:
-        """For each text: the mean and the deviation of its word vectors, and the mean cosine of
-        successive ones. All are 0 for a text without words."""
+        """For each text, the mean of its word vectors and the mean size of their changes.
+
+        A change is from one word to the next but one, and so vanishes where a word repeats, with or
+        without a separator. A text without words is all zeros.
+        """
         words = Words.of(texts, _WORD_BYTES)
         rows = _rows(words.hashes(), self.row_bits)
-        sums, squares = np.zeros((2, len(texts), DIMENSIONS))
-        cosines = np.zeros((len(texts), 1))
+        sums, changes = np.zeros((2, len(texts), DIMENSIONS))
         for text, (first, end) in enumerate(pairwise(words.bounds.tolist())):
             for start in range(first, end, _WORDS_AT_ONCE):
-                with_next = self.table.take(rows[start : min(start + _WORDS_AT_ONCE + 1, end)], 0)
-                vectors = with_next[:_WORDS_AT_ONCE]
-                sums[text] += np.einsum("ij->j", vectors)
-                squares[text] += np.einsum("ij,ij->j", vectors, vectors)
-                cosines[text] += np.einsum("ij,ij->", with_next[:-1], with_next[1:])
-        counts = np.maximum(np.diff(words.bounds), 1)[:, None]
-        means = sums / counts
-        deviations = np.sqrt(np.maximum(squares / counts - means**2, 0))
-        return np.hstack([means, deviations, cosines / np.maximum(counts - 1, 1)])
+                vectors = self.table.take(rows[start : min(start + _WORDS_AT_ONCE + 2, end)], 0)
+                sums[text] += np.einsum("ij->j", vectors[:_WORDS_AT_ONCE])
+                vectors[:-2] = vectors[:-2] - vectors[2:]
+                changes[text] += np.einsum("ij->j", np.abs(vectors[:_WORDS_AT_ONCE]))
+        return np.hstack([sums, changes]) / np.maximum(np.diff(words.bounds), 1)[:, None]
 
 
 def index_corpus(docs: DataFrame, window: int = 2, row_bits: int = 15) -> WordVectors:
