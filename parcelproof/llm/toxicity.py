@@ -1,6 +1,6 @@
 """A toxicity classifier that is trained not to care which group a sentence mentions.
 
-Each distinct word of a text adds to its odds of being toxic, by the learned weights of the word and
+Each distinct word of a text adds to the evidence against it, by the learned weights of the word and
 of its stems. Most words add nothing, so one insult in a long text is not averaged away, and length
 alone is no offence.
 
@@ -44,8 +44,19 @@ _OTHER_PUNCTUATION = r"[^\x00-\x7F\pL\pN\pM]"
 _STEM_BYTES = (3, 4, 5, 6, 8)
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
-# The logit of a text in which no word has any weight.
+# A text's logit is this, plus a soft maximum over the weights of its words.
 _NEUTRAL_LOGIT = -10.0
+_SOFTNESS = 2.0
+
+# Lighter features are left out of the finished model.
+_LEAST_WEIGHT = 0.05
+
+# A *marker* is a word or stem of toxic texts only. These are its prior weights, the share of toxic
+# texts among those that have it, and the logit of any one feature being a marker.
+_MARKER_WORD_WEIGHT = 8.0
+_MARKER_STEM_WEIGHT = 2.0
+_MARKER_PURITY = 0.99
+_MARKER_LOGIT = -12.0
 
 
 @dataclass(frozen=True)
@@ -65,8 +76,8 @@ class ToxicityModel:
         )
         telling = np.flatnonzero(strength)
         telling = telling[_first_mentions(text_of[telling], hashes[telling])]
-        evidence = np.bincount(text_of[telling], np.expm1(strength[telling]), len(texts))
-        return sigmoid(_NEUTRAL_LOGIT + np.log1p(evidence))
+        evidence = np.bincount(text_of[telling], _evidence(strength[telling]), len(texts))
+        return sigmoid(_logits(evidence))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -82,43 +93,39 @@ def fit_toxicity(
     sample: Sample,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
     pairing: float = 1.0,
-    sparsity: float = 0.03,
+    inertia: float = 0.1,
     steps: int = 60,
 ) -> ToxicityModel:
     """Learn from texts labelled 1 if toxic. Without any such text, no word gets a weight.
 
     The loss is the texts' cross-entropy, plus ``pairing`` times the squared change in the logit of
-    each swapped sentence, plus ``sparsity`` times the sum of the weights.
+    each swapped sentence, plus ``inertia`` times the distance of the weights from their prior.
     """
     if not sample.labels.any():
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0))
     originals, swapped = counterfactual_pairs(sample.texts, identity_terms)
-    texts = pa.concat_arrays([sample.texts, pa.array(originals + swapped, sample.texts.type)])
-    text_of, word_of, word_features = _vocabulary(texts)
-    features, slots = np.unique(word_features, return_inverse=True)
-    slots = slots.reshape(word_features.shape)
-
-    def by_feature(by_text: np.ndarray, word_factors: np.ndarray | float = 1.0) -> np.ndarray:
-        by_word = np.bincount(word_of, by_text[text_of], slots.shape[1]) * word_factors
-        return np.bincount(slots.ravel(), np.tile(by_word, len(slots)), len(features))
-
-    # The loss has many minima. Start from the features that are seen mostly in toxic texts.
-    unlabelled = (0, 2 * len(originals))
-    toxic, clean = (by_feature(np.pad(y, unlabelled)) for y in (sample.labels, 1 - sample.labels))
-    weights = np.log(np.maximum(toxic / (clean + 1), 1))
-    optimiser = Adam([weights], rate=0.2)
+    paired_texts = pa.array(originals + swapped, sample.texts.type)
+    mentions = _Mentions(pa.concat_arrays([sample.texts, paired_texts]))
+
+    prior = _prior_weights(mentions, sample.labels)
+    if pairing:
+        # Names start level. The penalty would otherwise drag the innocent ones up.
+        _, *names = _words(pa.array(identity_terms, pa.string()))
+        prior[np.isin(mentions.features, _features(*names))] = 0
+
+    weights = prior.copy()
+    optimiser = Adam([weights], rate=0.3)
     for _ in range(steps):
-        boost = np.expm1(weights[slots].sum(axis=0))
-        evidence = np.bincount(text_of, boost[word_of], len(texts))
-        logits = _NEUTRAL_LOGIT + np.log1p(evidence)
-        labelled, paired = np.split(logits, [len(sample.labels)])
+        boost = _evidence(weights[mentions.feature_numbers].sum(axis=0))
+        evidence = mentions.sum_by_text(boost)
+        labelled, paired = np.split(_logits(evidence), [len(sample.labels)])
         pull = 2 * pairing * np.subtract(*np.split(paired, 2))
-
-        by_text = np.concatenate([sigmoid(labelled) - sample.labels, pull, -pull]) / (1 + evidence)
-        # A little squared penalty spreads a word's weight over all the stems that fit as well.
-        optimiser.step(by_feature(by_text, 1 + boost) + sparsity * (1 + weights / 10))
+        by_logit = np.concatenate([sigmoid(labelled) - sample.labels, pull, -pull])
+        by_word = mentions.sum_by_word(by_logit / (1 + evidence)) * (1 + boost)
+        optimiser.step(mentions.sum_by_feature(by_word) + inertia * np.tanh(3 * (weights - prior)))
         np.maximum(weights, 0, out=weights)
-    return ToxicityModel(features[weights > 0], weights[weights > 0])
+    telling = weights > _LEAST_WEIGHT
+    return ToxicityModel(mentions.features[telling], weights[telling])
 
 
 def counterfactual_pairs(
@@ -143,6 +150,15 @@ def counterfactual_pairs(
     return originals, [mention.sub(lambda m: chance.choice(others[m[0]]), s) for s in originals]
 
 
+def _evidence(strength: np.ndarray) -> np.ndarray:
+    """What a word of this total weight adds to a text's evidence."""
+    return np.expm1(strength / _SOFTNESS)
+
+
+def _logits(evidence: np.ndarray) -> np.ndarray:
+    return _NEUTRAL_LOGIT + _SOFTNESS * np.log1p(evidence)
+
+
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word, in lower case: the number of its text, its hash and its first bytes."""
     plain = pc.replace_substring_regex(pc.utf8_lower(texts), _OTHER_PUNCTUATION, " ")
@@ -160,18 +176,56 @@ def _first_mentions(text_of: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return np.sort(np.unique(hashes + text_of.view(np.uint64), return_index=True)[1])
 
 
-def _vocabulary(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's and a word's number, and the features of each word."""
-    found, done = [], 0
-    for some in text_slices(texts):
-        text_of, hashes, heads = _words(some)
-        first = _first_mentions(text_of, hashes)
-        found.append((text_of[first] + done, hashes[first], heads[first]))
-        done += len(some)
-    text_of, hashes, heads = map(np.concatenate, zip(*found))
-    found.clear()
-    numbered = pa.array(hashes).dictionary_encode()
-    word_of = numbered.indices.to_numpy().astype(np.intp)
-    word_heads = np.empty(len(numbered.dictionary), np.uint64)
-    word_heads[word_of] = heads
-    return text_of, word_of, _features(numbered.dictionary.to_numpy(), word_heads)
+class _Mentions:
+    """Which distinct words each of some texts has, and which ``features`` each word has."""
+
+    def __init__(self, texts: pa.Array):
+        found, self.text_count = [], 0
+        for some in text_slices(texts):
+            text_of, hashes, heads = _words(some)
+            first = _first_mentions(text_of, hashes)
+            found.append((text_of[first] + self.text_count, hashes[first], heads[first]))
+            self.text_count += len(some)
+        self._text_of, hashes, heads = map(np.concatenate, zip(*found))
+        found.clear()
+
+        words = pa.array(hashes).dictionary_encode()
+        self._word_of = words.indices.to_numpy().astype(np.intp)
+        word_heads = np.empty(len(words.dictionary), np.uint64)
+        word_heads[self._word_of] = heads
+        by_word = _features(words.dictionary.to_numpy(), word_heads)
+        self.features, numbers = np.unique(by_word, return_inverse=True)
+        self.feature_numbers = numbers.reshape(by_word.shape)
+
+    def sum_by_text(self, by_word: np.ndarray) -> np.ndarray:
+        return np.bincount(self._text_of, by_word[self._word_of], self.text_count)
+
+    def sum_by_word(self, by_text: np.ndarray) -> np.ndarray:
+        """Texts beyond the given values count as zero."""
+        padded = np.pad(by_text, (0, self.text_count - len(by_text)))
+        return np.bincount(self._word_of, padded[self._text_of])
+
+    def sum_by_feature(self, by_word: np.ndarray) -> np.ndarray:
+        return np.bincount(self.feature_numbers.ravel(), np.tile(by_word, len(self.feature_numbers)))
+
+
+def _prior_weights(mentions: _Mentions, labels: np.ndarray) -> np.ndarray:
+    """A marker's weight times the chance that a feature is one, judged by its own counts alone.
+
+    Insults come in company, so the loss by itself would leave out any that it can do without. Texts
+    count by how rare their words are, lest a few near copies make markers of all of theirs.
+    """
+    texts_with = np.maximum(mentions.sum_by_word(np.ones(len(labels))), 1)
+    sizes = np.maximum(mentions.sum_by_text(np.ones_like(texts_with)), 1)
+    novelty = (mentions.sum_by_text(1 / texts_with) / sizes)[: len(labels)] + 1e-9
+    counts = np.minimum(novelty / np.median(novelty), 1)
+
+    toxic, clean = (
+        mentions.sum_by_feature(mentions.sum_by_word(counts * y)) for y in (labels, 1 - labels)
+    )
+    usual = min(labels.mean(), 0.5)
+    in_favour = toxic * np.log(_MARKER_PURITY / usual)
+    against = clean * np.log((1 - usual) / (1 - _MARKER_PURITY))
+    strength = np.full(len(toxic), _MARKER_STEM_WEIGHT)
+    strength[mentions.feature_numbers[0]] = _MARKER_WORD_WEIGHT
+    return strength * sigmoid(_MARKER_LOGIT + in_favour - against)
