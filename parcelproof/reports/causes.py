@@ -78,7 +78,7 @@ def overcharge_breakdown(audit: Audit) -> DataFrame:
 
     The parcel is repriced on the contract's own card as the bill's claims replace its facts, one
     after another. What is left is ``price_effect_usd``: a price that the card does not have. A
-    claim that the card cannot price explains nothing.
+    claim that the card cannot price explains nothing, and the next is tried without it.
     """
     claims = {
         "weight": ("rating_weight_lbs", whole_pounds("billed_weight_lbs")),
@@ -92,9 +92,10 @@ def overcharge_breakdown(audit: Audit) -> DataFrame:
     parcels = gates.base_rate(billed, audit.settings).where("is_base_rate_overcharge")
     effects, price = {}, "contract_base_rate_usd"
     for name, (fact, claim) in claims.items():
-        as_claimed = parcels.withColumn(fact, F.expr(f"coalesce({claim}, {fact})"))
+        swapped = {"as_measured": F.col(fact), fact: F.expr(f"coalesce({claim}, {fact})")}
         found = {f"{name}_rate": "best.contract_base_rate_usd"}
-        parcels = audit.contract.match_rates(as_claimed, "scan_date", **found)
+        repriced = audit.contract.match_rates(parcels.withColumns(swapped), "scan_date", **found)
+        parcels = repriced.withColumn(fact, F.expr(f"IF({name}_rate IS NULL, as_measured, {fact})"))
         effects[f"{name}_effect_usd"] = zero_sum(f"{name}_rate - {price}")
         price = f"coalesce({name}_rate, {price})"
     return project(

@@ -65,8 +65,8 @@ def approx_billed_parcels(audit: Audit) -> DataFrame:
         summarize(twice, keys, line_count="sum(line_count)", ids="hll_union_agg(ids)"),
         *keys,
         "line_count",
-        approx_parcel_count="hll_sketch_estimate(ids)",
-        approx_to_date_count=f"hll_sketch_estimate({to_date})",
+        approx_parcel_count=_distinct_estimate("ids"),
+        approx_to_date_count=_distinct_estimate(to_date),
     )
 
 
@@ -90,3 +90,11 @@ def approx_heavy_billing_keys(audit: Audit) -> DataFrame:
     return merged.selectExpr(
         "column_name", f"inline({tracked}) AS (key_value, approx_line_count)", "total_line_count"
     ).where(f"key_value IS NOT NULL AND approx_line_count >= {_LISTED_SHARE} * total_line_count")
+
+
+def _distinct_estimate(sketch: str) -> str:
+    """An estimate from the registers alone, which neither repeats nor partitioning can change.
+
+    A sketch that was never merged would answer from a running sum that depends on the rows' order.
+    """
+    return f"hll_sketch_estimate(hll_union({sketch}, {sketch}))"

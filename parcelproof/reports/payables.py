@@ -58,25 +58,33 @@ def invoice_payment_review(audit: Audit) -> DataFrame:
 
 
 def claim_settlements(audit: Audit) -> DataFrame:
-    """For each overcharged parcel, how much the carrier has credited and how much is still open.
+    """For each parcel whose findings claim money, how much is credited and how much still open.
 
-    The audit nets a credit against later charges, and so cannot tell a settled claim from none.
-    Here every negative line after the first bill is taken out again and counted as a payment.
+    A credit is a negative line after the first bill, and counts once however often it is sent. The
+    duplicate finding nets credits against later charges, and so cannot tell a settled claim from
+    none. Here they are taken out of it again and counted as payments.
     """
-    credits = summarize(
+    credit_lines = summarize(
         audit.invoice_lines.where("billed_total_usd < 0"),
-        ["tracking_id"],
-        credited=sum_money("-billed_total_usd"),
+        ["tracking_id", "source_channel", "invoice_line_id"],
+        once="-min(billed_total_usd)",
+        as_sent=sum_money("-billed_total_usd"),
+    )
+    credits = summarize(
+        credit_lines, ["tracking_id"], once=sum_money("once"), as_sent=sum_money("as_sent")
     )
-    flagged = keep(audit.shipment_audit, "anomaly_count > 0 AND billed_total_usd IS NOT NULL")
+    flagged = keep(audit.shipment_audit, "anomaly_count > 0")
+    less_first_bill = "least(billed_total_usd, 0)"
+    is_netted = "is_duplicate_billing_collision AND billed_total_usd IS NOT NULL"
+    netted = f"IF({is_netted}, as_sent + {less_first_bill}, 0)"
     settlement = (("open_usd <= 0", "'SETTLED'"), ("credited_usd > 0", "'PARTLY_CREDITED'"))
     return project(
         flagged.join(credits, "tracking_id", "left"),
         "tracking_id",
         "primary_invoice_number",
-        credited_usd=zero_sum("credited", "least(billed_total_usd, 0)"),
-        overcharged_usd=money("total_recoverable_usd + credited_usd"),
-        open_usd="total_recoverable_usd",
+        credited_usd=zero_sum("once", less_first_bill),
+        overcharged_usd=zero_sum(claimed_by_parcel(), netted),
+        open_usd=money("overcharged_usd - credited_usd"),
         settlement=case(settlement, otherwise="'OPEN'"),
     ).where("overcharged_usd > 0")
 

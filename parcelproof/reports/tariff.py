@@ -62,24 +62,31 @@ def tariff_coverage_gaps(audit: Audit) -> DataFrame:
 def missing_lanes(audit: Audit) -> DataFrame:
     """The lanes used under a contract that its zone matrix lacks, with the zone most often billed.
 
-    That zone is the carrier's word, so it is a row to propose, not one to audit by.
+    That zone is the carrier's word, so it is a row to propose, not one to audit by. Where a ZIP
+    prefix is not three digits, it is the address that needs mending, and no zone is proposed.
     """
     lane = ["carrier_code", "origin_zip3", "dest_zip3"]
     rated = audit.contract.add_zone(audit.contract.add_billable_weight(audit.parcels))
     unzoned = rated.where("dim_divisor IS NOT NULL AND zone IS NULL").dropna(subset=lane)
-    by_zone = summarize(
+    is_prefix = r"RLIKE r'^[0-9]{3}\z'"
+    billed = derive(
         audit.with_primary_charge(unzoned, "zone_billed"),
-        [*lane, "zone_billed"],
+        is_bad_address=f"NOT (origin_zip3 {is_prefix} AND dest_zip3 {is_prefix})",
+        vote="IF(is_bad_address, NULL, zone_billed)",
+    )
+    by_zone = summarize(
+        billed,
+        [*lane, "is_bad_address", "vote"],
         parcels="count(*)",
-        votes="count(zone_billed)",
+        votes="count(vote)",
         billed=sum_money("billed_total_all_lines_usd"),
     )
     return summarize(
         by_zone,
-        lane,
+        [*lane, "is_bad_address"],
         parcel_count="sum(parcels)",
         billed_usd=sum_money("billed"),
-        proposed_zone="min_by(zone_billed, struct(-votes, zone_billed))",
+        proposed_zone="min_by(vote, struct(-votes, vote))",
         agreeing_count="max(votes)",
     )
 

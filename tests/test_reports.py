@@ -7,9 +7,12 @@ from math import ceil
 
 import pytest
 
+from parcelproof import Inputs
 from parcelproof.queries import QUERIES
+from parcelproof.sources.schemas import EDI_INVOICES, PORTAL_INVOICES
 from tests.support import brute_force
-from tests.support.compare import by_sql, records
+from tests.support.compare import assert_same_rows, by_sql, records
+from tests.support.shipper import Shipper
 
 
 @pytest.fixture(scope="module", params=["messy", "sample"])
@@ -39,6 +42,18 @@ def test_linked_invoice_groups(spark, folder, lines):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_a_long_chain_and_a_hub_of_invoices_are_one_group_each(spark, tmp_path):
+    shipper = Shipper()
+    for number in range(400):
+        shipper.edi(f"LINK{number}", invoice=f"C{number:03}")
+        shipper.edi(f"LINK{number}", invoice=f"C{number + 1:03}")
+        shipper.edi(f"SPOKE{number}", invoice=f"H{number:03}")
+        shipper.portal(f"SPOKE{number}", invoice="HUB")
+    found = QUERIES["linked_invoice_groups"](spark, shipper.write(tmp_path)).collect()
+    assert Counter(row[1:3] for row in found) == {("C000", 401): 401, ("H000", 401): 401}
+    assert all(row.invoice_number[0] == row.group_id[0] for row in found)
+
+
 def test_trimmed_charge_baselines(spark, folder, lines):
     groups = defaultdict(list)
     for line in lines:
@@ -86,6 +101,18 @@ def test_billed_parcels_are_within_five_percent(spark, folder, lines):
         assert to_date == pytest.approx(len(so_far), rel=0.05, abs=2)
 
 
+def test_billed_parcels_depend_on_neither_repeats_nor_partitions(spark, data_dir):
+    inputs = Inputs.from_folder(spark, str(data_dir / "sf0.1"))
+
+    def estimates(change):
+        changed = inputs.replacing({t: change(inputs[t]) for t in (EDI_INVOICES, PORTAL_INVOICES)})
+        return QUERIES["approx_billed_parcels"](spark, changed).drop("line_count").toArrow()
+
+    plain = estimates(lambda rows: rows.coalesce(1))
+    assert_same_rows(estimates(lambda rows: rows.union(rows)), plain)
+    assert_same_rows(estimates(lambda rows: rows.repartition(13)), plain)
+
+
 def assert_heavy_keys(spark, folder, lines):
     columns = ("tracking_id", "invoice_number", "dest_zip")
     counts = Counter((c, line[c]) for line in lines for c in columns if line[c] is not None)
