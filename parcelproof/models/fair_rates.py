@@ -30,8 +30,8 @@ def unrateable_rate_model(audit: Audit) -> DataFrame:
     """Estimate the base rate of ``UNRATED`` parcels, and of ``HOLDOUT`` ones whose rate is known.
 
     The model predicts the rate's logarithm. It never sees a zone or a tier, as those are what an
-    unrated parcel lacks, and infers distance from what nearby destinations cost. A parcel heavier
-    than any that was rated is priced as the heaviest: the contract gives no ground for more.
+    unrated parcel lacks, and infers distance from what nearby destinations cost. Beyond the
+    heaviest parcel that was rated, the price goes on rising at the slope that it has there.
     """
     weighed = audit.contract.price_base(audit.parcels).where("rating_weight_lbs IS NOT NULL")
     parcels = materialize(
@@ -83,14 +83,18 @@ def _district_premiums(cells: DataFrame) -> DataFrame:
 
 
 def _with_features(rows: DataFrame, districts: DataFrame, heaviest: float) -> DataFrame:
-    """A route's mean premium stands for distance. A thin district leans on its wider region."""
+    """A route's mean premium stands for distance. A thin district leans on its wider region.
+
+    Past the heaviest weight the parabola gives way to its tangent, and the last band carries on.
+    """
     regions = summarize(districts, ["region"], regional="sum(premium) / sum(seen)")
     placed = lookup_join(rows, districts, ["region", "district"])
     return derive(
         lookup_join(placed, regions, ["region"], probe=rows),
         distance="(coalesce(premium, 0) + coalesce(regional, 0)) / (coalesce(seen, 0) + 1)",
-        weight=f"least(log_weight, {heaviest}D)",
-        weight_squared="weight * weight",
+        weight="log_weight",
+        beyond=f"greatest(weight - {heaviest}D, 0)",
+        weight_squared="weight * weight - beyond * beyond",
         distance_by_weight="distance * weight",
-        service_weight="concat_ws('/', service, INT(2 * weight))",
+        service_weight="concat_ws('/', service, INT(2 * (weight - beyond)))",
     )

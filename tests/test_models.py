@@ -11,7 +11,7 @@ from parcelproof.models import fair_rates, lateness, overcharges
 from parcelproof.queries import QUERIES
 from parcelproof.sources.schemas import EDI_INVOICES, SCANS
 from tests.support.compare import by_key, by_sql, records, side_by_side
-from tests.support.shipper import Shipper
+from tests.support.shipper import Shipper, price
 
 MODELS = ("late_delivery_model", "overcharge_risk_model", "unrateable_rate_model")
 
@@ -116,6 +116,19 @@ def test_too_little_to_learn_from(spark, tmp_path, history):
     assert estimates == (pytest.approx([16.40, 16.40]) if history else [None, None])
 
 
+def test_the_fair_rate_goes_on_rising_beyond_the_top_tier(spark, tmp_path):
+    shipper = Shipper()
+    for pounds in range(7, 151):
+        shipper.scan(f"RATED{pounds}", dest_zip="60601", actual_scale_weight=pounds)
+    weights = (140, 160, 200, 240, 9_000_000)
+    for pounds in weights:
+        shipper.scan(str(pounds), dest_zip="60701", actual_scale_weight=pounds)
+    rates = by_key(QUERIES["unrateable_rate_model"](spark, shipper.write(tmp_path)))
+    estimates = [rates[str(pounds)]["estimated_base_rate"] for pounds in weights]
+    assert estimates[:4] == pytest.approx([float(price("GROUND", 5, n)) for n in weights[:4]], 0.1)
+    assert (np.diff(estimates) > 0).all() and math.isfinite(estimates[-1])
+
+
 def test_planted_invoices_lead_the_outlier_ranking(spark, tmp_path):
     shipper = Shipper()
     for invoice in range(40):
