@@ -9,13 +9,18 @@ WITH codes AS (
 )
 SELECT tracking_id, billed AS has_carrier_invoice, ifnull(listed, '') AS anomaly_codes,
        ifnull(fired, 0)::INT AS anomaly_count,
-       if(billed AND rated, if(fired > 0, 'ANOMALY_DETECTED', 'CLEAN'),
-          if(billed, 'UNRATEABLE_NO_TARIFF_MATCH', 'AWAITING_INVOICE')) AS audit_status,
-       CASE audit_status
-           WHEN 'CLEAN' THEN 'NONE'
-           WHEN 'ANOMALY_DETECTED' THEN
-               ['P1_FILE_IMMEDIATELY', 'P2_FILE_WEEKLY_BATCH', 'P3_AGGREGATE_FOR_QBR',
-                'P4_NO_COST_VARIANCE'][1 + (usd < 25)::INT + (usd < 10)::INT + (usd <= 0)::INT]
-           ELSE 'REVIEW'
+       CASE
+           WHEN NOT billed THEN 'AWAITING_INVOICE'
+           WHEN NOT rated THEN 'UNRATEABLE_NO_TARIFF_MATCH'
+           WHEN anomaly_count > 0 THEN 'ANOMALY_DETECTED'
+           ELSE 'CLEAN'
+       END AS audit_status,
+       CASE
+           WHEN NOT (billed AND rated) THEN 'REVIEW'
+           WHEN audit_status = 'CLEAN' THEN 'NONE'
+           WHEN usd >= 25 THEN 'P1_FILE_IMMEDIATELY'
+           WHEN usd >= 10 THEN 'P2_FILE_WEEKLY_BATCH'
+           WHEN usd > 0 THEN 'P3_AGGREGATE_FOR_QBR'
+           ELSE 'P4_NO_COST_VARIANCE'
        END AS dispute_priority
 FROM facts

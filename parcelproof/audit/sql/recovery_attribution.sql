@@ -1,22 +1,25 @@
-WITH known AS (
-    SELECT tracking_id, is_sla_delivery_failure::INT AS late, ifnull(COLUMNS('_usd$'), 0)
+WITH amounts AS (
+    SELECT tracking_id, is_sla_delivery_failure AS late,
+           ifnull(b.billed_base_rate_usd, 0) + ifnull(b.billed_fuel_surcharge_usd, 0) AS freight,
+           greatest(base_rate_variance_usd, 0) AS excess_base,
+           greatest(fuel_surcharge_variance_usd, 0) AS excess_fuel,
+           ifnull(unauthorized_accessorial_usd, 0) AS bad_fees,
+           ifnull(duplicate_billed_amount_usd, 0) AS billed_again,
+           ifnull(billed_total_all_lines_usd, 0) AS billed,
+           ifnull(contract_base_rate_usd, 0) + ifnull(expected_fuel_surcharge_usd, 0)
+               + ifnull(authorized_accessorial_usd, 0) AS due
     FROM gate_rate_and_fuel
     JOIN gate_late_delivery USING (tracking_id)
-    LEFT JOIN (
-        SELECT * EXCLUDE (billed_base_rate_usd, billed_fuel_surcharge_usd) FROM shipment_billing
-    ) USING (tracking_id)
-), parts AS (
-    SELECT tracking_id,
-           late * (billed_base_rate_usd + billed_fuel_surcharge_usd) AS gsr_refund_usd,
-           (1 - late) * greatest(0, base_rate_variance_usd) AS base_rate_recovery_usd,
-           (1 - late) * greatest(0, fuel_surcharge_variance_usd) AS fuel_recovery_usd,
-           unauthorized_accessorial_usd AS accessorial_recovery_usd,
-           duplicate_billed_amount_usd AS duplicate_recovery_usd,
-           list_sum([gsr_refund_usd, base_rate_recovery_usd, fuel_recovery_usd,
-                     accessorial_recovery_usd, duplicate_recovery_usd]) AS total_recoverable_usd,
-           contract_base_rate_usd + expected_fuel_surcharge_usd + authorized_accessorial_usd
-               AS expected_total_cost_usd,
-           billed_total_all_lines_usd - expected_total_cost_usd AS total_variance_usd
-    FROM known
+    LEFT JOIN shipment_billing b USING (tracking_id)
 )
-SELECT tracking_id, COLUMNS('_usd$')::DECIMAL(18, 2) FROM parts
+SELECT tracking_id,
+       if(late, freight, 0)::DECIMAL(18, 2) AS gsr_refund_usd,
+       if(late, 0, excess_base)::DECIMAL(18, 2) AS base_rate_recovery_usd,
+       if(late, 0, excess_fuel)::DECIMAL(18, 2) AS fuel_recovery_usd,
+       bad_fees::DECIMAL(18, 2) AS accessorial_recovery_usd,
+       billed_again::DECIMAL(18, 2) AS duplicate_recovery_usd,
+       (if(late, freight, excess_base + excess_fuel) + bad_fees + billed_again)::DECIMAL(18, 2)
+           AS total_recoverable_usd,
+       due::DECIMAL(18, 2) AS expected_total_cost_usd,
+       (billed - due)::DECIMAL(18, 2) AS total_variance_usd
+FROM amounts
