@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelproof.audit import fees
 from parcelproof.audit.cleaning import CHANNELS
@@ -26,7 +27,6 @@ from parcelproof.functions import (
 )
 from parcelproof.operators.joins import lookup_join
 from parcelproof.operators.ranking import number_rows
-from parcelproof.operators.skew import find_hot_keys, source_bytes
 
 _INVOICE_ORDER = ("invoice_received_at", "invoice_date", "source_channel", "invoice_number")
 BILLING_ORDER = nulls_last(*_INVOICE_ORDER, "invoice_line_id")
@@ -53,8 +53,18 @@ _COMBINED = {
     "earliest_delivery": "min(earliest_delivery)",
 }
 
-# Below this size, all invoice numbers of a table together fit in one task.
-_SMALL_TABLE_BYTES = 64 * 2**20
+_ALL_INVOICES = (
+    f"IF(count(invoice_number) > 0, {join_list(['sort_array(collect_list(invoice_number))'])}, NULL)"
+)
+_ONE_OR_TWO_INVOICES = case(
+    [
+        ("count(invoice_number) = 1", "min(invoice_number)"),
+        ("count(invoice_number) = 2", join_list(["min(invoice_number)", "max(invoice_number)"])),
+    ]
+)
+
+# The invoices of one tracking id are spread over up to this many tasks.
+_INVOICE_SALTS = 2**12
 
 
 def primary_charges(lines: DataFrame, claimed: Sequence[str] = CLAIMED) -> DataFrame:
@@ -67,21 +77,24 @@ def primary_charges(lines: DataFrame, claimed: Sequence[str] = CLAIMED) -> DataF
 
 
 def charges_across_invoices(
-    lines: DataFrame, fee_totals: DataFrame | None = None, claimed: Sequence[str] = CLAIMED
+    lines: DataFrame,
+    fee_totals: DataFrame | None = None,
+    claimed: Sequence[str] = CLAIMED,
+    listed_for: DataFrame | None = None,
 ) -> DataFrame:
     """``primary_charges`` with the number and list of each tracking id's invoices.
 
     Lines are combined per invoice first, which makes the count exact without holding a set. Given
     ``fee_totals``, a row also has those of its primary invoice, and the ``fees_all_lines``.
+
+    Given ``listed_for``, only the tracking ids in it get a list of more than two invoices. A
+    carrier's house number gains invoices for ever, and then no task ever gathers them.
     """
     charges = summarize(_line_summaries(lines, claimed), CHARGE_KEY, **_COMBINED)
     measures = {
         **_COMBINED,
         "distinct_invoice_number_count": "count(invoice_number)",
-        "all_invoice_numbers": (
-            f"IF(count(invoice_number) > 0, "
-            f"{join_list(['sort_array(collect_list(invoice_number))'])}, NULL)"
-        ),
+        "all_invoice_numbers": _ALL_INVOICES if listed_for is None else _ONE_OR_TWO_INVOICES,
     }
     taken = claimed
     if fee_totals is not None:
@@ -92,7 +105,12 @@ def charges_across_invoices(
         measures["fee_kinds"] = f"min_by(fee_kinds, IF(fees IS NULL, NULL, struct({in_order})))"
         measures["fees_all_lines"] = fees.sum_of_fees(times="billed_line_count")
         taken = (*claimed, "fees")
-    return _unpack(summarize(charges, ["tracking_id"], **measures), taken)
+    billed = _unpack(summarize(charges, ["tracking_id"], **measures), taken)
+    if listed_for is None:
+        return billed
+    listed = billed.join(_longer_invoice_lists(lines, listed_for), "tracking_id", "left")
+    either = F.expr("coalesce(all_invoice_numbers, longer_list)")
+    return listed.withColumn("all_invoice_numbers", either).drop("longer_list")
 
 
 def shipment_billing(lines: DataFrame, fee_totals: DataFrame, parcels: DataFrame) -> DataFrame:
@@ -110,16 +128,19 @@ def billing_sequence(lines: DataFrame, addressed_fee_totals: DataFrame) -> DataF
     return fees.rule_on_totals(lookup_join(numbered, addressed_fee_totals, CHARGE_KEY, probe=lines))
 
 
-def without_placeholder_ids(lines: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Leave out the lines of hot ids that are no parcel, ahead of a join from the parcels.
+def _longer_invoice_lists(lines: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The ``longer_list`` of each parcel that is on more than two invoices.
 
-    That join would discard them in any case, but only after one task had listed all the invoices
-    of such an id, and a carrier's house number gains invoices for ever.
+    Invoices are salted by their number, and such a parcel goes to fetch its own from the salts that
+    it has. The invoices of all other ids stay scattered.
     """
-    if source_bytes(lines) <= _SMALL_TABLE_BYTES:
-        return lines
-    placeholders = find_hot_keys(lines, ["tracking_id"]).absent_from(parcels)
-    return lines.where(f"NOT {placeholders.condition}")
+    numbered = lines.selectExpr(*CHARGE_KEY).where("invoice_number IS NOT NULL").distinct()
+    charges = derive(numbered, salt=f"hash(invoice_number) & {_INVOICE_SALTS - 1}")
+    spread = summarize(charges, ["tracking_id"], invoices="count(*)", salts="collect_set(salt)")
+    rebilled = spread.where("invoices > 2").join(parcels, "tracking_id", "left_semi")
+    wanted = project(rebilled, "tracking_id", salt="explode(salts)")
+    fetched = charges.join(wanted, ["tracking_id", "salt"])
+    return summarize(fetched, ["tracking_id"], longer_list=_ALL_INVOICES)
 
 
 def _line_summaries(lines: DataFrame, claimed: Sequence[str]) -> DataFrame:

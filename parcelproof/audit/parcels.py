@@ -8,20 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from parcelproof.functions import summarize
+from parcelproof.functions import project, summarize
 from parcelproof.operators.joins import rows_with_keys
 from parcelproof.sources.folders import materialize
 
+_ALL_AGREE = "scan.digest = highest_digest"
+
 
 def distinct_parcels(scans: DataFrame) -> DataFrame:
     """One row per tracking id whose scans are all the same."""
-    agreeing = _extreme_scans(scans).where("lowest = highest")
-    return agreeing.selectExpr("tracking_id", "lowest.*")
+    return _versions(scans).where(_ALL_AGREE).selectExpr("tracking_id", "scan.*").drop("digest")
 
 
 def conflicting_scan_rows(scans: DataFrame) -> DataFrame:
     """Every scan, repeats included, of the tracking ids whose scans differ."""
-    disputed = _extreme_scans(scans).where("lowest != highest").selectExpr("tracking_id")
+    disputed = _versions(scans).where(f"NOT {_ALL_AGREE}").selectExpr("tracking_id")
     return rows_with_keys(scans, materialize(disputed))
 
 
@@ -41,11 +42,13 @@ def summarize_conflicts(conflicting: DataFrame) -> DataFrame:
     )
 
 
-def _extreme_scans(scans: DataFrame) -> DataFrame:
-    """Each id's lowest and highest scan, which are equal exactly if all its scans are.
+def _versions(scans: DataFrame) -> DataFrame:
+    """Each id's ``scan`` with the lowest 64-bit digest, and the highest digest of any of its scans.
 
     Both combine before the shuffle, so an id with any number of scans sends one row per task.
     """
-    scan = f"struct({', '.join(column for column in scans.columns if column != 'tracking_id')})"
-    packed = scans.selectExpr("tracking_id", f"{scan} AS scan")
-    return summarize(packed, ["tracking_id"], lowest="min(scan)", highest="max(scan)")
+    values = [column for column in scans.columns if column != "tracking_id"]
+    # The hash skips a null, and so is told where they are.
+    digest = f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})"
+    packed = project(scans, "tracking_id", scan=f"struct({digest} AS digest, {', '.join(values)})")
+    return summarize(packed, ["tracking_id"], highest_digest="max(scan.digest)", scan="min(scan)")

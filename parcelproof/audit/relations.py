@@ -106,11 +106,6 @@ class Audit:
         """Each tracking id that was scanned, whether or not its scans agree."""
         return self.clean_scans.selectExpr("tracking_id").distinct()
 
-    @cached_property
-    def parcel_lines(self) -> DataFrame:
-        """All charge lines of the parcels, among others that are not worth sorting out."""
-        return billing.without_placeholder_ids(self.invoice_lines, self.parcels)
-
     @cached_property
     def rated_parcels(self) -> DataFrame:
         """Parcels with their contract, zone, billable weight and delivery commitment."""
@@ -190,5 +185,7 @@ class Audit:
         self, parcels: DataFrame, claimed: Sequence[str] = billing.CLAIMED
     ) -> DataFrame:
         """Parcels beside everything that the gates read of their lines, invoices and fees."""
-        charges = billing.charges_across_invoices(self.parcel_lines, self.fee_totals, claimed)
+        charges = billing.charges_across_invoices(
+            self.invoice_lines, self.fee_totals, claimed, listed_for=self.parcels
+        )
         return gates.attach_billing(parcels, charges)

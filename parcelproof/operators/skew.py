@@ -40,11 +40,6 @@ class HotKeys:
         """True for the rows of a hot key and never null."""
         return one_of(_key_hash(self.columns), sorted(self.hashes))
 
-    def absent_from(self, rows: DataFrame) -> HotKeys:
-        """Those hot keys that another table does not have."""
-        present = rows.where(self.condition).selectExpr(_key_hash(self.columns)).distinct()
-        return HotKeys(self.columns, self.hashes - {row[0] for row in present.collect()})
-
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Probe the key columns for heavy values, in one narrow scan. A stream shows none.
@@ -70,7 +65,8 @@ def with_serial(rows: DataFrame) -> DataFrame:
     Each task first sorts its rows. A task that is run again, and gets its rows in another
     order, thus numbers them as before, and a shuffle by the number loses or doubles none.
     """
-    ordered = rows.sortWithinPartitions(F.expr(_key_hash(rows.columns)), *rows.columns)
+    values = [f"STRING({name})" if "map<" in kind else name for name, kind in rows.dtypes]
+    ordered = rows.sortWithinPartitions(*map(F.expr, [_key_hash(values), *values]))
     return derive(ordered, _serial="monotonically_increasing_id()")
 
 
@@ -79,11 +75,5 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """The estimated size of the tables that rows are computed from, whatever is done to them."""
-    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(leaves.apply(n).stats().sizeInBytes()) for n in range(leaves.size()))
-
-
 def _key_hash(columns: Sequence[str]) -> str:
     return f"xxhash64({', '.join(columns)})"

@@ -55,7 +55,7 @@ def reaudit_delivery(
         parcel_ids = parcels.selectExpr("tracking_id")
         narrowed = Audit(audit.inputs, audit.settings).using(
             parcels=parcels,
-            parcel_lines=rows_with_keys(audit.invoice_lines, parcel_ids),
+            invoice_lines=rows_with_keys(audit.invoice_lines, parcel_ids),
             clean_fee_lines=rows_with_keys(audit.clean_fee_lines, parcel_ids),
         )
         stored_audit.merge(narrowed.shipment_audit, covering=touched, step=step)

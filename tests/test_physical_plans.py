@@ -35,8 +35,7 @@ def plan(spark, messy, explain):
         ("invoice_lines", 0, 0),
         ("priced_parcels", 1, 4),
         ("gate_rate_and_fuel", 2, 4),
-        ("shipment_audit", 4, 6),
-        ("dispute_evidence", 4, 6),
+        ("audit_triage", 4, 6),
     ],
 )
 def test_raw_tables_are_read_once_and_shuffled_sparingly(plan, name, shuffles, broadcasts):
@@ -48,6 +47,17 @@ def test_raw_tables_are_read_once_and_shuffled_sparingly(plan, name, shuffles, b
     assert not re.search("Python|Cartesian|NestedLoop|Window|SinglePartition", text)
 
 
+@pytest.mark.parametrize("name", ["shipment_audit", "dispute_evidence"])
+def test_invoice_lists_cost_one_more_scan_of_two_columns(plan, name):
+    text = plan(name)
+    assert text.count("Arguments: hashpartitioning(tracking_id") == 9
+    assert len(re.findall(r"\) BroadcastExchange", text)) == 6
+    scans = re.findall(r"/(raw_\w+)\.parquet.*\n.*\nReadSchema: struct<(.*)>", text)
+    narrow = [table for table, columns in scans if columns.count(":") == 2]
+    assert sorted(narrow) == ["raw_edi_invoices", "raw_portal_invoices"] and len(scans) == 6
+    assert not re.search("Python|Cartesian|NestedLoop|Window|SinglePartition", text)
+
+
 def test_a_single_gate_reads_only_its_columns(plan):
     text = plan("gate_weight")
     assert "PushedFilters: [IsNotNull(tracking_id)]" in text
