@@ -47,6 +47,7 @@ _OPTIONS = {
     "--name": {"action": "append", "metavar": "TABLE=NAME", "help": "a table's own name there"},
     "--suite": {"action": "append", "choices": list(SUITES), "help": "by default all of them"},
     "--register": {"metavar": "SCHEMA", "help": "catalog schema to show the results in"},
+    "--keep-relations": {"action": "store_true", "help": "also store the nine derived relations"},
     "--resume": {"action": "store_true", "help": "keep the audit that a stopped run finished"},
     "--store-failures": {"action": "store_true", "help": "also store the offending records"},
     "--to": {"help": "new folder to write the rows to; without it, the first are printed"},
@@ -54,6 +55,7 @@ _OPTIONS = {
     "--interval": {"help": "keep running and look for files this often, e.g. '5 minutes'"},
     "query": {"choices": list(QUERIES), "metavar": "QUERY", "help": "see the command 'list'"},
     "statement": {"help": "a Spark SQL query"},
+    "table": {"help": "a stored table, such as shipment_audit"},
     "job": {"choices": _STREAMS},
 }
 
@@ -77,8 +79,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _build(spark: SparkSession, args: Namespace) -> int:
     """Run the whole audit: store its results, the quarantined scans and the quality report."""
-    results = Results(spark, args.output)
-    report = build.build(_audit(spark, args), results)
+    audit, results = _audit(spark, args), Results(spark, args.output)
+    report = build.build(audit, results)
+    if args.keep_relations and not results.keeps_relations():
+        results.store_relations(audit)
     if args.store_failures:
         report.store_offending_records(f"{results.location}/failures")
     if args.register:
@@ -149,6 +153,14 @@ def _merge(spark: SparkSession, args: Namespace) -> int:
     return OK
 
 
+def _compact(spark: SparkSession, args: Namespace) -> int:
+    """Rewrite a stored table as one subfolder of plain files, and print where that is."""
+    table = Results(spark, args.output)[args.table]
+    table.compact()
+    print(*table.folders())
+    return OK
+
+
 def _ledger(spark: SparkSession, args: Namespace) -> int:
     """Merge the stored findings into the claim ledger."""
     results = Results(spark, args.output)
@@ -168,10 +180,8 @@ def _amend(spark: SparkSession, args: Namespace) -> int:
 
 def _export(spark: SparkSession, args: Namespace) -> int:
     """Write the stored claims worth filing as JSON documents, and print where they lie."""
-    results = Results(spark, args.output)
-    packets = results["dispute_packets"]
-    packets.replace(export.dispute_packets(results["dispute_findings"].read()))
-    print(*packets.folders())
+    findings = Results(spark, args.output)["dispute_findings"].read()
+    print(export.export_packets(findings, args.output))
     return OK
 
 
@@ -207,7 +217,7 @@ def _stream(spark: SparkSession, args: Namespace) -> int:
 
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int], str]] = {
-    "build": (_build, "--input --output --set --register --store-failures"),
+    "build": (_build, "--input --output --set --register --keep-relations --store-failures"),
     "rebuild": (_rebuild, "--input --output --set --register --resume"),
     "check": (_check, "--input --output --set --suite --store-failures"),
     "query": (_query, "query --input --set --to --format"),
@@ -215,6 +225,7 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], int], str]] = {
     "load-contract": (_load_contract, "--files --input --name"),
     "ingest": (_ingest, "--landing --input"),
     "merge": (_merge, "--delivery --input --output --set"),
+    "compact": (_compact, "table --output"),
     "ledger": (_ledger, "--output"),
     "amend": (_amend, "--rates --input --set --to --format"),
     "export": (_export, "--output"),
@@ -244,7 +255,7 @@ def _pairs(assignments: Sequence[str] | None) -> dict[str, str]:
 
 
 def _audit(spark: SparkSession, args: Namespace) -> Audit:
-    inputs = Inputs.from_folder(spark, args.input, verify=True)
+    inputs = Inputs.from_folder(spark, args.input)
     size_shuffles(spark, sum(estimated_bytes(inputs[table]) for table in RAW_TABLES))
     return Audit(inputs, args.settings)
 

@@ -2,53 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Iterable
+from datetime import datetime, timezone
 
-from parcelproof.functions import derive, keep, one_of, sum_money, summarize
-from parcelproof.operators.ranking import number_rows
-from parcelproof.sources.folders import materialize
+from pyspark.sql import DataFrame, SparkSession
+
+from parcelproof.functions import derive, keep, money, one_of, project
+from parcelproof.sources.folders import Folder
 
 FILED_PRIORITIES = ("P1_FILE_IMMEDIATELY", "P2_FILE_WEEKLY_BATCH")
 PACKET_KEY = ("carrier_code", "primary_invoice_number", "dispute_priority")
 
-# About 20 MB of JSON. A packet with more findings than this goes on in further parts.
-FINDINGS_PER_PART = 50_000
+EXPORT_FOLDER = "dispute_packets"
+EARLIER_EXPORTS = "_earlier_exports"
+
+_LISTED = {
+    "anomaly_id": "string",
+    "tracking_id": "string",
+    "anomaly_code": "string",
+    "recoverable_usd": "decimal(18,2)",
+    "dispute_evidence": "string",
+}
 
-_LISTED = ("anomaly_id", "tracking_id", "anomaly_code", "recoverable_usd", "dispute_evidence")
 
+def export_packets(findings: DataFrame, output: str) -> str:
+    """Write one line of JSON per carrier, invoice and priority, and return the folder they are in.
 
-def dispute_packets(findings: DataFrame, findings_per_part: int = FINDINGS_PER_PART) -> DataFrame:
-    """One document per carrier, invoice and priority, listing its findings from the largest down.
+    A document lists all its findings from the largest down, null fields included. It is streamed to
+    its file from sorted rows, and so may be of any length.
 
-    No finding is left out. A packet too long for one document has a ``part`` 2 and so on, which
-    different tasks assemble.
+    The folder, ``<output>/dispute_packets``, holds only the latest finished export. The one before
+    is moved to ``<output>/_earlier_exports``, as a record of what was filed.
     """
-    filed = keep(findings, one_of("dispute_priority", FILED_PRIORITIES))
-    claims = materialize(filed.selectExpr(*PACKET_KEY, *_LISTED))
-    numbered = number_rows(claims, PACKET_KEY, "struct(-recoverable_usd, anomaly_id)", "item")
-    return summarize(
-        derive(numbered, part=f"(item - 1) div {findings_per_part} + 1"),
-        [*PACKET_KEY, "part"],
-        findings=f"sort_array(collect_list(struct(item, {', '.join(_LISTED)})))",
-    )
+    folder = Folder(findings.sparkSession, output)
+    run = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = Folder(findings.sparkSession, f"{folder.location}/_export-{run}")
+    _fragments(findings).write.option("maxRecordsPerFile", 0).text(draft.location, lineSep=" ")
+    for name in draft.names():
+        if name.endswith(".txt"):
+            draft.rename(name, f"{name.removesuffix('.txt')}.json")
+    if folder.has(EXPORT_FOLDER):
+        folder.rename(EXPORT_FOLDER, f"{EARLIER_EXPORTS}/until-{run}")
+    folder.rename(f"_export-{run}", EXPORT_FOLDER)
+    return f"{folder.location}/{EXPORT_FOLDER}"
+
+
+def read_packets(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of an export."""
+    finding = ", ".join(f"{name}: {kind}" for name, kind in _LISTED.items())
+    keys = ", ".join(f"{key} string" for key in PACKET_KEY)
+    return spark.read.json(folder, f"{keys}, findings array<struct<{finding}>>", mode="FAILFAST")
 
 
 def packet_manifest(packets: DataFrame) -> DataFrame:
-    """One row per packet, over all its parts: what it claims, and its findings' ids in order."""
-    listed = packets.selectExpr(*PACKET_KEY, "part", "posexplode(findings) AS (place, finding)")
-    parcels = summarize(
-        listed.selectExpr("*", "finding.*"),
-        [*PACKET_KEY, "tracking_id"],
-        entries="collect_list(struct(part, place, anomaly_id))",
-        unproven="count_if(dispute_evidence IS NULL)",
-        claimed=sum_money("recoverable_usd"),
+    """One row per document: what it claims, and its findings' ids in order."""
+    total = f"(total, finding) -> {money('total + finding.recoverable_usd')}"
+    return project(
+        packets,
+        *PACKET_KEY,
+        parcel_count="BIGINT(size(array_distinct(findings.tracking_id)))",
+        finding_count="BIGINT(size(findings))",
+        missing_evidence_count="finding_count - size(array_compact(findings.dispute_evidence))",
+        claim_usd=f"aggregate(findings, {money('0')}, {total})",
+        anomaly_ids="findings.anomaly_id",
     )
-    return summarize(
-        parcels,
-        PACKET_KEY,
-        parcel_count="count(*)",
-        finding_count="sum(size(entries))",
-        missing_evidence_count="sum(unproven)",
-        claim_usd=sum_money("claimed"),
-        anomaly_ids="sort_array(flatten(collect_list(entries))).anomaly_id",
+
+
+def _fragments(findings: DataFrame) -> DataFrame:
+    """Each finding as JSON, with whatever goes between it and its neighbours in the file."""
+
+    def as_json(columns: Iterable[str]) -> str:
+        return f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))"
+
+    filed = keep(findings, one_of("dispute_priority", FILED_PRIORITIES))
+    packet = f"OVER (PARTITION BY {', '.join(PACKET_KEY)} ORDER BY recoverable_usd DESC, anomaly_id)"
+    ordered = derive(
+        filed.selectExpr(*PACKET_KEY, *_LISTED),
+        is_first=f"lag(anomaly_id) {packet} IS NULL",
+        is_last=f"lead(anomaly_id) {packet} IS NULL",
     )
+    # A task numbers its rows from a multiple of 2^33.
+    placed = derive(ordered, opens_file=f"monotonically_increasing_id() % {2**33} = 0")
+    head = f"""regexp_replace({as_json(PACKET_KEY)}, '}}$', ',"findings":[')"""
+    before = f"IF(is_first, IF(opens_file, '', '\\n') || {head}, ',')"
+    return project(placed, value=f"{before} || {as_json(_LISTED)} || IF(is_last, ']}}', '')")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -19,6 +20,8 @@ from parcelproof.sources.tables import Step
 
 log = logging.getLogger(__name__)
 
+_BATCH_BYTES_PER_CORE = 128 * 2**20
+
 
 def load_contract(
     source: str, target: Results, names: Mapping[str, str] | None = None
@@ -40,17 +43,22 @@ def load_contract(
     return report
 
 
-def ingest_raw_files(landing: str, target: Results) -> dict[str, int]:
+def ingest_raw_files(
+    landing: str, target: Results, bytes_per_batch: int | None = None
+) -> dict[str, int]:
     """Append to each raw table the JSON-lines files in ``<landing>/<table>`` not loaded before.
 
     A record that does not fit its schema goes, with its file and the reason, to the table
     ``<table>_rejects``. Returns how many records of each table this run rejected.
+
+    A backlog is worked off in batches of whole files, by default 128 MB for each core.
     """
-    rejected = in_parallel(target.spark, lambda table: _ingest(landing, target, table), RAW_TABLES)
+    limit = bytes_per_batch or _BATCH_BYTES_PER_CORE * target.spark.sparkContext.defaultParallelism
+    rejected = in_parallel(target.spark, partial(_ingest, landing, target, limit), RAW_TABLES)
     return dict(zip(RAW_TABLES, rejected))
 
 
-def _ingest(landing: str, target: Results, table: str) -> int:
+def _ingest(landing: str, target: Results, bytes_per_batch: int, table: str) -> int:
     accepted, rejects = target[table], target[f"{table}_rejects"]
     rejected = []
 
@@ -68,7 +76,8 @@ def _ingest(landing: str, target: Results, table: str) -> int:
             records.unpersist()
 
     # A file stream remembers which files it has seen; this one stops when it has caught up.
-    landed = files.new_files(target.spark).text(f"{landing}/{table}")
+    reader = files.new_files(target.spark).option("maxBytesPerTrigger", bytes_per_batch)
+    landed = reader.text(f"{landing}/{table}")
     (
         project(landed, file="_metadata.file_path", line="value")
         .writeStream.foreachBatch(store)

@@ -13,14 +13,14 @@ from parcelproof.plans import build, export, history, views
 from parcelproof.plans.results import Results
 from parcelproof.settings import DEFAULTS, Settings
 from parcelproof.sources.folders import scratch_folder
-from parcelproof.sources.inputs import Inputs, Source
+from parcelproof.sources.inputs import Source
 
 
 def build_audit(
-    spark: SparkSession, folder: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Run and store the whole audit; return each relation's rows, checks and failed checks."""
-    audit = Audit(Inputs.from_folder(spark, folder, verify=True), settings)
+    audit = Audit.of(spark, source, settings)
     return build.build_summary(build.build(audit, _results(spark, output)))
 
 
@@ -45,10 +45,9 @@ def dispute_packet_export(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Export the claims worth filing as JSON documents, and return what each one holds."""
-    table = _results(spark, output)["dispute_packets"]
     findings = Audit.of(spark, source, settings).dispute_findings
-    table.replace(export.dispute_packets(findings))
-    return export.packet_manifest(table.read())
+    folder = export.export_packets(findings, _results(spark, output).location)
+    return export.packet_manifest(export.read_packets(spark, folder))
 
 
 def publish_views(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelproof.audit import findings
 from parcelproof.audit.relations import LAYERS, Audit
+from parcelproof.concurrency import in_parallel
 from parcelproof.functions import summarize
+from parcelproof.plans.views import VIEWS
+from parcelproof.sources.folders import Folder
 from parcelproof.sources.tables import Layout, Step, StoredTable
 
+log = logging.getLogger(__name__)
+
+# The tables that get a view in every catalog schema that is registered.
+_SHOWN = (*VIEWS, *LAYERS["marts"])
+
 # A lookup by status or reason code reads one subfolder. One by parcel or invoice skips row groups.
 _LAYOUTS = {
     "shipment_audit": Layout(
@@ -25,7 +36,6 @@ _LAYOUTS = {
     "rate_card": Layout(
         key=["carrier_code", "service_level", "zone", "weight_tier_min_lbs", "effective_date"]
     ),
-    "dispute_packets": Layout(file_format="json"),
 }
 
 
@@ -47,9 +57,11 @@ class Results:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
+        self._schemas = Folder(spark, f"{self.location}/_registered")
 
     def __getitem__(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.location}/{name}", _LAYOUTS.get(name, Layout()))
+        layout, on_commit = _LAYOUTS.get(name, Layout()), partial(self._point_views, name)
+        return StoredTable(self.spark, f"{self.location}/{name}", layout, on_commit)
 
     def store(self, audit: Audit, resume: bool = False) -> Audit:
         """Replace the shipment audit, then the findings, and return the audit as stored.
@@ -59,8 +71,17 @@ class Results:
         if not (resume and self.is_interrupted()):
             self.store_audit(audit.shipment_audit)
         self.store_findings()
+        if self.keeps_relations():
+            self.store_relations(audit)
         return self.as_stored(audit)
 
+    def store_relations(self, audit: Audit) -> None:
+        """Keep the nine cleaned and intermediate relations too, now and in every later ``store``."""
+        in_parallel(self.spark, lambda name: self[name].replace(audit.relation(name)), VIEWS)
+
+    def keeps_relations(self) -> bool:
+        return any(self[name].exists() for name in VIEWS)
+
     def store_audit(self, shipment_audit: DataFrame) -> None:
         """Replace the shipment audit, unless a parcel occurs twice and would be claimed twice."""
         self["shipment_audit"].replace(
@@ -83,16 +104,24 @@ class Results:
         return audit.using(**{name: self[name].read() for name in LAYERS["marts"]})
 
     def register(self, schema: str) -> None:
-        """Point lasting catalog views at both result tables, for SQL users in other sessions."""
-        for name in LAYERS["marts"]:
-            (folder,), rows = self[name].folders(), self[name].read()
-            if rows.isEmpty():
-                # There is no file to take the columns from.
-                nulls = ", ".join(f"CAST(NULL AS {kind}) {column}" for column, kind in rows.dtypes)
-                query = f"SELECT {nulls} WHERE false"
+        """Show the results, and any stored relations, as lasting views in a catalog schema.
+
+        The folder remembers the schema, and every later write points the views at what it wrote.
+        """
+        if not self.spark.catalog.databaseExists(schema):
+            raise ValueError(f"the catalog has no schema {schema}")
+        if not self._schemas.has(schema):
+            self._schemas.add_text(schema, "")
+        for name in _SHOWN:
+            if self[name].exists():
+                self._point_views(name)
+
+    def _point_views(self, name: str) -> None:
+        for schema in self._schemas.names() if name in _SHOWN else ():
+            if self.spark.catalog.databaseExists(schema):
+                self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {self[name].as_sql()}")
             else:
-                query = f"SELECT {', '.join(rows.columns)} FROM parquet.`{folder}`"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS {query}")
+                log.warning("%s.%s is not updated: this session has no such schema", schema, name)
 
     def _audit_step(self) -> Step:
         return Step("shipment_audit", self["shipment_audit"].version().number)

@@ -37,10 +37,9 @@ _SHAPES = {
 }
 
 
-def new_files(spark: SparkSession, per_batch: int | None = None) -> DataStreamReader:
+def new_files(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes every file once. Spark's own default skips week-old files."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", per_batch) if per_batch else reader
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 def write_files(rows: DataFrame, folder: str, file_format: str) -> None:
@@ -62,22 +61,30 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
 def parse_json_lines(lines: DataFrame, table: str) -> DataFrame:
     """Add a table's columns and ``problem`` to rows whose ``line`` is one JSON object.
 
-    A field that is absent is null. Blank lines hold no record and are passed over.
+    A field that is absent is null. Text, dates and times must be JSON strings and flags JSON
+    booleans; a number may be either a number or a string. Blank lines are passed over.
     """
     # In brackets, anything that follows the object is an error and not merely ignored.
     parsed = "try_parse_json(concat('[', line, ']'))"
     known = one_of("name", COLUMNS[table])
+    values = {column: f"element_at(fields, {literal(column)})" for column in COLUMNS[table]}
     texts = derive(
         lines.where("trim(line) != ''"),
-        objects=f"try_cast({parsed} AS ARRAY<MAP<STRING, STRING>>)",
+        objects=f"try_cast({parsed} AS ARRAY<MAP<STRING, VARIANT>>)",
         fields="IF(size(objects) = 1, objects[0], NULL)",
         strays=f"filter(map_keys(fields), name -> NOT {known})",
-        **{column: f"element_at(fields, {literal(column)})" for column in COLUMNS[table]},
+        **{column: f"try_cast({value} AS STRING)" for column, value in values.items()},
     )
-    unreadable = (
+    unreadable = [
         ("strays IS NULL", "'not one JSON object'"),
         ("size(strays) > 0", "concat('unknown field ', array_join(strays, ', '))"),
-    )
+    ]
+    for column, kind in COLUMNS[table].items():
+        if decimal_places(kind) is None:
+            expected = "'BOOLEAN'" if kind == "boolean" else "'STRING'"
+            misfit = f"{column} IS NOT NULL AND schema_of_variant({values[column]}) != {expected}"
+            complaint = f"concat({literal(f'{column} is no {kind}: ')}, to_json({values[column]}))"
+            unreadable.append((misfit, complaint))
     return _convert(texts, table, case(unreadable), *lines.columns)
 
 

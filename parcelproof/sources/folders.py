@@ -21,9 +21,9 @@ class Folder:
         hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path(self.location).getFileSystem(hadoop_conf)
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries, sorted; none if it does not exist."""
-        path = self._path(self.location)
+    def names(self, subfolder: str = "") -> list[str]:
+        """The names of the folder's or a subfolder's entries, sorted; none if it does not exist."""
+        path = self._path(f"{self.location}/{subfolder}")
         if not self._files.exists(path):
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
@@ -31,6 +31,17 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(self.location, name))
 
+    def size(self, name: str) -> int:
+        """The bytes of all files in a subfolder."""
+        return self._files.getContentSummary(self._path(self.location, name)).getLength()
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken, which may lie in a new subfolder."""
+        target = self._path(self.location, new_name)
+        self._files.mkdirs(target.getParent())
+        if self.has(new_name) or not self._files.rename(self._path(self.location, name), target):
+            raise FileExistsError(f"{self.location}/{new_name} was written by another job")
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(self.location, name))
         try:
@@ -40,14 +51,13 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all."""
-        draft = self._path(self.location, f"_draft-{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._files.create(self._path(self.location, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path(self.location, name)):
-            raise FileExistsError(f"{self.location}/{name} was written by another job")
+        self.rename(draft, name)
 
     def new_scratch(self, purpose: str) -> str:
         """Make a subfolder with a new, random name, which goes when the application ends."""
@@ -77,28 +87,29 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The copy outlives any executor, cuts the lineage, and gives Spark a true size to plan with.
     """
-    return _copy(rows, scratch_folder(rows.sparkSession, "rows"))
+    return _copy(rows, scratch_folder(rows.sparkSession, "rows"), rows.sparkSession)
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """``materialize`` for one ``with`` block, so that a job that never ends leaves no trail."""
+def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
+    """``materialize`` for one ``with`` block, so that a job that never ends leaves no trail.
+
+    ``reader`` takes the copy into another session, such as out of a stream's restricted one.
+    """
     with _shared_folder(rows.sparkSession).passing_scratch("rows") as folder:
-        yield _copy(rows, folder)
+        yield _copy(rows, folder, reader or rows.sparkSession)
 
 
 def _shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only on a single machine may that be unset."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not runs_on_one_machine(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="parcelproof-"))
-        shared = context.getCheckpointDir()
-    return Folder(spark, shared)
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return Folder(spark, shared)
+    if not runs_on_one_machine(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return Folder(spark, f"file:{tempfile.gettempdir()}")
 
 
-def _copy(rows: DataFrame, folder: str) -> DataFrame:
+def _copy(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(f"{folder}/data")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/data")
+    return reader.read.schema(rows.schema).parquet(f"{folder}/data")

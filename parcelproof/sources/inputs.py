@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelproof.concurrency import in_parallel
 from parcelproof.sources.folders import Folder
-from parcelproof.sources.schemas import INPUT_TABLES, conform, ddl
+from parcelproof.sources.schemas import INPUT_TABLES, conform
 from parcelproof.sources.tables import StoredTable
 
 
@@ -23,25 +23,25 @@ class Inputs:
         return self._open_table(table)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, location: str, verify: bool = False) -> Inputs:
+    def from_folder(cls, spark: SparkSession, location: str) -> Inputs:
         """Tables kept as ``<name>.parquet``, or as ``<name>`` by the loading jobs.
 
-        Files are read under their declared schemas. With ``verify``, all ten tables are first
-        compared with those, and a missing column or unsuitable type raises ``SchemaError``.
+        Those that are there are compared with their declared schemas at once, and a missing column
+        or unsuitable type raises ``SchemaError``. One that is not there is an error once it is used.
         """
         folder = Folder(spark, location)
+        names = set(folder.names())
 
         def open_table(table: str) -> DataFrame:
             path = f"{folder.location}/{table}"
-            if folder.has(f"{table}/_versions"):
+            if table in loaded:
                 return conform(StoredTable(spark, path).read(), table)
-            if verify:
-                return conform(spark.read.parquet(f"{path}.parquet"), table)
-            return spark.read.schema(ddl(table)).parquet(f"{path}.parquet")
+            return conform(spark.read.parquet(f"{path}.parquet"), table)
 
+        loaded = [t for t in INPUT_TABLES if t in names and folder.has(f"{t}/_versions")]
+        present = [t for t in INPUT_TABLES if t in loaded or f"{t}.parquet" in names]
         inputs = cls(open_table)
-        if verify:
-            in_parallel(spark, inputs.__getitem__, INPUT_TABLES)
+        in_parallel(spark, inputs.__getitem__, present)
         return inputs
 
     @classmethod

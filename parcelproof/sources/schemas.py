@@ -161,6 +161,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
             problems.append(f"{column} is {found[column].simpleString()}, not {declared}")
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
+    if rows.dtypes == list(COLUMNS[table].items()):
+        return rows
     return rows.selectExpr(
         *(f"CAST({column} AS {kind}) AS {column}" for column, kind in COLUMNS[table].items())
     )

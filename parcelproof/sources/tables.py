@@ -17,11 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from parcelproof.functions import derive, project
+from parcelproof.functions import derive, project, stack
 from parcelproof.sources.folders import Folder
 
-# A merge writes only the rows that change. After this many, the next one rewrites the table.
-MAX_PENDING_MERGES = 16
+# An append or merge writes only its own rows. Beyond this many such subfolders, the latest are folded
+# into one, with any before them of a similar size. A row is thus rewritten only a few times in all.
+MAX_SUBFOLDERS = 16
 
 
 class Step(NamedTuple):
@@ -38,7 +39,6 @@ class Layout:
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     bloom_filters: Sequence[str] = ()
-    file_format: str = "parquet"
 
 
 @dataclass(frozen=True)
@@ -57,12 +57,22 @@ class Version:
 
 
 class StoredTable:
-    """A table in a folder, which can be replaced, appended to, or merged into by key."""
+    """A table in a folder, which can be replaced, appended to, or merged into by key.
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout()):
+    ``on_commit`` is called whenever it has a new version.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        layout: Layout = Layout(),
+        on_commit: Callable[[], None] = lambda: None,
+    ):
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.layout = layout
+        self._on_commit = on_commit
         self._versions = Folder(spark, f"{self.location}/_versions")
 
     def version(self, number: int | None = None) -> Version:
@@ -79,10 +89,29 @@ class StoredTable:
         """The rows of a version, by default the latest."""
         return self._rows_of(self._finished(version))
 
-    def last_appended(self) -> DataFrame:
-        """The rows that the latest append added."""
-        state = self._finished()
-        return self._rows_of(replace(state, rows=state.rows[-1:]))
+    def as_sql(self) -> str:
+        """A query for the latest rows that needs only Spark SQL, to define a view by."""
+        state, folder = self._finished(), Folder(self.spark, self.location)
+        schema = StructType.fromJson(state.schema)
+
+        def scan(subfolders: Sequence[str], columns: StructType) -> str:
+            nulls = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) {c.name}" for c in columns)
+            reads = (
+                f"SELECT {', '.join(columns.names)} FROM parquet.`{self.location}/{name}`"
+                for name in subfolders
+                if any(not entry.startswith("_") for entry in folder.names(name))
+            )
+            return f"({' UNION ALL '.join([f'SELECT {nulls} WHERE false', *reads])})"
+
+        names, key = ", ".join(schema.names), ", ".join(state.key)
+        rows = f"SELECT {names} FROM {scan(state.rows, schema)}"
+        if not state.merges:
+            return rows
+        changes = scan(state.merges, _with_change_marks(state))
+        return (
+            f"{rows} ANTI JOIN {changes} USING ({key}) UNION ALL SELECT {names} "
+            f"FROM (SELECT *, {_age(state)} AS _age FROM {changes}) WHERE _age = 1 AND NOT _removed"
+        )
 
     def folders(self) -> list[str]:
         """Where the latest rows lie as plain files, for readers without this library."""
@@ -122,8 +151,8 @@ class StoredTable:
         self.replace(self.read())
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add rows to a table that has neither a key nor partitions."""
-        if self.layout.key or self.layout.partition_by:
+        """Add rows to a table that has no key."""
+        if self.layout.key:
             raise ValueError(f"{self.location} is arranged by key: merge into it or replace it")
         state = self.version()
         if state.number == 0:
@@ -131,7 +160,7 @@ class StoredTable:
         elif not state.includes(step):
             self._require_same_columns(state, rows)
             folder = self._write(state, rows, self.layout)
-            self._commit(replace(state, rows=[*state.rows, folder]), step)
+            self._commit(self._folded(replace(state, rows=[*state.rows, folder])), step)
 
     def merge(
         self, rows: DataFrame, covering: DataFrame | None = None, step: Step | None = None
@@ -155,10 +184,25 @@ class StoredTable:
             changes = derive(changes, _merge=f"{state.number}L")
             folder = self._write(state, changes, replace(self.layout, partition_by=()))
             merged = replace(state, key=key, merges=[*state.merges, folder])
-            if len(merged.merges) <= MAX_PENDING_MERGES:
-                self._commit(merged, step)
-            else:
-                self.replace(self._rows_of(merged), step)
+            self._commit(self._folded(merged), step)
+
+    def _folded(self, state: Version) -> Version:
+        """The same rows in fewer subfolders, if there are too many."""
+        if len(state.merges or state.rows) <= MAX_SUBFOLDERS:
+            return state
+        sizes = list(map(Folder(self.spark, self.location).size, state.rows + state.merges))
+        first = len(sizes) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+
+        if first >= len(state.rows):
+            kept = first - len(state.rows)
+            changes = self._latest_changes(replace(state, merges=state.merges[kept:]))
+            folder = self._write(state, changes, replace(self.layout, partition_by=()))
+            return replace(state, merges=[*state.merges[:kept], folder])
+        kept = 0 if state.merges else first
+        folder = self._write(state, self._rows_of(replace(state, rows=state.rows[kept:])), self.layout)
+        return replace(state, rows=[*state.rows[:kept], folder], merges=[])
 
     def _latest_number(self) -> int:
         """Versions count up without gaps, so a few probes find the last of a stream's thousands."""
@@ -186,18 +230,20 @@ class StoredTable:
         rows = self._scan(state.rows, StructType.fromJson(state.schema))
         if not state.merges:
             return rows
-        marked = StructType.fromJson(state.schema).add("_removed", "boolean").add("_merge", "long")
-        changes = self._scan(state.merges, marked)
-        by_key = f"PARTITION BY {', '.join(state.key)} ORDER BY _merge DESC, _removed"
-        changed = derive(changes, _age=f"row_number() OVER ({by_key})")
+        changes = self._latest_changes(state)
         untouched = rows.join(changes.selectExpr(*state.key), state.key, "left_anti")
         return untouched.selectExpr(*rows.columns).union(
-            changed.where("_age = 1 AND NOT _removed").selectExpr(*rows.columns)
+            changes.where("NOT _removed").selectExpr(*rows.columns)
         )
 
+    def _latest_changes(self, state: Version) -> DataFrame:
+        changes = derive(self._scan(state.merges, _with_change_marks(state)), _age=_age(state))
+        return changes.where("_age = 1").drop("_age")
+
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.location}/{folder}" for folder in folders]
-        rows = self.spark.read.load(paths, self.layout.file_format, schema)
+        """Subfolders are opened one by one, as Spark finds partitions under a single root only."""
+        reader = self.spark.read.schema(schema)
+        rows = stack(reader.parquet(f"{self.location}/{folder}") for folder in folders)
         return rows.selectExpr(*schema.names)
 
     def _write(self, state: Version, rows: DataFrame, layout: Layout) -> str:
@@ -207,14 +253,23 @@ class StoredTable:
         writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", "true")
         for column in layout.bloom_filters:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-        partition_by = list(layout.partition_by) or None
-        writer.save(f"{self.location}/{folder}", layout.file_format, partitionBy=partition_by)
+        writer.parquet(f"{self.location}/{folder}", partitionBy=list(layout.partition_by) or None)
         return folder
 
     def _commit(self, state: Version, step: Step | None) -> None:
         steps = {**state.steps, step.series: step.number} if step else state.steps
         version = replace(state, number=state.number + 1, steps=steps)
         self._versions.add_text(_file_name(version.number), json.dumps(asdict(version)))
+        self._on_commit()
+
+
+def _with_change_marks(state: Version) -> StructType:
+    return StructType.fromJson(state.schema).add("_removed", "boolean").add("_merge", "long")
+
+
+def _age(state: Version) -> str:
+    """1 for the change of a key that counts: the latest, and a row before a removal."""
+    return f"row_number() OVER (PARTITION BY {', '.join(state.key)} ORDER BY _merge DESC, _removed)"
 
 
 def _file_name(version_number: int) -> str:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from parcelproof.functions import derive, literal, project
+from parcelproof.functions import derive, literal, project, week_start
 from parcelproof.session import session_conf
 from parcelproof.sources.files import new_files
-from parcelproof.sources.schemas import ddl
-from parcelproof.sources.tables import Step, StoredTable
+from parcelproof.sources.schemas import KNOWN_AT, ddl
+from parcelproof.sources.tables import Layout, Step, StoredTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
@@ -38,9 +38,22 @@ class Feeds:
     interval: str | None = None
 
     def read(self, table: str) -> DataFrame:
-        reader = new_files(self.spark, self.files_per_batch)
+        reader = new_files(self.spark).option("maxFilesPerTrigger", self.files_per_batch)
         return reader.schema(ddl(table)).parquet(f"{self.landing}/{table}")
 
+    def read_together(self, tables: Sequence[str]) -> DataFrame:
+        """Several feeds as one: a row's ``feed``, its ``week``, and itself in a struct of that name."""
+        tagged = (
+            project(
+                self.read(table),
+                feed=literal(table),
+                week=week_start(f"DATE({KNOWN_AT[table]})"),
+                **{table: "struct(*)"},
+            )
+            for table in tables
+        )
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+
     def start(self, writer: DataStreamWriter, location: str) -> StreamingQuery:
         """Start or resume the job that writes the table in a folder."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -49,38 +62,26 @@ class Feeds:
             return writer.trigger(**trigger).start(checkpointLocation=f"{location}/_progress")
 
 
-@dataclass(frozen=True)
-class Arrivals:
-    """The raw rows of some feeds by table: those of the latest batch, those before, and both."""
-
-    step: Step
-    new: Mapping[str, DataFrame]
-    earlier: Mapping[str, DataFrame]
-    so_far: Mapping[str, DataFrame]
+class ArrivalLog:
+    """All rows that a job has had from ``Feeds.read_together``, in folders by feed and week."""
 
+    def __init__(self, spark: SparkSession, location: str):
+        layout = Layout(partition_by=["feed", "week"])
+        self._table = StoredTable(spark, f"{location}/_arrivals", layout)
 
-def on_arrivals(
-    feeds: Feeds, tables: Sequence[str], location: str, handle: Callable[[Arrivals], None]
-) -> StreamingQuery:
-    """Call ``handle`` after each batch of several feeds, with all their rows so far.
+    def add(self, batch: DataFrame, step: Step) -> None:
+        """Keep a batch's rows with their ``batch_id``, unless they are kept already."""
+        numbered = derive(batch, batch_id=f"{step.number}L")
+        self._table.append(numbered.hint("rebalance", "feed", "week"), step)
 
-    The rows are kept in a Parquet log under ``location`` and not as keyed state, where all rows of
-    a hot tracking id would sit in one task. ``handle`` may be called twice for one batch.
-    """
+    def rows(self, table: str, where: str = "true") -> DataFrame:
+        """One feed's rows, by a condition on ``week`` and ``batch_id``. Other weeks are not read."""
+        return rows_of_feed(self._table.read().where(where), table)
 
-    def record(batch: DataFrame, batch_id: int) -> None:
-        log = StoredTable(feeds.spark, f"{location}/_arrivals")
-        step = Step("stream batch", batch_id)
-        log.append(derive(batch, batch_id=f"{batch_id}L"), step)
 
-        def by_table(rows: DataFrame) -> dict[str, DataFrame]:
-            return {t: rows.where(f"feed = {literal(t)}").selectExpr(f"{t}.*") for t in tables}
+def rows_of_feed(together: DataFrame, table: str) -> DataFrame:
+    return together.where(f"feed = {literal(table)}").selectExpr(f"{table}.*")
 
-        so_far = log.read()
-        earlier = so_far.where(f"batch_id < {batch_id}")
-        new = log.last_appended().where(f"batch_id = {batch_id}")
-        handle(Arrivals(step, by_table(new), by_table(earlier), by_table(so_far)))
 
-    tagged = (project(feeds.read(t), feed=literal(t), **{t: "struct(*)"}) for t in tables)
-    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
-    return feeds.start(together.writeStream.foreachBatch(record), location)
+def batch_step(batch_id: int) -> Step:
+    return Step("stream batch", batch_id)

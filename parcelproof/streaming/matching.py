@@ -3,33 +3,52 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelproof.audit.cleaning import clean_edi_invoices, clean_scans
+from parcelproof.audit.parcels import distinct_parcels
 from parcelproof.audit.relations import Audit
-from parcelproof.functions import literal, project, summarize
-from parcelproof.operators.joins import pair_join
-from parcelproof.plans.incremental import reaudit_delivery
+from parcelproof.functions import derive, normalize_tracking_id, one_of, project, week_start
+from parcelproof.operators.joins import pair_join, rows_with_keys
 from parcelproof.plans.results import Results
 from parcelproof.settings import DEFAULTS, Settings
+from parcelproof.sources.folders import materialized
 from parcelproof.sources.inputs import Inputs
 from parcelproof.sources.schemas import EDI_INVOICES, RAW_TABLES, SCANS
-from parcelproof.streaming.feeds import Arrivals, Feeds, on_arrivals
+from parcelproof.streaming.feeds import ArrivalLog, Feeds, batch_step, rows_of_feed
 
 BILLING_WINDOW_DAYS = 45
 
+# How many rows of each feed the audit's state keeps for one tracking id.
+ROWS_IN_STATE = 64
+
 
 def start_shipment_audit(
     feeds: Feeds, contract_tables: Inputs, results: Results, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
-    """Keep ``shipment_audit`` equal to the audit of all rows that have arrived."""
+    """Keep ``shipment_audit`` equal to the audit of all rows that have arrived.
+
+    Keyed state holds each tracking id's rows, and a batch re-audits the ids that it names from there,
+    at a cost that follows its own size. An id with ``ROWS_IN_STATE`` rows or more is *crowded*: its
+    state stops growing, and its rows come from a log of all arrivals. That log is searched only for
+    a crowded id whose scans agree, and so never for a carrier's house number or a blank label.
+    """
     table = results["shipment_audit"]
+    log = ArrivalLog(feeds.spark, table.location)
+    arrivals = feeds.read_together(RAW_TABLES)
 
-    def reaudit(arrivals: Arrivals) -> None:
-        audit = Audit(contract_tables.replacing(arrivals.so_far), settings)
-        reaudit_delivery(table, audit, arrivals.new.values(), arrivals.step)
+    def reaudit(batch: DataFrame, batch_id: int) -> None:
+        step = batch_step(batch_id)
+        with materialized(batch, feeds.spark) as stored:
+            log.add(stored.where("feed IS NOT NULL").selectExpr(*arrivals.columns), step)
+            touched = stored.where("feed IS NULL")
+            audit = Audit(contract_tables.replacing(_whole_history(touched, log, settings)), settings)
+            table.merge(audit.shipment_audit, covering=touched, step=step)
 
-    return on_arrivals(feeds, RAW_TABLES, table.location, reaudit)
+    both = _rows_by_id(arrivals).unionByName(arrivals, allowMissingColumns=True)
+    return feeds.start(both.writeStream.outputMode("update").foreachBatch(reaudit), table.location)
 
 
 def start_scan_invoice_match(
@@ -38,24 +57,27 @@ def start_scan_invoice_match(
     """Append to ``scan_invoice_pairs`` each pair of a scan and an electronic line that bills it.
 
     A pair is written in the batch that brings its second half. Of the earlier rows, a batch reads
-    only those dated near enough to its own.
+    only the weeks within the window of one of its own rows.
     """
     table = results["scan_invoice_pairs"]
-
-    def pair_up(arrivals: Arrivals) -> None:
-        new_scans, new_lines = arrivals.new[SCANS], arrivals.new[EDI_INVOICES]
-        lines = arrivals.so_far[EDI_INVOICES].where(
-            _near("invoice_date", "DATE", new_scans, "scan_timestamp", 0, window_days)
-        )
-        scans = arrivals.earlier[SCANS].where(
-            _near("scan_timestamp", "TIMESTAMP_NTZ", new_lines, "invoice_date", -window_days, 0)
-        )
-        pairs = scan_invoice_pairs(new_scans, lines, window_days).unionByName(
-            scan_invoice_pairs(scans, new_lines, window_days)
-        )
-        table.append(pairs, arrivals.step)
-
-    return on_arrivals(feeds, [SCANS, EDI_INVOICES], table.location, pair_up)
+    log = ArrivalLog(feeds.spark, table.location)
+
+    def pair_up(batch: DataFrame, batch_id: int) -> None:
+        step = batch_step(batch_id)
+        with materialized(batch, feeds.spark) as new:
+            log.add(new, step)
+            new_scans, new_lines = rows_of_feed(new, SCANS), rows_of_feed(new, EDI_INVOICES)
+            billing_weeks = _weeks_near(new_scans, "scan_timestamp", 0, window_days)
+            shipping_weeks = _weeks_near(new_lines, "invoice_date", -window_days, 0)
+            lines = log.rows(EDI_INVOICES, billing_weeks)
+            scans = log.rows(SCANS, f"{shipping_weeks} AND batch_id < {batch_id}")
+            pairs = scan_invoice_pairs(new_scans, lines, window_days).unionByName(
+                scan_invoice_pairs(scans, new_lines, window_days)
+            )
+            table.append(pairs, step)
+
+    writer = feeds.read_together([SCANS, EDI_INVOICES]).writeStream.foreachBatch(pair_up)
+    return feeds.start(writer, table.location)
 
 
 def scan_invoice_pairs(
@@ -83,14 +105,42 @@ def scan_invoice_pairs(
     )
 
 
-def _near(
-    column: str, kind: str, batch: DataFrame, dated_by: str, days_before: int, days_after: int
-) -> str:
-    """A filter on a raw column, with literal bounds that Parquet can skip whole files by."""
-    day = f"DATE({dated_by})"
-    first, last = summarize(batch, [], first=f"min({day})", last=f"max({day})").first()
-    if first is None:
-        return "false"
-    start = f"CAST(date_add({literal(first)}, {days_before}) AS {kind})"
-    end = f"CAST(date_add({literal(last)}, {days_after + 1}) AS {kind})"
-    return f"{column} >= {start} AND {column} < {end}"
+def _rows_by_id(arrivals: DataFrame) -> DataFrame:
+    """For each tracking id, up to ``ROWS_IN_STATE`` of its rows in each feed, as ``kept_<feed>``.
+
+    Unlike ``collect_list``, this aggregate is bounded in each task as well as in the state.
+    """
+    raw_id = f"coalesce({', '.join(f'{table}.tracking_id' for table in RAW_TABLES)})"
+    named = derive(arrivals.where(f"{raw_id} IS NOT NULL"), tracking_id=normalize_tracking_id(raw_id))
+    kept = (
+        InternalFunction.collect_top_k(F.col(table), ROWS_IN_STATE, False).alias(f"kept_{table}")
+        for table in RAW_TABLES
+    )
+    return named.groupBy("tracking_id").agg(*kept)
+
+
+def _whole_history(touched: DataFrame, log: ArrivalLog, settings: Settings) -> dict[str, DataFrame]:
+    """By raw table, every row of those touched ids that may be parcels."""
+
+    def from_state(ids: DataFrame, table: str) -> DataFrame:
+        return ids.selectExpr(f"inline(array_compact(kept_{table}))")
+
+    def from_log(ids: DataFrame, table: str) -> DataFrame:
+        named = derive(log.rows(table), parcel=normalize_tracking_id("tracking_id"))
+        return rows_with_keys(named, project(ids, parcel="tracking_id")).drop("parcel")
+
+    sizes = ", ".join(f"size(array_compact(kept_{table}))" for table in RAW_TABLES)
+    is_crowded = f"greatest({sizes}) >= {ROWS_IN_STATE}"
+    history = {table: from_state(touched.where(f"NOT {is_crowded}"), table) for table in RAW_TABLES}
+    crowded = distinct_parcels(clean_scans(from_state(touched.where(is_crowded), SCANS), settings))
+    if crowded.isEmpty():
+        return history
+    return {table: rows.unionByName(from_log(crowded, table)) for table, rows in history.items()}
+
+
+def _weeks_near(batch: DataFrame, dated_by: str, days_before: int, days_after: int) -> str:
+    """A condition that names each week with a day near one of a batch's. The calendar bounds them."""
+    days = project(batch, day=f"DATE({dated_by})").dropna().distinct()
+    first, last = (week_start(f"date_add(day, {shift})") for shift in (days_before, days_after))
+    near = project(days, week=f"explode(sequence(unix_date({first}), unix_date({last}), 7))")
+    return one_of("unix_date(week)", (week for (week,) in near.distinct().collect()))

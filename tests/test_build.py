@@ -5,11 +5,13 @@ import pytest
 from parcelproof import Audit
 from parcelproof.audit.relations import LAYERS
 from parcelproof.plans import build
+from parcelproof.plans.incremental import reaudit_delivery
 from parcelproof.plans.results import RepeatedKeyError, Results
 from parcelproof.plans.views import VIEWS
 from parcelproof.queries import QUERIES
-from parcelproof.sources.schemas import INPUT_TABLES
+from parcelproof.sources.schemas import INPUT_TABLES, RAW_TABLES
 from tests.support.compare import assert_same_rows, by_key, by_sql, duck, records
+from tests.support.shipper import Shipper
 
 
 @pytest.fixture
@@ -74,3 +76,32 @@ def test_catalog_views_follow_the_latest_registration(spark, messy_audit, result
         results.store(audit)
         results.register("default")
         assert_same_rows(spark.table("default.dispute_findings"), audit.dispute_findings)
+
+
+def test_registered_views_show_merged_rows_and_kept_relations(spark, results, tmp_path):
+    shipper = Shipper()
+    for parcel in ("KEPT", "BILLED_LATER", "WEIGHED_AGAIN"):
+        shipper.scan(parcel)
+    before = Audit.of(spark, shipper.write(tmp_path / "before"))
+    results.store(before)
+    results.store_relations(before)
+    results.register("default")
+
+    shipper.scan("NEW")
+    shipper.scan("WEIGHED_AGAIN", actual_scale_weight="9")
+    shipper.edi("BILLED_LATER", base="41.60")
+    after = Audit.of(spark, shipper.write(tmp_path / "after"))
+    delivery = [after.inputs[table].where("tracking_id != 'KEPT'") for table in RAW_TABLES]
+    reopened = Results(spark, results.location)
+    reaudit_delivery(reopened["shipment_audit"], after, delivery)
+    reopened.store_findings()
+
+    elsewhere = spark.newSession()
+    for name in LAYERS["marts"]:
+        assert_same_rows(elsewhere.table(f"default.{name}"), after.relation(name))
+    assert {name: elsewhere.table(f"default.{name}").columns for name in VIEWS} == {
+        name: before.relation(name).columns for name in VIEWS
+    }
+    assert elsewhere.table("default.clean_scans").count() == 3
+    reopened.store(after)
+    assert elsewhere.table("default.clean_scans").count() == 5

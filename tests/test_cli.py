@@ -58,6 +58,8 @@ def test_from_files_to_ledger(spark, shipper, tmp_path, capsys):
     pq.write_table(arrow_table(EDI_INVOICES, [credit]), tmp_path / f"{EDI_INVOICES}.parquet")
     assert run(f"ingest --landing {tmp_path}/landing {source}") == OK
     assert run(f"merge --delivery {tmp_path} {source} {out}") == OK
+    assert run(f"compact shipment_audit {out}") == OK
+    assert len(results["shipment_audit"].folders()) == 1
     assert run(f"ledger {out}") == OK
     states = dict(results["claim_ledger"].read().select("tracking_id", "claim_state").collect())
     assert states == {"DEAR": "STANDING", "RIGHT": "NEW"}

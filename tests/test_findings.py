@@ -6,10 +6,10 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from parcelproof.audit.anomalies import ANOMALIES
 from parcelproof.plans import export
-from parcelproof.plans.results import Results
 from parcelproof.queries import QUERIES
 from tests.support.compare import assert_same_rows, by_key, by_sql, records
 
@@ -60,21 +60,50 @@ def as_dict(manifest) -> dict:
     return {tuple(row[:3]): tuple(row[3:]) for row in manifest.collect()}
 
 
-def test_export_replaces_an_earlier_one_with_plain_json(spark, messy, expected, tmp_path):
-    packets = Results(spark, tmp_path)["dispute_packets"]
-    packets.replace(spark.range(3))
-    manifest = as_dict(QUERIES["dispute_packet_export"](spark, messy, output=str(tmp_path)))
+def read_documents(folder) -> list[dict]:
+    files = [file for file in Path(folder).rglob("[!._]*") if file.is_file()]
+    lines = [line for file in files for line in file.open(encoding="utf-8")]
+    return [json.loads(line, parse_float=Decimal) for line in lines]
+
+
+def test_a_plain_reader_sees_each_claim_once_after_two_exports(spark, messy, expected, tmp_path):
+    for _ in range(2):
+        manifest = as_dict(QUERIES["dispute_packet_export"](spark, messy, output=str(tmp_path)))
     assert manifest == expected_manifest(expected)
 
-    (folder,) = packets.folders()
-    lines = [line for file in Path(folder).glob("*.json") for line in file.open(encoding="utf-8")]
-    documents = [json.loads(line, parse_float=Decimal) for line in lines]
+    documents = read_documents(tmp_path / export.EXPORT_FOLDER)
     assert len(documents) == len(manifest)
     claimed = sum(f["recoverable_usd"] for document in documents for f in document["findings"])
     assert claimed == sum(packet[3] for packet in manifest.values())
 
 
-def test_long_packets_go_on_in_parts(messy_audit, expected, as_if_large):
-    packets = export.dispute_packets(messy_audit.dispute_findings, findings_per_part=2)
-    assert packets.selectExpr("max(size(findings))", "max(part) > 2").first() == (2, True)
-    assert as_dict(export.packet_manifest(packets)) == expected_manifest(expected)
+def unnumbered_findings(spark, count: int):
+    return spark.range(count).selectExpr(
+        "'UPS' AS carrier_code",
+        "STRING(NULL) AS primary_invoice_number",
+        "'P1_FILE_IMMEDIATELY' AS dispute_priority",
+        "format_string('T%05d', id) AS tracking_id",
+        "'CODE' AS anomaly_code",
+        "tracking_id || '::CODE' AS anomaly_id",
+        "CAST(id % 7 AS DECIMAL(18, 2)) AS recoverable_usd",
+        "IF(id % 2 = 0, NULL, 'a \\n \"quoted\" é}') AS dispute_evidence",
+    )
+
+
+def test_a_long_packet_is_one_document_with_its_null_fields(spark, tmp_path):
+    folder = export.export_packets(unnumbered_findings(spark, 60_000), str(tmp_path))
+    (document,) = read_documents(folder)
+    assert document["primary_invoice_number"] is None
+    listed = [(-f["recoverable_usd"], f["anomaly_id"]) for f in document["findings"]]
+    assert listed == sorted((-(n % 7), f"T{n:05}::CODE") for n in range(60_000))
+    assert {f["dispute_evidence"] for f in document["findings"]} == {None, 'a \n "quoted" é}'}
+
+
+def test_a_failed_export_leaves_the_last_one_and_an_empty_one_clears_it(spark, tmp_path):
+    folder = export.export_packets(unnumbered_findings(spark, 3), str(tmp_path))
+    failing = unnumbered_findings(spark, 9).where("IF(recoverable_usd = 6, raise_error('x'), true)")
+    with pytest.raises(PySparkException):
+        export.export_packets(failing, str(tmp_path))
+    assert [len(document["findings"]) for document in read_documents(folder)] == [3]
+    export.export_packets(unnumbered_findings(spark, 0), str(tmp_path))
+    assert read_documents(folder) == [] and export.read_packets(spark, folder).isEmpty()

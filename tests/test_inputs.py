@@ -42,12 +42,12 @@ def with_scans(tmp_path):
 )
 def test_unsuitable_tables_are_rejected(spark, with_scans, columns, complaint):
     with pytest.raises(SchemaError, match=complaint):
-        Inputs.from_folder(spark, with_scans(**columns), verify=True)
+        Audit.of(spark, with_scans(**columns))
 
 
 def test_further_columns_and_other_exact_numbers_are_accepted(spark, with_scans):
     folder = with_scans(actual_scale_weight=[Decimal("5.25")], package_length_in=[3], note=["x"])
-    scan = Audit(Inputs.from_folder(spark, folder, verify=True)).clean_scans.first()
+    scan = Audit.of(spark, folder).clean_scans.first()
     assert (scan.actual_scale_weight_lbs, scan.package_volume_cuin) == (Decimal("5.25"), 300)
 
 

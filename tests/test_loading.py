@@ -25,6 +25,14 @@ BROKEN_SCANS = {
     '{"package_id": "A", "package_id": "B"}': "not one JSON object",
     "null": "not one JSON object",
     '{"package_id": "A", "traking_id": "1"}': "unknown field traking_id",
+    '{"tracking_id": {"a": 1}}': "tracking_id is no string",
+    '{"tracking_id": [1, 2]}': "tracking_id is no string",
+    '{"package_id": 1e3}': "package_id is no string",
+    '{"dest_zip": 1.50}': "dest_zip is no string",
+    '{"dest_address_cass_validated": "y"}': "dest_address_cass_validated is no boolean",
+    '{"dest_address_cass_validated": 1}': "dest_address_cass_validated is no boolean",
+    '{"actual_scale_weight": true}': "actual_scale_weight is no",
+    '{"actual_scale_weight": [1]}': "actual_scale_weight is no",
     '{"actual_scale_weight": "heavy"}': "actual_scale_weight is no",
     '{"actual_scale_weight": 1.0005}': "actual_scale_weight is no",
     '{"expected_cost": 1e30}': "expected_cost is no",
@@ -91,11 +99,23 @@ def test_raw_files_load_without_loss_and_only_once(spark, messy, tmp_path):
         assert_same_rows(target[table].read(), given[table])
 
 
+def test_a_backlog_loads_in_several_batches(spark, tmp_path):
+    landing, target = tmp_path / "landing", Results(spark, tmp_path / "loaded")
+    for table in RAW_TABLES:
+        (landing / table).mkdir(parents=True)
+    for day in range(3):
+        (landing / SCANS / f"{day}.json").write_text(f'{{"package_id": "P{day}"}}\n' * 5)
+    loading.ingest_raw_files(str(landing), target, bytes_per_batch=50)
+    assert target[SCANS].version().number == 3
+    loaded = target[SCANS].read().groupBy("package_id").count()
+    assert dict(loaded.collect()) == {"P0": 5, "P1": 5, "P2": 5}
+
+
 def test_misfits_are_kept_aside_and_later_files_are_added(spark, tmp_path):
     landing, target = tmp_path / "landing", Results(spark, tmp_path / "loaded")
     for table in RAW_TABLES:
         (landing / table).mkdir(parents=True)
-    good = '{"package_id": "é📦", "dest_zip": "", "actual_scale_weight": 1.5000}'
+    good = '{"package_id": "é📦", "dest_zip": "", "origin_zip": null, "actual_scale_weight": 1.5000}'
     (landing / SCANS / "monday.json").write_text("\n".join([good, "", *BROKEN_SCANS, good]))
     assert loading.ingest_raw_files(str(landing), target)[SCANS] == len(BROKEN_SCANS)
     rejects = by_key(target[f"{SCANS}_rejects"].read(), "line")

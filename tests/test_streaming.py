@@ -1,14 +1,20 @@
 """The streaming jobs give the batch results, whatever the order of arrival and despite a crash."""
 
+from itertools import product
+
 import pyarrow.parquet as pq
 import pytest
 
+from parcelproof import Inputs
 from parcelproof.plain_sql import plain_sql
 from parcelproof.plans.results import Results
 from parcelproof.sources.schemas import RAW_TABLES
 from parcelproof.streaming import intake, matching, monitors
 from parcelproof.streaming.feeds import Feeds
 from tests.support.compare import assert_same_rows, by_sql, duck
+from tests.support.shipper import Shipper
+from tests.support.tables import arrow_table
+from tests.support.work import work_done
 
 
 @pytest.fixture
@@ -81,3 +87,33 @@ def test_shipment_audit_is_right_after_every_batch(messy, messy_audit, replay, r
             connection.read_parquet(landed).create_view(table)
         expected = connection.sql(plain_sql("shipment_audit")).to_arrow_table()
         assert_same_rows(results["shipment_audit"].read(batch + 1), expected)
+
+
+@pytest.mark.parametrize("job", ["shipment_audit", "scan_invoice_pairs"])
+def test_a_batch_reads_no_more_after_a_long_history(spark, results, tmp_path, job):
+    contract = Inputs.from_folder(spark, Shipper().write(tmp_path / "contract"))
+    feeds = Feeds(spark, f"{tmp_path}/landing")
+
+    def deliver(name, days, parcels):
+        shipper = Shipper()
+        for day, number in product(days, range(parcels)):
+            shipper.scan(f"{name}{day}-{number}", scan_timestamp=f"{day} 00:00")
+            shipper.edi(f"{name}{day}-{number}", invoice_date=day)
+            shipper.edi("HOUSE", invoice=f"{name}{number}", invoice_date=day)
+        for table in RAW_TABLES:
+            (tmp_path / "landing" / table).mkdir(parents=True, exist_ok=True)
+            rows = arrow_table(table, shipper.tables[table])
+            pq.write_table(rows, tmp_path / "landing" / table / f"{name}.parquet")
+        with work_done(spark, tmp_path) as work:
+            if job == "shipment_audit":
+                matching.start_shipment_audit(feeds, contract, results).awaitTermination()
+            else:
+                matching.start_scan_invoice_match(feeds, results).awaitTermination()
+        return work
+
+    deliver("FIRST", ["2020-01-06"], parcels=70)
+    early = deliver("EARLY", ["2021-01-04", "2027-01-04"], parcels=5)
+    deliver("HISTORY", ["2024-01-01", "2025-01-06"], parcels=5000)
+    late = deliver("LATER", ["2022-01-03", "2028-01-03"], parcels=5)
+    assert results[job].read().count() == 10_090
+    assert late.rows_read == early.rows_read and late.bytes_read < 1.1 * early.bytes_read

@@ -60,11 +60,10 @@ def test_a_step_is_applied_once(spark, tmp_path, rows):
     for batch in (0, 0, 1, 1, 0):
         table.append(rows(batch, batch + 1), Step("feed", batch))
     assert content(table) == [(0, "old"), (1, "old")]
-    assert [row.id for row in table.last_appended().collect()] == [1]
 
 
 def test_merges_insert_update_remove_and_get_compacted(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_MERGES", 2)
+    monkeypatch.setattr(tables, "MAX_SUBFOLDERS", 2)
     table = StoredTable(spark, tmp_path, KEYED)
     table.merge(rows(0, 3))
     table.merge(rows(2, 4, "new"), covering=spark.range(1, 4))
@@ -78,6 +77,25 @@ def test_merges_insert_update_remove_and_get_compacted(spark, tmp_path, rows, mo
     assert len(table.folders()) == 1
 
 
+@pytest.mark.parametrize("layout", [Layout(key=["id"]), Layout(partition_by=["state"])])
+def test_small_writes_are_folded_without_rewriting_a_large_table(
+    spark, tmp_path, rows, monkeypatch, layout
+):
+    monkeypatch.setattr(tables, "MAX_SUBFOLDERS", 2)
+    table = StoredTable(spark, tmp_path, layout)
+    table.replace(rows(0, 50_000))
+    (base,) = table.version().rows
+    for number in range(1, 5):
+        if layout.key:
+            table.merge(rows(-number, 1 - number, "new"), covering=spark.range(number, number + 1))
+        else:
+            table.append(rows(-number, 1 - number, "new"))
+    state = table.version()
+    assert state.rows[0] == base and len(state.rows + state.merges) <= 3
+    counts = dict(table.read().groupBy("state").count().collect())
+    assert counts == {"old": 49_996 if layout.key else 50_000, "new": 4}
+
+
 def test_rows_of_another_shape_are_refused(spark, tmp_path, rows):
     table = StoredTable(spark, tmp_path, KEYED)
     table.replace(rows(0, 1))
