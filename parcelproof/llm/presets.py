@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,7 @@ from parcelproof.llm.mixing import Recipe, mix_sources
 from parcelproof.llm.packing import Windows, pack_documents, sequence_pieces
 from parcelproof.llm.quality import fit_quality, score_quality
 from parcelproof.llm.toxicity import fit_toxicity, score_toxicity
-from parcelproof.llm.training import Sample, labelled_sample
+from parcelproof.llm.training import fit_on_sample
 from parcelproof.llm.word_vectors import index_corpus
 
 SHARDS = 40
@@ -39,9 +40,8 @@ class Labelling:
     def predicted(self) -> str:
         return f"(score >= {self.threshold}D)"
 
-    def sample(self, docs: DataFrame, labels: DataFrame) -> Sample:
-        learned = project(labels.where(f"NOT {self.held_out}"), "doc_id", label=self.column)
-        return labelled_sample(docs, learned)
+    def for_training(self, labels: DataFrame) -> DataFrame:
+        return project(labels.where(f"NOT {self.held_out}"), "doc_id", label=self.column)
 
 
 TOXICITY = Labelling("toxic", folds=5, held_out_fold=0, threshold=0.5)
@@ -54,12 +54,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def with_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Learn toxicity from the labelled documents, and give all of them a ``score``."""
-    return score_toxicity(docs, fit_toxicity(TOXICITY.sample(docs, labels)))
+    return score_toxicity(docs, fit_on_sample(fit_toxicity, docs, TOXICITY.for_training(labels)))
 
 
 def with_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Index all documents, learn quality from the labelled ones, and give all a ``score``."""
-    return score_quality(docs, fit_quality(QUALITY.sample(docs, labels), index_corpus(docs)))
+    fit = partial(fit_quality, vectors=index_corpus(docs))
+    return score_quality(docs, fit_on_sample(fit, docs, QUALITY.for_training(labels)))
 
 
 def mixed(docs: DataFrame) -> DataFrame:

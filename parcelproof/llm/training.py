@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelproof.functions import derive, summarize
-from parcelproof.llm.batches import text_slices
-from parcelproof.sources.folders import materialized
+from parcelproof.llm.batches import bounds_of, text_slices
+
+Model = TypeVar("Model")
 
 MAX_SAMPLE_ROWS = 10_000
 MAX_SAMPLE_BYTES = 24 * 2**20
@@ -25,28 +28,46 @@ class Sample(NamedTuple):
     labels: np.ndarray
 
 
-def labelled_sample(
+def fit_on_sample(
+    fit: Callable[[Sample], Model],
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = MAX_SAMPLE_ROWS,
     max_bytes: int = MAX_SAMPLE_BYTES,
-) -> Sample:
-    """A pseudo-random sample of ``docs`` (``doc_id``, ``text``) that have a ``label`` of 0 or 1.
+) -> Model:
+    """Fit a model to a pseudo-random sample of ``docs`` (``doc_id``, ``text``) labelled 0 or 1.
+
+    One task does that, and only the model is collected. The sample is bounded: it ends after
+    ``max_rows`` texts, or with the text that reaches ``max_bytes``.
 
-    It is collected, and so is bounded: it ends after ``max_rows`` texts, or with the text that
-    reaches ``max_bytes``. Other labels and null ids are ignored, and repeated labels are averaged.
-    A repeated id counts once, with its lowest text. A null text is empty.
+    Any other ``label`` is ignored, as is a null id, and repeated labels are averaged. A repeated id
+    counts once, with its lowest text. A null text is empty.
     """
+
+    def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"model": [cloudpickle.dumps(fit(_leading(batches, max_bytes)))]})
+
     valid = labels.select("doc_id", "label").where("doc_id IS NOT NULL AND label IN (0, 1)")
     drawn = derive(summarize(valid, ["doc_id"], label="avg(label)"), draw="xxhash64(doc_id)")
     chosen = F.broadcast(drawn.orderBy("draw").limit(max_rows))
     joined = docs.select("doc_id", "text").join(chosen, "doc_id")
-    with materialized(summarize(joined, ["draw", "label"], text="ifnull(min(text), '')")) as found:
-        sizes = sorted(found.selectExpr("draw", "octet_length(text) AS size").collect())
-        beyond = sizes[np.searchsorted(np.cumsum([row.size for row in sizes]), max_bytes) + 1 :]
-        within = found.where(F.col("draw") < beyond[0].draw) if beyond else found
-        sample = within.toArrow().sort_by("draw")
-    return Sample(sample["text"].combine_chunks(), sample["label"].to_numpy())
+    sample = summarize(joined, ["draw", "label"], text="ifnull(min(text), '')")
+    learned = sample.repartition(1).sortWithinPartitions("draw").mapInArrow(learn, "model binary")
+    # Spark starts no task for a sample that it knows to be empty.
+    models = [cloudpickle.loads(row.model) for row in learned.collect()]
+    return models[0] if models else fit(_leading([], max_bytes))
+
+
+def _leading(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Sample:
+    texts, labels, held = [pa.array([], pa.string())], [np.empty(0)], 0
+    for batch in batches:
+        before = held + bounds_of(pc.binary_length(batch["text"]).to_numpy())
+        if held < max_bytes:
+            within = batch[: np.searchsorted(before, max_bytes)]
+            texts.append(within["text"].cast(pa.string()))
+            labels.append(within["label"].to_numpy())
+        held = before[-1]
+    return Sample(pa.concat_arrays(texts), np.concatenate(labels))
 
 
 def with_scores(docs: DataFrame, score: Callable[[pa.Array], np.ndarray]) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from parcelproof.llm.quality import fit_quality, fit_temperature, score_quality
 from parcelproof.llm.toxicity import counterfactual_pairs, fit_toxicity, score_toxicity
-from parcelproof.llm.training import Sample, labelled_sample, sigmoid
+from parcelproof.llm.training import Sample, fit_on_sample, sigmoid
 from parcelproof.llm.word_vectors import DIMENSIONS, index_corpus
 from tests.llm.corpus import DOCS, ODD_TEXTS, frame, prose, with_decoys, words
 
@@ -21,6 +21,10 @@ def sample_of(examples) -> Sample:
     return Sample(texts, np.array([label for _, label in examples], float))
 
 
+def labelled_sample(docs, labels, **bounds) -> Sample:
+    return fit_on_sample(lambda sample: sample, docs, labels, **bounds)
+
+
 def scores(model, *texts) -> np.ndarray:
     return model.score(pa.array(texts, pa.string()))
 
