@@ -62,7 +62,8 @@ class PartVisitor:
         return self._flat("text", "STRING(NULL)", escape(f"{part}.text"), tokens)
 
     def visit_image(self, part: str) -> str:
-        across, down = (f"ceil({part}.{side} / {self.patch_pixels})" for side in ("width", "height"))
+        across = f"ceil({part}.width / {self.patch_pixels})"
+        down = f"ceil({part}.height / {self.patch_pixels})"
         return self._attachment("image", part, f"greatest({across}, 0) * {down}")
 
     def visit_audio(self, part: str) -> str:
@@ -78,7 +79,8 @@ class PartVisitor:
 
     @staticmethod
     def _flat(kind: str, uri: str, shown: str, tokens: str) -> str:
-        return f"struct('{kind}' AS type, {uri} AS uri, {shown} AS shown, BIGINT({tokens}) AS tokens)"
+        fields = f"'{kind}' AS type, {uri} AS uri, {shown} AS shown, BIGINT({tokens}) AS tokens"
+        return f"struct({fields})"
 
 
 def text_messages(turns: DataFrame) -> DataFrame:

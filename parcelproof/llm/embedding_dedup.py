@@ -25,7 +25,8 @@ from parcelproof.operators.ranking import number_rows
 from parcelproof.sources.folders import materialize
 
 _IS_VALID = (
-    "forall(embedding, x -> (abs(x) < DOUBLE('Infinity')) IS TRUE) AND exists(embedding, x -> x != 0)"
+    "forall(embedding, x -> (abs(x) < DOUBLE('Infinity')) IS TRUE) "
+    "AND exists(embedding, x -> x != 0)"
 )
 
 # Narrows the core of a component by more than the rounding error of a cosine.
@@ -101,7 +102,9 @@ def _count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFr
     within_core = project(sized.where("in_core"), "node", links="core_copies - copies")
     tiles = in_tiles(
         derive(sized.where("rim_chunks > 0"), region="STRING(component)", apart="0L"),
-        chunk="IF(in_core, rim_chunks + pmod(hash(node), core_chunks), pmod(hash(node), rim_chunks))",
+        chunk=(
+            "IF(in_core, rim_chunks + pmod(hash(node), core_chunks), pmod(hash(node), rim_chunks))"
+        ),
         partners="IF(in_core, rim_chunks, rim_chunks + core_chunks)",
     )
 

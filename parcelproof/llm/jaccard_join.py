@@ -83,7 +83,8 @@ def near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
         rows, ["digest"], copies="count(*)", first_id="min(doc_id)", bytes="max(bytes)"
     )
     size = copies.selectExpr("ifnull(sum(bytes), 0)").first()[0]
-    shared = shared_shingles(project(docs, "text", digest=digest), size, join.width, join.similarity)
+    by_digest = project(docs, "text", digest=digest)
+    shared = shared_shingles(by_digest, size, join.width, join.similarity)
 
     # Twins differ only in shingles that no other text has, and so are equally far from all others.
     shape = "IF(size(shared) > 0, concat_ws(' ', n_shingles, xxhash64(shared), hash(shared)), NULL)"

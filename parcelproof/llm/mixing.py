@@ -62,7 +62,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
     - ``size``: its words, and ``source_size``: those of its source;
     - ``target``: the words due to its source. What a source cannot supply within the recipe's
       epochs is shared among the others by weight;
-    - ``excerpts``: the ``shard``, ``epoch``, ``first_word`` and ``words`` of each part that is used;
+    - ``excerpts``: the ``shard``, ``epoch``, ``first_word`` and ``words`` of each part used;
     - ``taken``: the words of all its excerpts.
 
     Null is a source like any other. One without a positive weight gets nothing, and repeated
@@ -95,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, recipe: Recipe = Recipe())
 
 
 def excerpt_texts(mix: DataFrame) -> DataFrame:
-    """The mix to the word: a row per excerpt, with its ``shard``, ``epoch`` and part of the text."""
+    """The mix to the word: a row per excerpt, with its ``shard``, ``epoch`` and own text."""
     parts = derive(packed(mix), part="explode(row.excerpts)")
     words = f"slice(split(row.text, {_BEFORE_LATER_WORDS}), part.first_word + 1, part.words)"
     text = f"IF(part.words = row.size, row.text, array_join({words}, ''))"

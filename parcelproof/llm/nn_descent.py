@@ -154,7 +154,8 @@ def _local_joins(groups: DataFrame, nodes: DataFrame, descent: Descent) -> DataF
             )
 
     members = groups.join(nodes, "node").repartition("group").sortWithinPartitions("group", "node")
-    return members.mapInArrow(propose, "node bigint, neighbour bigint, cosine double, spans boolean")
+    schema = "node bigint, neighbour bigint, cosine double, spans boolean"
+    return members.mapInArrow(propose, schema)
 
 
 def _nearest(

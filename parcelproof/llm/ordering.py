@@ -51,6 +51,6 @@ class KeyRanges:
 
     def number(self, key: str) -> str:
         """The number of a key's range."""
-        # As one text, which Spark turns into an array once, the cuts stay a single node of the plan.
+        # As one text, which Spark turns into an array once, the cuts are one node of the plan.
         cuts = f"from_json('{list(self.cuts)}', 'array<bigint>')"
         return count_at_most(key, cuts, len(self.cuts))

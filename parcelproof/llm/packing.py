@@ -31,7 +31,7 @@ SEQUENCE_SCHEMA = (
     "doc_id: bigint, start: bigint, length: bigint, doc_tokens: bigint, offset: bigint>>"
 )
 
-# A stretch that turns out longer than this many tokens is solved in parts, to bound a task's memory.
+# A stretch of more tokens than this is solved in parts, to bound a task's memory.
 _MAX_TOKENS_AT_ONCE = 2**22
 
 
@@ -94,7 +94,8 @@ def pack_documents(
                 yield sequences
 
     rows = project(docs, "text", place=nulls_first(order), doc_id="BIGINT(doc_id)")
-    stretches = KeyRanges.balanced(rows, "place", "ifnull(octet_length(text), 0) + 4", stretch_bytes)
+    weight = "ifnull(octet_length(text), 0) + 4"
+    stretches = KeyRanges.balanced(rows, "place", weight, stretch_bytes)
     dealt = derive(rows, stretch=stretches.number("place")).repartition("stretch")
     ordered = dealt.sortWithinPartitions("place", F.xxhash64("doc_id", "text"))
     return ordered.mapInArrow(pack, SEQUENCE_SCHEMA)

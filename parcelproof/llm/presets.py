@@ -70,7 +70,9 @@ def mixed(docs: DataFrame) -> DataFrame:
     return mix_sources(docs, weights, RECIPE)
 
 
-def packed_pieces(docs: DataFrame, order: str = "doc_id", tokenizers: str | None = None) -> DataFrame:
+def packed_pieces(
+    docs: DataFrame, order: str = "doc_id", tokenizers: str | None = None
+) -> DataFrame:
     """The packed pieces and a checksum of each. ``tokenizers`` defaults to ``$TOKENIZER_DIR``."""
     tokenizer_file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = sequence_pieces(pack_documents(docs, tokenizer_file, WINDOWS, order))

@@ -62,7 +62,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page as it reads back from the archives, a revisit with the payload that it refers to."""
+    """Each page as it reads back from the archives, a revisit with its response's payload."""
     archives = scratch_folder(spark, "archives")
     warc.write_archives(read_table(spark, folder, "pages"), archives)
     records = project(

@@ -20,7 +20,7 @@ TILE_BITS = 2
 def in_tiles(members: DataFrame, chunk: str, partners: str) -> DataFrame:
     """Divide each ``region`` into one for each pair of its chunks, so that no task takes it whole.
 
-    A member is in chunk number ``chunk`` and must meet the chunks below number ``partners``. Members
+    A member is in chunk number ``chunk`` and must meet those below number ``partners``. Members
     that share a bit of ``apart`` are not to be compared, and so each pair counts in one tile only.
     """
     met = derive(derive(members, chunk=chunk), partner=f"explode(sequence(0, {partners} - 1))")

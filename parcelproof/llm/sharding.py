@@ -73,7 +73,8 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
         first_slot=f"part * (shard_size div {parts}) + least(part, shard_size % {parts})",
     )
     arrival = f"PARTITION BY segment ORDER BY xxhash64({seed}, 'target', serial), serial"
-    return unpacked(addressed, shard="shard", slot=f"first_slot + row_number() OVER ({arrival}) - 1")
+    slot = f"first_slot + row_number() OVER ({arrival}) - 1"
+    return unpacked(addressed, shard="shard", slot=slot)
 
 
 @dataclass(frozen=True)

@@ -45,10 +45,11 @@ def fingerprint_texts(
     rows = project(docs, **named, version="xxhash64(text)", words=words)
     starts = derive(rows, start=f"explode(sequence(1, greatest(size(words) - {width - 1}, 1)))")
     identity = [*named, "version"]
-    terms = project(starts, *identity, "start", term=f"concat_ws(' ', slice(words, start, {width}))")
+    term = f"concat_ws(' ', slice(words, start, {width}))"
+    terms = project(starts, *identity, "start", term=term)
     ballots = derive(terms, bits="xxhash64(term)", weight=weight)
 
-    in_favour = {f"for_{bit}": f"sum((shiftright(bits, {bit}) & 1) * weight)" for bit in range(BITS)}
+    in_favour = {f"for_{n}": f"sum((shiftright(bits, {n}) & 1) * weight)" for n in range(BITS)}
     # Exact repeats of a row vote together, which changes no majority, and are parted again after.
     tallies = summarize(
         ballots, identity, copies="count_if(start = 1)", total="sum(weight)", **in_favour

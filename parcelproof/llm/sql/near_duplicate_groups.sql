@@ -2,13 +2,14 @@
 WITH RECURSIVE worded AS (
     SELECT doc_id,
            regexp_extract_all(
-               translate(ifnull(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+               translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+'
            ) AS words
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[n : n + 4], ' ') FOR n IN range(1, greatest(len(words) - 3, 2))])
+           unnest([array_to_string(words[n : n + 4], ' ')
+                   FOR n IN range(1, greatest(len(words) - 3, 2))])
                AS shingle
     FROM worded
     WHERE len(words) > 0

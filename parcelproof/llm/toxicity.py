@@ -145,7 +145,7 @@ def counterfactual_pairs(
 
     lowered = pc.utf8_lower(texts)
     likely = lowered.filter(pc.match_substring_regex(lowered, any_term)).to_pylist()
-    sentences = [found for text in likely for found in _SENTENCE.findall(text) if mention.search(found)]
+    sentences = [s for text in likely for s in _SENTENCE.findall(text) if mention.search(s)]
     originals = sentences + [name for sentence in sentences for name in mention.findall(sentence)]
     return originals, [mention.sub(lambda m: chance.choice(others[m[0]]), s) for s in originals]
 
@@ -206,7 +206,8 @@ class _Mentions:
         return np.bincount(self._word_of, padded[self._text_of])
 
     def sum_by_feature(self, by_word: np.ndarray) -> np.ndarray:
-        return np.bincount(self.feature_numbers.ravel(), np.tile(by_word, len(self.feature_numbers)))
+        repeated = np.tile(by_word, len(self.feature_numbers))
+        return np.bincount(self.feature_numbers.ravel(), repeated)
 
 
 def _prior_weights(mentions: _Mentions, labels: np.ndarray) -> np.ndarray:

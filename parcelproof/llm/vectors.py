@@ -19,7 +19,8 @@ class UnitVectors:
         values = values.astype(np.float64)
         # Dividing by the largest component first keeps the squares from overflowing or vanishing.
         values /= np.repeat(np.maximum.reduceat(np.abs(values), starts), self._lengths)
-        self._values = values / np.repeat(np.sqrt(np.add.reduceat(values**2, starts)), self._lengths)
+        norms = np.sqrt(np.add.reduceat(values**2, starts))
+        self._values = values / np.repeat(norms, self._lengths)
 
     def cosines(self, rows: slice) -> np.ndarray:
         """The cosine of each pair of some consecutive vectors of one length."""

@@ -80,7 +80,7 @@ def write_archives(
             return
         task = TaskContext.get()
         draft, count = f"{path}/_attempt-{task.taskAttemptId()}", 0
-        with files.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as archive:
+        with files.open_output_stream(draft, buffer_size=_BUFFER_BYTES) as archive:
             for count, page in enumerate(chain([first], remaining), 1):
                 archive.write(gzip_member(_page_record(date, **page)))
         files.move(draft, f"{path}/part-{task.partitionId():06}.warc.gz")
@@ -130,7 +130,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     """Add or replace ``original``: for a revisit, the whole row of the response that it refers to.
 
     It is null for other rows, and for a revisit whose response is lost. The rows need their
-    ``record_type``, ``record_id`` and ``refers_to``. They are stored, so select only what is needed.
+    ``record_type``, ``record_id`` and ``refers_to``. They are stored, so keep them narrow.
     """
     wanted = "IF(record_type = 'revisit', refers_to, NULL)"
     rows = materialize(packed(records, response_id=wanted))

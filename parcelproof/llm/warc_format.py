@@ -73,7 +73,10 @@ def salvage(archive: BinaryIO, limit: int, inflate: bool = True) -> Iterator[Rec
         is_member = inflate and archive.read(len(_GZIP_MEMBER)) == _GZIP_MEMBER
         archive.seek(offset)
         try:
-            found = _read_member(archive, limit) if is_member else [_read_plain(archive, size, limit)]
+            if is_member:
+                found = _read_member(archive, limit)
+            else:
+                found = [_read_plain(archive, size, limit)]
         except _Damaged as damage:
             gap = gap or Gap(offset, 0, str(damage))
             offset = _next_start(archive, offset + 1, size)

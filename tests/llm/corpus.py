@@ -47,4 +47,5 @@ def by_sql(name: str, **tables: pa.Table) -> pa.Table:
 
 def assert_no_python(rows: DataFrame) -> None:
     plan = rows._jdf.queryExecution().executedPlan().toString()
-    assert not any(node in plan for node in ("Python", "InArrow", "InPandas", "Cartesian", "Nested"))
+    for node in ("Python", "InArrow", "InPandas", "Cartesian", "NestedLoop"):
+        assert node not in plan

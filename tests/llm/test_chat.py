@@ -74,7 +74,7 @@ def test_no_text_or_role_can_forge_a_tag(spark):
 
 
 def test_null_tied_and_repeated_turns_have_a_fixed_order(spark):
-    ordered = [(0, "assistant", "a"), (0, "assistant", "a"), (0, "assistant", "b"), (0, "user", "a")]
+    ordered = [(0, "assistant", "a")] * 2 + [(0, "assistant", "b"), (0, "user", "a")]
     ordered += [(1, "assistant", ""), (None, "user", "z")]
     turns = frame(spark, TURNS, [(None, *turn) for turn in reversed(ordered)])
     formatted = format_conversations(text_messages(with_decoys(turns, "parts")), segment_turns=None)

@@ -140,7 +140,8 @@ def test_the_temperature_undoes_overconfidence():
 
 
 def test_odd_and_repeated_rows_are_all_scored(spark, toxicity, quality):
-    docs = with_decoys(frame(spark, DOCS, [*enumerate(ODD_TEXTS)] * 2 + [(None, "ba")]), "score row")
+    docs = frame(spark, DOCS, [*enumerate(ODD_TEXTS)] * 2 + [(None, "ba")])
+    docs = with_decoys(docs, "score row")
     for score, model, blank in ((score_toxicity, toxicity, 1e-4), (score_quality, quality, 0)):
         rows = score(docs, model).collect()
         assert len(rows) == 2 * len(ODD_TEXTS) + 1 and len(set(rows)) == len(ODD_TEXTS) + 1

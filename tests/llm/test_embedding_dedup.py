@@ -18,7 +18,7 @@ VECTORS = "vec_id bigint, embedding array<double>"
 def clusters(seed: int, *shapes: tuple[int, float]) -> np.ndarray:
     """For each shape, so many vectors with so much noise around a random centre."""
     chance = np.random.default_rng(seed)
-    groups = [chance.normal(size=32) + chance.normal(0, noise, (size, 32)) for size, noise in shapes]
+    groups = [chance.normal(size=32) + chance.normal(0, noise, (n, 32)) for n, noise in shapes]
     return chance.permutation(np.vstack(groups))
 
 
@@ -54,7 +54,8 @@ def test_descent_recovers_from_a_poor_start_and_the_audit_tells_the_truth(spark,
             found[edge.node, edge.neighbour] = True
         audited = linked.any(axis=1)
         assert not (found & ~linked).any()
-        assert graph.recall == pytest.approx(np.mean(found[audited].sum(1) / linked[audited].sum(1)))
+        shares = found[audited].sum(axis=1) / linked[audited].sum(axis=1)
+        assert graph.recall == pytest.approx(shares.mean())
     assert found.sum(axis=1).max() == 24
 
 

@@ -63,12 +63,13 @@ def test_odd_rows_thresholds_chains_and_twins(spark):
     texts = [
         *ODD_TEXTS * 2,
         *("ONE", "one two", "One\t\x0btwo ", "É", "é"),
-        *(numbered(0, 7, "at"), numbered(0, 8, "at"), numbered(0, 78, "off"), numbered(0, 103, "off")),
+        *(numbered(0, size, "at") for size in (7, 8)),
+        *(numbered(0, size, "below") for size in (78, 103)),
         *(numbered(start, start + 50, "chain") for start in range(0, 60, 5)),
         *(f"{numbered(0, 40, 'twin')} {end}" for end in "abc"),
         *(f"{numbered(0, 20, 'far')} {numbered(0, 5, end)}" for end in "abc"),
-        *(f"{numbered(0, 20, 'via')} {numbered(0, 5, end) if end else ''}" for end in ("d", "e", "")),
-        *(f"{numbered(0, 9000, 'long')} {numbered(0, size, end)}" for end, size in zip("fgh", (9, 90, 9000))),
+        *(f"{numbered(0, 20, 'via')} {numbered(0, n, end)}" for end, n in zip("def", (5, 5, 0))),
+        *(f"{numbered(0, 9000, 'long')} {numbered(n, 2 * n, 'tail')}" for n in (9, 90, 9000)),
     ]
     rows = [*enumerate(texts, -3), (None, "one"), (None, "unnamed"), (5, "same id"), (5, "same id")]
     assert_exact(with_decoys(frame(spark, DOCS, rows), "digest node block component_id"), rows)

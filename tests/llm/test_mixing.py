@@ -56,7 +56,8 @@ def test_what_a_source_cannot_supply_is_shared_by_weight(mix):
     rest = 1.2 * sum(sizes.values()) - 2 * sizes["small"]
     expected = {"large": rest * 3 / 5, "medium": rest * 2 / 5, "small": 2 * sizes["small"]}
     for row in mix.groupBy("source", "source_size", "target").sum("taken").collect():
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(expected[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(expected[row.source])
         assert abs(row["sum(taken)"] - row.target) <= RECIPE.block_words
 
 
@@ -104,7 +105,8 @@ def test_only_the_seed_changes_the_selection(docs, weights, mix):
 
 def test_odd_rows_sources_and_weights(spark):
     rows = [(n, text, None) for n, text in enumerate([*ODD_TEXTS, "long " * 50_000])]
-    rows += [(None, "a b", "x")] * 2 + [(1, "a", "unweighed"), (2, "a", "negative"), (3, "", "bare")]
+    rows += [(None, "a b", "x")] * 2
+    rows += [(1, "a", "unweighed"), (2, "a", "negative"), (3, "", "bare")]
     weights = [(None, 1), ("x", 0.5), ("x", 0.5), ("x", None), ("negative", -1), ("bare", 1)]
     mixed = mix_sources(
         with_decoys(frame(spark, DOCS, rows), "size start lot draw epoch shard weight"),

@@ -73,7 +73,8 @@ def test_packed_pieces(spark, folder, documents):
         ids = [*tokenizer.encode(documents[piece.doc_id]["text"], add_special_tokens=False).ids, 1]
         own = np.array(ids[piece.start : piece.start + piece.length], "<u4")
         assert (piece.ids_crc32, piece.doc_tokens) == (crc32(own), len(ids))
-        assert (piece.start, piece.offset) == (done[piece.doc_id, len(ids)], filled[piece.sequence_id])
+        assert piece.start == done[piece.doc_id, len(ids)]
+        assert piece.offset == filled[piece.sequence_id]
         done[piece.doc_id, len(ids)] += piece.length
         filled[piece.sequence_id] += piece.length
     assert [doc_id for (doc_id, size), count in done.items() if size == count] == sorted(documents)
@@ -81,7 +82,8 @@ def test_packed_pieces(spark, folder, documents):
 
 
 def test_near_duplicate_groups(spark, folder):
-    expected = by_sql("near_duplicate_groups", documents=pq.read_table(folder / "documents.parquet"))
+    documents = pq.read_table(folder / "documents.parquet")
+    expected = by_sql("near_duplicate_groups", documents=documents)
     assert max(expected["n_links"].to_pylist()) > 1
     assert_same_rows(queries.near_duplicate_groups(spark, folder), expected)
 
@@ -96,11 +98,12 @@ def test_source_mix(spark, folder, documents):
     weights, targets = dict(zip(sorted(sizes), cycle([3, 1, 2]))), {}
     while weights:
         level = (1.5 * sum(sizes.values()) - sum(targets.values())) / sum(weights.values())
-        dry = {source: 2 * sizes[source] for source, w in weights.items() if w * level > 2 * sizes[source]}
+        dry = {s: 2 * sizes[s] for s, weight in weights.items() if weight * level > 2 * sizes[s]}
         targets |= dry or {source: weight * level for source, weight in weights.items()}
         weights = {source: weight for source, weight in weights.items() if source not in targets}
     for source, rows in by_source.items():
-        assert (rows[0].source_size, rows[0].target) == (sizes[source], pytest.approx(targets[source]))
+        assert rows[0].source_size == sizes[source]
+        assert rows[0].target == pytest.approx(targets[source])
         assert sum(row.taken for row in rows) == pytest.approx(targets[source], rel=0.01)
 
 

@@ -54,7 +54,7 @@ def test_fingerprints_of_odd_and_repeated_rows(spark):
 def test_likeness_follows_the_share_of_common_text(spark):
     chance = random.Random(3)
     texts = [[prose(chance, 1) for _ in range(80)] for _ in range(30)]
-    rows = [(n, k, " ".join(text[k : k + 40])) for n, text in enumerate(texts) for k in (0, 2, 20, 40)]
+    rows = [(n, k, " ".join(texts[n][k : k + 40])) for n in range(30) for k in (0, 2, 20, 40)]
     prints = simhash.fingerprint_texts(frame(spark, "n int, k int, text string", rows), ["n", "k"])
     pairs = prints.join(prints.where("k = 0").selectExpr("n", "fingerprint AS own"), "n")
     likeness = pairs.selectExpr("k", f"{simhash.likeness('own', 'fingerprint')} AS likeness")
@@ -63,16 +63,19 @@ def test_likeness_follows_the_share_of_common_text(spark):
 
 
 @pytest.mark.parametrize(("radius", "blocks"), [(0, 1), (3, 4), (3, 6), (5, 7)])
-def test_tables_find_each_pair_within_the_radius_once(spark, as_if_large, fingerprints, radius, blocks):
-    found = simhash.near_pairs(frame(spark, "fingerprint bigint", zip(fingerprints)), radius, blocks)
+def test_tables_find_each_close_pair_once(spark, as_if_large, fingerprints, radius, blocks):
+    rows = frame(spark, "fingerprint bigint", zip(fingerprints))
+    found = simhash.near_pairs(rows, radius, blocks)
     pairs = ((a, b, distance(a, b)) for a, b in combinations(sorted(set(fingerprints)), 2))
     assert sorted(map(tuple, found.collect())) == [pair for pair in pairs if pair[2] <= radius]
     assert_no_python(found)
 
 
 def test_neighbours_include_copies(spark, fingerprints):
-    rows = with_decoys(frame(spark, "fingerprint bigint", zip([*fingerprints, None])), "near n_near")
-    expected = [(a, "decoy", sum(distance(a, b) <= 3 for b in fingerprints) - 1) for a in fingerprints]
+    rows = frame(spark, "fingerprint bigint", zip([*fingerprints, None]))
+    rows = with_decoys(rows, "near n_near")
+    close = {a: sum(distance(a, b) <= 3 for b in fingerprints) for a in fingerprints}
+    expected = [(a, "decoy", close[a] - 1) for a in fingerprints]
     found = simhash.count_neighbours(rows).collect()
     assert Counter(map(tuple, found)) == Counter([*expected, (None, "decoy", 0)])
 

@@ -100,7 +100,8 @@ def test_pages_round_trip_with_revisits_from_the_least_size(spark, as_if_large,
     found = resolve_revisits(read_archives(spark, folder)).collect()
     payloads = Counter((row.page_id, (row.original or row).payload.decode()) for row in found)
     assert payloads == Counter((page_id, html or "") for page_id, _, html in rows)
-    revisits = {r.page_id: (r.original.page_id, r.payload) for r in found if r.record_type == "revisit"}
+    revisiting = (row for row in found if row.record_type == "revisit")
+    revisits = {row.page_id: (row.original.page_id, row.payload) for row in revisiting}
     assert revisits == dict.fromkeys([None, *range(20, 49)], (49, b""))
     urls = {row.page_id: row.url for row in found}
     assert urls[60] == "about:blank"
@@ -108,7 +109,8 @@ def test_pages_round_trip_with_revisits_from_the_least_size(spark, as_if_large,
 
     archives = list((tmp_path / "new folder").iterdir())
     assert all(archive.name.endswith(".warc.gz") for archive in archives)
-    assert sum(gzip.decompress(a.read_bytes()).count(b"WARC/1.1\r\n") for a in archives) == len(rows)
+    inflated = b"".join(gzip.decompress(archive.read_bytes()) for archive in archives)
+    assert inflated.count(b"WARC/1.1\r\n") == len(rows)
     with pytest.raises(FileExistsError):
         write_archives(pages, folder)
 
@@ -124,7 +126,8 @@ def test_gaps_are_rows_and_a_revisit_may_lose_its_response(spark, tmp_path):
 
     found = {row.page_id: row for row in resolve_revisits(read_archives(spark, tmp_path)).collect()}
     assert found[None][:4] == (*response[:3], "corrupt gzip member")
-    assert (found[1].record_type, found[1].original, found[3].payload) == ("revisit", None, b"other")
+    assert (found[1].record_type, found[1].original) == ("revisit", None)
+    assert found[3].payload == b"other"
 
 
 def test_an_empty_table(spark, tmp_path):

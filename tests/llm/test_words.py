@@ -42,7 +42,8 @@ def test_slices_hold_every_text_whole(texts):
 def test_groups_are_never_split_between_batches():
     keys = [[1, 1], [], [1, 2, 3], [3], [3, 4]]
     batches = [pa.record_batch({"key": pa.array(some, pa.int64())}) for some in keys]
-    found = [rows["key"][g].to_pylist() for rows, groups in whole_groups(batches, "key") for g in groups]
+    recut = whole_groups(batches, "key")
+    found = [rows["key"][group].to_pylist() for rows, groups in recut for group in groups]
     assert found == [[1, 1, 1], [2], [3, 3, 3], [4]]
 
 
