@@ -54,7 +54,8 @@ _COMBINED = {
 }
 
 _ALL_INVOICES = (
-    f"IF(count(invoice_number) > 0, {join_list(['sort_array(collect_list(invoice_number))'])}, NULL)"
+    "IF(count(invoice_number) > 0, "
+    f"{join_list(['sort_array(collect_list(invoice_number))'])}, NULL)"
 )
 _ONE_OR_TWO_INVOICES = case(
     [

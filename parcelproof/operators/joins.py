@@ -140,6 +140,7 @@ def _salted(
         return rows, partners, []
     salts = min(_SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
     ordinary = derive(rows.where(f"NOT {hot.condition}"), **{salt: "0"})
-    dealt = derive(with_serial(rows.where(hot.condition)), **{salt: f"pmod(hash(_serial), {salts})"})
+    numbered = with_serial(rows.where(hot.condition))
+    dealt = derive(numbered, **{salt: f"pmod(hash(_serial), {salts})"})
     every = {salt: f"explode(sequence(0, IF({hot.condition}, {salts - 1}, 0)))"}
     return ordinary.unionByName(dealt.drop("_serial")), derive(partners, **every), [salt]

@@ -76,7 +76,8 @@ def _fragments(findings: DataFrame) -> DataFrame:
         return f"to_json(struct({', '.join(columns)}), map('ignoreNullFields', 'false'))"
 
     filed = keep(findings, one_of("dispute_priority", FILED_PRIORITIES))
-    packet = f"OVER (PARTITION BY {', '.join(PACKET_KEY)} ORDER BY recoverable_usd DESC, anomaly_id)"
+    largest_first = "ORDER BY recoverable_usd DESC, anomaly_id"
+    packet = f"OVER (PARTITION BY {', '.join(PACKET_KEY)} {largest_first})"
     ordered = derive(
         filed.selectExpr(*PACKET_KEY, *_LISTED),
         is_first=f"lag(anomaly_id) {packet} IS NULL",

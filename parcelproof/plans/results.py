@@ -76,7 +76,7 @@ class Results:
         return self.as_stored(audit)
 
     def store_relations(self, audit: Audit) -> None:
-        """Keep the nine cleaned and intermediate relations too, now and in every later ``store``."""
+        """Keep the nine cleaned and intermediate relations too, now and in each later run."""
         in_parallel(self.spark, lambda name: self[name].replace(audit.relation(name)), VIEWS)
 
     def keeps_relations(self) -> bool:

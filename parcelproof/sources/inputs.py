@@ -27,7 +27,7 @@ class Inputs:
         """Tables kept as ``<name>.parquet``, or as ``<name>`` by the loading jobs.
 
         Those that are there are compared with their declared schemas at once, and a missing column
-        or unsuitable type raises ``SchemaError``. One that is not there is an error once it is used.
+        or unsuitable type raises ``SchemaError``. An absent table is an error once it is used.
         """
         folder = Folder(spark, location)
         names = set(folder.names())

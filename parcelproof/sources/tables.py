@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from parcelproof.functions import derive, project, stack
 from parcelproof.sources.folders import Folder
 
-# An append or merge writes only its own rows. Beyond this many such subfolders, the latest are folded
+# An append or merge writes only its own rows. Beyond this many subfolders, the latest are folded
 # into one, with any before them of a similar size. A row is thus rewritten only a few times in all.
 MAX_SUBFOLDERS = 16
 
@@ -95,7 +95,7 @@ class StoredTable:
         schema = StructType.fromJson(state.schema)
 
         def scan(subfolders: Sequence[str], columns: StructType) -> str:
-            nulls = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) {c.name}" for c in columns)
+            nulls = ", ".join(f"NULL::{c.dataType.simpleString()} AS {c.name}" for c in columns)
             reads = (
                 f"SELECT {', '.join(columns.names)} FROM parquet.`{self.location}/{name}`"
                 for name in subfolders
@@ -201,7 +201,8 @@ class StoredTable:
             folder = self._write(state, changes, replace(self.layout, partition_by=()))
             return replace(state, merges=[*state.merges[:kept], folder])
         kept = 0 if state.merges else first
-        folder = self._write(state, self._rows_of(replace(state, rows=state.rows[kept:])), self.layout)
+        rows = self._rows_of(replace(state, rows=state.rows[kept:]))
+        folder = self._write(state, rows, self.layout)
         return replace(state, rows=[*state.rows[:kept], folder], merges=[])
 
     def _latest_number(self) -> int:

@@ -42,7 +42,7 @@ class Feeds:
         return reader.schema(ddl(table)).parquet(f"{self.landing}/{table}")
 
     def read_together(self, tables: Sequence[str]) -> DataFrame:
-        """Several feeds as one: a row's ``feed``, its ``week``, and itself in a struct of that name."""
+        """Several feeds as one: a row's ``feed`` and ``week``, and a struct named like its feed."""
         tagged = (
             project(
                 self.read(table),
@@ -75,7 +75,7 @@ class ArrivalLog:
         self._table.append(numbered.hint("rebalance", "feed", "week"), step)
 
     def rows(self, table: str, where: str = "true") -> DataFrame:
-        """One feed's rows, by a condition on ``week`` and ``batch_id``. Other weeks are not read."""
+        """One feed's rows, by a condition on ``week`` and ``batch_id``. No other week is read."""
         return rows_of_feed(self._table.read().where(where), table)
 
 

@@ -30,7 +30,7 @@ def start_shipment_audit(
 ) -> StreamingQuery:
     """Keep ``shipment_audit`` equal to the audit of all rows that have arrived.
 
-    Keyed state holds each tracking id's rows, and a batch re-audits the ids that it names from there,
+    Keyed state holds each tracking id's rows, and a batch re-audits the ids it names from there,
     at a cost that follows its own size. An id with ``ROWS_IN_STATE`` rows or more is *crowded*: its
     state stops growing, and its rows come from a log of all arrivals. That log is searched only for
     a crowded id whose scans agree, and so never for a carrier's house number or a blank label.
@@ -44,7 +44,8 @@ def start_shipment_audit(
         with materialized(batch, feeds.spark) as stored:
             log.add(stored.where("feed IS NOT NULL").selectExpr(*arrivals.columns), step)
             touched = stored.where("feed IS NULL")
-            audit = Audit(contract_tables.replacing(_whole_history(touched, log, settings)), settings)
+            history = _whole_history(touched, log, settings)
+            audit = Audit(contract_tables.replacing(history), settings)
             table.merge(audit.shipment_audit, covering=touched, step=step)
 
     both = _rows_by_id(arrivals).unionByName(arrivals, allowMissingColumns=True)
@@ -111,7 +112,8 @@ def _rows_by_id(arrivals: DataFrame) -> DataFrame:
     Unlike ``collect_list``, this aggregate is bounded in each task as well as in the state.
     """
     raw_id = f"coalesce({', '.join(f'{table}.tracking_id' for table in RAW_TABLES)})"
-    named = derive(arrivals.where(f"{raw_id} IS NOT NULL"), tracking_id=normalize_tracking_id(raw_id))
+    tracked = arrivals.where(f"{raw_id} IS NOT NULL")
+    named = derive(tracked, tracking_id=normalize_tracking_id(raw_id))
     kept = (
         InternalFunction.collect_top_k(F.col(table), ROWS_IN_STATE, False).alias(f"kept_{table}")
         for table in RAW_TABLES
@@ -139,7 +141,7 @@ def _whole_history(touched: DataFrame, log: ArrivalLog, settings: Settings) -> d
 
 
 def _weeks_near(batch: DataFrame, dated_by: str, days_before: int, days_after: int) -> str:
-    """A condition that names each week with a day near one of a batch's. The calendar bounds them."""
+    """A condition for the weeks with a day near one of a batch's. The calendar bounds them."""
     days = project(batch, day=f"DATE({dated_by})").dropna().distinct()
     first, last = (week_start(f"date_add(day, {shift})") for shift in (days_before, days_after))
     near = project(days, week=f"explode(sequence(unix_date({first}), unix_date({last}), 7))")

@@ -37,8 +37,10 @@ def test_a_junk_zip_is_listed_but_gets_no_zone(report):
         shipper.scan(f"P{number}", dest_zip=zip_code)
         shipper.edi(f"P{number}", zone_billed=8)
     columns = "is_bad_address parcel_count proposed_zone agreeing_count"
-    lanes = {k: shown(row, columns) for k, row in report("missing_lanes", shipper, "dest_zip3").items()}
-    assert lanes == {"941": "False 2 8 2"} | dict.fromkeys(["n/a", "", "00", "Z9Q"], "True 1 None 0")
+    lanes = report("missing_lanes", shipper, "dest_zip3")
+    assert shown(lanes.pop("941"), columns) == "False 2 8 2"
+    assert set(lanes) == {"n/a", "", "00", "Z9Q"}
+    assert {shown(lane, columns) for lane in lanes.values()} == {"True 1 None 0"}
 
 
 def test_only_findings_are_claimed_and_a_credit_is_paid_once(report):
