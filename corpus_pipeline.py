@@ -2,10 +2,14 @@
 
 Each stage takes a session, the documents that the one before it kept, and the folder of tables. Its
 result is written as Parquet and read again, so no stage is ever computed twice.
+
+    spark-submit corpus_pipeline.py FOLDER_OF_TABLES NEW_OUTPUT_FOLDER
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelproof.functions import derive
@@ -13,6 +17,7 @@ from parcelproof.llm import presets
 from parcelproof.llm.jaccard_join import drop_near_duplicates
 from parcelproof.llm.mixing import whole_documents
 from parcelproof.llm.presets import read_table
+from parcelproof.session import get_session
 from parcelproof.sources.folders import materialize
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -82,3 +87,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    run(get_session(), sys.argv[1]).write.parquet(sys.argv[2])
