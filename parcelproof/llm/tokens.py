@@ -24,7 +24,7 @@ _REMEMBERED_LENGTH = 40
 _CHUNKS_PER_CALL = 256
 
 # Made up to have every kind of place at which texts are cut.
-_PROBE = "It's 3.5 km, isn't it?\n\n  Ärger über café  prices;  New York. The end \n"
+_PROBE = "It's 3.5 km, isn't it?\n\n  Ärger über café\xa0 prices;  New York. The end \n"
 
 
 def _byte_set(members: bytes) -> np.ndarray:

@@ -18,7 +18,7 @@ from parcelproof.llm.tokens import ChunkEncoder, load_tokenizer
 from tests.llm.corpus import DOCS, ODD_TEXTS, frame, prose, with_decoys
 
 WINDOWS = Windows(end_id=1, length=256, pad_id=7, stride=16)
-AWKWARD = [*"aJ1 \t\n\r.,!'é  　\u0085̌\x1cΣİ»📦", "'s", "<|endoftext|>"]
+AWKWARD = [*"aJ1 \t\n\r.,!'é\xa0\u2003\u3000\x85\u030c\x1cΣİ»📦", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
