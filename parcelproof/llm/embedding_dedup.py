@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from parcelproof.functions import derive, project, summarize
 from parcelproof.llm.batches import whole_groups
 from parcelproof.llm.nn_descent import Descent, descend
-from parcelproof.llm.regions import compared_here, in_tiles, name_components
+from parcelproof.llm.regions import counted_here, in_tiles, name_components
 from parcelproof.llm.vectors import UnitVectors
 from parcelproof.operators.components import connected_components
 from parcelproof.operators.joins import lookup_join
@@ -101,19 +101,19 @@ def _count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFr
     sized = lookup_join(marked, materialize(sizes), ["component"])
     within_core = project(sized.where("in_core"), "node", links="core_copies - copies")
     tiles = in_tiles(
-        derive(sized.where("rim_chunks > 0"), region="STRING(component)", apart="0L"),
+        derive(sized.where("rim_chunks > 0"), region="STRING(component)"),
         chunk=(
             "IF(in_core, rim_chunks + pmod(hash(node), core_chunks), pmod(hash(node), rim_chunks))"
         ),
-        partners="IF(in_core, rim_chunks, rim_chunks + core_chunks)",
+        partners="sequence(0, IF(in_core, rim_chunks, rim_chunks + core_chunks) - 1)",
     )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, groups in whole_groups(batches, "region"):
             vectors = UnitVectors(rows["vector"])
-            copies, apart = rows["copies"].to_numpy(), rows["apart"].to_numpy()
+            copies, sides = rows["copies"].to_numpy(), rows["side"].to_numpy()
             links = [
-                ((vectors.cosines(tile) >= threshold) & compared_here(apart[tile])) @ copies[tile]
+                ((vectors.cosines(tile) >= threshold) & counted_here(sides[tile])) @ copies[tile]
                 for tile in groups
             ]
             yield pa.record_batch({"node": rows["node"], "links": np.concatenate(links)})

@@ -2,14 +2,13 @@
 
 Pivots divide a region into Voronoi cells. By the triangle inequality, a text can be linked to one
 in another cell only if that cell's pivot is at most twice the link distance further from it than
-its own. Texts in that window are copied over, and each cell is a region that is joined in the same
-way, until it is small (Jacox and Samet, "Metric space similarity joins", 2008).
+its own. Texts in that window are copied to the border between the cells. Spark does this to regions
+that are too large for a task, and tasks carry it on recursively, as ``voronoi`` describes.
 
 Unrelated texts are all at distance 1 from each other, and so in every window of every pivot. The
 recursion therefore starts not from the whole corpus but from *neighbourhoods*. Linked texts must
 share one of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006), and all texts with such a
-shingle join the neighbourhood of the first of them. A region that pivots cannot divide, because
-it is one cloud of near copies, is compared in tiles. None of these steps can lose a link.
+shingle join the neighbourhood of the first of them. None of these steps can lose a link.
 """
 
 from __future__ import annotations
@@ -17,48 +16,41 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelproof.functions import derive, project, stack, summarize
-from parcelproof.llm.batches import from_lists, owners, whole_groups
+from parcelproof.llm.batches import from_lists, whole_groups
 from parcelproof.llm.ordering import nulls_first
-from parcelproof.llm.regions import (
-    TILE_BITS,
-    compared_here,
-    first_reachable,
-    in_tiles,
-    name_components,
-)
+from parcelproof.llm.regions import counted_here, first_reachable, in_tiles, name_components
 from parcelproof.llm.rows import packed, unpacked
 from parcelproof.llm.shingles import shared_shingles
+from parcelproof.llm.voronoi import BitSets, find_links, link_distance
 from parcelproof.operators.components import connected_components
 from parcelproof.operators.joins import lookup_join
 from parcelproof.sources.folders import materialize
 
-_MEMBER = ("region", "apart", "node", "weight", "n_shingles", "shared", "earlier")
+_MEMBER = ("region", "side", "node", "weight", "n_shingles", "shared", "earlier")
 
-# Widens the windows by more than the rounding error of a distance.
-_SLACK = 1e-9
-_MATRIX_CELLS = 2**22
+# What some texts weigh on a task. A long one counts as several.
+_LOAD = "sum(1 + size(shared) div 1024)"
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """Texts link if their sets of ``width``-word shingles have at least this ``similarity``.
 
-    The rest only shapes the work. A region of over ``region_size`` texts is divided among so many
-    ``pivots``, and a tile compares two chunks of ``tile_size``. Long texts count as several.
+    The rest only shapes the work. A region is divided among so many ``pivots``, and a task
+    takes two chunks of about ``chunk_size`` texts at most.
     """
 
     similarity: Fraction = Fraction(3, 4)
     width: int = 5
-    pivots: int = 16
-    region_size: int = 64
-    tile_size: int = 1024
+    pivots: int = 4
+    chunk_size: int = 1024
 
     def __post_init__(self):
         object.__setattr__(self, "similarity", Fraction(self.similarity).limit_denominator(10**6))
@@ -97,7 +89,7 @@ def near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
     twins = summarize(candidates, ["shape"], node="min(node)", weight="sum(copies)")
 
     regions = _divide(_neighbourhoods(sets.where("shape IS NOT NULL"), twins, join), join)
-    found = materialize(_compare(regions, join.similarity))
+    found = materialize(_compare(regions, join))
     linked = summarize(found, ["node"], links="sum(links)").join(
         connected_components(project(found, a="node", b="root")), "node"
     )
@@ -149,98 +141,75 @@ def _neighbourhoods(sets: DataFrame, twins: DataFrame, join: JaccardJoin) -> Dat
         )
     )
     placed = members.selectExpr("*", "posexplode(hosts) AS (place, host)")
-    regions = derive(placed, region="STRING(host)", apart="0L", earlier="slice(hosts, 1, place)")
-    return regions.select(*_MEMBER)
+    regions = derive(placed, region="STRING(host)", earlier="slice(hosts, 1, place)")
+    return regions.drop("hosts", "place", "host")
 
 
 def _divide(regions: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Divide regions level by level, as long as that at least halves the pairs to compare."""
-    load = "sum(1 + size(shared) div 1024)"
-    finished = []
-    for level in count(TILE_BITS):
-        loads = summarize(regions, ["region"], load=load).where(f"load > {join.region_size}")
-        loads = materialize(loads)
-        if loads.isEmpty():
-            return stack([*finished, regions])
-        sized = lookup_join(regions, loads, ["region"])
-        finished.append(sized.where("load IS NULL").select(*_MEMBER))
-
-        located = materialize(_locate(sized.where("load IS NOT NULL"), join))
-        cells = summarize(
-            derive(located, cell="explode(cells)"), ["region", "load", "cell"], cell_load=load
-        )
-        gains = summarize(cells, ["region"], divides="sum(pow(cell_load / load, 2)) <= 0.5")
-        judged = lookup_join(located, materialize(gains), ["region"])
-
-        chunks = f"INT(ceil(load / {join.tile_size}))"
-        tiles = in_tiles(judged.where("NOT divides"), f"pmod(hash(node), {chunks})", chunks)
-        finished.append(tiles.select(*_MEMBER))
-        in_cells = project(
-            derive(judged.where("divides"), cell="explode(cells)"),
-            *_MEMBER[2:],
-            region="concat(region, '/', cell)",
-            apart=f"apart | shiftleft(BIGINT(cell != home), {level})",
-        )
-        regions = materialize(in_cells)
+    """Replace each large region by its cells and the borders between them.
 
+    One cloud of near copies may fill a cell however the pivots fall, so cells are cut into chunks.
+    """
+    loads = summarize(regions, ["region"], load=_LOAD).where(f"load > {join.chunk_size}")
+    loads = materialize(loads)
+    if loads.isEmpty():
+        return derive(regions, side="0")
+    sized = lookup_join(regions, loads, ["region"])
+    located = materialize(_locate(sized.where("load IS NOT NULL"), join))
+
+    chunks = f"INT(ceil({_LOAD} / {join.chunk_size}))"
+    by_cell = summarize(located, ["region", "home"], chunks=chunks)
+    cells = summarize(by_cell, ["region"], chunks="map_from_entries(collect_list((home, chunks)))")
+    chunks_of = f"cell -> sequence(cell, cell + {join.pivots} * (chunks[cell] - 1), {join.pivots})"
+    tiles = in_tiles(
+        lookup_join(located, materialize(cells), ["region"]),
+        chunk=f"home + {join.pivots} * pmod(hash(node), chunks[home])",
+        partners=f"flatten(transform(array_intersect(window, map_keys(chunks)), {chunks_of}))",
+    )
+    small = derive(sized.where("load IS NULL"), side="0")
+    return small.select(*_MEMBER).unionByName(tiles.select(*_MEMBER))
 
-def _locate(regions: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Add each member's ``home`` cell, and all ``cells`` that it must be in.
 
-    It is copied only to cells with lower numbers, where it is compared with those at home. So a
-    linked pair is compared exactly once, in the lower of its two homes.
-    """
+def _locate(regions: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Add each member's ``home`` cell, and the ``window`` of cells in which it may have links."""
     rank = "row_number() OVER (PARTITION BY region ORDER BY xxhash64(region, node), node)"
     drawn = derive(regions, rank=rank).where(f"rank <= {join.pivots}")
-    pivots = summarize(drawn, ["region"], pivots="sort_array(collect_list(shared))")
+    pivots = summarize(drawn, ["region"], pivots="collect_list(shared)")
     common = "size(array_intersect(shared, pivot))"
     distance = f"2 - (n_shingles + size(pivot)) / (n_shingles + size(pivot) - {common})"
     measured = derive(
         lookup_join(regions, materialize(pivots), ["region"]),
         distances=f"transform(pivots, pivot -> {distance})",
     )
-    window = float(2 * (1 - join.similarity)) + _SLACK
+    is_near = f"distances[cell] <= distances[home] + {2 * link_distance(join.similarity)}D"
     return project(
         derive(measured, home="INT(array_position(distances, array_min(distances))) - 1"),
         *regions.columns,
         "home",
-        cells=f"filter(sequence(0, home), cell -> distances[cell] - distances[home] <= {window}D)",
+        window=f"filter(sequence(0, size(distances) - 1), cell -> {is_near})",
     )
 
 
-def _compare(regions: DataFrame, similarity: Fraction) -> DataFrame:
+def _compare(regions: DataFrame, join: JaccardJoin) -> DataFrame:
     """For each linked member of a region: the weight of its ``links`` there, and its ``root``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for members, groups in whole_groups(batches, "region"):
-            nodes, weights, sizes, apart = (
-                members[column].to_numpy() for column in ("node", "weight", "n_shingles", "apart")
+            nodes, weights, sizes, sides = (
+                members[column].to_numpy() for column in ("node", "weight", "n_shingles", "side")
             )
             shared, earlier = from_lists(members["shared"]), from_lists(members["earlier"])
             links, roots = np.zeros_like(nodes), nodes.copy()
             for here in groups:
-                common = _overlaps(*shared, here)
-                union = sizes[here, None] + sizes[here] - common
-                linked = similarity.denominator * common >= similarity.numerator * union
-                linked &= compared_here(apart[here]) & (_overlaps(*earlier, here) == 0)
+                sets, is_guest = BitSets(*shared, here), sides[here] > 0
+                linked = find_links(sets, sizes[here], is_guest, join.similarity, join.pivots)
+                everyone = np.arange(len(linked))
+                first_meeting = BitSets(*earlier, here).common(everyone, everyone) == 0
+                linked &= counted_here(sides[here]) & first_meeting
                 links[here] = linked @ weights[here]
                 roots[here] = nodes[here][first_reachable(linked)]
             yield pa.record_batch({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 
-    ordered = regions.repartition("region").sortWithinPartitions("region", "node")
+    # The first members of a region become its pivots, so they come in a pseudo-random order.
+    ordered = regions.repartition("region").sortWithinPartitions("region", F.xxhash64("node"))
     return ordered.mapInArrow(compare, "node bigint, root bigint, links bigint")
-
-
-def _overlaps(values: np.ndarray, bounds: np.ndarray, members: slice) -> np.ndarray:
-    """How many values each pair of some sets has in common, by products of incidence matrices."""
-    bounds = bounds[members.start : members.stop + 1]
-    size = len(bounds) - 1
-    distinct, columns = np.unique(values[bounds[0] : bounds[-1]], return_inverse=True)
-    rows, width = owners(bounds), max(_MATRIX_CELLS // size, 1)
-    common = np.zeros((size, size), np.int64)
-    for first in range(0, len(distinct), width):
-        within = (first <= columns) & (columns < first + width)
-        incidence = np.zeros((size, min(width, len(distinct) - first)), np.float32)
-        incidence[rows[within], columns[within] - first] = 1
-        common += (incidence @ incidence.T).astype(np.int64)
-    return common

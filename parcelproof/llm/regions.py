@@ -1,7 +1,7 @@
 """What the similarity joins share: comparing a large region in tiles, and naming components.
 
-A *region* is a set of nodes that one task compares with each other, as a matrix. It reports for
-each node how many links it has and one node of its component, and never the pairs themselves.
+A *region* is a set of nodes that one task joins with each other. It reports for each node how
+many links it has and one node of its component, and never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -13,28 +13,25 @@ from parcelproof.functions import derive, project, summarize
 from parcelproof.operators.joins import lookup_join
 from parcelproof.sources.folders import materialize
 
-# How many of the low bits of ``apart`` the tiles use.
-TILE_BITS = 2
-
 
 def in_tiles(members: DataFrame, chunk: str, partners: str) -> DataFrame:
     """Divide each ``region`` into one for each pair of its chunks, so that no task takes it whole.
 
-    A member is in chunk number ``chunk`` and must meet those below number ``partners``. Members
-    that share a bit of ``apart`` are not to be compared, and so each pair counts in one tile only.
+    A member is in chunk number ``chunk`` and must meet those in the array ``partners``. Its
+    ``side`` is 0 where its chunk meets itself, and else -1 or 1 for the lower or higher chunk.
     """
-    met = derive(derive(members, chunk=chunk), partner=f"explode(sequence(0, {partners} - 1))")
+    met = derive(derive(members, chunk=chunk), partner=f"explode({partners})")
     return project(
         met,
-        *(column for column in members.columns if column not in ("region", "apart")),
+        *members.drop("region").columns,
         region="concat(region, '/', least(chunk, partner), 'x', greatest(chunk, partner))",
-        apart="apart | CASE WHEN chunk < partner THEN 1 WHEN chunk > partner THEN 2 ELSE 0 END",
+        side="INT(sign(chunk - partner))",
     )
 
 
-def compared_here(apart: np.ndarray) -> np.ndarray:
-    """Which pairs of different members of a region share no bit of ``apart``."""
-    return ((apart[:, None] & apart) == 0) & ~np.eye(len(apart), dtype=bool)
+def counted_here(sides: np.ndarray) -> np.ndarray:
+    """Which pairs of different members count in a tile. Each pair does in exactly one."""
+    return (sides[:, None] == -sides) & ~np.eye(len(sides), dtype=bool)
 
 
 def first_reachable(linked: np.ndarray) -> np.ndarray:

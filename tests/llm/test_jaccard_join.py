@@ -5,11 +5,15 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
 
 from parcelproof.llm import jaccard_join
+from parcelproof.llm.batches import bounds_of
 from parcelproof.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicates
+from parcelproof.llm.voronoi import BitSets, find_links
 from tests.llm.corpus import DOCS, ODD_TEXTS, frame, with_decoys, words
 from tests.support import brute_force
 
@@ -48,15 +52,41 @@ def edited(chance, original: list[str], edits: int) -> str:
 
 @pytest.fixture
 def compared_regions(monkeypatch):
-    """The names of the regions that a join ends up comparing."""
-    names, compare = set(), jaccard_join._compare
+    """The size of each region that a join hands to a task, by name."""
+    sizes, compare = {}, jaccard_join._compare
 
-    def watched(regions, similarity):
-        names.update(row.region for row in regions.select("region").distinct().collect())
-        return compare(regions, similarity)
+    def watched(regions, join):
+        sizes.update(regions.groupBy("region").count().collect())
+        return compare(regions, join)
 
     monkeypatch.setattr(jaccard_join, "_compare", watched)
-    return names
+    return sizes
+
+
+@pytest.fixture(scope="module")
+def arcs():
+    """Overlapping arcs of a circle of numbers, which have no rare part and lie at all distances."""
+    chance, circle = random.Random(2), [*range(120)] * 2
+    spans = ((chance.randrange(120), chance.randint(50, 70)) for _ in range(600))
+    return [circle[start : start + size] for start, size in spans]
+
+
+@pytest.mark.parametrize("pivots", [1, 4, 9])
+@pytest.mark.parametrize("similarity", [Fraction(n, 20) for n in (10, 15, 19, 20)])
+def test_windows_spare_comparisons_and_lose_no_link(arcs, similarity, pivots):
+    sizes, is_guest = np.array([len(arc) for arc in arcs]), np.arange(len(arcs)) % 5 == 0
+    sets = Mock(wraps=BitSets(np.concatenate(arcs), bounds_of(sizes), slice(0, len(arcs))))
+    linked = find_links(sets, sizes, is_guest, similarity, pivots)
+
+    incidence = np.array([np.isin(range(120), arc) for arc in arcs], int)
+    common = incidence @ incidence.T
+    union = sizes[:, None] + sizes - common
+    expected = common * similarity.denominator >= union * similarity.numerator
+    expected &= ~np.outer(is_guest, is_guest) & ~np.eye(len(arcs), dtype=bool)
+    assert (linked == expected).all()
+    compared = sum(len(few) * len(many) for (few, many), _ in sets.common.call_args_list)
+    # A single pivot makes a single cell, and so has nothing to spare.
+    assert pivots == 1 or compared < (1.3 - similarity) * len(arcs) ** 2 / 2
 
 
 def test_odd_rows_thresholds_chains_and_twins(spark):
@@ -75,7 +105,7 @@ def test_odd_rows_thresholds_chains_and_twins(spark):
     assert_exact(with_decoys(frame(spark, DOCS, rows), "digest node block component_id"), rows)
 
 
-def test_clouds_of_near_copies_are_compared_in_tiles(spark, as_if_large, compared_regions):
+def test_clouds_of_near_copies_are_split_among_tasks(spark, as_if_large, compared_regions):
     chance = random.Random(1)
     boilerplate = " ".join(words(chance, 30))
     originals = [words(chance, 90) for _ in range(12)]
@@ -83,18 +113,15 @@ def test_clouds_of_near_copies_are_compared_in_tiles(spark, as_if_large, compare
     texts += [edited(chance, original, chance.randint(0, 3)) for original in originals * 6]
     texts += [f"{boilerplate} {' '.join(words(chance, chance.randint(2, 40)))}" for _ in range(80)]
     rows = list(zip(chance.sample(range(10**6), len(texts)), texts))
-    assert_exact(frame(spark, DOCS, rows), rows, JaccardJoin(region_size=20, tile_size=25))
-    assert any(re.search(r"/0x[1-9]", name) for name in compared_regions)
+    assert_exact(frame(spark, DOCS, rows), rows, JaccardJoin(chunk_size=12))
+    assert max(compared_regions.values()) <= 40
 
 
-def test_pivots_divide_regions_level_by_level_and_lose_no_link(spark, compared_regions):
-    # Overlapping arcs of one circle of words have no rare shingle, and lie at all distances.
-    chance, circle = random.Random(2), numbered(0, 120).split() * 2
-    arcs = ((chance.randrange(120), chance.randint(50, 70)) for _ in range(900))
-    rows = [(n, " ".join(circle[start : start + size])) for n, (start, size) in enumerate(arcs)]
-    join = JaccardJoin(similarity=0.98, width=2, pivots=8, region_size=16)
+def test_borders_between_the_cells_of_large_regions_lose_no_link(spark, arcs, compared_regions):
+    rows = [(n, " ".join(map(str, arc))) for n, arc in enumerate(arcs)]
+    join = JaccardJoin(similarity=0.95, width=2, chunk_size=40)
     assert_exact(frame(spark, DOCS, rows), rows, join)
-    assert any(re.fullmatch(r"\d+/\d+/\d+", name) for name in compared_regions)
+    assert any(re.fullmatch(r"\d+/0x1", name) for name in compared_regions)
 
 
 def test_one_row_of_each_group_stays(spark):
