@@ -31,6 +31,13 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(self.location, name))
 
+    def file_stamp(self, name: str) -> str | None:
+        """A text that changes whenever a file does. A subfolder has none."""
+        status = self._files.getFileStatus(self._path(self.location, name))
+        if status.isDirectory():
+            return None
+        return f"{status.getPath()} {status.getLen()} {status.getModificationTime()}"
+
     def size(self, name: str) -> int:
         """The bytes of all files in a subfolder."""
         return self._files.getContentSummary(self._path(self.location, name)).getLength()

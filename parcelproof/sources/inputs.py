@@ -6,12 +6,16 @@ from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from parcelproof.concurrency import in_parallel
 from parcelproof.sources.folders import Folder
 from parcelproof.sources.schemas import INPUT_TABLES, conform
 from parcelproof.sources.tables import StoredTable
 
+# The schemas of the files that have passed, by their stamps. Finding one out takes a Spark job.
+_ACCEPTED: dict[str, StructType] = {}
+
 
 class Inputs:
     """Input tables by name. A table is opened when it is first used."""
@@ -30,18 +34,24 @@ class Inputs:
         or unsuitable type raises ``SchemaError``. An absent table is an error once it is used.
         """
         folder = Folder(spark, location)
-        names = set(folder.names())
+        loaded = [table for table in INPUT_TABLES if folder.has(f"{table}/_versions")]
+        plain = [t for t in INPUT_TABLES if t not in loaded and folder.has(f"{t}.parquet")]
+        stamps = {table: folder.file_stamp(f"{table}.parquet") for table in plain}
 
         def open_table(table: str) -> DataFrame:
-            path = f"{folder.location}/{table}"
+            path, stamp = f"{folder.location}/{table}", stamps.get(table)
             if table in loaded:
                 return conform(StoredTable(spark, path).read(), table)
-            return conform(spark.read.parquet(f"{path}.parquet"), table)
+            reader = spark.read.schema(_ACCEPTED[stamp]) if stamp in _ACCEPTED else spark.read
+            found = reader.parquet(f"{path}.parquet")
+            rows = conform(found, table)
+            if stamp:
+                _ACCEPTED[stamp] = found.schema
+            return rows
 
-        loaded = [t for t in INPUT_TABLES if t in names and folder.has(f"{t}/_versions")]
-        present = [t for t in INPUT_TABLES if t in loaded or f"{t}.parquet" in names]
         inputs = cls(open_table)
-        in_parallel(spark, inputs.__getitem__, present)
+        unseen = [table for table in plain if stamps[table] not in _ACCEPTED]
+        in_parallel(spark, inputs.__getitem__, loaded + unseen)
         return inputs
 
     @classmethod

@@ -45,6 +45,13 @@ def test_unsuitable_tables_are_rejected(spark, with_scans, columns, complaint):
         Audit.of(spark, with_scans(**columns))
 
 
+def test_a_file_that_passed_is_checked_again_once_it_changes(spark, with_scans):
+    folder = with_scans()
+    assert [Audit.of(spark, folder).clean_scans.count() for _ in range(2)] == [1, 1]
+    with pytest.raises(SchemaError, match="origin_zip is missing"):
+        Audit.of(spark, with_scans(origin_zip=None))
+
+
 def test_further_columns_and_other_exact_numbers_are_accepted(spark, with_scans):
     folder = with_scans(actual_scale_weight=[Decimal("5.25")], package_length_in=[3], note=["x"])
     scan = Audit.of(spark, folder).clean_scans.first()
