@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from parcelproof.audit import billing, cleaning, fees, findings, gates, layouts, verdicts
 from parcelproof.audit.contract import Contract
 from parcelproof.audit.parcels import distinct_parcels
+from parcelproof.concurrency import in_parallel
 from parcelproof.operators.joins import lookup_join
 from parcelproof.settings import DEFAULTS, Settings
 from parcelproof.sources import schemas
@@ -75,6 +76,17 @@ class Audit:
             return self
         return self.using(shipment_audit=materialize(self.shipment_audit))
 
+    def sharing_aggregates(self) -> Audit:
+        """The same audit with its parcels and fee totals in scratch space.
+
+        Both the intermediate relations and the results start from them, unless those are stored.
+        """
+        if "shipment_audit" in self._given:
+            return self
+        shared = {"parcels": self.parcels, "fee_totals": self.fee_totals}
+        stored = in_parallel(self.parcels.sparkSession, materialize, shared.values())
+        return self.using(**dict(zip(shared, stored)))
+
     @cached_property
     def clean_scans(self) -> DataFrame:
         return cleaning.clean_scans(self.inputs[schemas.SCANS], self.settings)

@@ -105,13 +105,19 @@ class QualityReport:
         spark = self._relation(self._checks[0].relation).sparkSession
         return stack(in_parallel(spark, run_layer, layers.values()))
 
+    @cached_property
+    def _shared(self) -> Audit:
+        layers = {_LAYER_OF[check.relation] for check in self._checks}
+        is_shared = {"intermediate", "marts"} <= layers
+        return self._audit.sharing_aggregates() if is_shared else self._audit
+
     @cached_property
     def _audited(self) -> Audit:
-        return self._audit.computed_once()
+        return self._shared.computed_once()
 
     def _relation(self, name: str) -> DataFrame:
         is_result = name in (*LAYERS["marts"], accounting.RECOVERY_CONSERVED.source)
-        audit = self._audited if is_result else self._audit
+        audit = self._audited if is_result else self._shared
         if name == accounting.INVOICE_FOOTING.source:
             return accounting.footed_lines(audit.invoice_lines, audit.clean_fee_lines)
         if name == accounting.RECOVERY_CONSERVED.source:
