@@ -1,9 +1,10 @@
 """Connected components by repeated contraction, in joins and aggregations.
 
-Every node follows the node with the lowest pseudo-random rank within two steps of it, and the edges
-between different leaders form the next, smaller graph. Stars and cliques go in one round, and long
-chains shrink geometrically (Bögeholz, Brand and Todor, "In-database connected component analysis",
-2020). Each round is stored, so the plan does not grow and a lost executor costs one round at most.
+Every node votes for the node with the lowest pseudo-random rank within two steps of it, and its
+leader is whom that one votes for. The edges between different leaders form the next, smaller graph.
+Stars and cliques go in one round, and long chains shrink geometrically (Bögeholz, Brand and Todor,
+"In-database connected component analysis", 2020). Each round is stored, so the plan does not grow
+and a lost executor costs one round at most.
 """
 
 from __future__ import annotations
@@ -50,4 +51,7 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     ranked = [f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in arcs.columns]
     next_door = summarize(arcs, ["neighbour"], best=f"min(least({', '.join(ranked)}))")
-    return summarize(lookup_join(arcs, next_door, ["neighbour"]), ["node"], leader="min(best).id")
+    in_reach = lookup_join(arcs, next_door, ["neighbour"])
+    votes = materialize(summarize(in_reach, ["node"], choice="min(best).id"))
+    # Passing votes on joins only nodes, and saves rounds over the far more numerous edges.
+    return lookup_join(votes, votes.toDF("choice", "leader"), ["choice"]).select("node", "leader")
