@@ -6,11 +6,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelproof.session import runs_on_one_machine
 
+# The folder of the innermost ``scratch_scope`` that this thread is in.
+_SCOPE: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """Lists a folder and keeps small text files in it, through Hadoop's file system API."""
@@ -107,8 +111,24 @@ def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterato
         yield _copy(rows, folder, reader or rows.sparkSession)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes within a ``with`` block when the block ends.
+
+    Store the block's results elsewhere before then: DataFrames made in it may not be read after.
+    """
+    with _shared_folder(spark).passing_scratch("scope") as folder:
+        outer = _SCOPE.set(folder)
+        try:
+            yield
+        finally:
+            _SCOPE.reset(outer)
+
+
 def _shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only on a single machine may that be unset."""
+    if scope := _SCOPE.get():
+        return Folder(spark, scope)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared:
         return Folder(spark, shared)

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from parcelproof.session import session_conf
 from parcelproof.sources import tables
-from parcelproof.sources.folders import materialize, materialized, scratch_folder
+from parcelproof.sources.folders import materialize, materialized, scratch_folder, scratch_scope
 from parcelproof.sources.tables import Layout, Step, StoredTable
 
 KEYED = Layout(key=["id"], partition_by=["state"], bloom_filters=["id"])
@@ -120,3 +120,19 @@ def test_a_cluster_without_a_shared_folder_is_an_error():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "rows")
+
+
+def test_a_scope_frees_its_own_scratch_space_even_after_a_failure(spark, rows):
+    def stored_file() -> Path:
+        return Path(materialize(rows(0, 3)).inputFiles()[0].removeprefix("file:"))
+
+    before = stored_file()
+    with scratch_scope(spark):
+        outer = stored_file()
+        with pytest.raises(TimeoutError), scratch_scope(spark):
+            inner = stored_file()
+            raise TimeoutError
+        later = stored_file()
+        assert outer.exists() and later.exists() and not inner.exists()
+    assert not outer.exists() and not later.exists()
+    assert before.exists() and stored_file().parents[2] == before.parents[2]
