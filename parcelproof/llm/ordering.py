@@ -7,7 +7,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from parcelproof.functions import project
@@ -40,14 +39,15 @@ class KeyRanges:
         """Ranges of about ``range_weight`` each, or heavier ones if there would be over 131,072.
 
         A hash of its key marks a row with a chance in proportion to its weight, and every sixteenth
-        mark is a cut. About two million marks are collected at most.
+        mark is a cut. One task sorts the marks, about two million at most, and returns the cuts.
         """
         weights = materialize(project(rows, key=key, weight=weight))
         total = weights.selectExpr("coalesce(sum(weight), 0)").first()[0]
         stride = max(range_weight, total // _MAX_RANGES, _MARKS_PER_RANGE) // _MARKS_PER_RANGE
-        marked = weights.where(f"pmod(xxhash64(key), {stride}) < weight").select("key").distinct()
-        marks = np.sort(marked.toArrow()["key"].to_numpy())
-        return cls(tuple(marks[_MARKS_PER_RANGE::_MARKS_PER_RANGE].tolist()))
+        marked = weights.where(f"pmod(xxhash64(key), {stride}) < weight")
+        is_cut = f"(mark, n) -> n > 0 AND n % {_MARKS_PER_RANGE} = 0"
+        cuts = marked.selectExpr(f"filter(sort_array(collect_set(key)), {is_cut})").first()[0]
+        return cls(tuple(cuts))
 
     def number(self, key: str) -> str:
         """The number of a key's range."""
