@@ -1,14 +1,16 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the one before it kept, and the folder of tables. Its
-result is written as Parquet and read again, so no stage is ever computed twice.
+result is written as Parquet and read again, so no stage is ever computed twice, and a run that was
+stopped can go on after its last finished stage.
 
-    spark-submit corpus_pipeline.py FOLDER_OF_TABLES NEW_OUTPUT_FOLDER
+    spark-submit corpus_pipeline.py FOLDER_OF_TABLES OUTPUT_FOLDER [--resume]
 """
 
 from __future__ import annotations
 
-import sys
+import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +20,8 @@ from parcelproof.llm.jaccard_join import drop_near_duplicates
 from parcelproof.llm.mixing import whole_documents
 from parcelproof.llm.presets import read_table
 from parcelproof.session import get_session
-from parcelproof.sources.folders import materialize
+from parcelproof.sources.folders import materialize, scratch_folder, scratch_scope
+from parcelproof.sources.tables import Step, StoredTable
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -83,13 +86,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Texts of any length are used whole, columns beyond ``DOCUMENT_COLUMNS`` are dropped, and every
     stage turns an empty table into an empty one.
     """
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *_, last = store_stages(spark, sf_dir, scratch_folder(spark, "corpus")).values()
+    return last.read()
+
+
+def store_stages(
+    spark: SparkSession, sf_dir: str, output: str, resume: bool = False
+) -> dict[str, StoredTable]:
+    """Store each stage's result as a table of its name in ``output``, and free its scratch space.
+
+    With ``resume``, a stage is skipped if it was stored from the same folder of tables and from the
+    latest result of the stage before it. The folder's tables must not have changed since.
+    """
+    docs, origin, stored = read_table(spark, sf_dir, "documents"), 0, {}
+    for name, stage in STAGES:
+        table = stored[name] = StoredTable(spark, f"{output}/{name}")
+        # A step carries the number of the version that it wrote, which tells if that is the latest.
+        latest, series = table.version(), f"{str(sf_dir).rstrip('/')}@{origin}"
+        if not (resume and latest.includes(Step(series, latest.number))):
+            with scratch_scope(spark):
+                table.replace(stage(spark, docs, sf_dir), step=Step(series, latest.number + 1))
+        docs, origin = table.read(), table.version().number
+    return stored
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and print how many rows each stage has and where they lie."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, mix and pack documents.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets a table for each stage")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that are finished")
+    given = parser.parse_args(arguments)
+    stored = store_stages(get_session(), given.tables, given.output, given.resume)
+    for name, table in stored.items():
+        print(f"{name}: {table.read().count():,} rows in", *table.folders())
 
 
 if __name__ == "__main__":
-    if len(sys.argv) != 3:
-        sys.exit(__doc__)
-    run(get_session(), sys.argv[1]).write.parquet(sys.argv[2])
+    main()
