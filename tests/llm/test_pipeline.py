@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -64,3 +65,41 @@ def test_every_stage_takes_an_empty_table(spark, tmp_path):
     frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, LABELS, []).write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_resumes_and_never_keeps_a_stale_stage(
+    spark, folder, tmp_path, monkeypatch, capsys
+):
+    started, broken, interim = [], set(), []
+
+    def dropping(name, doc_id):
+        def stage(spark, docs, sf_dir):
+            started.append(name)
+            copy = materialize(docs)
+            interim.extend(copy.inputFiles())
+            if name in broken:
+                raise TimeoutError
+            return copy.where(f"doc_id != {doc_id}")
+
+        return name, stage
+
+    def stages_run(tables, *options):
+        started.clear()
+        corpus_pipeline.main([str(tables), str(tmp_path / "output"), *options])
+        return started
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [dropping("first", 0), dropping("second", 1)])
+    assert stages_run(folder, "--resume") == ["first", "second"]
+    assert stages_run(folder, "--resume") == []
+    assert capsys.readouterr().out.count("second: 478 rows") == 2
+
+    broken.add("second")
+    with pytest.raises(TimeoutError):
+        stages_run(folder)
+    broken.clear()
+    assert stages_run(folder, "--resume") == ["second"]
+
+    frame(spark, DOCUMENTS, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert stages_run(tmp_path, "--resume") == ["first", "second"]
+    assert stages_run(folder, "--resume") == ["first", "second"]
+    assert interim and not any(Path(file.removeprefix("file:")).exists() for file in interim)
