@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from parcelproof.functions import derive
+from parcelproof.functions import derive, summarize
 from parcelproof.llm.batches import (
     bounds_of,
     from_lists,
@@ -67,14 +67,13 @@ def shared_shingles(texts: DataFrame, text_bytes: int, width: int, least: Fracti
     blocks = max(ceil(text_bytes / _BLOCK_BYTES), shuffle_partitions(texts.sparkSession))
 
     def count(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
-        hashes, _ = shingle_sets(_distinct_texts(block)["text"].combine_chunks(), width)
+        hashes, _ = shingle_sets(block["text"].combine_chunks(), width)
         return _messages(key[0].as_py(), *_sorted_counts(hashes), counters=blocks)
 
     def select(block: pa.Table, answers: pa.Table) -> pa.Table:
-        return _select_shared(_distinct_texts(block), answers, width, least)
+        return _select_shared(block, answers, width, least)
 
-    thinned = texts.mapInArrow(_first_copies, texts.schema)
-    dealt = derive(thinned, block=f"pmod(xxhash64(digest), {blocks})").groupBy("block")
+    dealt = _in_blocks(texts, blocks).groupBy("block")
     messages = dealt.applyInArrow(
         count, "sender bigint, counter bigint, first bigint, tags array<int>, counts array<int>"
     )
@@ -86,6 +85,17 @@ def shared_shingles(texts: DataFrame, text_bytes: int, width: int, least: Fracti
     )
 
 
+def _in_blocks(texts: DataFrame, blocks: int) -> DataFrame:
+    """Each distinct text once, in its ``block``, for the price of one shuffle.
+
+    A much-copied text arrives from every task. Spark drops those copies as they stream out of its
+    sort, so a block's size in memory does not grow with the number of tasks.
+    """
+    thinned = texts.mapInArrow(_first_copies, texts.schema)
+    dealt = derive(thinned, block=f"pmod(xxhash64(digest), {blocks})").repartition("block")
+    return summarize(dealt, ["block", "digest"], text="first(text)")
+
+
 def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Let each text through once per task, so that no group of copies floods its block."""
     seen = set()
@@ -95,10 +105,6 @@ def _first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         seen.update(rows)
 
 
-def _distinct_texts(block: pa.Table) -> pa.Table:
-    return block.take(pc.index_in(block["digest"].unique(), block["digest"].combine_chunks()))
-
-
 def _sorted_counts(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered = np.sort(hashes)
     bounds = run_bounds(ordered)
