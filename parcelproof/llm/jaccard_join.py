@@ -7,8 +7,9 @@ that are too large for a task, and tasks carry it on recursively, as ``voronoi``
 
 Unrelated texts are all at distance 1 from each other, and so in every window of every pivot. The
 recursion therefore starts not from the whole corpus but from *neighbourhoods*. Linked texts must
-share one of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006), and all texts with such a
-shingle join the neighbourhood of the first of them. None of these steps can lose a link.
+share one of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006) and be of like size. All
+texts of a size class with such a shingle join the neighbourhood of the first of them, so a long text
+is not sent to all the short ones that it quotes. None of these steps can lose a link.
 """
 
 from __future__ import annotations
@@ -125,15 +126,23 @@ def _reaches(similarity: Fraction, intersection: str, union: str) -> str:
     return f"{similarity.denominator}L * {intersection} >= {similarity.numerator}L * ({union})"
 
 
+def _size_class(shingles: str) -> str:
+    """A number that goes up by one each time that a set grows eightfold."""
+    return f"length(bin({shingles})) div 3"
+
+
 def _neighbourhoods(sets: DataFrame, twins: DataFrame, join: JaccardJoin) -> DataFrame:
     """The first regions. A pair that meets in several counts in the first, so members list the
     ``earlier`` ones that they are in. The first of some twins stands for all, with their weight."""
     share = join.similarity
     needed = f"({share.numerator} * n_shingles + {share.denominator - 1}) div {share.denominator}"
     rarest = f"explode(slice(shared, 1, INT(size(shared) - {needed}) + 1))"
-    postings = project(sets, "node", shingle=rarest)
-    holders = summarize(postings, ["shingle"], host="min(node)", texts="count(*)")
-    hosted = lookup_join(postings, holders.where("texts > 1"), ["shingle"], "inner")
+    # A pair meets in the class of its smaller text, which has at least the needed shingles.
+    classes = f"explode(sequence({_size_class(needed)}, {_size_class('n_shingles')}))"
+    classed = derive(project(sets, "node", "n_shingles", shingle=rarest), size_class=classes)
+    postings = project(classed, "node", clue="xxhash64(shingle, size_class)")
+    holders = summarize(postings, ["clue"], host="min(node)", texts="count(*)")
+    hosted = lookup_join(postings, holders.where("texts > 1"), ["clue"], "inner")
     hosts = summarize(hosted, ["node"], hosts="sort_array(collect_set(host))")
     members = materialize(
         hosts.join(twins.drop("shape"), "node").join(

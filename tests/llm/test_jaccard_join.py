@@ -10,7 +10,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from parcelproof.llm import jaccard_join
+from parcelproof.llm import jaccard_join, shingles
 from parcelproof.llm.batches import bounds_of
 from parcelproof.llm.jaccard_join import JaccardJoin, drop_near_duplicates, near_duplicates
 from parcelproof.llm.voronoi import BitSets, find_links
@@ -124,6 +124,33 @@ def test_borders_between_the_cells_of_large_regions_lose_no_link(spark, arcs, co
     assert any(re.fullmatch(r"\d+/0x1", name) for name in compared_regions)
 
 
+def test_an_anthology_does_not_meet_the_short_texts_that_it_quotes(spark, compared_regions):
+    quoted = [numbered(0, 60, f"story{n}x") for n in range(80)]
+    rows = list(enumerate([*quoted, " ".join(quoted), " ".join(quoted[1:])]))
+    assert_exact(frame(spark, DOCS, rows), rows)
+    assert list(compared_regions.values()) == [2]
+
+
+@pytest.mark.parametrize("similarity", [Fraction(3, 4), Fraction(1, 20)])
+def test_links_reach_across_size_classes(spark, similarity):
+    sizes = [2, 3, 4, 5, 23, 24, 31, 32, 41, 42, 191, 192, 255, 256, 340, 341]
+    rows = [(size, numbered(0, size)) for size in sizes]
+    assert_exact(frame(spark, DOCS, rows), rows, JaccardJoin(similarity, width=1))
+
+
+def test_a_block_holds_one_copy_of_a_text_that_every_task_has(spark, monkeypatch):
+    held, select_shared = spark.sparkContext.accumulator(0), shingles._select_shared
+
+    def watched(block, *rest):
+        held.add(len(block))
+        return select_shared(block, *rest)
+
+    monkeypatch.setattr(shingles, "_select_shared", watched)
+    copies = spark.range(0, 600, 1, 12).selectExpr("'over and over' AS text", "X'01' AS digest")
+    (row,) = shingles.shared_shingles(copies, 13, 1, Fraction(1)).collect()
+    assert (row.n_shingles, row.shared, held.value) == (2, [], 1)
+
+
 def test_one_row_of_each_group_stays(spark):
     rows = [(2, numbered(0, 40)), (1, numbered(0, 41)), (3, None), (4, None), (5, "b"), (5, "b")]
     docs = with_decoys(frame(spark, DOCS, [*rows, (None, "c")]), "key copy")
