@@ -30,9 +30,14 @@ def count_at_most(value: str, ascending: str, length: int) -> str:
 
 @dataclass(frozen=True)
 class KeyRanges:
-    """Ranges of whole numbers. Range 0 ends below ``cuts[0]``, where range 1 starts, and so on."""
+    """Ranges of whole numbers, or of arrays of them, which are ordered like words.
 
-    cuts: tuple[int, ...]
+    Range 0 ends below ``cuts[0]``, where range 1 starts, and so on. Equal keys share a range, so
+    pair a key that may be hot with a number that breaks its ties.
+    """
+
+    cuts: tuple[int | list[int], ...]
+    key_type: str
 
     @classmethod
     def balanced(cls, rows: DataFrame, key: str, weight: str, range_weight: int) -> KeyRanges:
@@ -47,10 +52,10 @@ class KeyRanges:
         marked = weights.where(f"pmod(xxhash64(key), {stride}) < weight")
         is_cut = f"(mark, n) -> n > 0 AND n % {_MARKS_PER_RANGE} = 0"
         cuts = marked.selectExpr(f"filter(sort_array(collect_set(key)), {is_cut})").first()[0]
-        return cls(tuple(cuts))
+        return cls(tuple(cuts), dict(weights.dtypes)["key"])
 
     def number(self, key: str) -> str:
         """The number of a key's range."""
         # As one text, which Spark turns into an array once, the cuts are one node of the plan.
-        cuts = f"from_json('{list(self.cuts)}', 'array<bigint>')"
+        cuts = f"from_json('{list(self.cuts)}', 'array<{self.key_type}>')"
         return count_at_most(key, cuts, len(self.cuts))

@@ -19,7 +19,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parcelproof.functions import derive, project
 from parcelproof.llm.batches import bounds_of, owners, places, text_slices, to_lists
@@ -77,9 +76,9 @@ def pack_documents(
     document, from ``start`` among its ``doc_tokens``, lie at which ``offset``.
 
     Every document ends with the end id, which is all that a null or empty text has. No id is lost,
-    however long a text or sentence is. A null order comes first, and ties go by a hash of id and
-    text. Repeated rows are each packed. Other columns are ignored, an empty table gives no
-    sequence, and the result does not depend on partitioning.
+    however long a text or sentence is. A null order comes first. Ties go by a hash of id and text,
+    and are spread over tasks like other rows. Repeated rows are each packed. Other columns are
+    ignored, an empty table gives no sequence, and the result does not depend on partitioning.
     """
     # Each Python worker unpickles this once, so its tasks share the dictionary that they fill.
     shared = docs.sparkSession.sparkContext.broadcast((load_tokenizer(tokenizer_file), {}))
@@ -93,11 +92,12 @@ def pack_documents(
                 next_id += len(sequences)
                 yield sequences
 
-    rows = project(docs, "text", place=nulls_first(order), doc_id="BIGINT(doc_id)")
+    place = f"array({nulls_first(order)}, xxhash64(BIGINT(doc_id), text))"
+    rows = project(docs, "text", place=place, doc_id="BIGINT(doc_id)")
     weight = "ifnull(octet_length(text), 0) + 4"
     stretches = KeyRanges.balanced(rows, "place", weight, stretch_bytes)
     dealt = derive(rows, stretch=stretches.number("place")).repartition("stretch")
-    ordered = dealt.sortWithinPartitions("place", F.xxhash64("doc_id", "text"))
+    ordered = dealt.sortWithinPartitions("stretch", "place").drop("place")
     return ordered.mapInArrow(pack, SEQUENCE_SCHEMA)
 
 

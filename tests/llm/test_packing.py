@@ -2,6 +2,7 @@
 
 import os
 import random
+from collections import Counter
 from itertools import accumulate, combinations, pairwise
 from pathlib import Path
 
@@ -112,5 +113,16 @@ def test_prose_is_cut_only_between_sentences_with_little_padding(spark, tokenize
     assert sum(piece.length for piece in pieces) > 0.98 * capacity
 
 
+def test_rows_that_tie_in_the_order_are_spread_over_stretches(spark, tokenizer_file):
+    chance = random.Random(4)
+    docs = frame(spark, DOCS, [(n, prose(chance, 2)) for n in range(1200)])
+    packed = pack_documents(docs, tokenizer_file, WINDOWS, "doc_id div 600", stretch_bytes=8000)
+    pieces = sequence_pieces(packed).where("start = 0").select("sequence_id", "offset", "doc_id")
+    stream = sorted(pieces.collect())
+    halves = [sorted(piece.doc_id for piece in half) for half in (stream[:600], stream[600:])]
+    assert halves == [list(range(600)), list(range(600, 1200))]
+    assert max(Counter(piece.sequence_id >> 32 for piece in stream).values()) < 200
+
+
 def test_an_empty_table(spark, tokenizer_file):
     assert pack_documents(frame(spark, DOCS, []), tokenizer_file, WINDOWS).collect() == []
