@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parcelproof.functions import derive
+from parcelproof.functions import derive, project
 from parcelproof.llm import presets
 from parcelproof.llm.jaccard_join import drop_near_duplicates
 from parcelproof.llm.mixing import whole_documents
@@ -66,9 +66,10 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The stream has a fixed pseudo-random order, which mingles the sources and parts the rows of a
     repeated document. A null or empty text is only its end id.
     """
-    copy = "row_number() OVER (PARTITION BY doc_id ORDER BY xxhash64(text))"
-    numbered = materialize(derive(docs.select("doc_id", "text"), copy=copy))
-    return presets.packed_pieces(numbered, order="xxhash64(doc_id, copy)")
+    drawn = project(docs, "doc_id", "text", draw="xxhash64(doc_id, text)")
+    copy = "row_number() OVER (PARTITION BY draw ORDER BY doc_id)"
+    numbered = materialize(derive(drawn, copy=copy))
+    return presets.packed_pieces(numbered, order="xxhash64(draw, copy)")
 
 
 STAGES = [
