@@ -8,8 +8,8 @@ that are too large for a task, and tasks carry it on recursively, as ``voronoi``
 Unrelated texts are all at distance 1 from each other, and so in every window of every pivot. The
 recursion therefore starts not from the whole corpus but from *neighbourhoods*. Linked texts must
 share one of their rarest shingles (Chaudhuri, Ganti and Kaushik, 2006) and be of like size. All
-texts of a size class with such a shingle join the neighbourhood of the first of them, so a long text
-is not sent to all the short ones that it quotes. None of these steps can lose a link.
+texts of a size class with such a shingle join the neighbourhood of the first of them, so a long
+text is not sent to all the short ones that it quotes. None of these steps can lose a link.
 """
 
 from __future__ import annotations
