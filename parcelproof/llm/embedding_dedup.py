@@ -3,18 +3,22 @@
 Where a list is saturated even at its full length, the links of the whole component are counted
 exactly instead, and never listed. Vectors within half the threshold angle of the component's mean
 are all linked to each other, so only the rest need comparing, in tiles.
+
+Saturated lists also hide links that leave such a *cloud*. So it is covered with balls, and each is
+compared with every outside vector within its radius plus the threshold angle of its centre. By the
+triangle inequality, no other vector can be linked to it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import acos, cos
+from math import acos, ceil, cos
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from parcelproof.functions import derive, project, summarize
+from parcelproof.functions import derive, project, stack, summarize
 from parcelproof.llm.batches import whole_groups
 from parcelproof.llm.nn_descent import Descent, descend
 from parcelproof.llm.regions import counted_here, in_tiles, name_components
@@ -29,9 +33,13 @@ _IS_VALID = (
     "AND exists(embedding, x -> x != 0)"
 )
 
-# Narrows the core of a component by more than the rounding error of a cosine.
+# Narrows the core of a component, and widens a ball, by more than the rounding error of a cosine.
 _SLACK = 1e-9
 
+# A scan of the nodes takes about this many centres, and compares them with so many rows at a time.
+_CENTRES_PER_SCAN = 4096
+_SCAN_BLOCK_ROWS = 512
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, descent: Descent = Descent(), tile_size: int = 1024
@@ -70,8 +78,15 @@ def near_duplicate_vectors(
     counts = summarize(weighed, ["node"], links="sum(copies)")
     if not crowded.isEmpty():
         members = nodes.join(lookup_join(components, crowded, ["component"], "left_semi"), "node")
-        exact = _count_links(materialize(members), descent.threshold, tile_size)
-        counts = summarize(counts.unionByName(exact), ["node"], links="max(links)")
+        clouds = materialize(_with_centres(materialize(members)))
+        exact = _count_links(clouds, descent.threshold, tile_size)
+        within = summarize(counts.unionByName(exact), ["node"], links="max(links)")
+
+        placed = _with_components(nodes, components, crowded)
+        leaving = materialize(_leaving_links(clouds, placed, descent.threshold, tile_size))
+        both = within.unionByName(leaving.select("node", "links"))
+        counts = summarize(both, ["node"], links="sum(links)")
+        components = _merged(components, project(leaving, a="component", b="cloud"))
 
     groups = project(
         nodes.drop("vector").join(counts, "node", "left").join(components, "node", "left"),
@@ -88,9 +103,10 @@ def near_duplicate_vectors(
     return derive(judged, kept="vec_id <=> component_id", audited_recall=f"{graph.recall}D")
 
 
-def _count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+def _count_links(clouds: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """For each node, the copies of all other nodes of its component that it is linked to."""
-    marked = materialize(_with_cores(members, threshold))
+    in_core = f"(to_centre >= {cos(acos(threshold) / 2) + _SLACK}D) IS TRUE"
+    marked = project(clouds, "component", "node", "vector", "copies", in_core=in_core)
     sizes = summarize(
         marked,
         ["component"],
@@ -107,6 +123,116 @@ def _count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFr
         ),
         partners="sequence(0, IF(in_core, rim_chunks, rim_chunks + core_chunks) - 1)",
     )
+    with_rim = _links_in_tiles(tiles, threshold, ["node"])
+    return summarize(within_core.unionByName(with_rim), ["node"], links="sum(links)")
+
+
+def _leaving_links(
+    clouds: DataFrame, nodes: DataFrame, threshold: float, tile_size: int
+) -> DataFrame:
+    """Partial counts of the ``links`` between each ``cloud`` and other components, at both ends."""
+    covered = materialize(_in_balls(clouds, threshold, tile_size))
+    radius = f"acos(greatest(min(to_centre) - {_SLACK}D, -1D))"
+    chunks = f"INT(ceil(count(*) / {tile_size}))"
+    balls = materialize(
+        summarize(
+            covered,
+            ["region"],
+            cloud="first(component)",
+            centre="first(centre)",
+            reach=f"cos(least({radius} + {acos(threshold)}D, pi())) - {_SLACK}D",
+            inner_chunks=chunks,
+        )
+    )
+    visitors = _within_reach(nodes, balls)
+    sizes = summarize(visitors, ["region"], outer_chunks=chunks)
+    visited = sizes.join(balls.select("region", "cloud", "inner_chunks"), "region")
+    hosts = derive(covered.select(visitors.columns), inside="true")
+    meeting = hosts.unionByName(derive(visitors, inside="false"))
+    tiles = in_tiles(
+        lookup_join(meeting, materialize(visited), ["region"], "inner"),
+        chunk="IF(inside, -1 - pmod(hash(node), inner_chunks), pmod(hash(node), outer_chunks))",
+        partners="IF(inside, sequence(0, outer_chunks - 1), sequence(-inner_chunks, -1))",
+    )
+    return _links_in_tiles(tiles, threshold, ["node", "component", "cloud"]).where("links > 0")
+
+
+def _in_balls(clouds: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Put each node in a ``region`` whose ``centre`` is within twice the threshold angle of it.
+
+    That is its cloud's mean where possible. The other nodes choose centres among themselves.
+    """
+    least = cos(2 * acos(max(threshold, 0)))
+    is_central = f"(to_centre >= {least}D) IS TRUE"
+    central = derive(clouds.where(is_central), region="concat('mean of ', component)")
+    far = clouds.where(f"NOT ({is_central})")
+    if far.isEmpty():
+        return central
+    sizes = materialize(summarize(far, ["component"], chunks=f"ceil(count(*) / {tile_size})"))
+    chunk = "concat(component, '/', pmod(hash(node), chunks))"
+    chunked = project(lookup_join(far, sizes, ["component"]), *clouds.columns, region=chunk)
+
+    def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, groups in whole_groups(batches, "region"):
+            vectors = UnitVectors(rows["vector"])
+            found = [_leaders(vectors.cosines(group), least, group.start) for group in groups]
+            leaders, cosines = map(np.concatenate, zip(*found))
+            chosen = {
+                "centre": rows["vector"].take(leaders).cast(rows["centre"].type),
+                "to_centre": cosines,
+                "region": rows["node"].take(leaders).cast(rows["region"].type),
+            }
+            yield pa.record_batch(dict(zip(rows.column_names, rows.columns)) | chosen)
+
+    ordered = chunked.repartition("region").sortWithinPartitions("region", "node")
+    return central.unionByName(ordered.mapInArrow(cover, ordered.schema))
+
+
+def _leaders(cosines: np.ndarray, least: float, first: int) -> tuple[np.ndarray, np.ndarray]:
+    """A few leaders, numbered from ``first``: for each member one close to it, and their cosine."""
+    members, leaders = np.arange(len(cosines)), np.full(len(cosines), -1)
+    for member in members:
+        if leaders[member] < 0:
+            leaders[(leaders < 0) & (cosines[member] >= least)] = leaders[member] = member
+    return leaders + first, cosines[leaders, members]
+
+
+def _within_reach(nodes: DataFrame, balls: DataFrame) -> DataFrame:
+    """Each node with the ``region`` of each ball of another component that it could be linked to.
+
+    Of two clouds only the higher comes to the lower, so that no pair meets twice.
+    """
+    columns = ["component", "node", "vector", "copies"]
+    schema = project(nodes, *columns, region="STRING(NULL)").schema
+
+    def scan(some: pa.Table) -> DataFrame:
+        centres = {m.shape[1]: (rows, m) for rows, m in UnitVectors(some["centre"]).by_length()}
+        regions = some["region"].combine_chunks()
+        clouds, reaches = some["cloud"].to_numpy(), some["reach"].to_numpy()
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            step = _SCAN_BLOCK_ROWS
+            for block in (b[n : n + step] for b in batches for n in range(0, len(b), step)):
+                components = block["component"].to_numpy()
+                in_cloud = block["in_cloud"].to_numpy(zero_copy_only=False)
+                for rows, matrix in UnitVectors(block["vector"]).by_length():
+                    if matrix.shape[1] in centres:
+                        numbers, vectors = centres[matrix.shape[1]]
+                        own, other = components[rows, None], clouds[numbers]
+                        comes = np.where(in_cloud[rows, None], own > other, own != other)
+                        row, ball = (comes & (matrix @ vectors.T >= reaches[numbers])).nonzero()
+                        found = block.select(columns).take(rows[row])
+                        yield found.append_column("region", regions.take(numbers[ball]))
+
+        return materialize(nodes.mapInArrow(visit, schema))
+
+    scans = ceil(balls.count() / _CENTRES_PER_SCAN)
+    shares = (balls.where(f"pmod(hash(region), {scans}) = {n}").toArrow() for n in range(scans))
+    return stack(map(scan, filter(len, shares)))
+
+
+def _links_in_tiles(tiles: DataFrame, threshold: float, kept: list[str]) -> DataFrame:
+    """The ``kept`` columns of each row of each tile, and the copies that it ``links`` to there."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, groups in whole_groups(batches, "region"):
@@ -116,15 +242,37 @@ def _count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFr
                 ((vectors.cosines(tile) >= threshold) & counted_here(sides[tile])) @ copies[tile]
                 for tile in groups
             ]
-            yield pa.record_batch({"node": rows["node"], "links": np.concatenate(links)})
+            yield rows.select(kept).append_column("links", pa.array(np.concatenate(links)))
 
     ordered = tiles.repartition("region").sortWithinPartitions("region")
-    with_rim = ordered.mapInArrow(compare, "node bigint, links bigint")
-    return summarize(within_core.unionByName(with_rim), ["node"], links="sum(links)")
+    return ordered.mapInArrow(compare, project(tiles, *kept, links="BIGINT(NULL)").schema)
+
+
+def _with_components(nodes: DataFrame, components: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add each node's ``component``, which is itself if it has no link, and ``in_cloud``."""
+    marked = lookup_join(components, derive(crowded, in_cloud="true"), ["component"])
+    return project(
+        nodes.join(marked, "node", "left"),
+        *("node", "vector", "copies"),
+        component="ifnull(component, node)",
+        in_cloud="in_cloud IS TRUE",
+    )
+
+
+def _merged(components: DataFrame, bridges: DataFrame) -> DataFrame:
+    """The components once those that an edge (``a``, ``b``) names are one."""
+    merges = materialize(connected_components(bridges)).toDF("component", "merged")
+    renamed = project(
+        lookup_join(components, merges, ["component"]),
+        "node",
+        component="ifnull(merged, component)",
+    )
+    newly_linked = merges.toDF("node", "component").join(components, "node", "left_anti")
+    return renamed.unionByName(newly_linked)
 
 
-def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
-    """Mark as ``in_core`` the nodes within half the threshold angle of their component's mean."""
+def _with_centres(members: DataFrame) -> DataFrame:
+    """Add the mean of each node's component as its ``centre``, and the cosine ``to_centre``."""
 
     def dot(a: str, b: str) -> str:
         return f"aggregate(zip_with({a}, {b}, (x, y) -> x * y), 0D, (total, term) -> total + term)"
@@ -138,10 +286,9 @@ def _with_cores(members: DataFrame, threshold: float) -> DataFrame:
         ["component"],
         centre="sort_array(collect_list(struct(axis, value))).value",
     )
-    least = cos(acos(threshold) / 2) + _SLACK
     norms = f"sqrt({dot('scaled', 'scaled')} * {dot('centre', 'centre')})"
     return project(
         lookup_join(scaled, materialize(centres), ["component"]),
-        *("component", "node", "vector", "copies"),
-        in_core=f"(try_divide({dot('scaled', 'centre')}, {norms}) >= {least}D) IS TRUE",
+        *("component", "node", "vector", "copies", "centre"),
+        to_centre=f"try_divide({dot('scaled', 'centre')}, {norms})",
     )

@@ -8,6 +8,7 @@ import pytest
 
 from parcelproof.llm.embedding_dedup import near_duplicate_vectors
 from parcelproof.llm.nn_descent import Descent, descend
+from parcelproof.llm.regions import first_reachable
 from parcelproof.sources.folders import materialize
 from tests.llm.corpus import frame, with_decoys
 from tests.support import brute_force
@@ -27,6 +28,21 @@ def all_links(vectors: np.ndarray) -> np.ndarray:
     return (units @ units.T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
 
 
+def turned(degrees: float, axis: int) -> np.ndarray:
+    """The first axis, turned by so much towards another."""
+    angle = np.radians(degrees)
+    return np.cos(angle) * np.eye(32)[0] + np.sin(angle) * np.eye(32)[axis]
+
+
+def wrong_rows(spark, vectors: np.ndarray, *options) -> int:
+    """How many vectors get other links or another component than comparing all pairs gives."""
+    linked = all_links(vectors)
+    expected = zip(range(len(vectors)), linked.sum(axis=1), first_reachable(linked))
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    found = sorted(row[:3] for row in near_duplicate_vectors(rows, *options).collect())
+    return sum(a != b for a, b in zip(found, expected, strict=True))
+
+
 def test_pairs_clouds_and_overfull_lists_equal_brute_force(spark, as_if_large):
     shapes = [(1, 0)] * 200 + [(2, 0.22)] * 50 + [(12, 0.1), (40, 0), (90, 0.02), (120, 0.17)]
     vectors = clusters(1, *shapes)
@@ -40,6 +56,22 @@ def test_pairs_clouds_and_overfull_lists_equal_brute_force(spark, as_if_large):
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+def test_a_vector_and_a_second_cloud_that_touch_a_cloud_by_one_pair_join_it(spark):
+    chance = np.random.default_rng(3)
+    large = [turned(4, 1), turned(4, 2), *turned(0, 1) + chance.normal(0, 0.001, (5000, 32))]
+    second = [turned(22, 2), *turned(26, 2) + chance.normal(0, 0.001, (1000, 32))]
+    vectors = np.array([*large, *second, turned(22, 1)])
+    assert all_links(vectors)[: len(large), len(large) :].sum() == 2
+    assert wrong_rows(spark, vectors) == 0
+
+
+def test_links_that_leave_a_wide_cloud_are_found_all_around_it(spark, as_if_large):
+    ring = [turned(degrees, 1) for degrees in np.arange(0, 360, 0.5)]
+    beside = [0.9501 * ring[24 * n] + (1 - 0.9501**2) ** 0.5 * np.eye(32)[n] for n in range(2, 30)]
+    descent = Descent(neighbours=4, max_neighbours=8, tables=1, bucket_size=32, max_rounds=0)
+    assert wrong_rows(spark, np.array([*ring, *beside, *beside[:5]]), descent, 100) == 0
+
+
 def test_descent_recovers_from_a_poor_start_and_the_audit_tells_the_truth(spark, caplog):
     vectors = clusters(2, *[(25, 0.15)] * 16)
     linked = all_links(vectors)
