@@ -48,7 +48,8 @@ def near_duplicate_vectors(
 
     ``n_links`` counts the other rows found at or above the threshold; none below it ever counts.
     ``component_id`` is the smallest id that links lead to, and the row with that id is ``kept``.
-    ``audited_recall`` is the same on all rows.
+    ``audited_recall`` is the same on all rows. It leaves out saturated vectors, whose links are
+    exact, and is null where links are too rare for the audit to meet one.
 
     A vector that is null, empty or zero, or has a null or non-finite component, has no link, and
     nor have vectors of different lengths. Copies and repeated rows are searched for once and are
@@ -100,7 +101,8 @@ def near_duplicate_vectors(
         n_links="ifnull(n_links, 0)",
         component_id="ifnull(component_id, vec_id)",
     )
-    return derive(judged, kept="vec_id <=> component_id", audited_recall=f"{graph.recall}D")
+    recall = "DOUBLE(NULL)" if graph.recall is None else f"{graph.recall}D"
+    return derive(judged, kept="vec_id <=> component_id", audited_recall=recall)
 
 
 def _count_links(clouds: DataFrame, threshold: float, tile_size: int) -> DataFrame:

@@ -5,8 +5,10 @@ it lists and those that list it, and each node keeps the best that it has met. T
 from buckets of random hyperplanes, which converges much sooner than a start at random.
 
 A *link* is a pair at or above the threshold. A list that holds nothing but links is saturated: it
-may be hiding more, and is doubled. After each round the lists of a sample of nodes are audited
-against brute force, and new buckets are mixed in for as long as their recall is too low.
+may be hiding more, and is doubled. A node that is still saturated at the full length is left to the
+caller, who has to search for its links exactly. All others are *open*, and only they steer the
+descent, so that a cloud of near copies cannot outvote them. After each round a sample of them is
+audited against brute force, and new buckets are mixed in for as long as their recall is too low.
 """
 
 from __future__ import annotations
@@ -14,30 +16,38 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import acos, pi
 from statistics import fmean
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from parcelproof.functions import derive, one_of, project, summarize
-from parcelproof.llm.batches import whole_groups
-from parcelproof.llm.regions import first_reachable
+from parcelproof.functions import derive, project, stack, summarize
+from parcelproof.llm.batches import bounds_of, to_lists, whole_groups
+from parcelproof.llm.regions import first_reachable, in_tiles
 from parcelproof.llm.vectors import UnitVectors
 from parcelproof.operators.joins import lookup_join
 from parcelproof.sources.folders import materialize
 
-_AUDIT_BLOCK_ROWS = 2048
+_AUDIT_BLOCK_ROWS = 512
+_AUDITED_PER_SCAN = 8000
+
+# With more hyperplanes than this, tables are added to make up for the finer buckets.
+_BASE_PLANES = 4
 
 
 @dataclass(frozen=True)
 class Descent:
     """The cosine ``threshold`` of a link, and how hard links are looked for.
 
-    Lists start with ``neighbours`` places and grow to ``max_neighbours``. Buckets come from so many
-    ``tables`` and hold about ``bucket_size`` nodes at most. The audit takes ``audit_size`` nodes.
-    The descent ends once it has ``min_recall`` and a round adds less than the share ``min_gain``
-    to the links, or else after ``max_rounds``.
+    Lists start with ``neighbours`` places and grow to ``max_neighbours``. Buckets hold about
+    ``bucket_size`` nodes at most. They come from so many ``tables`` on a small input, and on a
+    larger one from as many as give a pair at the threshold the same chance to meet.
+
+    The audit takes ``audit_size`` nodes, and more until ``audit_linked`` of them have a link or it
+    has taken ``max_audit_size``. The descent ends once it has ``min_recall`` and a round adds less
+    than the share ``min_gain`` to the links of open nodes, or else after ``max_rounds``.
     """
 
     threshold: float = 0.95
@@ -50,6 +60,16 @@ class Descent:
     min_gain: float = 0.002
     max_rounds: int = 12
     seed: int = 0
+    audit_linked: int = 200
+    max_audit_size: int = 64_000
+
+    def tables_for(self, planes: int) -> int:
+        """The number of tables if each has so many hyperplanes."""
+        same_side = 1 - acos(self.threshold) / pi
+        missed, tables = (1 - same_side**_BASE_PLANES) ** self.tables, self.tables
+        while (1 - same_side**planes) ** tables > missed:
+            tables += 1
+        return tables
 
 
 @dataclass(frozen=True)
@@ -57,51 +77,64 @@ class NeighbourGraph:
     """``edges`` go from a ``node`` to a ``neighbour``. Those on its list have a ``cosine``.
 
     Edges marked ``spans`` join nodes of one component. Together they connect all that any link
-    ever seen connects, even one for which no list had room. ``recall`` is the audited share of a
-    node's links, up to the longest list, that are on its list.
+    ever seen connects, even one for which no list had room. ``recall`` is the audited share of an
+    open node's links to other open nodes that are on its list. It is None if the audit met no such
+    link and ended before it had seen all nodes.
     """
 
     edges: DataFrame
-    recall: float
+    recall: float | None
     rounds: int
 
 
 def descend(nodes: DataFrame, descent: Descent = Descent()) -> NeighbourGraph:
     """The graph of a stored table of nodes, each with a number ``node`` and a valid ``vector``."""
-    true_links = _audit_sample(nodes, descent)
     size = nodes.count()
-    proposals = _local_joins(_buckets(nodes, size, descent, 0), derive(nodes, floor="-2D"), descent)
+    buckets = _buckets(nodes, size, descent, 0)
+    proposals = _local_joins(_parts(buckets), derive(nodes, floor="-2D"), descent)
     edges = _merge(derive(proposals, found_in="0"), descent)
-    links, recall = _audit(edges, true_links, descent)
+    audit = _Audit(nodes, descent)
+    recall = audit.recall(edges)
 
     rounds = 0
     for rounds in range(1, descent.max_rounds + 1):
         groups = _neighbourhoods(edges, descent, rounds)
-        if recall < descent.min_recall:
-            groups = groups.unionByName(_buckets(nodes, size, descent, rounds))
+        # Clouds saturate within the parts of their buckets. What is left there has yet to meet.
+        if rounds == 1:
+            groups = groups.unionByName(_across_parts(_open(buckets, edges, descent), descent))
+        if recall is None or recall < descent.min_recall:
+            buckets = _buckets(_open(nodes, edges, descent), size, descent, rounds)
+            groups = stack([groups, _parts(buckets), _across_parts(buckets, descent)])
         proposals = _local_joins(groups, _with_floors(nodes, edges, descent), descent)
         fresh = derive(proposals, found_in=str(rounds))
         edges = _merge(edges.drop("links").unionByName(fresh), descent)
-        before, (links, recall) = links, _audit(edges, true_links, descent)
-        if recall >= descent.min_recall and links - before <= descent.min_gain * links:
+        recall = audit.recall(edges)
+        falls_short = recall is not None and recall < descent.min_recall
+        if not falls_short and _gain(edges, descent, rounds) <= descent.min_gain:
             break
-    if recall < descent.min_recall:
+    if recall is None:
+        logging.getLogger(__name__).warning("recall is unknown, as the audit met no link")
+    elif recall < descent.min_recall:
         logging.getLogger(__name__).warning("recall is only %.3f after %d rounds", recall, rounds)
     return NeighbourGraph(edges, recall, rounds)
 
 
 def _buckets(nodes: DataFrame, size: int, descent: Descent, round_number: int) -> DataFrame:
-    """Groups of nodes on the same sides of some random hyperplanes. Crowded ones are split."""
+    """Each node's ``bucket`` in each table, from its sides of some random hyperplanes.
+
+    In a crowded bucket it also has a random ``part``.
+    """
     planes = (size // descent.bucket_size).bit_length()
+    tables = descent.tables_for(planes)
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, matrix in UnitVectors(batch["vector"]).by_length():
                 length = matrix.shape[1]
                 chance = np.random.default_rng([descent.seed % 2**64, round_number, length])
-                for table in range(descent.tables):
+                for table in range(tables):
                     above = matrix @ chance.standard_normal((length, planes)) > 0
-                    codes = above @ 2 ** np.arange(planes) * descent.tables + table
+                    codes = above @ 2 ** np.arange(planes) * tables + table
                     columns = [batch["node"].take(rows), np.full(len(rows), length), codes]
                     yield pa.record_batch(columns, names=["node", "length", "code"])
 
@@ -109,7 +142,34 @@ def _buckets(nodes: DataFrame, size: int, descent: Descent, round_number: int) -
     parts = summarize(coded, ["length", "code"], parts=f"ceil(count(*) / {descent.bucket_size})")
     sized = lookup_join(coded, materialize(parts.where("parts > 2")), ["length", "code"])
     part = f"pmod(xxhash64({descent.seed}, {round_number}, code, node), parts)"
-    return project(sized, "node", group=f"concat_ws('/', length, code, {part})")
+    return project(sized, "node", bucket=f"concat_ws('/', {round_number}, length, code)", part=part)
+
+
+def _parts(buckets: DataFrame) -> DataFrame:
+    """A group for each bucket, or for each part of a crowded one."""
+    return project(buckets, "node", group="concat_ws('/', bucket, part)")
+
+
+def _across_parts(buckets: DataFrame, descent: Descent) -> DataFrame:
+    """Groups of bounded size in which every two nodes of a crowded bucket meet."""
+    crowded = project(buckets.where("part IS NOT NULL"), "node", region="bucket")
+    chunks = f"INT(greatest(ceil(count(*) / {descent.bucket_size}), 2))"
+    sizes = materialize(summarize(crowded, ["region"], chunks=chunks))
+    tiles = in_tiles(
+        lookup_join(crowded, sizes, ["region"], "inner"),
+        chunk="pmod(hash(node), chunks)",
+        partners="sequence(0, chunks - 1)",
+    )
+    # A group is compared whole, so a chunk meets itself wherever it meets another.
+    return project(tiles.where("side != 0"), "node", group="region")
+
+
+def _saturated(edges: DataFrame, descent: Descent) -> DataFrame:
+    return edges.where(f"links >= {descent.max_neighbours}").select("node").distinct()
+
+
+def _open(rows: DataFrame, edges: DataFrame, descent: Descent) -> DataFrame:
+    return rows.join(_saturated(edges, descent), "node", "left_anti")
 
 
 def _neighbourhoods(edges: DataFrame, descent: Descent, round_number: int) -> DataFrame:
@@ -208,33 +268,89 @@ def _merge(candidates: DataFrame, descent: Descent) -> DataFrame:
     return materialize(kept.where("spans OR cosine IS NOT NULL"))
 
 
-def _audit_sample(nodes: DataFrame, descent: Descent) -> dict[int, int]:
-    """The true number of links of each sampled node that has any, from a scan of all nodes."""
-    drawn = derive(nodes, draw=f"xxhash64({descent.seed}, node)").orderBy("draw")
-    sample = drawn.limit(descent.audit_size).toArrow()
+def _gain(edges: DataFrame, descent: Descent, round_number: int) -> float:
+    """The share of the open nodes' links that a round has found."""
+    links = edges.where(f"cosine >= {descent.threshold}D AND links < {descent.max_neighbours}")
+    return links.selectExpr(f"ifnull(avg(INT(found_in = {round_number})), 0D)").first()[0]
+
+
+class _Audit:
+    """The true links of a random sample of open nodes, which grows while too few have any."""
+
+    def __init__(self, nodes: DataFrame, descent: Descent):
+        self._undrawn = derive(nodes, draw=f"xxhash64({descent.seed}, node)")
+        self._nodes, self._descent = nodes, descent
+        self._true_links: list[DataFrame] = []
+        self._size, self._has_all = 0, False
+
+    def recall(self, edges: DataFrame) -> float | None:
+        """The mean recall of the sampled lists. Without a link, only a full audit proves 1."""
+        descent, shares = self._descent, self._shares(edges)
+        while (
+            len(shares) < descent.audit_linked
+            and self._size < descent.max_audit_size
+            and not self._has_all
+        ):
+            if self._widen(edges):
+                shares = self._shares(edges)
+        if shares:
+            return fmean(shares)
+        return 1.0 if self._has_all else None
+
+    def _widen(self, edges: DataFrame) -> bool:
+        """Draw another block of nodes, and tell whether it has any link."""
+        descent = self._descent
+        more = min(_AUDITED_PER_SCAN, descent.max_audit_size - self._size)
+        wanted = more if self._size else descent.audit_size
+        drawn = _open(self._undrawn, edges, descent).orderBy("draw").limit(wanted + 1).toArrow()
+        block, self._has_all = drawn[:wanted], len(drawn) <= wanted
+        if not len(block):
+            return False
+        self._size += len(block)
+        self._undrawn = self._undrawn.where(f"draw > {block['draw'][-1].as_py()}L")
+        links = materialize(_true_links(block, _open(self._nodes, edges, descent), descent))
+        if links.isEmpty():
+            return False
+        self._true_links.append(links)
+        return True
+
+    def _shares(self, edges: DataFrame) -> list[float]:
+        """For each sampled node with true links whose ends are both open, the share on its list."""
+        if not self._true_links:
+            return []
+        saturated = _saturated(edges, self._descent).toDF("neighbour")
+        due = _open(stack(self._true_links), edges, self._descent)
+        due = due.join(saturated, "neighbour", "left_anti")
+        links = edges.where(f"cosine >= {self._descent.threshold}D")
+        found = due.join(links, ["node", "neighbour"], "left")
+        shares = summarize(found, ["node"], share="count(cosine) / count(*)")
+        return [row.share for row in shares.collect()]
+
+
+def _true_links(sample: pa.Table, nodes: DataFrame, descent: Descent) -> DataFrame:
+    """Each ``neighbour`` of each sampled ``node`` that has too few to saturate, from a scan."""
     queries = {
         matrix.shape[1]: (sample["node"].to_numpy()[rows], matrix)
         for rows, matrix in UnitVectors(sample["vector"]).by_length()
     }
 
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        step = _AUDIT_BLOCK_ROWS
+    def find_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step, seen = _AUDIT_BLOCK_ROWS, dict.fromkeys(queries, 0)
         for block in (batch[n : n + step] for batch in batches for n in range(0, len(batch), step)):
             for rows, matrix in UnitVectors(block["vector"]).by_length():
-                if matrix.shape[1] in queries:
-                    asking, vectors = queries[matrix.shape[1]]
-                    others = asking[:, None] != block["node"].to_numpy()[rows]
-                    links = ((vectors @ matrix.T >= descent.threshold) & others).sum(axis=1)
-                    yield pa.record_batch({"node": asking, "links": links}).filter(links > 0)
-
-    counted = nodes.mapInArrow(count_links, "node bigint, links bigint")
-    return dict(summarize(counted, ["node"], links="sum(links)").collect())
-
-
-def _audit(edges: DataFrame, true_links: dict[int, int], descent: Descent) -> tuple[int, float]:
-    """The number of links on all lists, and the mean recall of the sampled nodes' lists."""
-    links = edges.where(f"cosine >= {descent.threshold}D")
-    audited = f"IF({one_of('node', true_links)}, node, NULL)"
-    found = dict(summarize(links, [audited], links="count(*)").collect())
-    shares = [found.get(node, 0) / min(n, descent.max_neighbours) for node, n in true_links.items()]
-    return sum(found.values()), fmean(shares or [1.0])
+                if (length := matrix.shape[1]) in queries:
+                    (asking, vectors), others = queries[length], block["node"].to_numpy()[rows]
+                    query, other = (vectors @ matrix.T >= descent.threshold).nonzero()
+                    is_link = asking[query] != others[other]
+                    links = np.bincount(query[is_link], minlength=len(asking))
+                    seen[length] += links
+                    # A node with too many is dropped anyway, so they are only counted.
+                    has_few = seen[length] < descent.max_neighbours
+                    listed = others[other[is_link & has_few[query]]]
+                    found = [asking, links, to_lists(listed, bounds_of(links * has_few))]
+                    yield pa.record_batch(found, ["node", "links", "listed"]).filter(links > 0)
+
+    by_block = nodes.mapInArrow(find_links, "node bigint, links bigint, listed array<bigint>")
+    whole = summarize(by_block, ["node"], links="sum(links)", listed="collect_set(listed)")
+    few = whole.where(f"links < {descent.max_neighbours}")
+    return project(few, "node", neighbour="explode(flatten(listed))")

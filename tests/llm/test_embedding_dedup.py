@@ -34,6 +34,16 @@ def turned(degrees: float, axis: int) -> np.ndarray:
     return np.cos(angle) * np.eye(32)[0] + np.sin(angle) * np.eye(32)[axis]
 
 
+def bare_pairs(seed: int, count: int) -> np.ndarray:
+    """So many random unit vectors, and then for each a partner just above the threshold."""
+    axes = np.linalg.qr(np.random.default_rng(seed).normal(size=(count, 32, 2))).Q
+    return np.vstack([axes[..., 0], axes @ [0.9501, (1 - 0.9501**2) ** 0.5]])
+
+
+def stored_nodes(spark, vectors: np.ndarray):
+    return materialize(frame(spark, VECTORS, enumerate(vectors.tolist())).toDF("node", "vector"))
+
+
 def wrong_rows(spark, vectors: np.ndarray, *options) -> int:
     """How many vectors get other links or another component than comparing all pairs gives."""
     linked = all_links(vectors)
@@ -91,6 +101,41 @@ def test_descent_recovers_from_a_poor_start_and_the_audit_tells_the_truth(spark,
     assert found.sum(axis=1).max() == 24
 
 
+def test_a_cloud_does_not_hide_missed_pairs_from_the_audit(spark):
+    nodes = stored_nodes(spark, np.vstack([bare_pairs(4, 40), clusters(5, (2000, 0.01))]))
+    graph = descend(nodes, Descent(tables=1, audit_size=20, max_rounds=0))
+    found = graph.edges.where("node < 80 AND cosine >= 0.95").count()
+    assert found < 80 and graph.recall == pytest.approx(found / 80)
+
+
+def test_an_audit_without_links_widens_and_never_guesses(spark):
+    nodes = stored_nodes(spark, np.vstack([bare_pairs(4, 20), clusters(6, *[(1, 0)] * 2000)]))
+    poor = Descent(tables=1, audit_size=5, max_rounds=0)
+    graph = descend(nodes, poor)
+    found = graph.edges.where("cosine >= 0.95").count()
+    assert found < 40 and graph.recall == pytest.approx(found / 40)
+    assert descend(nodes, replace(poor, max_audit_size=5)).recall is None
+
+
+def test_an_unknown_recall_is_null(spark):
+    rows = frame(spark, VECTORS, enumerate(np.eye(8).tolist()))
+    found = near_duplicate_vectors(rows, Descent(audit_size=2, max_audit_size=4))
+    assert sorted(map(tuple, found.collect())) == [(n, 0, n, True, None) for n in range(8)]
+
+
+def test_pairs_at_the_threshold_meet_however_many_planes_there_are(spark):
+    graph = descend(stored_nodes(spark, bare_pairs(7, 2000)), Descent(bucket_size=4, max_rounds=0))
+    assert graph.edges.where("cosine >= 0.95").count() >= 0.995 * 4000
+
+
+def test_pairs_meet_across_the_parts_of_a_crowded_bucket(spark):
+    # All vectors are so alike that few planes part them, and only partners are linked.
+    vectors = np.hstack([np.ones((1200, 1)), 0.01 * bare_pairs(8, 600)])
+    descent = Descent(threshold=1 - 1e-5, neighbours=1, tables=1, bucket_size=64, max_rounds=1)
+    graph = descend(stored_nodes(spark, vectors), descent)
+    assert graph.edges.where(f"cosine >= {descent.threshold}D").count() >= 0.99 * 1200
+
+
 def test_odd_vectors_ids_and_the_threshold(spark):
     invalid = [None, [], [0, -0.0], [1, None], [1, float("nan")], [1, float("-inf")]]
     above, below = ([c, sign * (1 - c * c) ** 0.5] for c, sign in ((0.950001, 1), (0.949999, -1)))
