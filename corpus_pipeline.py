@@ -87,8 +87,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Texts of any length are used whole, columns beyond ``DOCUMENT_COLUMNS`` are dropped, and every
     stage turns an empty table into an empty one.
     """
-    *_, last = store_stages(spark, sf_dir, scratch_folder(spark, "corpus")).values()
-    return last.read()
+    docs, output = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{output}/{name}")
+            docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
+    return docs
 
 
 def store_stages(

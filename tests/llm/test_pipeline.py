@@ -67,6 +67,14 @@ def test_every_stage_takes_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_run_writes_its_stages_as_plain_parquet(spark, folder, monkeypatch):
+    stages = [("first", lambda spark, docs, sf_dir: docs.where("doc_id < 7"))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    file, *_ = corpus_pipeline.run(spark, folder).inputFiles()
+    stored = Path(file.removeprefix("file:")).parent
+    assert stored.name == "first" and spark.read.parquet(str(stored)).count() == 7
+
+
 def test_a_stopped_run_resumes_and_never_keeps_a_stale_stage(
     spark, folder, tmp_path, monkeypatch, capsys
 ):
