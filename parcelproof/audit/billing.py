@@ -25,7 +25,7 @@ from parcelproof.functions import (
     project,
     summarize,
 )
-from parcelproof.operators.joins import lookup_join
+from parcelproof.operators.joins import key_join, lookup_join
 from parcelproof.operators.ranking import number_rows
 
 _INVOICE_ORDER = ("invoice_received_at", "invoice_date", "source_channel", "invoice_number")
@@ -114,9 +114,37 @@ def charges_across_invoices(
     return listed.withColumn("all_invoice_numbers", either).drop("longer_list")
 
 
-def shipment_billing(lines: DataFrame, fee_totals: DataFrame, parcels: DataFrame) -> DataFrame:
-    """Every billed tracking id, scanned or not, with its fees ruled on."""
-    charges = charges_across_invoices(lines, fee_totals)
+def with_sole_lines(
+    charges: DataFrame, lines: DataFrame, fee_totals: DataFrame, claimed: Sequence[str] = CLAIMED
+) -> DataFrame:
+    """Extend ``charges_across_invoices`` by the lines and fees of other ids, with one line each.
+
+    Such a line needs no combining. It meets its fees in a shuffle by tracking id alone, which then
+    serves the join to its parcel too.
+    """
+    summaries = derive(
+        _line_summaries(lines, claimed),
+        distinct_invoice_number_count="BIGINT(invoice_number IS NOT NULL)",
+        all_invoice_numbers="invoice_number",
+    )
+    sole = _unpack(summaries.drop("invoice_number"), claimed)
+    own = project(
+        fee_totals, "tracking_id", invoice="invoice_number", own_fees="fees", own_kinds="fee_kinds"
+    )
+    # Spark would make a plain equality a part of the shuffle's key.
+    same_invoice = "primary_invoice_number >= invoice AND primary_invoice_number <= invoice"
+    every = charges.unionByName(sole, allowMissingColumns=True)
+    filled = {
+        "fees": F.expr("coalesce(fees, own_fees)"),
+        "fee_kinds": F.expr("coalesce(fee_kinds, own_kinds)"),
+        "fees_all_lines": F.expr(f"coalesce(fees_all_lines, {fees.sum_of_one('own_fees')})"),
+    }
+    joined = key_join(every, own, ["tracking_id"], where=same_invoice)
+    return joined.withColumns(filled).selectExpr(*charges.columns)
+
+
+def shipment_billing(charges: DataFrame, parcels: DataFrame) -> DataFrame:
+    """The charges of every billed tracking id, scanned or not, with its fees ruled on."""
     ruled = fees.rule_on_totals(charges.join(fees.addresses(parcels), "tracking_id", "left"))
     return derive(
         ruled, unauthorized_accessorial_all_lines_usd=fees.unauthorized_amount("fees_all_lines")

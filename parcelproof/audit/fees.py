@@ -37,6 +37,8 @@ ITEMIZED_FEES = {
     "ADDRESS_CORRECTION": "unauthorized_address_correction_fee",
 }
 
+_SUMMED = ("billed", *AUTHORIZATION_RULES)
+
 
 def addresses(parcels: DataFrame) -> DataFrame:
     """The evidence that the rules read, per parcel."""
@@ -73,8 +75,12 @@ def total_fees(fee_lines: DataFrame, tariff: DataFrame) -> DataFrame:
 
 def sum_of_fees(times: str) -> str:
     """An aggregate that adds up several charges' ``fees``, each taken ``times`` times."""
-    fields = ("billed", *AUTHORIZATION_RULES)
-    return _struct({name: f"sum(fees.{name} * {times})" for name in fields})
+    return _struct({name: f"sum(fees.{name} * {times})" for name in _SUMMED})
+
+
+def sum_of_one(fees: str) -> str:
+    """What ``sum_of_fees`` gives for a single charge that is taken once."""
+    return _struct({name: f"{fees}.{name}" for name in _SUMMED})
 
 
 def unauthorized_amount(fees: str) -> str:

@@ -112,12 +112,17 @@ def bloom_filtered(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     This goes before an exact join to keys that are too many to broadcast. Their Bloom filter never
     is, since it has a fixed number of words; with very many keys it merely lets more through.
     """
+    return bloom_split(rows, wanted)[0]
+
+
+def bloom_split(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``bloom_filtered``, and the rest. All rows of a key go the same way."""
     key_hash = f"xxhash64({', '.join(wanted.columns)})"
     word = f"pmod(shiftright({key_hash}, 18), {_BLOOM_WORDS})"
     bits = " | ".join(f"shiftleft(1L, INT(shiftright({key_hash}, {n}) & 63))" for n in (0, 6, 12))
     bloom = summarize(project(wanted, _word=word, _bits=bits), ["_word"], _bits="bit_or(_bits)")
-    maybe = F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0")
-    return rows.join(F.broadcast(bloom), maybe, "left_semi")
+    words, maybe = F.broadcast(bloom), F.expr(f"_word = {word} AND (~_bits & ({bits})) = 0")
+    return rows.join(words, maybe, "left_semi"), rows.join(words, maybe, "left_anti")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """What all tasks read from files, and the most rows that any one read from a shuffle."""
+    """What all tasks read from files and shuffled, and the most rows that a shuffle gave one."""
 
     rows_read: int = 0
     bytes_read: int = 0
     most_rows_in_a_task: int = 0
+    rows_shuffled: int = 0
+    bytes_shuffled: int = 0
 
 
 @contextmanager
@@ -48,5 +50,7 @@ def work_done(spark: SparkSession, scratch: Path) -> Iterator[Work]:
             if metrics:
                 work.rows_read += metrics["Input Metrics"]["Records Read"]
                 work.bytes_read += metrics["Input Metrics"]["Bytes Read"]
+                work.rows_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work.bytes_shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 shuffled = metrics["Shuffle Read Metrics"]["Total Records Read"]
                 work.most_rows_in_a_task = max(work.most_rows_in_a_task, shuffled)
