@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parcelproof.functions import derive, project, stack
+from parcelproof.session import session_conf
 from parcelproof.sources.folders import Folder
 
 # An append or merge writes only its own rows. Beyond this many subfolders, the latest are folded
 # into one, with any before them of a similar size. A row is thus rewritten only a few times in all.
 MAX_SUBFOLDERS = 16
 
+_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class Step(NamedTuple):
     """A numbered piece of work, such as a stream's batch. A table applies each only once."""
@@ -34,11 +37,16 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's files are written and arranged, so that lookups skip most of them."""
+    """How a table's files are written and arranged, so that lookups skip most of them.
+
+    With ``open_files``, a task writes to that many partitions side by side. Rows that come in the
+    order of their key are then not sorted again.
+    """
 
     key: Sequence[str] = ()
     partition_by: Sequence[str] = ()
     bloom_filters: Sequence[str] = ()
+    open_files: int = 0
 
 
 @dataclass(frozen=True)
@@ -250,11 +258,16 @@ class StoredTable:
     def _write(self, state: Version, rows: DataFrame, layout: Layout) -> str:
         folder = f"{state.number + 1:08}-{uuid.uuid4().hex[:12]}"
         if layout.key:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.key)
+            leading = () if layout.open_files else layout.partition_by
+            rows = rows.sortWithinPartitions(*leading, *layout.key)
         writer = rows.write.option("parquet.bloom.filter.adaptive.enabled", "true")
         for column in layout.bloom_filters:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", "true")
-        writer.parquet(f"{self.location}/{folder}", partitionBy=list(layout.partition_by) or None)
+        # Spark sorts the remaining rows as soon as it has reached its limit of writers.
+        conf = {_WRITERS: str(layout.open_files + 1)} if layout.open_files else {}
+        with session_conf(rows.sparkSession, conf):
+            partitions = list(layout.partition_by) or None
+            writer.parquet(f"{self.location}/{folder}", partitionBy=partitions)
         return folder
 
     def _commit(self, state: Version, step: Step | None) -> None:
