@@ -12,6 +12,7 @@ from parcelproof.queries import QUERIES
 from parcelproof.sources.schemas import INPUT_TABLES, RAW_TABLES
 from tests.support.compare import assert_same_rows, by_key, by_sql, duck, records
 from tests.support.shipper import Shipper
+from tests.support.work import work_done
 
 
 @pytest.fixture
@@ -105,3 +106,15 @@ def test_registered_views_show_merged_rows_and_kept_relations(spark, results, tm
     assert elsewhere.table("default.clean_scans").count() == 3
     reopened.store(after)
     assert elsewhere.table("default.clean_scans").count() == 5
+
+
+def test_the_quarantine_shuffles_only_the_scans_of_repeated_ids(spark, results, tmp_path):
+    shipper = Shipper()
+    for number in [*range(2000), 1]:
+        shipper.scan(f"T{number}")
+    shipper.scan("T0", actual_scale_weight="9")
+    audit = Audit.of(spark, shipper.write(tmp_path / "given")).sharing_aggregates()
+    with work_done(spark, tmp_path) as work:
+        quarantined = build.quarantine_scans(audit, results)
+    assert [row["tracking_id"] for row in records(quarantined)] == ["T0", "T0"]
+    assert work.rows_shuffled < 100
