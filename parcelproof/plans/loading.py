@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelproof.audit.relations import Audit
 from parcelproof.concurrency import in_parallel
@@ -64,7 +65,9 @@ def _ingest(landing: str, target: Results, bytes_per_batch: int, table: str) ->
 
     def store(lines: DataFrame, batch_id: int) -> None:
         step = Step("landed files", batch_id)
-        records = files.parse_json_lines(lines, table).persist()
+        # Only a misfit needs its text and its file once it is parsed.
+        origin = {name: F.expr(f"IF(problem IS NULL, NULL, {name})") for name in lines.columns}
+        records = files.parse_json_lines(lines, table).withColumns(origin).persist()
         try:
             misfits = records.where("problem IS NOT NULL").selectExpr("file", "line", "problem")
             rejected.append(misfits.count())

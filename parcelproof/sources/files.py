@@ -31,6 +31,13 @@ _LOSSLESS_WRITING = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# One task reads a whole gzip file, so none may be large.
+_COMPRESSED = {
+    "compression": "gzip",
+    "zlib.compress.level": "BEST_SPEED",
+    "maxRecordsPerFile": "100000",
+}
+
 _SHAPES = {
     "date": r"^\d{4}-\d\d-\d\d$",
     "timestamp_ntz": r"^\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6}0*)?)?)?$",
@@ -47,6 +54,11 @@ def write_files(rows: DataFrame, folder: str, file_format: str) -> None:
     rows.write.options(**_LOSSLESS_WRITING).save(folder, file_format)
 
 
+def land_files(rows: DataFrame, folder: str) -> None:
+    """``write_files`` as gzipped JSON lines. Plain ones repeat every field's name in every row."""
+    rows.write.options(**_LOSSLESS_WRITING, **_COMPRESSED).json(folder)
+
+
 def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
     """A table from CSV whose header names its columns in order. A misfit raises ``SchemaError``."""
     as_text = ", ".join(f"{column} string" for column in [*COLUMNS[table], "malformed"])

@@ -135,3 +135,18 @@ def test_misfits_are_kept_aside_and_later_files_are_added(spark, tmp_path):
     assert shown(columns["actual_scale_weight"], measures) == "3 1 1 None"
     columns = by_key(profile.column_profile({FEES: target[FEES].read()}), "column_name")
     assert shown(columns["tracking_id"], measures) == "0 0 0 0"
+
+
+def test_compressed_landing_files_are_small_and_load_without_loss(spark, messy, tmp_path):
+    given, target = Inputs.from_folder(spark, messy), Results(spark, tmp_path / "loaded")
+    for table in RAW_TABLES:
+        files.write_files(given[table], f"{tmp_path}/plain/{table}", "json")
+        files.land_files(given[table], f"{tmp_path}/landing/{table}")
+    plain, landed = (
+        sum(file.stat().st_size for file in tmp_path.glob(f"{folder}/*/part-*"))
+        for folder in ("plain", "landing")
+    )
+    assert landed < plain / 5
+    assert not any(loading.ingest_raw_files(f"{tmp_path}/landing", target).values())
+    for table in RAW_TABLES:
+        assert_same_rows(target[table].read(), given[table])
