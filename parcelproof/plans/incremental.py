@@ -7,7 +7,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from parcelproof.audit.cleaning import drop_untracked
-from parcelproof.audit.parcels import distinct_parcels
 from parcelproof.audit.relations import Audit
 from parcelproof.functions import (
     case,
@@ -19,14 +18,16 @@ from parcelproof.functions import (
     summarize,
     zero_sum,
 )
-from parcelproof.operators.joins import key_join, rows_with_keys
-from parcelproof.sources.folders import materialized
+from parcelproof.operators.joins import bloom_filtered, key_join
+from parcelproof.sources.folders import materialized, scratch_scope
 from parcelproof.sources.tables import Step, StoredTable
 
+_EVIDENCE = ("clean_scans", "invoice_lines", "clean_fee_lines")
+_OUTCOME = ("audit_status", "total_recoverable_usd")
 _CHANGE_TYPES = (
     ("old IS NULL", "'INSERTED'"),
     ("new IS NULL", "'DELETED'"),
-    ("old != new", "'UPDATED'"),
+    ("is_updated", "'UPDATED'"),
 )
 _CLAIM_STATES = (
     ("new_recoverable_usd IS NULL", "'WITHDRAWN'"),
@@ -40,32 +41,61 @@ def reaudit_delivery(
 ) -> None:
     """Bring a stored audit up to date for the tracking ids that newly arrived raw rows name.
 
-    ``audit`` reads all rows, the delivery's included. Only the named ids' rows are shuffled and
-    audited, and only their results are written. Scans go first, so that the bills of a house
-    number, which every delivery names, are not fetched at all. Doing it twice does no harm.
+    ``audit`` reads all rows, the delivery's included. Only the named ids are audited, and only
+    their results are written. Doing it twice does no harm.
     """
-    named = stack(
+    with materialized(named_ids(delivery).distinct()) as touched:
+        reaudit_ids(stored_audit, audit, touched, covering=touched, step=step)
+
+
+def named_ids(delivery: Iterable[DataFrame]) -> DataFrame:
+    """The tracking id of each raw row that has one."""
+    return stack(
         project(drop_untracked(raw), tracking_id=normalize_tracking_id("tracking_id"))
         for raw in delivery
     )
-    with (
-        materialized(named.distinct()) as touched,
-        materialized(distinct_parcels(rows_with_keys(audit.clean_scans, touched))) as parcels,
-    ):
-        parcel_ids = parcels.selectExpr("tracking_id")
-        narrowed = Audit(audit.inputs, audit.settings).using(
-            parcels=parcels,
-            invoice_lines=rows_with_keys(audit.invoice_lines, parcel_ids),
-            clean_fee_lines=rows_with_keys(audit.clean_fee_lines, parcel_ids),
-        )
-        stored_audit.merge(narrowed.shipment_audit, covering=touched, step=step)
 
 
-def audit_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """What became of each parcel between two versions of the shipment audit."""
-    whole_row = f"struct({', '.join(before.columns)})"
-    both = project(before, "tracking_id", old=whole_row).join(
-        project(after, "tracking_id", new=whole_row), "tracking_id", "full"
+def reaudit_ids(
+    stored_audit: StoredTable,
+    audit: Audit,
+    wanted: DataFrame,
+    covering: DataFrame,
+    step: Step | None = None,
+) -> None:
+    """Merge in the audit of the ``wanted`` tracking ids, and remove the rest of ``covering``.
+
+    A Bloom filter keeps the rows of other ids out of the shuffles. The few that pass it drop out
+    where they fail to meet a wanted parcel.
+    """
+    if stored_audit.version().includes(step):
+        return
+    whole = Audit(audit.inputs, audit.settings)
+    likely = {name: bloom_filtered(whole.relation(name), wanted) for name in _EVIDENCE}
+    with scratch_scope(stored_audit.spark):
+        narrowed = whole.using(**likely).sharing_aggregates()
+        parcels = narrowed.parcels.repartition("tracking_id").join(wanted, "tracking_id")
+        stored_audit.merge(narrowed.using(parcels=parcels).shipment_audit, covering, step)
+
+
+def audit_changes(
+    before: DataFrame, after: DataFrame, merged: DataFrame | None = None
+) -> DataFrame:
+    """What became of each parcel between two versions of the shipment audit.
+
+    Given the tracking ids that were ``merged`` in between, only their rows are shuffled whole.
+    """
+
+    def side_by_side(old: DataFrame, new: DataFrame, columns: Iterable[str], how: str) -> DataFrame:
+        row = f"struct({', '.join(columns)})"
+        return project(old, "tracking_id", old=row).join(
+            project(new, "tracking_id", new=row), "tracking_id", how
+        )
+
+    rewritten = (v if merged is None else bloom_filtered(v, merged) for v in (before, after))
+    updated = side_by_side(*rewritten, before.columns, "inner").where("old != new")
+    both = side_by_side(before, after, _OUTCOME, "full").join(
+        project(updated, "tracking_id", is_updated="true"), "tracking_id", "left"
     )
     return project(
         both,
@@ -73,7 +103,7 @@ def audit_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         change_type=case(_CHANGE_TYPES, otherwise="'UNCHANGED'"),
         **{
             f"{side}_{column}": f"{side}.{column}"
-            for column in ("audit_status", "total_recoverable_usd")
+            for column in _OUTCOME
             for side in ("old", "new")
         },
     )

@@ -130,3 +130,22 @@ def test_an_amended_rate_moves_only_its_parcels(spark, tmp_path, results):
         "UNBILLED": "AWAITING_INVOICE 0.00",
         "HUGE": "CLEAN 0.00",
     }
+
+
+def test_changes_are_the_same_when_only_the_merged_rows_are_compared(spark, as_if_large):
+    def version(**notes):
+        listed = ", ".join(f"('{name}', 'CLEAN', 0, {note})" for name, note in notes.items())
+        columns = "tracking_id, audit_status, total_recoverable_usd, note"
+        return spark.sql(f"VALUES {listed} AS t({columns})")
+
+    before = version(untouched="1", same="NULL", filled="NULL", gone="1")
+    after = version(untouched="1", same="NULL", filled="2", fresh="1")
+    merged = spark.sql("VALUES 'same', 'filled', 'filled', 'gone', 'fresh' AS t(tracking_id)")
+    changes = by_key(incremental.audit_changes(before, after, merged))
+    assert {key: row["change_type"] for key, row in changes.items()} == {
+        "untouched": "UNCHANGED",
+        "same": "UNCHANGED",
+        "filled": "UPDATED",
+        "gone": "DELETED",
+        "fresh": "INSERTED",
+    }

@@ -10,6 +10,7 @@ from parcelproof.session import session_conf
 from parcelproof.sources import tables
 from parcelproof.sources.folders import materialize, materialized, scratch_folder, scratch_scope
 from parcelproof.sources.tables import Layout, Step, StoredTable
+from tests.support.work import work_done
 
 KEYED = Layout(key=["id"], partition_by=["state"], bloom_filters=["id"])
 
@@ -136,3 +137,12 @@ def test_a_scope_frees_its_own_scratch_space_even_after_a_failure(spark, rows):
         assert outer.exists() and later.exists() and not inner.exists()
     assert not outer.exists() and not later.exists()
     assert before.exists() and stored_file().parents[2] == before.parents[2]
+
+
+def test_reading_after_a_merge_does_not_shuffle_untouched_rows(spark, tmp_path, rows, as_if_large):
+    table = StoredTable(spark, tmp_path / "table", KEYED)
+    table.replace(rows(0, 5000))
+    table.merge(rows(0, 1, "new"), covering=spark.range(2))
+    with work_done(spark, tmp_path) as work:
+        assert content(table) == [(0, "new"), *((number, "old") for number in range(2, 5000))]
+    assert work.rows_shuffled < 100
