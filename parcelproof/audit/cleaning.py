@@ -21,8 +21,11 @@ def drop_untracked(raw: DataFrame) -> DataFrame:
     return raw.where("tracking_id IS NOT NULL")
 
 
-def clean_scans(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Warehouse scans with tidy codes, measures to two places, volume, ZIP prefixes and date."""
+def clean_scans(raw: DataFrame, settings: Settings = DEFAULTS, **extra: str) -> DataFrame:
+    """Warehouse scans with tidy codes, measures to two places, volume, ZIP prefixes and date.
+
+    ``extra`` adds columns computed from the raw row.
+    """
     sides = ("package_length_in", "package_width_in", "package_height_in")
     return project(
         drop_untracked(raw),
@@ -42,6 +45,7 @@ def clean_scans(raw: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         scan_date="CAST(scan_timestamp AS DATE)",
         dock_departure_timestamp="dock_departure_timestamp",
         legacy_expected_cost_usd="expected_cost",
+        **extra,
     )
 
 

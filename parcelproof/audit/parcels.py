@@ -42,13 +42,21 @@ def summarize_conflicts(conflicting: DataFrame) -> DataFrame:
     )
 
 
+def scan_digest(scans: DataFrame) -> str:
+    """A 64-bit digest that is the same for cleaned scans that agree."""
+    # The hash skips a null, and so is told where they are.
+    return f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in _values(scans))})"
+
+
+def _values(scans: DataFrame) -> list[str]:
+    return [column for column in scans.columns if column != "tracking_id"]
+
+
 def _versions(scans: DataFrame) -> DataFrame:
     """Each id's ``scan`` with the lowest 64-bit digest, and the highest digest of any of its scans.
 
     Both combine before the shuffle, so an id with any number of scans sends one row per task.
     """
-    values = [column for column in scans.columns if column != "tracking_id"]
-    # The hash skips a null, and so is told where they are.
-    digest = f"xxhash64({', '.join(f'{value}, {value} IS NULL' for value in values)})"
-    packed = project(scans, "tracking_id", scan=f"struct({digest} AS digest, {', '.join(values)})")
+    scan = f"struct({scan_digest(scans)} AS digest, {', '.join(_values(scans))})"
+    packed = project(scans, "tracking_id", scan=scan)
     return summarize(packed, ["tracking_id"], highest_digest="max(scan.digest)", scan="min(scan)")

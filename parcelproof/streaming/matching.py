@@ -3,37 +3,32 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.internal import InternalFunction
 from pyspark.sql.streaming import StreamingQuery
 
 from parcelproof.audit.cleaning import clean_edi_invoices, clean_scans
-from parcelproof.audit.parcels import distinct_parcels
+from parcelproof.audit.parcels import scan_digest
 from parcelproof.audit.relations import Audit
-from parcelproof.functions import derive, normalize_tracking_id, one_of, project, week_start
-from parcelproof.operators.joins import pair_join, rows_with_keys
+from parcelproof.functions import keep, literal, one_of, project, summarize, week_start
+from parcelproof.operators.joins import pair_join
+from parcelproof.plans.incremental import reaudit_ids
 from parcelproof.plans.results import Results
 from parcelproof.settings import DEFAULTS, Settings
 from parcelproof.sources.folders import materialized
 from parcelproof.sources.inputs import Inputs
-from parcelproof.sources.schemas import EDI_INVOICES, RAW_TABLES, SCANS
+from parcelproof.sources.schemas import COLUMNS, EDI_INVOICES, RAW_TABLES, SCANS
 from parcelproof.streaming.feeds import ArrivalLog, Feeds, batch_step, rows_of_feed
 
 BILLING_WINDOW_DAYS = 45
 
-# How many rows of each feed the audit's state keeps for one tracking id.
-ROWS_IN_STATE = 64
-
 
 def start_shipment_audit(
     feeds: Feeds, contract_tables: Inputs, results: Results, settings: Settings = DEFAULTS
 ) -> StreamingQuery:
     """Keep ``shipment_audit`` equal to the audit of all rows that have arrived.
 
-    Keyed state holds each tracking id's rows, and a batch re-audits the ids it names from there,
-    at a cost that follows its own size. An id with ``ROWS_IN_STATE`` rows or more is *crowded*: its
-    state stops growing, and its rows come from a log of all arrivals. That log is searched only for
-    a crowded id whose scans agree, and so never for a carrier's house number or a blank label.
+    The rows lie in a log, by feed and week. Keyed state holds a few numbers per tracking id: the
+    weeks that its rows span, and whether its scans agree. A batch re-audits the parcels it names
+    from their weeks alone. No week is read for a carrier's house number or a blank label.
     """
     table = results["shipment_audit"]
     log = ArrivalLog(feeds.spark, table.location)
@@ -44,11 +39,12 @@ def start_shipment_audit(
         with materialized(batch, feeds.spark) as stored:
             log.add(stored.where("feed IS NOT NULL").selectExpr(*arrivals.columns), step)
             touched = stored.where("feed IS NULL")
-            history = _whole_history(touched, log, settings)
+            parcels = keep(touched, "is_parcel")
+            history = {feed: log.rows(feed, weeks) for feed, weeks in _weeks_of(parcels).items()}
             audit = Audit(contract_tables.replacing(history), settings)
-            table.merge(audit.shipment_audit, covering=touched, step=step)
+            reaudit_ids(table, audit, parcels.selectExpr("tracking_id"), touched, step)
 
-    both = _rows_by_id(arrivals).unionByName(arrivals, allowMissingColumns=True)
+    both = _whereabouts(arrivals, settings).unionByName(arrivals, allowMissingColumns=True)
     return feeds.start(both.writeStream.outputMode("update").foreachBatch(reaudit), table.location)
 
 
@@ -106,38 +102,45 @@ def scan_invoice_pairs(
     )
 
 
-def _rows_by_id(arrivals: DataFrame) -> DataFrame:
-    """For each tracking id, up to ``ROWS_IN_STATE`` of its rows in each feed, as ``kept_<feed>``.
-
-    Unlike ``collect_list``, this aggregate is bounded in each task as well as in the state.
-    """
+def _whereabouts(arrivals: DataFrame, settings: Settings) -> DataFrame:
+    """For each tracking id, whether it ``is_parcel``, and the ``spans`` of its rows by feed."""
     raw_id = f"coalesce({', '.join(f'{table}.tracking_id' for table in RAW_TABLES)})"
-    tracked = arrivals.where(f"{raw_id} IS NOT NULL")
-    named = derive(tracked, tracking_id=normalize_tracking_id(raw_id))
-    kept = (
-        InternalFunction.collect_top_k(F.col(table), ROWS_IN_STATE, False).alias(f"kept_{table}")
-        for table in RAW_TABLES
+    scanned = (f"{SCANS}.{column}" for column in COLUMNS[SCANS] if column != "tracking_id")
+    as_scans = project(arrivals, "feed", "week", *scanned, tracking_id=raw_id)
+    digest = scan_digest(clean_scans(as_scans, settings))
+    named = project(
+        clean_scans(as_scans, settings, feed="feed", week="week"),
+        "tracking_id",
+        "feed",
+        "week",
+        digest=f"IF(feed = {literal(SCANS)}, {digest}, NULL)",
+    )
+    weeks = (f"IF(feed = {literal(table)}, unix_date(week), NULL)" for table in RAW_TABLES)
+    spans = (f"struct(min({week}) AS earliest, max({week}) AS latest)" for week in weeks)
+    return summarize(
+        named,
+        ["tracking_id"],
+        is_parcel="min(digest) = max(digest)",
+        has_undated="bool_or(week IS NULL)",
+        spans=f"array({', '.join(spans)})",
     )
-    return named.groupBy("tracking_id").agg(*kept)
-
-
-def _whole_history(touched: DataFrame, log: ArrivalLog, settings: Settings) -> dict[str, DataFrame]:
-    """By raw table, every row of those touched ids that may be parcels."""
-
-    def from_state(ids: DataFrame, table: str) -> DataFrame:
-        return ids.selectExpr(f"inline(array_compact(kept_{table}))")
 
-    def from_log(ids: DataFrame, table: str) -> DataFrame:
-        named = derive(log.rows(table), parcel=normalize_tracking_id("tracking_id"))
-        return rows_with_keys(named, project(ids, parcel="tracking_id")).drop("parcel")
 
-    sizes = ", ".join(f"size(array_compact(kept_{table}))" for table in RAW_TABLES)
-    is_crowded = f"greatest({sizes}) >= {ROWS_IN_STATE}"
-    history = {table: from_state(touched.where(f"NOT {is_crowded}"), table) for table in RAW_TABLES}
-    crowded = distinct_parcels(clean_scans(from_state(touched.where(is_crowded), SCANS), settings))
-    if crowded.isEmpty():
-        return history
-    return {table: rows.unionByName(from_log(crowded, table)) for table, rows in history.items()}
+def _weeks_of(ids: DataFrame) -> dict[str, str]:
+    """By raw table, a condition for the weeks that the ids' rows span. The calendar bounds them."""
+    spans = ids.selectExpr("has_undated", "posexplode(spans) AS (feed, span)")
+    widest = summarize(
+        spans.selectExpr("has_undated", "feed", "span.*"),
+        ["feed", "earliest"],
+        latest="max(latest)",
+        has_undated="bool_or(has_undated)",
+    ).collect()
+    undated = " OR week IS NULL" if any(span.has_undated for span in widest) else ""
+    weeks = {table: set() for table in RAW_TABLES}
+    for span in widest:
+        if span.earliest is not None:
+            weeks[RAW_TABLES[span.feed]].update(range(span.earliest, span.latest + 1, 7))
+    return {table: one_of("unix_date(week)", sorted(weeks[table])) + undated for table in weeks}
 
 
 def _weeks_near(batch: DataFrame, dated_by: str, days_before: int, days_after: int) -> str:

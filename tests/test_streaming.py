@@ -1,6 +1,7 @@
 """The streaming jobs give the batch results, whatever the order of arrival and despite a crash."""
 
 from itertools import product
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -117,3 +118,21 @@ def test_a_batch_reads_no_more_after_a_long_history(spark, results, tmp_path, jo
     late = deliver("LATER", ["2022-01-03", "2028-01-03"], parcels=5)
     assert results[job].read().count() == 10_090
     assert late.rows_read == early.rows_read and late.bytes_read < 1.1 * early.bytes_read
+
+
+def test_the_rows_themselves_do_not_pass_through_the_audits_state(spark, results, tmp_path):
+    shipper, random = Shipper(), Random(0)
+    for number in range(200):
+        shipper.scan(f"T{number}")
+        # A made-up document name of 10,000 random characters, which a shuffle cannot compress.
+        shipper.portal(f"T{number}", extraction_source=random.randbytes(5000).hex())
+    folder, feeds = shipper.write(tmp_path / "given"), Feeds(spark, f"{tmp_path}/landing")
+    for table in RAW_TABLES:
+        (tmp_path / "landing" / table).mkdir(parents=True)
+        rows = arrow_table(table, shipper.tables[table])
+        pq.write_table(rows, tmp_path / "landing" / table / "rows.parquet")
+    contract = Inputs.from_folder(spark, folder)
+    with work_done(spark, tmp_path) as work:
+        matching.start_shipment_audit(feeds, contract, results).awaitTermination()
+    assert_same_rows(results["shipment_audit"].read(), by_sql(folder, "shipment_audit"))
+    assert work.bytes_shuffled < 1.5 * 200 * 10_000
