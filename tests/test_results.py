@@ -1,6 +1,7 @@
 """What storing the results costs, and how their files are arranged."""
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from parcelproof import Audit
 from parcelproof.plans.results import Results
@@ -22,3 +23,21 @@ def test_storing_shuffles_sparingly_and_keeps_files_in_key_order(spark, as_if_la
     files = (tmp_path / "results" / "shipment_audit").glob("*/audit_status=*/*.parquet")
     keys = [pq.read_table(file)["tracking_id"].to_pylist() for file in files]
     assert sum(map(len, keys)) == 2000 and all(ids == sorted(ids) for ids in keys)
+
+
+def test_storing_changes_no_option_under_the_sessions_other_jobs(spark, tmp_path, monkeypatch):
+    write, before, while_writing = DataFrameWriter.parquet, spark.conf.getAll, []
+
+    def note_options(writer, *args, **kwargs):
+        while_writing.append(spark.conf.getAll)
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_options)
+    parcels = spark.range(20).selectExpr(
+        "concat('T', id) AS tracking_id",
+        "IF(id % 2 = 0, 'CLEAN', 'UNRATEABLE_NO_TARIFF_MATCH') AS audit_status",
+    )
+    results = Results(spark, tmp_path)
+    results.store_audit(parcels)
+    assert while_writing == [before]
+    assert sorted(results["shipment_audit"].read().collect()) == sorted(parcels.collect())
